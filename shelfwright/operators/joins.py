@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is split into parts of about this many rows, judged from one row in SAMPLE_STEP.
-ROWS_PER_SPLIT = 100_000
+ROWS_PER_SPLIT = 10_000
 SAMPLE_STEP = 100
 # These bound the broadcast list of hot keys and the copies of a lookup row. A key that is not on
 # a full list holds under 1/10,000 of the rows, and is joined like any other.

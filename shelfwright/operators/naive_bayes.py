@@ -5,6 +5,9 @@ them. Most words say nothing about the class, and adding up their noise makes na
 wrong and sure of itself. A word therefore counts only as a *cue* for the classes in which a G-test
 finds it overrepresented. That keeps the model small, leaves out the most frequent words, and gives
 probabilities that a confidence threshold can rely on.
+
+Scoring is sparse: a class for which a text has no cue keeps its prior and needs no row, so the work
+follows the cues that are found and not the number of classes.
 """
 
 from dataclasses import dataclass
@@ -12,10 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwright.functions.json_values import bind, unpack
-from shelfwright.functions.text import distinct_words
+from shelfwright.functions.text import distinct_words, text_digest
 from shelfwright.operators.joins import lookup
-from shelfwright.sinks.formats import materialize, write_table
+from shelfwright.sinks.formats import write_table
 
 # A cue must occur in this many texts of its class, and be significant at the 1% level.
 MIN_CUE_TEXTS = 2
@@ -24,16 +26,19 @@ MIN_G_STATISTIC = 6.63
 # outside, so that rate is trusted less.
 SMOOTHING_INSIDE = 0.5
 SMOOTHING_OUTSIDE = 2.0
-# Weights are stored as whole millionths, so that their sum does not depend on row order.
-WEIGHT_SCALE = 1_000_000
+# Logarithms are stored as whole millionths, so that their sum does not depend on row order.
+LOG_SCALE = 1_000_000
+
+CLASS_KEY = ["context", "target"]
+CASE_KEY = [*CLASS_KEY, "digest"]
 
 
 @dataclass(frozen=True)
 class TextClassifier:
     """A trained model.
 
-    classes: One row per `context`, with the `target` and `bias` of each of its `classes`.
-    cues: One row per `context` and `word`, with `weights` by target.
+    classes: Per `context` and `target`, the `prior`: its log-probability for a text without cues.
+    cues: Per `context`, `word` and `target`, the positive `weight` that the word adds to that.
     """
 
     classes: DataFrame
@@ -41,20 +46,10 @@ class TextClassifier:
 
     @classmethod
     def train(cls, examples: DataFrame, folder: str) -> "TextClassifier":
-        """Learn from rows of `context`, `text` and `target`, and return the copy saved in `folder`."""
+        """Learn from rows of `context`, `text` and `target`; return the copy saved in `folder`."""
         sizes = _class_sizes(examples)
-        weights = materialize(_cue_weights(examples, sizes), "cue-weights")
-        silence = weights.groupBy("context", "target").agg(F.sum("absent").alias("absent"))
-        bias = _fixed_point(F.log("class_texts")) + F.coalesce("absent", F.lit(0))
-        classes = (
-            sizes.join(silence, ["context", "target"], "left")
-            .groupBy("context")
-            .agg(F.sort_array(F.collect_list(F.struct("target", bias.alias("bias")))).alias("classes"))
-        )
-        cues = weights.groupBy("context", "word").agg(
-            F.map_from_entries(F.collect_list(F.struct("target", "weight"))).alias("weights")
-        )
-        return cls(write_table(classes, f"{folder}/classes"), write_table(cues, f"{folder}/cues"))
+        cues = write_table(_cues(examples, sizes), f"{folder}/cues")
+        return cls(write_table(_priors(sizes, cues), f"{folder}/classes"), cues)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TextClassifier":
@@ -62,35 +57,75 @@ class TextClassifier:
         return cls(spark.read.parquet(f"{folder}/classes"), spark.read.parquet(f"{folder}/cues"))
 
     def predict(self, rows: DataFrame, row_id: str, context: Column, text: str) -> DataFrame:
-        """Add each row's `prediction`, its `confidence`, and the `probabilities` of all targets.
+        """Add each row's `prediction` and its probability as `confidence`.
 
-        They are null for a context that the model has not seen. Ties go to the smallest target.
+        Both are null for a null text and for a context that the model has not seen. Ties go to the
+        smallest target.
         """
-        rows = rows.withColumn("context", context)
-        words = rows.select(row_id, "context", F.explode(distinct_words(F.col(text))).alias("word"))
-        evidence = (
-            lookup(words, self.cues, ["context", "word"], "inner", spread_by=row_id)
-            .groupBy(row_id)
-            .agg(F.collect_list("weights").alias("evidence"))
+        return self.judge(rows, row_id, context, text, F.lit(0)).drop("claim_probability")
+
+    def judge(
+        self, rows: DataFrame, row_id: str, context: Column, text: str, claim: Column
+    ) -> DataFrame:
+        """Like `predict`, and add the `claim_probability` of the target that each row claims."""
+        asked = rows.withColumns({"context": context, "target": claim, "text": F.col(text)})
+        digest = text_digest(F.col("text"))
+        # Each different text is scored once, however many rows share it.
+        cases = asked.select(*CLASS_KEY, "text").dropna().distinct().withColumn("digest", digest)
+        verdicts = self._verdicts(self._cued_classes(cases))
+        judged = lookup(asked.withColumn("digest", digest), verdicts, CASE_KEY, spread_by=row_id)
+        return judged.select(*rows.columns, "prediction", "confidence", "claim_probability")
+
+    def _cued_classes(self, cases: DataFrame) -> DataFrame:
+        """For each case, the classes that its text has cues for, best first."""
+        words = cases.select(*CASE_KEY, F.explode_outer(distinct_words(F.col("text"))).alias("word"))
+        cues = lookup(self.cues, self.classes, CLASS_KEY, "inner", spread_by="word")
+        cues = cues.withColumnRenamed("target", "cued_target")
+        candidate = F.when(F.col("score").isNotNull(), _candidate("score", "cued_target"))
+        return (
+            lookup(words, cues, ["context", "word"], spread_by="digest")
+            .groupBy(*CASE_KEY, "cued_target", "prior")
+            .agg((F.col("prior") + F.sum("weight")).alias("score"))
+            .groupBy(*CASE_KEY)
+            .agg(F.sort_array(F.collect_list(candidate), asc=False).alias("cued"))
         )
+
+    def _verdicts(self, cases: DataFrame) -> DataFrame:
+        default = F.max(_candidate("prior", "target")).alias("default")
+        defaults = self.classes.groupBy("context").agg(default)
+        cases = lookup(cases, defaults, "context", "inner", spread_by="digest")
+        best = F.col("best.score")
+        # All priors add up to 1, and each cued class adds what its cues raised it by.
+        total_odds = F.aggregate(
+            "cued",
+            _odds(F.lit(0), best),
+            lambda total, one: total + _odds(one["score"], best) - _odds(one["prior"], best),
+        )
+        claimed = F.get(F.filter("cued", lambda one: one["target"] == F.col("target")), 0)
+        claim_odds = _odds(F.coalesce(claimed["score"], "prior"), best)
         return (
-            lookup(rows, self.classes, "context", spread_by=row_id)
-            .join(evidence.hint("merge"), row_id, "left")
-            .select("*", unpack(bind(_scores(), _verdict)))
-            .drop("context", "classes", "evidence")
+            lookup(cases, self.classes, CLASS_KEY, spread_by="digest")
+            .withColumn("best", F.greatest(F.get("cued", 0), "default"))
+            .withColumn("confidence", F.least(1 / total_odds, F.lit(1.0)))
+            .select(
+                *CASE_KEY,
+                F.col("best.target").alias("prediction"),
+                "confidence",
+                (claim_odds * F.col("confidence")).alias("claim_probability"),
+            )
         )
 
 
 def _class_sizes(examples: DataFrame) -> DataFrame:
-    sizes = examples.groupBy("context", "target").agg(F.count("*").alias("class_texts"))
+    sizes = examples.groupBy(*CLASS_KEY).agg(F.count("*").alias("class_texts"))
     return sizes.withColumn("texts", F.sum("class_texts").over(Window.partitionBy("context")))
 
 
-def _cue_weights(examples: DataFrame, sizes: DataFrame) -> DataFrame:
-    """For each cue, what its absence adds to the class's score, and what its presence adds to that."""
+def _cues(examples: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each cue with what it adds to its class when `absent`, and its `weight` on top when present."""
     counts = (
-        examples.select("context", "target", F.explode(distinct_words(F.col("text"))).alias("word"))
-        .groupBy("context", "word", "target")
+        examples.select(*CLASS_KEY, F.explode(distinct_words(F.col("text"))).alias("word"))
+        .groupBy(*CLASS_KEY, "word")
         .agg(F.count("*").alias("inside"))
         .withColumn("total", F.sum("inside").over(Window.partitionBy("context", "word")))
         .where(F.col("inside") >= MIN_CUE_TEXTS)
@@ -103,52 +138,42 @@ def _cue_weights(examples: DataFrame, sizes: DataFrame) -> DataFrame:
     rate_outside = (outside + SMOOTHING_OUTSIDE) / (texts - class_texts + 2 * SMOOTHING_OUTSIDE)
     absent = F.log((1 - rate_inside) / (1 - rate_outside))
     return (
-        lookup(counts, sizes, ["context", "target"], "inner", spread_by="word")
-        .where((inside > expected) & (g_statistic >= MIN_G_STATISTIC))
+        lookup(counts, sizes, CLASS_KEY, "inner", spread_by="word")
+        .where((inside > expected) & (rate_inside > rate_outside) & (g_statistic >= MIN_G_STATISTIC))
         .select(
-            "context",
+            *CLASS_KEY,
             "word",
-            "target",
             _fixed_point(absent).alias("absent"),
             _fixed_point(F.log(rate_inside / rate_outside) - absent).alias("weight"),
         )
     )
 
 
-def _surprise(observed: Column, expected: Column) -> Column:
-    return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
-
-
-def _fixed_point(weight: Column) -> Column:
-    return F.rint(weight * WEIGHT_SCALE).cast("bigint")
-
+def _priors(sizes: DataFrame, cues: DataFrame) -> DataFrame:
+    silence = cues.groupBy(*CLASS_KEY).agg(F.sum("absent").alias("absent"))
+    context = Window.partitionBy("context")
+    return (
+        sizes.join(silence, CLASS_KEY, "left")
+        .withColumn("score", _fixed_point(F.log("class_texts")) + F.zeroifnull("absent"))
+        .withColumn("score", F.col("score") - F.max("score").over(context))
+        .withColumn("total", F.sum(_odds(F.col("score"), F.lit(0))).over(context))
+        .select(*CLASS_KEY, (F.col("score") - _fixed_point(F.log("total"))).alias("prior"))
+    )
 
-def _scores() -> Column:
-    """The log-probability of each class, up to a constant."""
 
-    def score(candidate: Column) -> Column:
-        def add(total: Column, weights: Column) -> Column:
-            return total + F.coalesce(weights[candidate["target"]], F.lit(0))
+def _candidate(score: str, target: str) -> Column:
+    """A class with its score, such that the greatest one is the prediction."""
+    tie_break = F.bitwise_not(target).alias("tie_break")
+    return F.struct(F.col(score).alias("score"), tie_break, F.col(target).alias("target"), "prior")
 
-        return F.coalesce(F.aggregate("evidence", candidate["bias"], add), candidate["bias"])
 
-    return F.transform("classes", score)
+def _surprise(observed: Column, expected: Column) -> Column:
+    return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
 
 
-def _verdict(scores: Column) -> Column:
-    best = F.array_max(scores)
-    targets = F.col("classes.target")
+def _fixed_point(logarithm: Column) -> Column:
+    return F.rint(logarithm * LOG_SCALE).cast("bigint")
 
-    def from_odds(odds: Column) -> Column:
-        return bind(
-            F.aggregate(odds, F.lit(0.0), lambda total, one: total + one),
-            lambda total: F.struct(
-                F.get(targets, (F.array_position(scores, best) - 1).cast("int")).alias("prediction"),
-                (1 / total).alias("confidence"),
-                F.map_from_arrays(targets, F.transform(odds, lambda one: one / total)).alias(
-                    "probabilities"
-                ),
-            ),
-        )
 
-    return bind(F.transform(scores, lambda score: F.exp((score - best) / WEIGHT_SCALE)), from_odds)
+def _odds(score: Column, against: Column) -> Column:
+    return F.exp((score - against) / LOG_SCALE)

@@ -49,8 +49,8 @@ class LearnedModel:
 
     def predict(self, documents: DataFrame, folder: str = "", row_id: str = "doc_id") -> DataFrame:
         """Add `predicted_label_id` and `confidence`: null and 0 without text or a known subject."""
-        subject = F.when(F.col("question_text").isNotNull(), F.col("subject_id"))
-        return self.classifier.predict(documents, row_id, subject, "question_text").select(
+        predicted = self.classifier.predict(documents, row_id, F.col("subject_id"), "question_text")
+        return predicted.select(
             *documents.columns,
             F.col("prediction").alias("predicted_label_id"),
             F.zeroifnull("confidence").alias("confidence"),

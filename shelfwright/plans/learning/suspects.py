@@ -28,7 +28,7 @@ def suspects(
     """
     predicted = _cross_predict(labeled_examples(questions), model_folder)
     # A label that the model has never seen gives a null here, and the document is not judged.
-    suspicion = F.col("confidence") - F.col("probabilities")[F.col("label_id")]
+    suspicion = F.col("confidence") - F.col("claim_probability")
     doubtful = materialize(
         predicted.where(suspicion >= min_suspicion).select(
             "doc_id",
@@ -79,4 +79,4 @@ def _cross_predict(examples: DataFrame, folder: str) -> DataFrame:
     own_fold = F.pmod(F.xxhash64("question_text"), F.lit(FOLDS)).cast("int")
     taught = examples.withColumn("taught", F.explode(F.array_remove(F.lit(list(range(FOLDS))), own_fold)))
     model = TextClassifier.train(as_examples(taught, context(F.col("taught")), "label_id"), folder)
-    return model.predict(examples, "doc_id", context(own_fold), "question_text")
+    return model.judge(examples, "doc_id", context(own_fold), "question_text", F.col("label_id"))
