@@ -28,15 +28,14 @@ from shelfwright.sinks.formats import (
     write_report,
     write_table,
 )
-from shelfwright.sinks.versions import VersionedFolder
+from shelfwright.sinks.versions import VersionedFolder, publish_table
 from shelfwright.sources import Tables
 
 
 def validate_requests(tables: Tables, output: str) -> DataFrame:
     """Publish and return the `answers` to all validation requests."""
     answers = requests.validate(tables.api_requests, tables.books)
-    with VersionedFolder(tables.spark, output).publish() as version:
-        return write_table(answers, f"{version}/answers")
+    return publish_table(answers, output, "answers")
 
 
 def export_books(tables: Tables, output: str, layout: AssetLayout = AssetLayout()) -> DataFrame:
@@ -73,8 +72,7 @@ def open_report(spark: SparkSession, output: str, name: str) -> DataFrame:
 def diagnose_books(tables: Tables, output: str, layout: AssetLayout = AssetLayout()) -> DataFrame:
     """Publish and return the `answers` to all debug requests."""
     answers = requests.diagnose(tables.api_requests, tables.books, enrich_books(tables, layout))
-    with VersionedFolder(tables.spark, output).publish() as version:
-        return write_table(answers, f"{version}/answers")
+    return publish_table(answers, output, "answers")
 
 
 def report_books(

@@ -22,6 +22,12 @@ def missing_path_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.pathless_books(records.enrich_books(Tables(spark, data_dir)))
 
 
+def outdated_asset_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find books whose asset path leads to an older archive than their highest-numbered one."""
+    tables = Tables(spark, data_dir)
+    return records.outdated_paths(records.enrich_books(tables), tables.ebook_settings)
+
+
 def publisher_book_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one book report per publisher, and list the reports."""
     output = scratch_folder(spark, "publisher-reports")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.ids import is_set
+from shelfwright.functions.ids import BARE_DIGITS, is_set, parse_id
 from shelfwright.functions.naming import AssetLayout, asset_path, missing_path_inputs
 from shelfwright.operators.joins import lookup
 from shelfwright.sources import Tables
@@ -65,6 +65,29 @@ def pathless_books(records: DataFrame) -> DataFrame:
     return pathless.select("book_id", "publisher_id", missing_path_inputs().alias("missing"))
 
 
+def outdated_paths(
+    records: DataFrame, ebook_settings: DataFrame, layout: AssetLayout = AssetLayout()
+) -> DataFrame:
+    """The books whose path leads to an older archive, because as text "9" comes after "10"."""
+    number = parse_id(F.col("zip_version"), BARE_DIGITS)
+    newest = ebook_settings.groupBy("book_id").agg(
+        F.max(F.struct(number.alias("number"), "zip_version")).alias("newest")
+    )
+    return (
+        records.where(F.col("path").isNotNull())
+        .join(newest, "book_id")
+        .where(number < F.col("newest.number"))
+        .select("book_id", "domain", "path", F.col("zip_version").alias("used"), "newest.zip_version")
+        .select(
+            "book_id",
+            F.col("used").alias("zip_version"),
+            F.col("zip_version").alias("newest_version"),
+            "path",
+            asset_path(layout).alias("newest_path"),
+        )
+    )
+
+
 def with_headers(records: DataFrame, *others: str) -> DataFrame:
     """The record columns that are present under their headers, followed by any `others`."""
     present = [name for name in RECORD_COLUMNS if name in records.columns]

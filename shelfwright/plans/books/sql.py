@@ -33,6 +33,15 @@ FROM ({BOOK_RECORDS}) JOIN books USING (book_id)
 WHERE len(missing) > 0
 """
 
+OUTDATED_PATHS = f"""
+SELECT book_id, r.zip_version, s.zip_version AS newest_version, path,
+       left(path, -length(r.zip_version)) || s.zip_version AS newest_path
+FROM ({BOOK_RECORDS}) r
+JOIN (SELECT *, {parsed_id("zip_version", BARE)} AS number FROM ebook_settings) s USING (book_id)
+WHERE path IS NOT NULL AND s.number > {parsed_id("r.zip_version", BARE)}
+QUALIFY row_number() OVER (PARTITION BY book_id ORDER BY s.number DESC, s.zip_version DESC) = 1
+"""
+
 PUBLISHER_REPORTS = f"""
 SELECT publisher_id,
        CASE WHEN count(*) = 1 THEN 'kitap_' || min(book_id)

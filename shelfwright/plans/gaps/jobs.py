@@ -9,8 +9,8 @@ from shelfwright.operators.bloom import build_filter, flag_absent
 from shelfwright.plans.books.records import enrich_books
 from shelfwright.plans.catalog.eligibility import EXCLUDED_PUBLISHERS, eligible_books, eligible_rows
 from shelfwright.plans.gaps.reconcile import not_indexed, work_list
-from shelfwright.sinks.formats import write_report, write_table
-from shelfwright.sinks.versions import VersionedFolder
+from shelfwright.sinks.formats import write_report
+from shelfwright.sinks.versions import VersionedFolder, publish_table
 from shelfwright.sources import Tables
 
 
@@ -44,15 +44,12 @@ def plan_indexing(
 ) -> DataFrame:
     """Publish and return the `work_list` for indexing the missing books."""
     work = work_list(gap_books(tables, excluded), enrich_books(tables, layout), tables.tests)
-    with VersionedFolder(tables.spark, output).publish() as version:
-        return write_table(work, f"{version}/work_list")
+    return publish_table(work, output, "work_list")
 
 
 def summarize_index(tables: Tables, output: str) -> None:
     """Publish a compact `summary` of the index's book IDs, for `screen_for_gaps`."""
-    summary = build_filter(tables.questions, "book_id")
-    with VersionedFolder(tables.spark, output).publish() as version:
-        write_table(summary, f"{version}/summary")
+    publish_table(build_filter(tables.questions, "book_id"), output, "summary")
 
 
 def screen_for_gaps(

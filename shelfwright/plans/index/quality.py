@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.ids import has_question_key, is_set
+from shelfwright.functions.ids import has_question_key, is_set, is_unset
 from shelfwright.functions.rules import names_that_apply
 from shelfwright.functions.text import text_digest
 from shelfwright.operators.joins import lookup
@@ -136,6 +136,32 @@ def _differ(one: str, other: str) -> Column:
     return is_set(one) & is_set(other) & (F.col(one) != F.col(other))
 
 
+def key_repairs(questions: DataFrame, books: DataFrame, tests: DataFrame) -> DataFrame:
+    """Documents without a book or subject for which the catalog knows one, with the repaired values.
+
+    A missing book is that of the document's test, and a missing subject that of its book.
+    """
+    owners = tests.where(is_set("book_id")).select("test_id", F.col("book_id").alias("test_book"))
+    subjects = books.where(is_set("book_id") & is_set("subject_id")).select(
+        "book_id", F.col("subject_id").alias("book_subject")
+    )
+    documents = questions.where(is_unset("book_id") | is_unset("subject_id"))
+    for column, table, key, found in (
+        ("book_id", owners, "test_id", "test_book"),
+        ("subject_id", subjects, "book_id", "book_subject"),
+    ):
+        documents = (
+            lookup(documents, table, key, spread_by="doc_id")
+            .withColumn(found, F.when(is_unset(column), F.col(found)))
+            .withColumn(column, F.coalesce(found, column))
+        )
+    repaired = names_that_apply(
+        {"book_id": F.col("test_book").isNotNull(), "subject_id": F.col("book_subject").isNotNull()}
+    )
+    repairs = documents.select("doc_id", "book_id", "subject_id", repaired.alias("repaired"))
+    return repairs.where(F.size("repaired") > 0)
+
+
 def estimated_cardinality(questions: DataFrame) -> DataFrame:
     """Per subject, the number of documents and estimates of its different books, tests and texts."""
 

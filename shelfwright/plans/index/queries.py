@@ -51,6 +51,12 @@ def question_catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.catalog_mismatches(tables.questions, tables.books, tables.tests)
 
 
+def document_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover missing books and subjects from the catalog, so that the backfill skips fewer documents."""
+    tables = Tables(spark, data_dir)
+    return quality.key_repairs(tables.questions, tables.books, tables.tests)
+
+
 def approx_index_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each subject's different books, tests and model inputs, for sizing runs."""
     return quality.estimated_cardinality(Tables(spark, data_dir).questions)

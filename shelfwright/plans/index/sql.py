@@ -124,6 +124,21 @@ FROM questions q LEFT JOIN books b ON b.book_id = q.book_id LEFT JOIN tests t ON
 WHERE len(problems) > 0
 """
 
+KEY_REPAIRS = """
+SELECT doc_id, coalesce(found_book, q.book_id) AS book_id,
+       coalesce(b.subject_id, q.subject_id) AS subject_id,
+       list_filter([CASE WHEN found_book IS NOT NULL THEN 'book_id' END,
+                    CASE WHEN b.subject_id IS NOT NULL THEN 'subject_id' END],
+                   lambda field: field IS NOT NULL) AS repaired
+FROM (
+    SELECT q.*, nullif(t.book_id, 0) AS found_book
+    FROM questions q LEFT JOIN tests t ON t.test_id = q.test_id AND coalesce(q.book_id, 0) = 0
+) q
+LEFT JOIN books b ON b.book_id = coalesce(found_book, nullif(q.book_id, 0))
+                 AND b.subject_id <> 0 AND coalesce(q.subject_id, 0) = 0
+WHERE len(repaired) > 0
+"""
+
 EXACT_CARDINALITY = """
 SELECT subject_id, count(*) AS doc_count, count(DISTINCT book_id) AS books,
        count(DISTINCT test_id) AS tests, count(DISTINCT question_text) AS texts

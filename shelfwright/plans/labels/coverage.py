@@ -64,20 +64,40 @@ def proposals_from_copies(questions: DataFrame) -> DataFrame:
     texts = questions.where(is_set("subject_id") & has_text("question_text")).select(
         "doc_id", "label_id", model_input_key().alias("text_key")
     )
-    majorities = (
-        texts.where(is_set("label_id"))
-        .groupBy("text_key", "label_id")
+    majorities = _majority(texts.where(is_set("label_id")), "text_key", "label_id")
+    return lookup(unlabeled(texts), majorities, "text_key", "inner", spread_by="doc_id").select(
+        "doc_id", F.col("winner").alias("proposed_label_id"), "votes", F.col("total").alias("copies")
+    )
+
+
+def strayed_labels(questions: DataFrame) -> DataFrame:
+    """Documents whose label belongs to another subject: the one that has over half of its uses."""
+    labeled = questions.where(is_set("label_id") & is_set("subject_id"))
+    homes = _majority(labeled, "label_id", "subject_id").select(
+        "label_id",
+        F.col("winner").alias("home_subject_id"),
+        (F.col("votes") / F.col("total")).alias("home_share"),
+    )
+    return (
+        lookup(labeled, homes, "label_id", "inner", spread_by="doc_id")
+        .where(F.col("subject_id") != F.col("home_subject_id"))
+        .select("doc_id", "label_id", "subject_id", "home_subject_id", "home_share")
+    )
+
+
+def _majority(rows: DataFrame, key: str, choice: str) -> DataFrame:
+    """For each key that has one, the `winner` chosen by over half of its rows: `votes` of `total`."""
+    return (
+        rows.groupBy(key, choice)
         .count()
-        .groupBy("text_key")
+        .groupBy(key)
         .agg(
-            F.max_by("label_id", "count").alias("proposed_label_id"),
+            F.max_by(choice, "count").alias("winner"),
             F.max("count").alias("votes"),
-            F.sum("count").alias("copies"),
+            F.sum("count").alias("total"),
         )
-        .where(F.col("votes") * 2 > F.col("copies"))
+        .where(F.col("votes") * 2 > F.col("total"))
     )
-    proposed = lookup(unlabeled(texts), majorities, "text_key", "inner", spread_by="doc_id")
-    return proposed.select("doc_id", "proposed_label_id", "votes", "copies")
 
 
 def review_sample(questions: DataFrame, size: int = 5) -> DataFrame:

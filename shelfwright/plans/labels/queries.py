@@ -120,6 +120,11 @@ def label_from_same_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.proposals_from_copies(Tables(spark, data_dir).questions)
 
 
+def labels_outside_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find questions that carry a label of another subject, so that label or subject is wrong."""
+    return coverage.strayed_labels(Tables(spark, data_dir).questions)
+
+
 def label_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of five questions per label, to be checked by hand."""
     return coverage.review_sample(Tables(spark, data_dir).questions)

@@ -214,6 +214,16 @@ FROM questions JOIN (
 WHERE coalesce(label_id, 0) = 0 AND subject_id <> 0 AND question_text <> '' AND votes * 2 > copies
 """
 
+STRAYED_LABELS = """
+SELECT doc_id, label_id, subject_id, home_subject_id, home_share
+FROM questions JOIN (
+    SELECT label_id, subject_id AS home_subject_id,
+           count(*) / sum(count(*)) OVER (PARTITION BY label_id) AS home_share
+    FROM questions WHERE label_id <> 0 AND subject_id <> 0 GROUP BY label_id, subject_id
+) USING (label_id)
+WHERE home_share > 0.5 AND subject_id NOT IN (0, home_subject_id)
+"""
+
 REVIEW_SAMPLE = """
 SELECT label_id,
        CAST(row_number() OVER (PARTITION BY label_id ORDER BY sha256(doc_id)) AS INTEGER) AS position,

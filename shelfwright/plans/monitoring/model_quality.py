@@ -5,14 +5,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.text import model_input_key
 from shelfwright.operators.joins import flag_matches, lookup
-from shelfwright.plans.labels.history import usable_reviews
+from shelfwright.plans.labels.history import usable_reviews, with_history_label
 from shelfwright.plans.labels.models import logged_answers
 from shelfwright.schemas import QUESTION_KEY
+from shelfwright.sinks.formats import materialize
+from shelfwright.sources.logs import CALL_ORDER
 
 # The sketch follows this many labels, which keeps each count within 0.04% of all answers.
 TRACKED_LABELS = 10_000
 
+CALL_KINDS = ("unknown_document", "in_history", "already_answered", "needed")
+
 
 def agreement_with_history(
     service_replies: DataFrame, questions: DataFrame, history: DataFrame
@@ -41,6 +46,34 @@ def agreement_with_history(
     )
 
 
+def avoidable_calls(service_replies: DataFrame, questions: DataFrame, history: DataFrame) -> DataFrame:
+    """Per day, the model calls that were `needed`, and why the others could have been saved.
+
+    A call counts under the first that applies: `unknown_document` if the index lacks its document,
+    `in_history` if a review gives the label, and `already_answered` if an earlier call got a label
+    for the same subject and text.
+    """
+    documents = with_history_label(questions.withColumn("input", model_input_key()), history).select(
+        "doc_id", "input", F.col("history_label").isNotNull().alias("reviewed")
+    )
+    calls = materialize(
+        lookup(logged_answers(service_replies), documents, "doc_id", spread_by="call_id"), "model-calls"
+    )
+    call = F.struct(*CALL_ORDER)
+    answered = calls.where(F.col("label_id") != 0).groupBy("input").agg(F.min(call).alias("first_answer"))
+    kind = (
+        F.when(F.col("reviewed").isNull(), "unknown_document")
+        .when(F.col("reviewed"), "in_history")
+        .when(call > F.col("first_answer"), "already_answered")
+        .otherwise("needed")
+    )
+    return (
+        lookup(calls, answered, "input", spread_by="call_id")
+        .groupBy(F.col("called_at").cast("date").alias("day"))
+        .agg(F.count("*").alias("calls"), *(F.count_if(kind == name).alias(name) for name in CALL_KINDS))
+    )
+
+
 def frequent_labels(service_replies: DataFrame, share: float = 0.01) -> DataFrame:
     """The labels that make up at least `share` of the model's answers, with estimated counts.
 

@@ -24,6 +24,12 @@ def model_history_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def avoidable_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day the model calls that history or an earlier answer could have saved."""
+    tables = Tables(spark, data_dir)
+    return model_quality.avoidable_calls(tables.service_replies, tables.questions, tables.label_history)
+
+
 def approx_frequent_model_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the labels that the model answers most often, to notice a fallback on a default."""
     return model_quality.frequent_labels(Tables(spark, data_dir).service_replies)

@@ -33,6 +33,26 @@ LEFT JOIN (SELECT {KEY}, list(label_id) AS given FROM ({USABLE_REVIEWS}) GROUP B
 GROUP BY subject_id
 """
 
+AVOIDABLE_CALLS = f"""
+SELECT CAST(called_at AS DATE) AS day, count(*) AS calls,
+       count(*) FILTER (kind = 'unknown_document') AS unknown_document,
+       count(*) FILTER (kind = 'in_history') AS in_history,
+       count(*) FILTER (kind = 'already_answered') AS already_answered,
+       count(*) FILTER (kind = 'needed') AS needed
+FROM (
+    SELECT called_at, CASE
+        WHEN q.doc_id IS NULL THEN 'unknown_document'
+        WHEN reviewed AND book_id <> 0 THEN 'in_history'
+        WHEN subject_id IS NOT NULL AND question_text IS NOT NULL AND bool_or(a.label_id <> 0) OVER (
+            PARTITION BY subject_id, question_text ORDER BY called_at, call_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 'already_answered'
+        ELSE 'needed' END AS kind
+    FROM ({LOGGED_ANSWERS}) a LEFT JOIN questions q ON q.doc_id = a.doc_id
+    LEFT JOIN (SELECT DISTINCT {KEY}, true AS reviewed FROM ({USABLE_REVIEWS})) USING ({KEY})
+)
+GROUP BY day
+"""
+
 SORTED_LATENCIES = """
 SELECT service, CAST(called_at AS DATE) AS day, list(elapsed_ms ORDER BY elapsed_ms) AS latencies
 FROM (SELECT DISTINCT * FROM service_replies) WHERE elapsed_ms IS NOT NULL GROUP BY ALL

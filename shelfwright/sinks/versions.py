@@ -69,6 +69,12 @@ class VersionedFolder:
         create_marker(self.spark, f"{self.path}/_published/{name}")
 
 
+def publish_table(frame: DataFrame, output: str, name: str) -> DataFrame:
+    """Publish a version that consists of one table, and return the table as stored."""
+    with VersionedFolder(frame.sparkSession, output).publish() as version:
+        return write_table(frame, f"{version}/{name}")
+
+
 class Run:
     """One execution of a job. Started again under the same ID, it skips what it has finished."""
 

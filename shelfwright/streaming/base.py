@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwright.sinks.versions import Run
+from shelfwright.sinks.versions import Run, publish_table
 
 
 class StreamJob(ABC):
@@ -40,6 +40,10 @@ class StreamJob(ABC):
             .start()
         )
 
+    def publish(self) -> DataFrame:
+        """Publish the present `result` in the job's folder, as a plain table for other readers."""
+        return publish_table(self.result(), self.folder, "result")
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as of the last finished batch."""

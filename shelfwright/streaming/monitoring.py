@@ -7,9 +7,7 @@ from shelfwright.functions.ids import parse_id
 from shelfwright.functions.times import minute_start
 from shelfwright.plans.marking.call_log import marking_calls
 from shelfwright.plans.monitoring.health import hourly_health
-from shelfwright.sinks.formats import write_table
 from shelfwright.sinks.log_table import UpsertTable
-from shelfwright.sinks.versions import VersionedFolder
 from shelfwright.sources import Tables
 from shelfwright.streaming.base import StreamJob
 
@@ -63,11 +61,6 @@ class UnsentMarkings(StreamJob):
         """The requests for which no timely call has been seen. One that turns up clears them."""
         return self._requests.read().where(~F.col("sent")).drop("sent")
 
-    def publish(self) -> DataFrame:
-        """Publish and return the requests that are flagged now, as the table `flagged`."""
-        with VersionedFolder(self.spark, f"{self.folder}/flagged").publish() as path:
-            return write_table(self.result(), path)
-
     def _transform(self, api_requests: DataFrame, service_replies: DataFrame) -> DataFrame:
         allowance = F.expr(f"INTERVAL {SEND_WITHIN_MINUTES} MINUTES")
         received, called = F.col("received_at"), F.col("called_at")
