@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.operators.sizing import is_small
+
 # A key is split into parts of about this many rows, judged from one row in SAMPLE_STEP.
 ROWS_PER_SPLIT = 10_000
 SAMPLE_STEP = 100
@@ -31,9 +33,10 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table that has few rows per key, with the result of `rows.join(table, ...)`.
 
-    A table that passes the size check is broadcast. Otherwise the hot keys of `rows` are salted
-    and only their table rows are copied. `spread_by` names columns that differ between the rows of
-    one key. The salt is their hash, so a task that is run again sends each row to the same place.
+    Such a table only reduces and decorates its inputs, so it is broadcast if those are small.
+    Otherwise the hot keys of `rows` are salted, and only their table rows are copied. `spread_by`
+    names columns that differ between the rows of one key. The salt is their hash, so a task that is
+    run again sends each row to the same place.
 
     Spark's own skew handling is not enough here: it does not apply to a join whose other side
     comes straight from an aggregation on the same key, as most lookup tables do.
@@ -41,7 +44,7 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = _names(on)
-    if fits_broadcast(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
     return _salted_join(rows, table, keys, how, F.xxhash64(*_names(spread_by)))
 
@@ -59,18 +62,6 @@ def flag_matches(
     return lookup(rows, marked, on, spread_by=spread_by).withColumn(flag, F.col(flag).isNotNull())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all that a lookup table is read from is within the session's broadcast threshold.
-
-    A lookup table only reduces and decorates its inputs, so their size bounds its own. An input
-    of unknown size, such as a database table, never fits.
-    """
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
-    return sum(sizes) <= threshold
-
-
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread: Column
 ) -> DataFrame:

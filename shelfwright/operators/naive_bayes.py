@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.text import distinct_words, text_digest
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.sizing import spread_if_small
 from shelfwright.sinks.formats import write_table
 
 # A cue must occur in this many texts of its class, and be significant at the 1% level.
@@ -71,8 +72,8 @@ class TextClassifier:
         asked = rows.withColumns({"context": context, "target": claim, "text": F.col(text)})
         digest = text_digest(F.col("text"))
         # Each different text is scored once, however many rows share it.
-        cases = asked.select(*CLASS_KEY, "text").dropna().distinct().withColumn("digest", digest)
-        verdicts = self._verdicts(self._cued_classes(cases))
+        cases = spread_if_small(asked.select(*CLASS_KEY, "text").dropna(), "text").distinct()
+        verdicts = self._verdicts(self._cued_classes(cases.withColumn("digest", digest)))
         judged = lookup(asked.withColumn("digest", digest), verdicts, CASE_KEY, spread_by=row_id)
         return judged.select(*rows.columns, "prediction", "confidence", "claim_probability")
 
@@ -124,7 +125,8 @@ def _class_sizes(examples: DataFrame) -> DataFrame:
 def _cues(examples: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each cue with what it adds to its class when `absent`, and its `weight` on top when present."""
     counts = (
-        examples.select(*CLASS_KEY, F.explode(distinct_words(F.col("text"))).alias("word"))
+        spread_if_small(examples, "text")
+        .select(*CLASS_KEY, F.explode(distinct_words(F.col("text"))).alias("word"))
         .groupBy(*CLASS_KEY, "word")
         .agg(F.count("*").alias("inside"))
         .withColumn("total", F.sum("inside").over(Window.partitionBy("context", "word")))

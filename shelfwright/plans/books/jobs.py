@@ -20,6 +20,7 @@ from shelfwright.plans.books.records import (
     enrich_books,
     with_headers,
 )
+from shelfwright.sinks.filesystem import checked_name
 from shelfwright.sinks.formats import (
     REPORT_EXTENSION,
     materialize,
@@ -81,15 +82,17 @@ def report_books(
     layout: AssetLayout = AssetLayout(),
     book_ids: Sequence[int] | None = None,
     name: str | None = None,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Publish one report of all books, or of the listed ones, and return its records.
 
     The report is named after the time of the run unless a `name` is given. Without books there is
     nothing to report, and nothing is published.
     """
+    name = name or DEFAULT_REPORT.format(run_time or datetime.now())
+    stem = checked_name(name.removesuffix(REPORT_EXTENSION))
     records = materialize(enrich_books(tables, layout, book_ids).select(*RECORD_COLUMNS), "records")
     if not records.isEmpty():
-        stem = (name or DEFAULT_REPORT.format(datetime.now())).removesuffix(REPORT_EXTENSION)
         with VersionedFolder(tables.spark, output).publish() as version:
             write_report(with_headers(records), f"{version}/{stem}{REPORT_EXTENSION}")
     return records

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import has_question_key, is_set, is_unset
 from shelfwright.functions.rules import names_that_apply
-from shelfwright.functions.text import text_digest
+from shelfwright.functions.text import has_text, text_digest
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.sequences import neighbor_pairs
 from shelfwright.plans.catalog.eligibility import book_ids, live_tests
 from shelfwright.schemas import QUESTION_KEY
+from shelfwright.sinks.formats import materialize
 
 TEST_KEY = ["test_id", "book_id"]
 # At most this many question numbers of one test are sorted together.
@@ -71,8 +72,7 @@ def duplicate_keys(questions: DataFrame) -> DataFrame:
     The list makes one row as long as its group. Where a question can have millions of copies,
     `redundant_documents` gives the same finding one document per row.
     """
-    copies = _copies(questions).withColumn("text", text_digest(F.col("question_text")))
-    return copies.groupBy(*QUESTION_KEY).agg(
+    return _copies(questions).groupBy(*QUESTION_KEY).agg(
         F.count("*").alias("doc_count"),
         F.sort_array(F.collect_list("doc_id")).alias("doc_ids"),
         F.count_distinct("text").alias("text_count"),
@@ -86,8 +86,8 @@ def redundant_documents(questions: DataFrame) -> DataFrame:
     A labeled copy stays before an unlabeled one, then one with text, then the smallest ID. The
     flags show where removing a copy would lose another wording or another label.
     """
-    copies = _copies(questions).withColumn("text", text_digest(F.col("question_text")))
-    no_text = F.coalesce("question_text", F.lit("")) == ""
+    copies = materialize(_copies(questions), "copies")
+    no_text = ~F.col("has_text")
     preference = F.struct(~is_set("label_id"), no_text, "doc_id", "text", "label_id")
     keepers = copies.groupBy(*QUESTION_KEY).agg(F.min(preference).alias("kept"))
     return (
@@ -104,8 +104,11 @@ def redundant_documents(questions: DataFrame) -> DataFrame:
 
 
 def _copies(questions: DataFrame) -> DataFrame:
-    """The documents that share their question, found from the key columns alone."""
-    keyed = questions.where(has_question_key())
+    """The documents that share their question with another, with a digest in place of the `text`."""
+    text = text_digest(F.col("question_text")).alias("text")
+    keyed = questions.where(has_question_key()).select(
+        "doc_id", *QUESTION_KEY, "label_id", text, has_text("question_text").alias("has_text")
+    )
     repeated = keyed.groupBy(*QUESTION_KEY).count().where(F.col("count") > 1)
     return lookup(keyed, repeated, QUESTION_KEY, "left_semi", spread_by="doc_id")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.ids import is_unset
 from shelfwright.plans.index.documents import VERSION_ORDER, latest_versions
 from shelfwright.schemas import DOCUMENT_COLUMNS, ddl
-from shelfwright.sinks.formats import write_table
+from shelfwright.sinks.formats import materialize, write_table
 from shelfwright.sinks.log_table import UpsertTable
 from shelfwright.sinks.versions import VersionedFolder
 
@@ -71,8 +71,7 @@ class StoredIndex:
 
     def update_labels(self, updates: DataFrame) -> DataFrame:
         """Set each `new_label_id`; give each `doc_id` an `error`, which is null on success."""
-        found = updates.join(self.read().select("doc_id", "hit_id"), "doc_id")
-        self.put_labels(uuid.uuid4().hex, found)
-        return updates.join(found.select("doc_id", F.lit(True).alias("found")), "doc_id", "left").select(
-            "doc_id", F.when(F.col("found").isNull(), "document_missing").alias("error")
-        )
+        versions = self.read().select("doc_id", "hit_id", F.lit(True).alias("found"))
+        located = materialize(updates.join(versions, "doc_id", "left"), "label-updates")
+        self.put_labels(uuid.uuid4().hex, located.where("found"))
+        return located.select("doc_id", F.when(F.col("found").isNull(), "document_missing").alias("error"))

@@ -9,6 +9,7 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.ranking import top_per_group
 from shelfwright.plans.labels.history import with_history_label
 from shelfwright.plans.labels.routing import unlabeled
+from shelfwright.sinks.formats import materialize
 
 _COUNTS = ("doc_count", "labeled_count", "fillable_count")
 
@@ -113,7 +114,7 @@ def review_sample(questions: DataFrame, size: int = 5) -> DataFrame:
         size,
         spread_by="doc_id",
     )
-    # The texts are fetched afterwards, so that only IDs are sorted.
-    return candidates.join(drawn, ["label_id", "doc_id"]).select(
+    # Only IDs are sorted. Saved, the sample has a known size, and fetching its texts needs no shuffle.
+    return candidates.join(materialize(drawn, "sample"), ["label_id", "doc_id"]).select(
         "label_id", "position", "doc_id", "book_id", "question_text"
     )

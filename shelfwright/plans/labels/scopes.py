@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import parse_id
 from shelfwright.operators.joins import lookup
+from shelfwright.sinks.formats import materialize
 from shelfwright.sources.logs import requests_to
 
 # Each scope column and the request parameter that sets it.
@@ -58,7 +59,7 @@ def in_any_scope(documents: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("scope", F.explode(_covering_scopes()))
     )
     covered = lookup(covered, accepted, "scope", "left_semi", spread_by=list(SCOPE_PARAMETERS))
-    places = covered.select(_own_scope().alias("place")).distinct()
+    places = materialize(covered.select(_own_scope().alias("place")).distinct(), "covered-places")
     placed = documents.withColumn("place", _own_scope())
     return lookup(placed, places, "place", "left_semi", spread_by="doc_id").drop("place")
 

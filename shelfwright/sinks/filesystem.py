@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on whatever file system a path names."""
 
+import re
 import tempfile
 import uuid
 
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NAME = r"[^\W_][\w.-]*"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that all executors can reach, inside the session's checkpoint folder."""
@@ -19,18 +22,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/shelfwright/{purpose}-{uuid.uuid4().hex}"
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the markers in a folder; none if it does not exist."""
     system, path = _locate(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents."""
-    system, path = _locate(spark, folder)
-    system.mkdirs(path)
+    # Joined in the JVM, since fetching thousands of entries one by one would take seconds.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    prefix = re.escape(f"/{path.getName()}/")
+    return sorted(re.findall(rf"{prefix}({_NAME})[,}}]", listing))
+
+
+def checked_name(name: str) -> str:
+    """Refuse a name that would leave its folder, act as a pattern, or be hidden from Spark."""
+    if not re.fullmatch(_NAME, name):
+        raise ValueError(f"{name!r} cannot be used as a file name")
+    return name
 
 
 def create_marker(spark: SparkSession, file: str) -> None:

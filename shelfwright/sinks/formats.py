@@ -15,7 +15,20 @@ from shelfwright.sinks.filesystem import scratch_folder
 REPORT_EXTENSION = ".csv"
 
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-_JSON_DIALECT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+# Text formats carry no types, so they are read with a schema and fail on a row that breaks it.
+# With a null marker that no cell holds, only blank cells are null and `""` stays empty text.
+TEXT_READ_OPTIONS = {
+    "json": {"mode": "FAILFAST"},
+    "csv": {
+        **_CSV_DIALECT,
+        "mode": "FAILFAST",
+        "multiLine": True,
+        "enforceSchema": False,
+        "nullValue": uuid.uuid4().hex,
+    },
+}
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -32,23 +45,21 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 def write_report(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write CSV with a header, even without rows. Null is a blank cell and empty text is `""`."""
     keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    frame.write.partitionBy(*partition_by).options(**_CSV_DIALECT, **keep_padding).csv(path)
+    frame.write.partitionBy(*partition_by).options(**_CSV_DIALECT, **_MICROSECONDS, **keep_padding).csv(path)
     return read_report(frame.sparkSession, path, frame.schema)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_report` wrote, checking its header against the schema."""
-    # With a null marker that no cell holds, only blank cells are null and `""` stays empty text.
-    exact = {"nullValue": uuid.uuid4().hex, "multiLine": True, "enforceSchema": False}
-    return spark.read.schema(schema).options(**_CSV_DIALECT, **exact, mode="FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**TEXT_READ_OPTIONS["csv"]).csv(path)
 
 
 def write_records(frame: DataFrame, path: str) -> DataFrame:
     """Write one UTF-8 JSON object per line, keeping null fields."""
-    frame.write.options(**_JSON_DIALECT, ignoreNullFields=False).json(path)
+    frame.write.options(**_MICROSECONDS, ignoreNullFields=False).json(path)
     return read_records(frame.sparkSession, path, frame.schema)
 
 
 def read_records(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read what `write_records` wrote."""
-    return spark.read.schema(schema).options(**_JSON_DIALECT, mode="FAILFAST").json(path)
+    return spark.read.schema(schema).options(**TEXT_READ_OPTIONS["json"]).json(path)

@@ -30,10 +30,6 @@ class AppendTable:
         with self._folder.publish(tag) as path:
             (write_records if self._as_json else write_table)(rows, path)
 
-    def is_empty(self) -> bool:
-        """Whether no part has been added."""
-        return not self._folder.versions()
-
     def read(self) -> DataFrame:
         """The rows of all complete parts."""
         return self._read(self._folder.versions())
@@ -42,7 +38,9 @@ class AppendTable:
         spark, paths = self._folder.spark, [part.path for part in parts]
         if self._as_json:
             return read_records(spark, paths, self._schema)
-        return spark.read.schema(self._schema).parquet(*paths)
+        rows = spark.read.schema(self._schema).parquet(*paths)
+        # The limit lets the optimizer drop joins with a table that has no parts yet.
+        return rows if parts else rows.limit(0)
 
 
 class UpsertTable(AppendTable):

@@ -19,10 +19,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.sinks.filesystem import create_marker, list_names
+from shelfwright.sinks.filesystem import checked_name, create_marker, list_markers
 from shelfwright.sinks.formats import write_table
 
-_TAG = re.compile(r"\w[\w.-]*", re.ASCII)
 _VERSION_NAME = re.compile(r"(\d+)-(.+)-[0-9a-f]+")
 
 
@@ -43,7 +42,7 @@ class VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The published versions, oldest first."""
-        names = map(_VERSION_NAME.fullmatch, list_names(self.spark, f"{self.path}/_published"))
+        names = map(_VERSION_NAME.fullmatch, list_markers(self.spark, f"{self.path}/_published"))
         return [Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
 
     def current(self) -> str:
@@ -64,7 +63,7 @@ class VersionedFolder:
     @contextmanager
     def publish(self, tag: str = "run") -> Iterator[str]:
         """Yield a new path to write to, and publish it if the block ends without an error."""
-        name = f"{self.next_number():08d}-{_checked(tag)}-{uuid.uuid4().hex[:8]}"
+        name = f"{self.next_number():08d}-{checked_name(tag)}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         create_marker(self.spark, f"{self.path}/_published/{name}")
 
@@ -80,7 +79,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, output: str, run_id: str | None = None):
         self.spark = spark
-        self.id = _checked(run_id or uuid.uuid4().hex[:12])
+        self.id = checked_name(run_id or uuid.uuid4().hex[:12])
         self._output = VersionedFolder(spark, output)
         self._stages = VersionedFolder(spark, self.folder("stages"))
 
@@ -104,9 +103,3 @@ class Run:
         with self._output.publish(self.id) as path:
             write(path)
         return path
-
-
-def _checked(tag: str) -> str:
-    if not _TAG.fullmatch(tag):
-        raise ValueError(f"{tag!r} cannot be part of a folder name")
-    return tag

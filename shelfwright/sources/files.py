@@ -6,12 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.schemas import conform, ddl
-
-# Text formats carry no types, so they get the declared schema and fail on a row that breaks it.
-_TEXT_OPTIONS = {
-    "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "escape": '"'},
-}
+from shelfwright.sinks.formats import TEXT_READ_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -27,9 +22,9 @@ class FileSource:
         return f"{self.folder}/{table}.{self.format}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a table with its declared columns."""
+        """Read a table with its declared columns. In JSON alone, an absent column is read as null."""
         reader = spark.read.format(self.format).options(**self._options())
-        if self.format in _TEXT_OPTIONS:
+        if self.format in TEXT_READ_OPTIONS:
             reader = reader.schema(ddl(table))
         return conform(reader.load(self.path(table)), table)
 
@@ -39,4 +34,4 @@ class FileSource:
         return reader.schema(ddl(table)).load(self.path(table))
 
     def _options(self) -> dict[str, str]:
-        return {**_TEXT_OPTIONS.get(self.format, {}), **self.options}
+        return {**TEXT_READ_OPTIONS.get(self.format, {}), **self.options}

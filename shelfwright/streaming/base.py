@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwright.session import configured
 from shelfwright.sinks.versions import Run, publish_table
 
 
@@ -28,17 +29,24 @@ class StreamJob(ABC):
         # Static inputs are reduced once and saved, and not computed again for every batch.
         self._prepared = Run(spark, folder, "prepared")
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as `"1 minute"`, or else catch up once and stop."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+    def start(
+        self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch at an interval such as `"1 minute"`, or else catch up once and stop.
+
+        The state is kept in `partitions` parts, by default the session's number of shuffle
+        partitions. The first start fixes that number for good.
+        """
+        writer = (
             self._transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda batch, number: self._write(batch, f"batch-{number}"))
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with configured(self.spark, sizing):
+            return writer.start()
 
     def publish(self) -> DataFrame:
         """Publish the present `result` in the job's folder, as a plain table for other readers."""

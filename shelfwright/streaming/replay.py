@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.operators.sizing import is_small
 from shelfwright.sinks.filesystem import scratch_folder
 from shelfwright.sinks.formats import write_table
 from shelfwright.sources import FileSource, Tables
 from shelfwright.streaming.base import StreamJob
 
+# Every state partition writes files in every batch, which is all that a small replay would do.
+SMALL_STATE_PARTITIONS = 4
+
 
 def replay(job: StreamJob, tables: Tables, batches: int = 3) -> DataFrame:
     """Stream every row of the job's input tables through it, and return its result.
@@ -23,5 +27,6 @@ def replay(job: StreamJob, tables: Tables, batches: int = 3) -> DataFrame:
         files_per_batch = max(1, len(dealt.inputFiles()) // batches)
         options = {"maxFilesPerTrigger": str(files_per_batch), "recursiveFileLookup": "true"}
         streams.append(FileSource(inbox.folder, options=options).stream(tables.spark, table))
-    job.start(*streams).awaitTermination()
+    small = all(is_small(tables[table]) for table in job.inputs)
+    job.start(*streams, partitions=SMALL_STATE_PARTITIONS if small else None).awaitTermination()
     return job.result()
