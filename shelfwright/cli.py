@@ -210,7 +210,8 @@ def _publisher_reports(tables: Tables, config: Config, args: Arguments) -> None:
 @command("mark", "--books", "--run-id")
 def _mark(tables: Tables, config: Config, args: Arguments) -> None:
     """Send the logged marking requests, or the listed books, to the marking service."""
-    marking.mark_requested(_asking_about(tables, "mark", args.books), config.marker(), args.output, args.run_id)
+    asked = _asking_about(tables, "mark", args.books)
+    marking.mark_requested(asked, config.marker(), args.output, args.run_id)
 
 
 @command("mark-unsent")

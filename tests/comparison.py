@@ -1,14 +1,18 @@
-"""Comparing Spark results with DuckDB, as bags of exact rows."""
+"""Reading what the jobs give, and comparing it with DuckDB as bags of exact rows."""
 
+import csv
+import io
+import json
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwright.schemas import TABLES
+from shelfwright.sinks.versions import VersionedFolder
 
 
 def sql_table(statement: str, data_dir: str) -> pa.Table:
@@ -50,3 +54,25 @@ def _frozen(value):
     if isinstance(value, list):
         return tuple(map(_frozen, value))
     return value
+
+
+def published(output: str, name: str = "") -> Path:
+    """Where a part of an output's current version lies."""
+    return Path(VersionedFolder(SparkSession.active(), output).current(), name)
+
+
+def published_table(output: str, name: str) -> DataFrame:
+    """A Parquet table in an output's current version."""
+    return SparkSession.active().read.parquet(str(published(output, name)))
+
+
+def json_lines(folder: Path) -> list[dict]:
+    """The records in a folder of JSON files, read without Spark."""
+    files = sorted(folder.glob("part-*"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
+def csv_lines(folder: Path) -> list[list[str]]:
+    """The lines in a folder of CSV files, headers included, read without Spark."""
+    texts = (file.read_bytes().decode() for file in sorted(folder.glob("part-*")))
+    return [line for text in texts for line in csv.reader(io.StringIO(text, newline=""))]

@@ -130,7 +130,8 @@ class AwkwardTables:
             "wwwww.w.example", "www.", " ", "", None,
         )
         publishers = (*range(1, 11), 0, 117, -1)
-        versions = ("9", "10", "0", "2b", " ", "", None, "😀", "￮")
+        versions = ("9", "9", "9", "10", "10", "010", "0", "2b", " ", "", None, "😀", "￮")
+        flags = (True, False, None)
         fixed_tests = [(0, 1, False, 4), (1, 1, False, 70_001), (2, 2, True, 3), (3, 0, False, 2)]
         chains = [(60, 61), (61, 62), (62, 63), (63, 20), (63, 4), (3, 21), (64, 64), (65, 66), (66, 65)]
         return {
@@ -145,13 +146,13 @@ class AwkwardTables:
                 for book in self.BOOKS
             ],
             "ebook_settings": self._with_copies(
-                [(self._book(), pick(*versions), pick(True, False, None), mostly("v1", "", None)) for _ in range(170)]
+                [(self._book(), pick(*versions), pick(*flags), mostly("v1", "", None)) for _ in range(170)]
             ),
             "book_details": self._with_copies(
-                [(self._book(), pick(True, False, None), mostly(None, "", "a.exe")) for _ in range(200)]
+                [(self._book(), pick(*flags), mostly(None, "", "a.exe")) for _ in range(200)]
             ),
             "tests": fixed_tests
-            + [(test, self._book(), mostly(False, True, None), mostly(6, 0, -1, None)) for test in range(4, 300)],
+            + [(id_, self._book(), mostly(False, *flags), mostly(6, 0, -1, None)) for id_ in range(4, 300)],
             "retired_books": self._with_copies(
                 [*chains, (67, 65), (68, None), (69, 68), (999, 22), (998, 997), (-3, 23), (-3, None)]
             ),
@@ -164,7 +165,9 @@ class AwkwardTables:
             + (pick(*self.SUBJECTS), pick(*AWKWARD_TEXTS), pick(*self.LABELS, None))
             for number in range(500)
         ]
-        reviews = [(*self._question(), pick(*self.LABELS), self._mostly(self._time(), None)) for _ in range(350)]
+        reviews = [
+            (*self._question(), pick(*self.LABELS), self._mostly(self._time(), None)) for _ in range(350)
+        ]
         hits = [(number, self._document_id(), self._time(), self._document()) for number in range(400)]
         moved = hit(400, "only", 0, book_id=31)
         return {
