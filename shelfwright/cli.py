@@ -76,19 +76,21 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
 @command("gap-report", "--ignore-null-retired")
 def _gap_report(tables: Tables, config: Config, args: Arguments) -> None:
     """Report the eligible books that the index lacks."""
+    tables = _only_indexed_books(tables, config)
     gaps.report_gaps(tables, args.output, config.excluded_publishers, not args.ignore_null_retired)
 
 
 @command("work-list")
 def _work_list(tables: Tables, config: Config, args: Arguments) -> None:
     """List the missing books with their asset paths and expected question counts."""
+    tables = _only_indexed_books(tables, config)
     gaps.plan_indexing(tables, args.output, config.excluded_publishers, config.layout())
 
 
 @command("summarize-index")
 def _summarize_index(tables: Tables, config: Config, args: Arguments) -> None:
     """Save a compact summary of the index's book IDs."""
-    gaps.summarize_index(tables, args.output)
+    gaps.summarize_index(_only_indexed_books(tables, config), args.output)
 
 
 @command("screen-gaps", "--summary")
@@ -229,6 +231,7 @@ def _mark_catalog(tables: Tables, config: Config, args: Arguments) -> None:
 @command("mark-gaps", "--run-id")
 def _mark_gaps(tables: Tables, config: Config, args: Arguments) -> None:
     """Find the missing books, resolve their paths and mark them."""
+    tables = _only_indexed_books(tables, config)
     excluded, layout = config.excluded_publishers, config.layout()
     marking.mark_gaps(tables, config.marker(), args.output, excluded, layout, args.run_id)
 
@@ -252,9 +255,17 @@ def _stream(tables: Tables, config: Config, args: Arguments) -> None:
 @command("query")
 def _query(tables: Tables, config: Config, args: Arguments) -> None:
     """Publish the result of any named query as a Parquet table. It calls no remote service."""
+    # A query opens its tables through `Tables`, which takes any source in place of a folder.
     publish_table(all_queries()[args.query](tables.spark, config), args.output, "result")
 
 
+def _only_indexed_books(tables: Tables, config: Config) -> Tables:
+    """Spare a search index from sending whole documents where only their book matters."""
+    if not config.search_index:
+        return tables
+    return tables.replace(questions=config.live_index(tables.spark, ["book_id"]))
+
+
 def _asking_about(tables: Tables, endpoint: str, book_ids: Sequence[int] | None) -> Tables:
     if book_ids is None:
         return tables

@@ -3,6 +3,7 @@
 import os
 import re
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass, field, fields
 from pathlib import Path
 from typing import Any
@@ -63,13 +64,13 @@ class Config:
         """The folder of tables."""
         return _build(FileSource, "[files]", self.files)
 
-    def live_index(self, spark: SparkSession) -> SearchIndex:
-        """The search index."""
+    def live_index(self, spark: SparkSession, columns: Sequence[str] = SearchIndex.columns) -> SearchIndex:
+        """The search index, from which only the fields behind `columns` are fetched."""
         settings = dict(self.search_index)
         connection = Connection(**_take(settings, "headers", "timeout"))
         parallelism = _take(settings, "slices", "writers")
         client = _build(SearchClient, "[search_index]", settings, connection=connection)
-        return SearchIndex(spark, client, **parallelism)
+        return SearchIndex(spark, client, columns=columns, **parallelism)
 
     def layout(self) -> AssetLayout:
         """Where book assets lie."""

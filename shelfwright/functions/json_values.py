@@ -30,7 +30,8 @@ def json_value(text: Column) -> Column:
     """The text as a variant if it is exactly one complete JSON value, else null.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
-    head of an array, with a marker behind it, shows whether anything did follow.
+    head of an array, with a marker behind it, shows whether anything did follow. An object that
+    repeats a key is not accepted.
     """
     marker = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))

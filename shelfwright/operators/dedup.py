@@ -1,0 +1,24 @@
+"""Removing identical rows from a table or a stream."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal `keys` are equal in every column.
+
+    Each task drops its own copies before the shuffle, so a row that is repeated millions of times
+    does not flood the task that owns its key. Spark does that itself for a table. For a stream it
+    sends every copy on to the state store, so there they are first thinned out in Arrow batches.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            different = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from different.to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))

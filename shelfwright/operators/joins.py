@@ -33,7 +33,8 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table that has few rows per key, with the result of `rows.join(table, ...)`.
 
-    Such a table only reduces and decorates its inputs, so it is broadcast if those are small.
+    Such a table only reduces and decorates its inputs, so it is broadcast if those are small. If
+    the rows are few, as in a micro-batch, their keys are broadcast and the table is only scanned.
     Otherwise the hot keys of `rows` are salted, and only their table rows are copied. `spread_by`
     names columns that differ between the rows of one key. The salt is their hash, so a task that is
     run again sends each row to the same place.
@@ -46,6 +47,9 @@ def lookup(
     keys = _names(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
+    if not rows.isStreaming and is_small(rows):
+        wanted = F.broadcast(rows.select(*keys).distinct())
+        return rows.join(table.join(wanted, keys, "left_semi"), keys, how)
     return _salted_join(rows, table, keys, how, F.xxhash64(*_names(spread_by)))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.text import distinct_words, text_digest
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.sizing import spread_if_small
-from shelfwright.sinks.formats import write_table
+from shelfwright.sinks.formats import materialize, write_table
 
 # A cue must occur in this many texts of its class, and be significant at the 1% level.
 MIN_CUE_TEXTS = 2
@@ -48,7 +48,7 @@ class TextClassifier:
     @classmethod
     def train(cls, examples: DataFrame, folder: str) -> "TextClassifier":
         """Learn from rows of `context`, `text` and `target`; return the copy saved in `folder`."""
-        sizes = _class_sizes(examples)
+        sizes = materialize(_class_sizes(examples), "class-sizes")
         cues = write_table(_cues(examples, sizes), f"{folder}/cues")
         return cls(write_table(_priors(sizes, cues), f"{folder}/classes"), cues)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
+from shelfwright.sinks.formats import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -20,8 +21,10 @@ def after_last_good(
 ) -> DataFrame:
     """The rows that follow the last `good` row of their key, or all rows of a key without one.
 
-    `totals` are aggregates over all rows of a key, and are added to each row returned.
+    `totals` are aggregates over all rows of a key, and are added to each row returned. The rows
+    are read twice and therefore saved first, so they should be narrow.
     """
+    rows = materialize(rows, "sequence")
     position = F.struct(*order)
     last_good = F.col("_last_good")
     ending_badly = (

@@ -107,7 +107,7 @@ def report_by_publisher(
     Reports come into being from their rows, so there is never one without books.
     """
     publisher = F.coalesce(F.col("publisher_id").cast("string"), F.lit("none"))
-    records = enrich_books(tables, layout).withColumn("publisher", publisher)
+    records = materialize(enrich_books(tables, layout).withColumn("publisher", publisher), "records")
     time = F.lit(run_time.isoformat()).cast("timestamp_ntz")
     name = report_name(F.count("*"), F.min("book_id"), time)
     names = records.groupBy("publisher").agg(F.concat(name, F.lit(REPORT_EXTENSION)).alias("report"))

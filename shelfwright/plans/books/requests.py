@@ -123,7 +123,7 @@ def list_elements(api_requests: DataFrame, books: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        flag_matches(elements, books, "book_id", "is_valid", spread_by=["request_id", "pos"])
+        flag_matches(elements, books, "book_id", "is_valid", spread_by="request_id")
         .select("request_id", "pos", "book_id", status.alias("status"), "is_repeat")
         .fillna({"pos": 0, "is_repeat": False})
     )

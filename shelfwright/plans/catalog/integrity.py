@@ -1,5 +1,6 @@
 """Broken references and conflicting rows, which silently drop or multiply books in reports."""
 
+from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -7,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
+from shelfwright.sinks.formats import materialize
 from shelfwright.sources import Tables
 
 # Each referring table and column, and the table that the column must be found in.
-REFERENCES = (
+FOREIGN_KEYS = (
     ("books", "publisher_id", "publishers"),
     ("books", "subject_id", "subjects"),
     ("ebook_settings", "book_id", "books"),
@@ -23,66 +25,75 @@ ONE_ROW_PER_BOOK = ("ebook_settings", "book_details")
 
 
 class Check(NamedTuple):
-    """A rule, the `units` that it counts, and the rows that break it.
+    """A rule about the `key` column of some `rows`.
 
-    A unit is a row, or a `key` if the rule is `per_key`.
+    It counts `units`, which are rows or keys. `bad_keys` has each key that breaks the rule, with
+    the `count` of its units.
     """
 
     name: str
+    rows: DataFrame
     key: str
     units: DataFrame
+    bad_keys: DataFrame
+
+
+class Audit(NamedTuple):
+    """What the checks found.
+
+    summary: Per `check_name`, how many units were `checked` and how many `failed`.
+    offenders: Each row that breaks a check, with its `key` and the whole `row` as JSON.
+    """
+
+    summary: DataFrame
     offenders: DataFrame
-    per_key: bool = False
 
 
-def checks(tables: Tables) -> list[Check]:
-    """All integrity checks of the catalog."""
-    return [
-        *(_reference_check(tables, *reference) for reference in REFERENCES),
+def audit(tables: Tables) -> Audit:
+    """Run all checks. Keys are judged before rows, so while few are bad no table is shuffled whole."""
+    checks = [
+        *(_foreign_key_check(tables, *foreign_key) for foreign_key in FOREIGN_KEYS),
         *(_conflict_check(tables, table) for table in ONE_ROW_PER_BOOK),
     ]
+    bad_keys = materialize(
+        _union(check.bad_keys.select(*_name_and_key(check), "count") for check in checks), "bad-keys"
+    )
+    return Audit(_summary(checks, bad_keys), _union(_offenders(check, bad_keys) for check in checks))
 
 
-def _reference_check(tables: Tables, table: str, column: str, parent: str) -> Check:
+def _foreign_key_check(tables: Tables, table: str, column: str, parent: str) -> Check:
     rows = tables[table]
-    broken = lookup(rows, tables[parent].select(column), column, "left_anti", spread_by=rows.columns)
-    return Check(f"{table}.{column}", column, rows, broken.select(*rows.columns))
+    unknown = rows.groupBy(column).count().join(tables[parent], column, "left_anti")
+    return Check(f"{table}.{column}", rows, column, rows, unknown)
 
 
 def _conflict_check(tables: Tables, table: str) -> Check:
     rows = tables[table].where(F.col("book_id").isNotNull())
-    conflicting = rows.distinct().groupBy("book_id").count().where(F.col("count") > 1)
-    offenders = lookup(rows, conflicting, "book_id", "left_semi", spread_by=rows.columns)
-    return Check(f"{table}.conflict", "book_id", rows.select("book_id").distinct(), offenders, True)
+    books = rows.distinct().groupBy("book_id").agg(F.count("*").alias("variants"))
+    conflicting = books.where(F.col("variants") > 1).withColumn("count", F.lit(1))
+    return Check(f"{table}.conflict", rows, "book_id", rows.select("book_id").distinct(), conflicting)
 
 
-def offending_rows(all_checks: list[Check]) -> DataFrame:
-    """One table of the offenders of all checks, each with its `key` and the whole `row` as JSON."""
-    whole_row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
-    return _union(
-        check.offenders.select(_name(check), F.col(check.key).alias("key"), whole_row)
-        for check in all_checks
-    )
+def _offenders(check: Check, bad_keys: DataFrame) -> DataFrame:
+    own = bad_keys.where(F.col("check_name") == check.name).select(F.col("key").alias(check.key))
+    keyed = lookup(check.rows, own, check.key, "left_semi", spread_by=check.rows.columns)
+    whole_row = F.to_json(F.struct(*check.rows.columns), {"ignoreNullFields": "false"})
+    offenders = keyed.unionByName(check.rows.where(F.col(check.key).isNull()))
+    return offenders.select(*_name_and_key(check), whole_row.alias("row"))
 
 
-def summarize(all_checks: list[Check], offenders: DataFrame) -> DataFrame:
-    """One row per check, with the number of units that were `checked` and that `failed`."""
-    per_key = F.col("check_name").isin([check.name for check in all_checks if check.per_key])
-    failures = offenders.select("check_name", "key")
-    failed = failures.where(~per_key).unionByName(failures.where(per_key).distinct())
-    names = F.explode(F.lit([check.name for check in all_checks])).alias("check_name")
-    marks = [
-        offenders.sparkSession.range(1, numPartitions=1).select(names),
-        failed.select("check_name", F.lit(True).alias("failed")),
-        *(check.units.select(_name(check), F.lit(True).alias("checked")) for check in all_checks),
-    ]
-    totals = (F.count(mark).alias(mark) for mark in ("checked", "failed"))
-    return _union(marks).groupBy("check_name").agg(*totals)
+def _summary(checks: list[Check], bad_keys: DataFrame) -> DataFrame:
+    checked = _union(
+        check.units.agg(F.lit(check.name).alias("check_name"), F.count("*").alias("checked"))
+        for check in checks
+    )
+    failed = bad_keys.groupBy("check_name").agg(F.sum("count").alias("failed"))
+    return checked.join(failed, "check_name", "left").fillna({"failed": 0})
 
 
-def _name(check: Check) -> Column:
-    return F.lit(check.name).alias("check_name")
+def _name_and_key(check: Check) -> tuple[Column, Column]:
+    return F.lit(check.name).alias("check_name"), F.col(check.key).alias("key")
 
 
-def _union(frames) -> DataFrame:
-    return reduce(lambda all_rows, rows: all_rows.unionByName(rows, allowMissingColumns=True), frames)
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)

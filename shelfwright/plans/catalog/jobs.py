@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.plans.catalog import integrity
+from shelfwright.plans.catalog.integrity import audit
 from shelfwright.schemas import CATALOG_KEYS
 from shelfwright.sinks.formats import write_table
 from shelfwright.sinks.versions import VersionedFolder
@@ -26,10 +27,7 @@ def snapshot_catalog(tables: Tables, output: str) -> DataFrame:
     """
     sources = {table: tables[table] for table in CATALOG_KEYS}
     with VersionedFolder(tables.spark, output).publish() as version:
-        paths = map(FileSource(version).path, sources)
-        # Most tables are too small to fill a cluster on their own.
-        with ThreadPoolExecutor(len(sources)) as pool:
-            copies = dict(zip(sources, pool.map(write_table, sources.values(), paths)))
+        copies = _copy(sources, FileSource(version))
         counts = write_table(_control_counts(copies), f"{version}/control_counts")
         expected = dict(_keys(sources).groupBy("table_name").count().collect())
         for table, copied in counts.select("table_name", "row_count").collect():
@@ -38,6 +36,16 @@ def snapshot_catalog(tables: Tables, output: str) -> DataFrame:
     return counts
 
 
+def _copy(sources: Mapping[str, DataFrame], target: FileSource) -> dict[str, DataFrame]:
+    """Write the tables side by side, since most are too small to fill a cluster on their own."""
+    with ThreadPoolExecutor(len(sources)) as pool:
+        writes = {}
+        for table, rows in sources.items():
+            write = inheritable_thread_target(rows.sparkSession)(write_table)
+            writes[table] = pool.submit(write, rows, target.path(table))
+    return {table: write.result() for table, write in writes.items()}
+
+
 def _keys(frames: Mapping[str, DataFrame]) -> DataFrame:
     keys = (
         frame.select(F.lit(table).alias("table_name"), F.col(CATALOG_KEYS[table]).alias("key"))
@@ -67,7 +75,7 @@ def _control_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def audit_catalog(tables: Tables, output: str) -> DataFrame:
     """Publish the `offenders` of every integrity check and a `summary`; return the summary."""
-    checks = integrity.checks(tables)
+    found = audit(tables)
     with VersionedFolder(tables.spark, output).publish() as version:
-        offenders = write_table(integrity.offending_rows(checks), f"{version}/offenders")
-        return write_table(integrity.summarize(checks, offenders), f"{version}/summary")
+        write_table(found.offenders, f"{version}/offenders")
+        return write_table(found.summary, f"{version}/summary")

@@ -1,6 +1,6 @@
 """The catalog results in DuckDB SQL."""
 
-from shelfwright.plans.catalog.integrity import ONE_ROW_PER_BOOK, REFERENCES
+from shelfwright.plans.catalog.integrity import FOREIGN_KEYS, ONE_ROW_PER_BOOK
 from shelfwright.schemas import CATALOG_KEYS
 
 LIVE_TESTS = "SELECT * FROM tests WHERE NOT is_deleted AND question_count > 0"
@@ -35,7 +35,7 @@ INTEGRITY_SUMMARY = " UNION ALL ".join(
                count(*) - count(parent.{column}) AS failed
         FROM {table} child LEFT JOIN {parent} parent ON parent.{column} = child.{column}
         """
-        for table, column, parent in REFERENCES
+        for table, column, parent in FOREIGN_KEYS
     ]
     + [
         f"""

@@ -13,6 +13,9 @@ from shelfwright.sinks.formats import write_report
 from shelfwright.sinks.versions import VersionedFolder, publish_table
 from shelfwright.sources import Tables
 
+# The versions break ties, so that the sort can split a book with very many rows.
+REPORT_ORDER = ("publisher_id", "book_id", "zip_version", "ebook_version")
+
 
 def gap_books(tables: Tables, excluded: Sequence[int] = EXCLUDED_PUBLISHERS) -> DataFrame:
     """Each eligible book without a document, once."""
@@ -31,7 +34,7 @@ def report_gaps(
     known not to be retired.
     """
     missing = tables.replace(books=not_indexed(tables.books, tables.questions))
-    report = eligible_rows(missing, excluded, strict_nulls).orderBy("publisher_id", "book_id")
+    report = eligible_rows(missing, excluded, strict_nulls).orderBy(*REPORT_ORDER)
     with VersionedFolder(tables.spark, output).publish() as version:
         return write_report(report, f"{version}/report")
 

@@ -8,7 +8,6 @@ from shelfwright.functions.json_values import unpack
 from shelfwright.functions.payloads import document_fields
 from shelfwright.operators.sequences import after_last_good, latest_per_key
 from shelfwright.schemas import DOCUMENT_COLUMNS
-from shelfwright.sinks.formats import materialize
 
 VERSION_ORDER = ("indexed_at", "hit_id")
 
@@ -77,7 +76,7 @@ def lost_labels(index: DataFrame, hits: DataFrame) -> DataFrame:
     labeled = is_set("label_id")
     hit_label = F.max_by("label_id", F.when(labeled, F.struct(*VERSION_ORDER))).alias("hit_label")
     wiped = (
-        after_last_good(materialize(versions, "versions"), ["doc_id"], VERSION_ORDER, labeled, hit_label)
+        after_last_good(versions, ["doc_id"], VERSION_ORDER, labeled, hit_label)
         .groupBy("doc_id", "hit_label")
         .agg(F.min(F.struct(*VERSION_ORDER)).alias("wipe"))
     )

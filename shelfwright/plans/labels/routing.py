@@ -39,13 +39,16 @@ def unlabeled(documents: DataFrame) -> DataFrame:
 
 def route(documents: DataFrame, history_labels: DataFrame, row_id: str = "doc_id") -> DataFrame:
     """Add each document's `route`, and its `history_label` out of `backfill_labels`."""
-    return lookup(documents, history_labels, QUESTION_KEY, spread_by=row_id).withColumn(
-        "route",
+    # All but the history is settled before the join, so the text need not pass through it.
+    without_history = (
         F.when(~has_question_key(), "skip_missing_key")
-        .when(F.col("history_label").isNotNull(), "history")
         .when(is_unset("subject_id"), "skip_no_subject")
         .when(F.col("question_text").isNull(), "no_text")
-        .otherwise("model"),
+        .otherwise("model")
+    )
+    routed = documents.withColumn("route", without_history)
+    return lookup(routed, history_labels, QUESTION_KEY, spread_by=row_id).withColumn(
+        "route", F.when(F.col("history_label").isNotNull(), "history").otherwise(F.col("route"))
     )
 
 

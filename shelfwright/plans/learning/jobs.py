@@ -55,10 +55,12 @@ def backfill_with_learned_model(tables: Tables, output: str) -> DataFrame:
     Documents on every route get a prediction, so that those labeled from history show how good
     the model is.
     """
-    labels = backfill_labels(tables.label_history)
+    documents = unlabeled(tables.questions)
+    routed = route(documents, backfill_labels(tables.label_history))
     with VersionedFolder(tables.spark, output).publish() as version:
         model = LearnedModel.train(labeled_examples(tables.questions), f"{version}/model")
-        decided = decide(model.predict(route(unlabeled(tables.questions), labels)))
+        predictions = model.predict(documents).select("doc_id", "predicted_label_id")
+        decided = decide(routed.join(predictions, "doc_id"))
         columns = ("doc_id", "route", "predicted_label_id", "new_label_id", "updated")
         return write_backfill(tables.questions, decided.select(*columns), version)
 

@@ -23,12 +23,12 @@ def agreement_with_history(
     service_replies: DataFrame, questions: DataFrame, history: DataFrame
 ) -> DataFrame:
     """Per subject, how often the model answered, and how often with a label that a review gave."""
-    answers = logged_answers(service_replies).groupBy("doc_id", "label_id").count()
     documents = questions.select("doc_id", "subject_id", *QUESTION_KEY)
-    calls = lookup(answers, documents, "doc_id", "inner", spread_by="label_id")
+    answers = lookup(logged_answers(service_replies), documents, "doc_id", "inner", spread_by="call_id")
+    calls = materialize(answers.groupBy(*QUESTION_KEY, "subject_id", "label_id").count(), "answers")
     for flag, key in (("reviewed", QUESTION_KEY), ("confirmed", (*QUESTION_KEY, "label_id"))):
         given = usable_reviews(history).select(*key).distinct()
-        calls = flag_matches(calls, given, key, flag, spread_by=["doc_id", "label_id"])
+        calls = flag_matches(calls, given, key, flag, spread_by=["subject_id", "label_id"])
     answered = F.col("label_id") != 0
     conditions = {
         "answered": answered,

@@ -1,21 +1,18 @@
-"""The request and call logs, which may deliver a row more than once.
-
-Copies are identical, so they are removed after the wanted columns have been picked. In a batch
-each task drops its own copies before the shuffle; in a stream Spark remembers the IDs it has seen.
-"""
+"""The request and call logs, which may deliver a row more than once."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.operators.dedup import drop_copies
+
 CALL_ORDER = ("called_at", "call_id")
 
 
 def once_each(log: DataFrame, id_column: str, *columns: str) -> DataFrame:
     """The ID and the given columns of each logged event, once."""
-    events = log.select(id_column, *columns)
-    return events.dropDuplicates([id_column]) if log.isStreaming else events.distinct()
+    return drop_copies(log.select(id_column, *columns), [id_column])
 
 
 def requests_to(api_requests: DataFrame, endpoints: Sequence[str], *columns: str) -> DataFrame:

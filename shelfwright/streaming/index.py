@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import has_question_key, is_set
+from shelfwright.operators.dedup import drop_copies
 from shelfwright.operators.joins import lookup
 from shelfwright.plans.catalog.eligibility import EXCLUDED_PUBLISHERS
 from shelfwright.plans.gaps.jobs import gap_books
@@ -70,16 +71,12 @@ class LabelBackfill(StreamJob):
 
     def _transform(self, hits: DataFrame) -> DataFrame:
         # Labeled documents are dropped first, so that the state does not have to remember them.
-        return unlabeled(parse_hits(hits)).dropDuplicates(["hit_id"])
+        return drop_copies(unlabeled(parse_hits(hits)), ["hit_id"])
 
     def _write(self, batch: DataFrame, tag: str) -> None:
         with cached(batch):
             self.quarantine.add(tag, unreadable(batch))
-            documents = readable(batch)
-            # Narrowed to the batch's questions, the history is scanned but never shuffled.
-            asked = documents.select(*QUESTION_KEY).distinct()
-            labels = lookup(self._labels, asked, QUESTION_KEY, "left_semi", spread_by=QUESTION_KEY)
-            routed = route(documents, labels, "hit_id")
+            routed = route(readable(batch), self._labels, "hit_id")
             decided = decide_with(self._model, routed, f"{self.folder}/replies/{tag}", "hit_id")
             self.decisions.add(tag, decided.select("hit_id", "doc_id", "route", "new_label_id"))
 
@@ -138,7 +135,7 @@ class GapClosures(StreamJob):
         documents = readable(parse_hits(hits)).select("hit_id", "book_id", "doc_id", "indexed_at")
         sightings = lookup(documents, self._gaps, "book_id", "left_semi", spread_by="hit_id")
         # A document is counted once, but each of its versions can move the first time earlier.
-        new_documents = sightings.select("book_id", "doc_id").dropDuplicates()
+        new_documents = drop_copies(sightings.select("book_id", "doc_id"), ["book_id", "doc_id"])
         return (
             new_documents.unionByName(sightings.select("book_id", "indexed_at"), allowMissingColumns=True)
             .groupBy("book_id")

@@ -45,9 +45,7 @@ class BookExport(StreamJob):
 
     def _write(self, batch: DataFrame, tag: str) -> None:
         with cached(batch):
-            asked = batch.select("book_id").distinct()
-            books = lookup(self._directory, asked, "book_id", "left_semi", spread_by="book_id")
-            resolved = lookup(batch, books, "book_id", spread_by="request_id")
+            resolved = lookup(batch, self._directory, "book_id", spread_by="request_id")
             exported = resolved.where(F.col("record").isNotNull()).select("request_id", "record.*")
             self.exports.add(tag, exported)
             outcomes = resolved.groupBy("request_id").agg(export_status().alias("status"))

@@ -46,6 +46,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key):
     assert max(load[1] for load in loads) < total / 10
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_few_rows_are_looked_up_in_a_large_table(spark, how):
+    few = spark.range(-2, 3).withColumn("key", F.nullifzero("id"))
+    table = spark.range(2_000_000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    assert is_small(few) and not is_small(table)
+    assert rows(lookup(few, table, "key", how, spread_by="id")) == rows(few.join(table, "key", how))
+
+
 def test_smallness_is_judged_by_the_inputs(spark):
     assert is_small(spark.range(1000).join(spark.range(1000), "id").join(spark.range(1000), "id"))
     assert not is_small(spark.range(10**9).where("id < 5"))

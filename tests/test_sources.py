@@ -43,7 +43,7 @@ def test_a_missing_column_or_table_fails(spark, output):
         Tables(spark, output)["books"]
 
 
-def test_a_database_table_is_read_in_even_parts_despite_sparse_ids(spark, tmp_path):
+def test_a_database_table_is_read_in_even_parts_and_filters_by_itself(spark, tmp_path, capsys):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:catalog;create=true"
     book_ids = [None, -5, *range(300), *range(5_000_000_000, 5_000_000_100)]
@@ -60,6 +60,8 @@ def test_a_database_table_is_read_in_even_parts_despite_sparse_ids(spark, tmp_pa
     parts = retired.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
     assert len(parts) == 6
     assert max(part["count"] for part in parts) < len(book_ids) / 4
+    retired.where("book_id = 7").explain("formatted")
+    assert "*EqualTo(OLD_ID,7)" in capsys.readouterr().out
 
 
 DOCUMENTS = {

@@ -27,6 +27,7 @@ class Inbox:
 
     def __init__(self, spark, folder):
         self._spark, self._folder, self._deliveries = spark, folder, 0
+        self.query = None
 
     def deliver(self, **rows_by_table) -> None:
         self._deliveries += 1
@@ -36,7 +37,8 @@ class Inbox:
     def feed(self, job):
         source = FileSource(str(self._folder))
         streams = [source.stream(self._spark, table) for table in job.inputs]
-        job.start(*streams, partitions=2).awaitTermination()
+        self.query = job.start(*streams, partitions=2)
+        self.query.awaitTermination()
         return job
 
 
@@ -113,6 +115,14 @@ def test_the_marking_dispatch_resends_nothing_after_a_crash(run_with_a_crash, aw
     assert_matches_sql(job.rejects.read().select("request_id"), rejected, awkward_dir)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(make_tables, inbox, output):
+    inbox.deliver(service_replies=[{"call_id": 1, "called_at": at(0), "service": "model"}] * 50_000)
+    job = inbox.feed(ReplyHealth(make_tables(), output))
+    assert rows(job.result(), "calls") == [(1,)]
+    (dedupe,) = (one for one in inbox.query.lastProgress.stateOperators if one.operatorName == "dedupe")
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_the_gap_table_is_current_after_each_batch(make_tables, inbox, output):
     job = GapClosures(make_tables(**eligible_catalog(1, 2)), output)
     assert rows(job.result()) == [(1, None, 0), (2, None, 0)]
