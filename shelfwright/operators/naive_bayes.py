@@ -29,8 +29,11 @@ SMOOTHING_INSIDE = 0.5
 SMOOTHING_OUTSIDE = 2.0
 # Logarithms are stored as whole millionths, so that their sum does not depend on row order.
 LOG_SCALE = 1_000_000
+# Every text is given this word, so that the pass that counts words also counts the texts.
+ANY_TEXT = ""
 
 CLASS_KEY = ["context", "target"]
+# A case is a text in a context, with the target that is claimed for it.
 CASE_KEY = [*CLASS_KEY, "digest"]
 
 
@@ -48,8 +51,11 @@ class TextClassifier:
     @classmethod
     def train(cls, examples: DataFrame, folder: str) -> "TextClassifier":
         """Learn from rows of `context`, `text` and `target`; return the copy saved in `folder`."""
-        sizes = materialize(_class_sizes(examples), "class-sizes")
-        cues = write_table(_cues(examples, sizes), f"{folder}/cues")
+        counts = materialize(_word_counts(examples), "word-counts")
+        sizes = counts.where(F.col("word") == ANY_TEXT).select(
+            *CLASS_KEY, F.col("inside").alias("class_texts"), F.col("total").alias("texts")
+        )
+        cues = write_table(_cues(counts.where(F.col("word") != ANY_TEXT), sizes), f"{folder}/cues")
         return cls(write_table(_priors(sizes, cues), f"{folder}/classes"), cues)
 
     @classmethod
@@ -117,21 +123,25 @@ class TextClassifier:
         )
 
 
-def _class_sizes(examples: DataFrame) -> DataFrame:
-    sizes = examples.groupBy(*CLASS_KEY).agg(F.count("*").alias("class_texts"))
-    return sizes.withColumn("texts", F.sum("class_texts").over(Window.partitionBy("context")))
-
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """In how many different texts each word occurs, `inside` a class and in `total` in its context.
 
-def _cues(examples: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each cue with what it adds to its class when `absent`, and its `weight` on top when present."""
-    counts = (
+    Reprints count once: they are no new evidence, and would make chance words look significant.
+    """
+    words = F.array_append(distinct_words(F.col("text")), ANY_TEXT)
+    return (
         spread_if_small(examples, "text")
-        .select(*CLASS_KEY, F.explode(distinct_words(F.col("text"))).alias("word"))
+        .distinct()
+        .select(*CLASS_KEY, F.explode(words).alias("word"))
         .groupBy(*CLASS_KEY, "word")
         .agg(F.count("*").alias("inside"))
         .withColumn("total", F.sum("inside").over(Window.partitionBy("context", "word")))
-        .where(F.col("inside") >= MIN_CUE_TEXTS)
+        .where((F.col("inside") >= MIN_CUE_TEXTS) | (F.col("word") == ANY_TEXT))
     )
+
+
+def _cues(counts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each cue with what it adds to its class when `absent`, and its `weight` on top when present."""
     inside, total, class_texts, texts = map(F.col, ("inside", "total", "class_texts", "texts"))
     outside = total - inside
     expected = total * (class_texts / texts)

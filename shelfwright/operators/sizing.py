@@ -19,3 +19,8 @@ def spread_if_small(frame: DataFrame, column: str) -> DataFrame:
     """Deal a small input, which one task would read, over all cores before costly per-row work."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores, column) if is_small(frame) else frame
+
+
+def cluster_for_write(frame: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each output folder together, splitting a folder too large for one task."""
+    return spread_if_small(frame, column) if is_small(frame) else frame.hint("rebalance", column)

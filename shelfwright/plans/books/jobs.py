@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.naming import DEFAULT_REPORT, AssetLayout, report_name
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.sizing import cluster_for_write
 from shelfwright.plans.books import requests
 from shelfwright.plans.books.records import (
     RECORD_COLUMNS,
@@ -58,7 +59,7 @@ def describe_books(tables: Tables, output: str, layout: AssetLayout = AssetLayou
         answers = write_table(answers, f"{version}/answers")
         reports = with_headers(answers.where(F.col("status") == "ok"), "report_name").distinct()
         dated = reports.withColumn("day", F.split_part("report_name", F.lit("_"), F.lit(-2)))
-        write_report(dated.hint("rebalance", "day"), f"{version}/reports", ["day"])
+        write_report(cluster_for_write(dated, "day"), f"{version}/reports", ["day"])
     return answers
 
 
@@ -114,7 +115,7 @@ def report_by_publisher(
     folders = ["publisher", "report"]
     rows = with_headers(lookup(records, names, "publisher", spread_by="book_id"), *folders)
     with VersionedFolder(tables.spark, output).publish() as version:
-        written = write_report(rows.hint("rebalance", "publisher"), f"{version}/reports", folders)
+        written = write_report(cluster_for_write(rows, "publisher"), f"{version}/reports", folders)
     return written.groupBy(
         F.col("publisher").try_cast("bigint").alias("publisher_id"),
         F.substring_index("report", REPORT_EXTENSION, 1).alias("report_name"),
