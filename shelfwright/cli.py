@@ -154,6 +154,12 @@ def _backfill_repeat(tables: Tables, config: Config, args: Arguments) -> None:
     labels.repeat_backfill(tables, lambda number: model, args.output, args.run_id)
 
 
+@command("predict", "--run-id")
+def _predict(tables: Tables, config: Config, args: Arguments) -> None:
+    """Ask the model about every document, labeled or not, without changing the index."""
+    labels.predict_index(tables, config.label_model(tables.spark), args.output, args.run_id)
+
+
 @command("apply-answers")
 def _apply_answers(tables: Tables, config: Config, args: Arguments) -> None:
     """Merge the logged model answers into a new index snapshot."""
@@ -172,16 +178,28 @@ def _trial_marking(tables: Tables, config: Config, args: Arguments) -> None:
     learning.trial_confident_marking(tables, args.output, args.threshold)
 
 
-@command("validate")
+@command("backfill-learned")
+def _backfill_learned(tables: Tables, config: Config, args: Arguments) -> None:
+    """Train a label model on the whole index, and backfill with it."""
+    learning.backfill_with_learned_model(tables, args.output)
+
+
+@command("infer-subjects")
+def _infer_subjects(tables: Tables, config: Config, args: Arguments) -> None:
+    """Predict the missing subjects from question text."""
+    learning.predict_missing_subjects(tables, args.output)
+
+
+@command("validate", "--books")
 def _validate(tables: Tables, config: Config, args: Arguments) -> None:
-    """Answer the logged validation requests."""
-    books.validate_requests(tables, args.output)
+    """Answer the logged validation requests, or validate the listed IDs."""
+    books.validate_requests(_asking_about(tables, "validate", args.books), args.output)
 
 
-@command("export")
+@command("export", "--books")
 def _export(tables: Tables, config: Config, args: Arguments) -> None:
-    """Answer the logged export requests as JSON."""
-    books.export_books(tables, args.output, config.layout())
+    """Answer the logged export requests, or export the listed books, as JSON."""
+    books.export_books(_asking_about(tables, "export", args.books), args.output, config.layout())
 
 
 @command("info", "--books")

@@ -19,7 +19,7 @@ DOCUMENT_KEYS = {
     "label_id": "KazanimId",
 }
 # Where a request body holds its book IDs, and a model reply its label.
-ID_LIST_PATH = "$.kitap_ids"
+ID_LIST_KEY = "kitap_ids"
 MODEL_LABEL_PATH = "$.result.kazanim_id"
 
 
@@ -58,7 +58,7 @@ def id_list(body: Column) -> Column:
 
     The list itself is null unless the body is a JSON object that holds an array.
     """
-    elements = F.try_variant_get(json_value(body), ID_LIST_PATH, "array<variant>")
+    elements = F.try_variant_get(json_value(body), f"$.{ID_LIST_KEY}", "array<variant>")
     return F.transform(elements, lambda element: json_id(element, PADDED_DIGITS))
 
 

@@ -69,9 +69,9 @@ class TextClassifier:
         Both are null for a null text and for a context that the model has not seen. Ties go to the
         smallest target.
         """
-        return self.judge(rows, row_id, context, text, F.lit(0)).drop("claim_probability")
+        return self.assess(rows, row_id, context, text, F.lit(0)).drop("claim_probability")
 
-    def judge(
+    def assess(
         self, rows: DataFrame, row_id: str, context: Column, text: str, claim: Column
     ) -> DataFrame:
         """Like `predict`, and add the `claim_probability` of the target that each row claims."""

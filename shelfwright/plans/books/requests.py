@@ -4,6 +4,7 @@ A malformed request gets a status of its own and never fails the others. A list
 answer the request that it came in, so it is never longer than that request's own body.
 """
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.ids import BARE_DIGITS, parse_id
 from shelfwright.functions.json_values import bind, unpack
 from shelfwright.functions.naming import report_name
-from shelfwright.functions.payloads import accepted_id_list, id_list
+from shelfwright.functions.payloads import ID_LIST_KEY, accepted_id_list, id_list
 from shelfwright.operators.joins import flag_matches, lookup
 from shelfwright.plans.books.records import RECORD_COLUMNS, headed_record
 from shelfwright.schemas import ddl
@@ -27,9 +28,12 @@ RAW_BOOK_COLUMNS = ("book_id", "book_name", "subject_id", "publisher_id", "book_
 def requests_for_books(
     spark: SparkSession, endpoint: str, book_ids: Sequence[int], received_at: datetime | None = None
 ) -> DataFrame:
-    """A request log with one single-book request for each listed ID, numbered from 1."""
+    """A request log that asks an endpoint about the listed books: in one list, or one by one."""
     time = received_at or datetime.now()
-    rows = [(number, time, endpoint, None, str(id_), None) for number, id_ in enumerate(book_ids, 1)]
+    if endpoint in LIST_ENDPOINTS:
+        rows = [(1, time, endpoint, json.dumps({ID_LIST_KEY: list(book_ids)}), None, None)]
+    else:
+        rows = [(number, time, endpoint, None, str(id_), None) for number, id_ in enumerate(book_ids, 1)]
     return spark.createDataFrame(rows, ddl("api_requests"))
 
 

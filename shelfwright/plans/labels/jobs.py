@@ -18,7 +18,7 @@ from shelfwright.functions.ids import is_set, is_unset
 from shelfwright.plans.index.documents import fill_labels, set_labels
 from shelfwright.plans.labels import scopes
 from shelfwright.plans.labels.history import backfill_labels
-from shelfwright.plans.labels.models import LabelModel, RemoteModel, decide_with
+from shelfwright.plans.labels.models import MODEL_INPUTS, LabelModel, decide_with
 from shelfwright.plans.labels.routing import DECISION_COLUMNS, count_decisions, route, unlabeled
 from shelfwright.plans.labels.scopes import Scope
 from shelfwright.sinks.formats import write_table
@@ -168,17 +168,14 @@ def backfill_live(
     return Backfill(run.spark, run.finish(write)).decisions
 
 
-def predict_index(
-    tables: Tables, model: RemoteModel, output: str, run_id: str | None = None
-) -> DataFrame:
+def predict_index(tables: Tables, model: LabelModel, output: str, run_id: str | None = None) -> DataFrame:
     """Publish and return the model's `predictions` for every document with a subject and a text."""
     run = Run(tables.spark, output, run_id)
 
     def write(version: str) -> None:
         askable = tables.questions.where(is_set("subject_id") & F.col("question_text").isNotNull())
-        predicted = model.predict(askable, run.folder("replies"))
-        columns = ("doc_id", "status_code", "predicted_label_id")
-        write_table(predicted.select(*columns), f"{version}/predictions")
+        predicted = model.predict(askable.select("doc_id", *MODEL_INPUTS), run.folder("replies"))
+        write_table(predicted.drop(*MODEL_INPUTS), f"{version}/predictions")
 
     return tables.spark.read.parquet(f"{run.finish(write)}/predictions")
 

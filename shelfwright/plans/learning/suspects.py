@@ -79,4 +79,4 @@ def _cross_predict(examples: DataFrame, folder: str) -> DataFrame:
     own_fold = F.pmod(F.xxhash64("question_text"), F.lit(FOLDS)).cast("int")
     taught = examples.withColumn("taught", F.explode(F.array_remove(F.lit(list(range(FOLDS))), own_fold)))
     model = TextClassifier.train(as_examples(taught, context(F.col("taught")), "label_id"), folder)
-    return model.judge(examples, "doc_id", context(own_fold), "question_text", F.col("label_id"))
+    return model.assess(examples, "doc_id", context(own_fold), "question_text", F.col("label_id"))

@@ -7,7 +7,7 @@ folder of its own and becomes visible when its marker appears::
     <output>/00000002-nightly-b07d2e44/...          stopped midway, so never read
     <output>/_published/00000001-nightly-5f3a9c1e   the marker
 
-Nothing is ever deleted; expiring old versions is left to the storage's retention rules. One job
+Nothing is ever deleted here; removing replaced versions is left to whoever runs the jobs. One job
 at a time may write to a folder.
 """
 

@@ -30,8 +30,9 @@ class FileSource:
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """Read the files of a table as they arrive in its folder."""
-        reader = spark.readStream.format(self.format).options(**self._options())
-        return reader.schema(ddl(table)).load(self.path(table))
+        # By default Spark would skip a file that is a week older than the newest one.
+        reader = spark.readStream.format(self.format).option("maxFileAge", "36500d")
+        return reader.options(**self._options()).schema(ddl(table)).load(self.path(table))
 
     def _options(self) -> dict[str, str]:
         return {**TEXT_READ_OPTIONS.get(self.format, {}), **self.options}

@@ -74,6 +74,11 @@ def test_listed_books_can_be_marked_without_a_request_log(run, output):
     assert rows(published_table(output, "summary"), "book_id", "status") == [(7, "ok"), (10, "failed")]
 
 
+def test_listed_ids_are_validated_as_one_request(run, output):
+    assert run("validate", "--books", "0", "-1", "-1") == 0
+    assert rows(published_table(output, "answers")) == [(1, "ok", 3, 1, 1, [0], [-1])]
+
+
 def test_a_query_is_published_as_a_table(run, output):
     assert run("query", "missing_book_keys") == 0
     assert published_table(output, "result").columns == ["book_id"]

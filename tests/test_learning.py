@@ -44,7 +44,7 @@ def test_sparse_scoring_equals_a_softmax_over_all_classes(spark, output, as_if_l
     cases = [(number, 1, text, 13) for number, text in enumerate(texts)]
     cases += [(10, 2, "a", 5), (11, 3, "ayna", 13), (12, 1, None, 13)]
     asked = spark.createDataFrame(cases, "id long, subject long, body string, claim long")
-    judged = model.judge(asked, "id", F.col("subject"), "body", F.col("claim"))
+    judged = model.assess(asked, "id", F.col("subject"), "body", F.col("claim"))
     *known, tie, unknown_subject, no_text = rows(judged.drop("subject", "body", "claim"))
     priors, cues = model.classes.where("context = 1").collect(), model.cues.collect()
     assert {cue.word for cue in cues} == {word for words in TOPICS.values() for word in words}

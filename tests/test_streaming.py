@@ -1,5 +1,7 @@
 """Streaming jobs that crash in mid-batch and are started anew lose and double nothing."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -123,6 +125,15 @@ def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(make_table
     assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_file_that_was_written_long_ago_is_still_read(make_tables, inbox, tmp_path, output):
+    job = ReplyHealth(make_tables(), output)
+    inbox.deliver(service_replies=[{"call_id": 1, "called_at": at(0), "service": "model"}])
+    inbox.feed(job)
+    inbox.deliver(service_replies=[{"call_id": 2, "called_at": at(0), "service": "model"}])
+    os.utime(tmp_path / "inbox" / "service_replies.parquet" / "2.parquet", (10**9, 10**9))
+    assert rows(inbox.feed(job).result(), "calls") == [(2,)]
+
+
 def test_the_gap_table_is_current_after_each_batch(make_tables, inbox, output):
     job = GapClosures(make_tables(**eligible_catalog(1, 2)), output)
     assert rows(job.result()) == [(1, None, 0), (2, None, 0)]
