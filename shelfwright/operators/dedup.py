@@ -11,14 +11,17 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Each task drops its own copies before the shuffle, so a row that is repeated millions of times
     does not flood the task that owns its key. Spark does that itself for a table. For a stream it
-    sends every copy on to the state store, so there they are first thinned out in Arrow batches.
+    sends every copy on to the state store, so there they are thinned out first.
     """
-    if not rows.isStreaming:
-        return rows.distinct()
+    return thin_out(rows).dropDuplicates(list(keys)) if rows.isStreaming else rows.distinct()
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def thin_out(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie in the same Arrow batch, which needs neither a shuffle nor state."""
+
+    def different_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             different = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
             yield from different.to_batches()
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
+    return rows.mapInArrow(different_rows, rows.schema)

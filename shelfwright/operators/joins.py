@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.sizing import is_small
+from shelfwright.sinks.formats import materialize
 
 # A key is split into parts of about this many rows, judged from one row in SAMPLE_STEP.
 ROWS_PER_SPLIT = 10_000
@@ -35,9 +36,9 @@ def lookup(
 
     Such a table only reduces and decorates its inputs, so it is broadcast if those are small. If
     the rows are few, as in a micro-batch, their keys are broadcast and the table is only scanned.
-    Otherwise the hot keys of `rows` are salted, and only their table rows are copied. `spread_by`
-    names columns that differ between the rows of one key. The salt is their hash, so a task that is
-    run again sends each row to the same place.
+    Otherwise `rows` is sampled at once; any hot keys are salted, and only their table rows are
+    copied. `spread_by` names columns that differ between the rows of one key. The salt is their hash,
+    so a task that is run again sends each row to the same place.
 
     Spark's own skew handling is not enough here: it does not apply to a join whose other side
     comes straight from an aggregation on the same key, as most lookup tables do.
@@ -72,8 +73,11 @@ def _salted_join(
     if rows.isStreaming:
         splits = F.lit(STREAM_SPLITS)
     else:
-        hot = F.broadcast(_hot_keys(rows, keys, spread))
-        rows, table = rows.join(hot, keys, "left"), table.join(hot, keys, "left")
+        # Saved, so that both sides split alike even if the source changes between two reads.
+        hot = materialize(_hot_keys(rows, keys, spread), "hot-keys")
+        if hot.isEmpty():
+            return rows.join(table, keys, how)
+        rows, table = (side.join(F.broadcast(hot), keys, "left") for side in (rows, table))
         splits = F.coalesce(_SPLITS, F.lit(1))
     # Rows with a null key match nothing, so they can go anywhere.
     keyless = reduce(or_, (F.col(key).isNull() for key in keys))
@@ -83,8 +87,8 @@ def _salted_join(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], spread: Column) -> DataFrame:
-    """The keys to split, and how many ways. Both join sides read this, so nothing is random."""
-    sample = rows.dropna(subset=keys).where(F.pmod(F.hash(spread), F.lit(SAMPLE_STEP)) == 0)
+    """The keys to split, and how many ways. A sample by hash is a filter that can reach the scan."""
+    sample = rows.where(F.pmod(F.hash(spread), F.lit(SAMPLE_STEP)) == 0)
     splits = F.ceil(F.count("*") * SAMPLE_STEP / ROWS_PER_SPLIT)
     return (
         sample.groupBy(*keys)

@@ -76,7 +76,9 @@ def _conflict_check(tables: Tables, table: str) -> Check:
 
 def _offenders(check: Check, bad_keys: DataFrame) -> DataFrame:
     own = bad_keys.where(F.col("check_name") == check.name).select(F.col("key").alias(check.key))
-    keyed = lookup(check.rows, own, check.key, "left_semi", spread_by=check.rows.columns)
+    # These tables have no row ID, and identical rows differ only in which task reads them.
+    rows = check.rows.withColumn("reader", F.spark_partition_id())
+    keyed = lookup(rows, own, check.key, "left_semi", spread_by=rows.columns).drop("reader")
     whole_row = F.to_json(F.struct(*check.rows.columns), {"ignoreNullFields": "false"})
     offenders = keyed.unionByName(check.rows.where(F.col(check.key).isNull()))
     return offenders.select(*_name_and_key(check), whole_row.alias("row"))

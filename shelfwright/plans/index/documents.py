@@ -72,7 +72,7 @@ def lost_labels(index: DataFrame, hits: DataFrame) -> DataFrame:
 
     Each comes with the last label it had, and the hit that wiped it.
     """
-    versions = readable(parse_hits(hits)).select("doc_id", *VERSION_ORDER, "label_id")
+    versions = readable(parse_hits(hits)).select("doc_id", *VERSION_ORDER, "label_id").distinct()
     labeled = is_set("label_id")
     hit_label = F.max_by("label_id", F.when(labeled, F.struct(*VERSION_ORDER))).alias("hit_label")
     wiped = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import has_question_key, is_set
-from shelfwright.operators.dedup import drop_copies
+from shelfwright.operators.dedup import drop_copies, thin_out
 from shelfwright.operators.joins import lookup
 from shelfwright.plans.catalog.eligibility import EXCLUDED_PUBLISHERS
 from shelfwright.plans.gaps.jobs import gap_books
@@ -132,12 +132,18 @@ class GapClosures(StreamJob):
         return self._gaps.join(self._closures.read(), "book_id", "left").fillna({"docs_seen": 0})
 
     def _transform(self, hits: DataFrame) -> DataFrame:
-        documents = readable(parse_hits(hits)).select("hit_id", "book_id", "doc_id", "indexed_at")
-        sightings = lookup(documents, self._gaps, "book_id", "left_semi", spread_by="hit_id")
-        # A document is counted once, but each of its versions can move the first time earlier.
-        new_documents = drop_copies(sightings.select("book_id", "doc_id"), ["book_id", "doc_id"])
+        columns = ["book_id", "doc_id", "indexed_at"]
+        documents = thin_out(readable(parse_hits(hits)).select(*columns))
+        sightings = lookup(documents, self._gaps, "book_id", "left_semi", spread_by=columns)
+        # A document counts once, but each of its versions can move the first time earlier. So a
+        # sighting is split into two facts, one with its document and one with its time.
+        facts = sightings.withColumn("is_time", F.explode(F.lit([False, True]))).select(
+            "book_id",
+            F.when(~F.col("is_time"), F.col("doc_id")).alias("doc_id"),
+            F.when(F.col("is_time"), F.col("indexed_at")).alias("indexed_at"),
+        )
         return (
-            new_documents.unionByName(sightings.select("book_id", "indexed_at"), allowMissingColumns=True)
+            drop_copies(facts, columns)
             .groupBy("book_id")
             .agg(F.min("indexed_at").alias("first_indexed_at"), F.count("doc_id").alias("docs_seen"))
         )

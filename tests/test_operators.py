@@ -54,6 +54,13 @@ def test_a_few_rows_are_looked_up_in_a_large_table(spark, how):
     assert rows(lookup(few, table, "key", how, spread_by="id")) == rows(few.join(table, "key", how))
 
 
+def test_evenly_spread_keys_are_not_salted(spark, capsys):
+    facts = spark.range(200_000).withColumn("key", F.col("id") % 1000)
+    with configured(spark, UNAIDED):
+        lookup(facts, spark.range(1000).toDF("key"), "key", spread_by="id").explain()
+    assert "salt" not in capsys.readouterr().out
+
+
 def test_smallness_is_judged_by_the_inputs(spark):
     assert is_small(spark.range(1000).join(spark.range(1000), "id").join(spark.range(1000), "id"))
     assert not is_small(spark.range(10**9).where("id < 5"))

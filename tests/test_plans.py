@@ -92,5 +92,6 @@ def test_large_inputs_stay_in_the_jvm_and_broadcast_only_hot_keys(
 ):
     plan = plan_of(query(spark, sample_dir))
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
-    broadcast = re.findall(r"BroadcastExchange \(\d+\)\n(?:\W*Filter \(\d+\)\n)?\W*(\w+)", plan)
-    assert set(broadcast) <= {"TakeOrderedAndProject"}
+    broadcast = re.findall(r"BroadcastExchange \(\d+\)\n(?:\W*Filter \(\d+\)\n)?.*(\(\d+\))", plan)
+    hot_key_scans = {node.split()[0] for node in plan.split("\n\n") if "/hot-keys-" in node}
+    assert set(broadcast) <= hot_key_scans
