@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
-from shelfwright.sinks.formats import materialize
+from shelfwright.sinks.scratch import materialize
 
 
 def chain_ends(links: DataFrame) -> DataFrame:

@@ -8,20 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.sizing import is_small
-from shelfwright.sinks.formats import materialize
-
-# A key is split into parts of about this many rows, judged from one row in SAMPLE_STEP.
-ROWS_PER_SPLIT = 10_000
-SAMPLE_STEP = 100
-# These bound the broadcast list of hot keys and the copies of a lookup row. A key that is not on
-# a full list holds under 1/10,000 of the rows, and is joined like any other.
-MAX_HOT_KEYS = 10_000
-MAX_SPLITS = 10_000
-# A stream cannot be measured ahead, so all its keys are split this many ways.
-STREAM_SPLITS = 8
 
+# Where Spark cannot measure a shuffle before reading it, every key is split this many ways.
+FIXED_SPLITS = 16
+
+_ROUTE = "_route"
 _SALT = "_salt"
-_SPLITS = "_splits"
 
 
 def lookup(
@@ -34,24 +26,21 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table that has few rows per key, with the result of `rows.join(table, ...)`.
 
-    Such a table only reduces and decorates its inputs, so it is broadcast if those are small. If
-    the rows are few, as in a micro-batch, their keys are broadcast and the table is only scanned.
-    Otherwise `rows` is sampled at once; any hot keys are salted, and only their table rows are
-    copied. `spread_by` names columns that differ between the rows of one key. The salt is their hash,
-    so a task that is run again sends each row to the same place.
-
-    Spark's own skew handling is not enough here: it does not apply to a join whose other side
-    comes straight from an aggregation on the same key, as most lookup tables do.
+    Like that join it only builds a plan: it starts no job, writes nothing, and reads each side once.
+    Such a table only reduces and decorates its inputs, so it is broadcast if those are small.
+    Otherwise both sides are shuffled in a way that lets adaptive execution cut up the partitions of
+    hot keys. Without adaptive execution, as in a stream, all keys are salted. `spread_by` names columns
+    that differ between the rows of one key; the salt is their hash, so a repeated task deals alike.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = _names(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
-    if not rows.isStreaming and is_small(rows):
-        wanted = F.broadcast(rows.select(*keys).distinct())
-        return rows.join(table.join(wanted, keys, "left_semi"), keys, how)
-    return _salted_join(rows, table, keys, how, F.xxhash64(*_names(spread_by)))
+    spread = F.hash(*_names(spread_by)).cast("bigint")
+    if rows.isStreaming or rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return _salted_join(rows, table, keys, how, spread)
+    return _splittable_join(rows, table, keys, how, spread)
 
 
 def flag_matches(
@@ -67,36 +56,34 @@ def flag_matches(
     return lookup(rows, marked, on, spread_by=spread_by).withColumn(flag, F.col(flag).isNotNull())
 
 
+def _splittable_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread: Column
+) -> DataFrame:
+    """A shuffled join in which nothing keeps Spark from splitting a skewed partition.
+
+    It leaves one whole if a neighboring step, such as the aggregation that made the table, shares the
+    join's partitioning. So the keys' hash is added as a key that no other step is partitioned by. It also
+    overlooks one that compresses well, so each row carries its `spread` into a test that always holds.
+    """
+    ours, theirs = dict(rows.dtypes), dict(table.dtypes)
+    route = F.hash(*(key if ours[key] == theirs[key] else F.col(key).try_cast(ours[key]) for key in keys))
+    renamed = {key: f"_table_{key}" for key in (*keys, _ROUTE)}
+    matching = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    routed = rows.withColumns({_ROUTE: route, _SALT: spread + 2**32})
+    entries = table.withColumn(_ROUTE, route).withColumnsRenamed(renamed)
+    joined = routed.join(entries, [*matching, F.col(_SALT) > F.col(renamed[_ROUTE])], how)
+    working = {*keys, _ROUTE, _SALT, *renamed.values()}
+    return joined.select(*keys, *(name for name in joined.columns if name not in working))
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread: Column
 ) -> DataFrame:
-    if rows.isStreaming:
-        splits = F.lit(STREAM_SPLITS)
-    else:
-        # Saved, so that both sides split alike even if the source changes between two reads.
-        hot = materialize(_hot_keys(rows, keys, spread), "hot-keys")
-        if hot.isEmpty():
-            return rows.join(table, keys, how)
-        rows, table = (side.join(F.broadcast(hot), keys, "left") for side in (rows, table))
-        splits = F.coalesce(_SPLITS, F.lit(1))
     # Rows with a null key match nothing, so they can go anywhere.
     keyless = reduce(or_, (F.col(key).isNull() for key in keys))
-    salted = rows.withColumn(_SALT, F.when(keyless, spread).otherwise(F.pmod(spread, splits)))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), splits - 1)))
-    return salted.drop(_SPLITS).join(copied.drop(_SPLITS), [*keys, _SALT], how).drop(_SALT)
-
-
-def _hot_keys(rows: DataFrame, keys: list[str], spread: Column) -> DataFrame:
-    """The keys to split, and how many ways. A sample by hash is a filter that can reach the scan."""
-    sample = rows.where(F.pmod(F.hash(spread), F.lit(SAMPLE_STEP)) == 0)
-    splits = F.ceil(F.count("*") * SAMPLE_STEP / ROWS_PER_SPLIT)
-    return (
-        sample.groupBy(*keys)
-        .agg(F.least(splits, F.lit(MAX_SPLITS)).alias(_SPLITS))
-        .where(F.col(_SPLITS) > 1)
-        .orderBy(F.desc(_SPLITS), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    salted = rows.withColumn(_SALT, F.when(keyless, spread).otherwise(F.pmod(spread, F.lit(FIXED_SPLITS))))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(FIXED_SPLITS - 1))))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:

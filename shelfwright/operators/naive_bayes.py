@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from shelfwright.functions.text import distinct_words, text_digest
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.sizing import spread_if_small
-from shelfwright.sinks.formats import materialize, write_table
+from shelfwright.sinks.formats import write_table
+from shelfwright.sinks.scratch import materialize
 
 # A cue must occur in this many texts of its class, and be significant at the 1% level.
 MIN_CUE_TEXTS = 2

@@ -24,12 +24,12 @@ from shelfwright.plans.books.records import (
 from shelfwright.sinks.filesystem import checked_name
 from shelfwright.sinks.formats import (
     REPORT_EXTENSION,
-    materialize,
     read_report,
     write_records,
     write_report,
     write_table,
 )
+from shelfwright.sinks.scratch import materialize
 from shelfwright.sinks.versions import VersionedFolder, publish_table
 from shelfwright.sources import Tables
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
-from shelfwright.sinks.formats import materialize
+from shelfwright.sinks.scratch import materialize
 from shelfwright.sources import Tables
 
 # Each referring table and column, and the table that the column must be found in.

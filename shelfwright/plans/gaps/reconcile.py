@@ -12,7 +12,7 @@ from shelfwright.operators.ranking import rank_by_tally
 from shelfwright.plans.books.demand import demand_by_book
 from shelfwright.plans.catalog.eligibility import book_ids, live_tests
 from shelfwright.plans.index.documents import VERSION_ORDER, latest_versions, parse_hits, readable
-from shelfwright.sinks.formats import materialize
+from shelfwright.sinks.scratch import materialize
 
 
 def not_indexed(books: DataFrame, questions: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from shelfwright.plans.index.documents import (
     unreadable,
     upsert,
 )
-from shelfwright.sinks.formats import materialize, write_table
+from shelfwright.sinks.formats import write_table
+from shelfwright.sinks.scratch import materialize
 from shelfwright.sinks.versions import VersionedFolder
 from shelfwright.sources import Tables
 

@@ -10,7 +10,7 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.sequences import neighbor_pairs
 from shelfwright.plans.catalog.eligibility import book_ids, live_tests
 from shelfwright.schemas import QUESTION_KEY
-from shelfwright.sinks.formats import materialize
+from shelfwright.sinks.scratch import materialize
 
 TEST_KEY = ["test_id", "book_id"]
 # At most this many question numbers of one test are sorted together.

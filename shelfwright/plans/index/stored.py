@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfwright.functions.ids import is_unset
 from shelfwright.plans.index.documents import VERSION_ORDER, latest_versions
 from shelfwright.schemas import DOCUMENT_COLUMNS, ddl
-from shelfwright.sinks.formats import materialize, write_table
+from shelfwright.sinks.formats import write_table
+from shelfwright.sinks.scratch import materialize
 from shelfwright.sinks.log_table import UpsertTable
 from shelfwright.sinks.versions import VersionedFolder
 

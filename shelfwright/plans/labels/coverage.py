@@ -9,7 +9,7 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.ranking import top_per_group
 from shelfwright.plans.labels.history import with_history_label
 from shelfwright.plans.labels.routing import unlabeled
-from shelfwright.sinks.formats import materialize
+from shelfwright.sinks.scratch import materialize
 
 _COUNTS = ("doc_count", "labeled_count", "fillable_count")
 

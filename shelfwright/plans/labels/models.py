@@ -14,7 +14,7 @@ from shelfwright.operators.joins import lookup
 from shelfwright.operators.remote import CALL_KEY, CallPolicy, call_once
 from shelfwright.plans.labels.routing import decide, for_model
 from shelfwright.services.pool import Service
-from shelfwright.sinks.formats import materialize
+from shelfwright.sinks.scratch import materialize
 from shelfwright.sources.logs import CALL_ORDER, once_each
 
 MODEL_INPUTS = ("subject_id", "question_text")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import parse_id
 from shelfwright.operators.joins import lookup
-from shelfwright.sinks.formats import materialize
+from shelfwright.sinks.scratch import materialize
 from shelfwright.sources.logs import requests_to
 
 # Each scope column and the request parameter that sets it.

@@ -9,7 +9,7 @@ from shelfwright.operators.ranking import rank_by_tally
 from shelfwright.plans.labels.history import usable_reviews
 from shelfwright.plans.learning.models import as_examples, labeled_examples
 from shelfwright.schemas import QUESTION_KEY
-from shelfwright.sinks.formats import materialize
+from shelfwright.sinks.scratch import materialize
 
 FOLDS = 3
 # Suspicion is stated in this many steps, which also bounds the table that ranks it.

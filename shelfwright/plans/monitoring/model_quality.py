@@ -10,7 +10,7 @@ from shelfwright.operators.joins import flag_matches, lookup
 from shelfwright.plans.labels.history import usable_reviews, with_history_label
 from shelfwright.plans.labels.models import logged_answers
 from shelfwright.schemas import QUESTION_KEY
-from shelfwright.sinks.formats import materialize
+from shelfwright.sinks.scratch import materialize
 from shelfwright.sources.logs import CALL_ORDER
 
 # The sketch follows this many labels, which keeps each count within 0.04% of all answers.

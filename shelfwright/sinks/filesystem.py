@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -17,14 +18,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwright-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = _single_machine_folder().name
     return f"{shared.rstrip('/')}/shelfwright/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for an unset checkpoint folder in local mode, until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="shelfwright-", ignore_cleanup_errors=True)
+
+
 def list_markers(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the markers in a folder; none if it does not exist."""
-    system, path = _locate(spark, folder)
+    system, path = locate(spark, folder)
     if not system.exists(path):
         return []
     # Joined in the JVM, since fetching thousands of entries one by one would take seconds.
@@ -43,10 +49,11 @@ def checked_name(name: str) -> str:
 
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, which is one atomic step on file systems and object stores alike."""
-    system, path = _locate(spark, file)
+    system, path = locate(spark, file)
     system.create(path, False).close()
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

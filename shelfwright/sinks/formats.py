@@ -10,8 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfwright.sinks.filesystem import scratch_folder
-
 REPORT_EXTENSION = ".csv"
 
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -37,11 +35,6 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute an intermediate result once and cut its lineage, as a table in shared scratch."""
-    return write_table(frame, scratch_folder(frame.sparkSession, purpose))
-
-
 def write_report(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write CSV with a header, even without rows. Null is a blank cell and empty text is `""`."""
     keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

@@ -11,7 +11,7 @@ from shelfwright.functions.json_values import unpack
 from shelfwright.functions.payloads import DOCUMENT_KEYS, document_fields
 from shelfwright.schemas import DOCUMENT_COLUMNS
 from shelfwright.services.search import SearchClient
-from shelfwright.sinks.formats import materialize
+from shelfwright.sinks.scratch import materialize
 
 _LABEL_KEY = DOCUMENT_KEYS["label_id"]
 

@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from shelfwright.operators import joins
 from shelfwright.session import configured, get_session
 from shelfwright.sources import Tables
 from tests.fakes import CallLog
@@ -30,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -65,9 +66,12 @@ def calls(tmp_path) -> CallLog:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Take the paths that large inputs take: no table is small, and a few rows make a key hot."""
-    monkeypatch.setattr(joins, "ROWS_PER_SPLIT", 4)
-    monkeypatch.setattr(joins, "SAMPLE_STEP", 2)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with configured(spark, settings):
         yield

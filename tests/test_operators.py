@@ -7,7 +7,6 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwright.operators import joins
 from shelfwright.operators.bloom import build_filter, flag_absent
 from shelfwright.operators.chains import chain_ends
 from shelfwright.operators.joins import lookup
@@ -18,28 +17,37 @@ from shelfwright.session import configured
 from tests.comparison import rows
 
 UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+ADAPTIVE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("max_hot_keys", [1, 100])
-def test_a_salted_lookup_equals_the_plain_join(spark, as_if_large, monkeypatch, how, max_hot_keys):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
+@pytest.mark.parametrize("settings", [UNAIDED, ADAPTIVE])
+def test_a_shuffled_lookup_equals_the_plain_join(spark, how, settings):
     pick = random.Random(3).choice
     facts = [(row % 250, pick([None, 1, 1, 1, 2, 3, row]), pick([None, "a", "a", "b"])) for row in range(300)]
     left = spark.createDataFrame(facts, "id bigint, k1 bigint, k2 string")
     entries = [(1, "a", 10), (1, "a", 11), (2, "b", None), (None, "a", 12), (77, "a", 13)]
     table = spark.createDataFrame(entries, "k1 bigint, k2 string, value bigint")
     keys = ["k1", "k2"]
-    assert rows(lookup(left, table, keys, how, spread_by="id")) == rows(left.join(table, keys, how))
+    with configured(spark, settings):
+        assert rows(lookup(left, table, keys, how, spread_by="id")) == rows(left.join(table, keys, how))
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key):
+@pytest.mark.parametrize("settings", [UNAIDED, ADAPTIVE])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, hot_key, settings):
     total = 900_000
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
-    facts = spark.range(total).withColumn("key", key)
+    facts = spark.range(0, total, numPartitions=8).withColumn("key", key)
     table = spark.range(1000).groupBy(F.col("id").alias("key")).agg(F.max("id").alias("value"))
-    with configured(spark, UNAIDED | {"spark.sql.shuffle.partitions": "32"}):
+    with configured(spark, settings | {"spark.sql.shuffle.partitions": "32"}):
         joined = lookup(facts, table, "key", spread_by="id")
         loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value")).collect()
     assert sum(load[1] for load in loads) == total
@@ -56,11 +64,22 @@ def test_a_few_rows_are_looked_up_in_a_large_table(spark, how):
 
 def test_evenly_spread_keys_are_not_salted(spark, capsys):
     facts = spark.range(200_000).withColumn("key", F.col("id") % 1000)
-    with configured(spark, UNAIDED):
+    with configured(spark, ADAPTIVE):
         lookup(facts, spark.range(1000).toDF("key"), "key", spread_by="id").explain()
     assert "salt" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("settings", [{}, UNAIDED, ADAPTIVE])
+def test_building_a_lookup_runs_nothing(spark, settings):
+    unreadable = spark.range(10).withColumn("key", F.raise_error(F.lit("was read")).cast("bigint"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "building")
+    with configured(spark, settings):
+        lookup(unreadable, unreadable.select("key"), "key", spread_by="id")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs("building") == []
+
+
 def test_smallness_is_judged_by_the_inputs(spark):
     assert is_small(spark.range(1000).join(spark.range(1000), "id").join(spark.range(1000), "id"))
     assert not is_small(spark.range(10**9).where("id < 5"))
