@@ -19,7 +19,7 @@ from shelfwright.functions.text import distinct_words, text_digest
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.sizing import spread_if_small
 from shelfwright.sinks.formats import write_table
-from shelfwright.sinks.scratch import materialize
+from shelfwright.sinks.scratch import Scratch
 
 # A cue must occur in this many texts of its class, and be significant at the 1% level.
 MIN_CUE_TEXTS = 2
@@ -52,12 +52,13 @@ class TextClassifier:
     @classmethod
     def train(cls, examples: DataFrame, folder: str) -> "TextClassifier":
         """Learn from rows of `context`, `text` and `target`; return the copy saved in `folder`."""
-        counts = materialize(_word_counts(examples), "word-counts")
-        sizes = counts.where(F.col("word") == ANY_TEXT).select(
-            *CLASS_KEY, F.col("inside").alias("class_texts"), F.col("total").alias("texts")
-        )
-        cues = write_table(_cues(counts.where(F.col("word") != ANY_TEXT), sizes), f"{folder}/cues")
-        return cls(write_table(_priors(sizes, cues), f"{folder}/classes"), cues)
+        with Scratch(examples.sparkSession, "classifier") as scratch:
+            counts = scratch.save(_word_counts(examples), "word-counts")
+            sizes = counts.where(F.col("word") == ANY_TEXT).select(
+                *CLASS_KEY, F.col("inside").alias("class_texts"), F.col("total").alias("texts")
+            )
+            cues = write_table(_cues(counts.where(F.col("word") != ANY_TEXT), sizes), f"{folder}/cues")
+            return cls(write_table(_priors(sizes, cues), f"{folder}/classes"), cues)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TextClassifier":
@@ -75,7 +76,7 @@ class TextClassifier:
     def assess(
         self, rows: DataFrame, row_id: str, context: Column, text: str, claim: Column
     ) -> DataFrame:
-        """Like `predict`, and add the `claim_probability` of the target that each row claims."""
+        """Like `predict`, and add the `claim_probability` of each row's claim: 0 for an unseen target."""
         asked = rows.withColumns({"context": context, "target": claim, "text": F.col(text)})
         digest = text_digest(F.col("text"))
         # Each different text is scored once, however many rows share it.
@@ -119,7 +120,7 @@ class TextClassifier:
                 *CASE_KEY,
                 F.col("best.target").alias("prediction"),
                 "confidence",
-                (claim_odds * F.col("confidence")).alias("claim_probability"),
+                F.zeroifnull(claim_odds * F.col("confidence")).alias("claim_probability"),
             )
         )
 

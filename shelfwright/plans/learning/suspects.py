@@ -21,13 +21,13 @@ def suspects(
 ) -> DataFrame:
     """Labeled documents for which another label is far more probable, as a ranked queue.
 
-    `suspicion` is the probability of the `suggested_label_id` less that of the document's own.
+    `suspicion` is the probability of the `suggested_label_id` less that of the document's own,
+    which is 0 for a label that the other texts of its subject never have.
     `history_verdict` says whether reviews gave the question the `suggested` label, the `indexed`
     one, `both` or `neither`. The `queue_rank` puts first what reviews confirm and last what they
     contradict, and within that the most suspicious.
     """
     predicted = _cross_predict(labeled_examples(questions), model_folder)
-    # A label that the model has never seen gives a null here, and the document is not judged.
     suspicion = F.col("confidence") - F.col("claim_probability")
     doubtful = materialize(
         predicted.where(suspicion >= min_suspicion).select(

@@ -139,6 +139,17 @@ def test_wrong_labels_are_queued_by_what_the_reviews_say(make_tables, output):
     ]
 
 
+def test_one_off_and_foreign_labels_are_queued(make_tables, output):
+    strays = [
+        (f"stray {label}", 2, 1, label, 1, f"ışık ayna mercek {label}", label) for label in range(900, 910)
+    ]
+    chemistry = [(f"c{n}", 3, 1, n, 2, f"asit baz {n}", 900) for n in range(30)]
+    queue = jobs.queue_suspect_labels(
+        make_tables(questions=physics_questions(900) + strays + chemistry), output
+    )
+    assert rows(queue, "doc_id", "suggested_label_id") == [(doc_id, 12) for doc_id, *_ in strays]
+
+
 @pytest.mark.parametrize("query", [queries.label_model_holdout, queries.suspect_labels])
 def test_an_empty_index_teaches_nothing(spark, empty_dir, query):
     assert rows(query(spark, empty_dir)) == []
