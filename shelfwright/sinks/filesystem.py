@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,35 @@ def create_marker(spark: SparkSession, file: str) -> None:
     system.create(path, False).close()
 
 
+def create_file(spark: SparkSession, file: str, text: str) -> None:
+    """Create a small file that appears only with its whole content."""
+    system, path = locate(spark, file)
+    unfinished = path.suffix(f".{uuid.uuid4().hex}.open")
+    with closing(system.create(unfinished, False)) as stream:
+        stream.write(text.encode())
+    if system.exists(path) or not system.rename(unfinished, path):
+        raise FileExistsError(f"another job has written {file}")
+
+
+def read_file(spark: SparkSession, file: str) -> str:
+    """The content of a small file."""
+    system, path = locate(spark, file)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder."""
+    system, path = locate(spark, location)
+    return system.exists(path)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    system, path = locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

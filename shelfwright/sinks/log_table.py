@@ -1,55 +1,110 @@
-"""A table that grows by parts, each written exactly once."""
+"""Tables that grow by parts, each written exactly once, at a cost that does not grow with their age.
 
-from collections.abc import Sequence
+Every change writes the next numbered manifest, which names the live parts, so no folder is ever listed.
+Parts that have been merged equally often are merged again once there are `max_parts` of them, until
+they are full. Nothing is deleted here, and one job at a time may write to a table.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.operators.sequences import latest_per_key
+from shelfwright.sinks.filesystem import create_file, exists, read_file, stored_bytes
 from shelfwright.sinks.formats import read_records, write_records, write_table
-from shelfwright.sinks.versions import Version, VersionedFolder
+
+# A part of this size is not merged again, which bounds what one batch can be made to rewrite.
+FULL_PART_BYTES = 1 << 30
+# A stream replays only its last batch, so a manifest need not remember more tags than this.
+REMEMBERED_TAGS = 32
 
 _PART = "part_no"
-_COMPACTED = "compacted"
 
 
 class AppendTable:
     """Rows that are only ever added, kept as Parquet or, with `as_json`, as JSON records."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, as_json: bool = False):
-        self._folder = VersionedFolder(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, as_json: bool = False, max_parts: int = 16
+    ):
+        self._spark = spark
+        self._folder = folder
         self._schema = schema
         self._as_json = as_json
+        self._max_parts = max_parts
+        self._number = 0
 
     def add(self, tag: str, rows: DataFrame) -> None:
-        """Add a part, unless one with this tag was added before, as by a batch that is replayed."""
-        if self._folder.find(tag):
+        """Add a part, unless one with this tag was added lately, as by a batch that is replayed."""
+        tags, parts = self._manifest()
+        if tag in tags:
             # A stream commits its state only if the batch is read to its end.
             rows.write.format("noop").mode("append").save()
             return
-        with self._folder.publish(tag) as path:
-            (write_records if self._as_json else write_table)(rows, path)
+        parts = self._merged(parts) | self._write(self._stamped(rows), merges=0)
+        manifest = {"tags": [*tags, tag][-REMEMBERED_TAGS:], "parts": parts}
+        create_file(self._spark, self._manifest_path(self._number + 1), json.dumps(manifest))
 
     def read(self) -> DataFrame:
-        """The rows of all complete parts."""
-        return self._read(self._folder.versions())
-
-    def _read(self, parts: list[Version]) -> DataFrame:
-        spark, paths = self._folder.spark, [part.path for part in parts]
+        """The table as of its last complete part."""
+        return self._folded(self._read(self.live_parts()))
+
+    def live_parts(self) -> list[str]:
+        """The folders under `parts` that make up the table. The others may go once no reader uses them."""
+        return list(self._manifest()[1])
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        """What the rows of some parts amount to."""
+        return rows
+
+    def _merged(self, parts: dict[str, int | None]) -> dict[str, int | None]:
+        """The parts after at most one merge. Each has its number of merges, or None if it is full."""
+        for merges in sorted(set(parts.values()) - {None}):
+            peers = [name for name, own in parts.items() if own == merges]
+            if len(peers) >= self._max_parts:
+                others = {name: own for name, own in parts.items() if own != merges}
+                return others | self._write(self._folded(self._read(peers)), merges + 1)
+        return parts
+
+    def _write(self, rows: DataFrame, merges: int) -> dict[str, int | None]:
+        name = f"{self._number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._folder}/parts/{name}"
+        (write_records if self._as_json else write_table)(rows, path)
+        return {name: merges if stored_bytes(self._spark, path) < FULL_PART_BYTES else None}
+
+    def _read(self, names: list[str]) -> DataFrame:
+        paths = [f"{self._folder}/parts/{name}" for name in names]
         if self._as_json:
-            return read_records(spark, paths, self._schema)
-        rows = spark.read.schema(self._schema).parquet(*paths)
+            return read_records(self._spark, paths, self._schema)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
         # The limit lets the optimizer drop joins with a table that has no parts yet.
-        return rows if parts else rows.limit(0)
+        return rows if names else rows.limit(0)
 
+    def _manifest(self) -> tuple[list[str], dict[str, int | None]]:
+        """The latest tags and parts. Manifests have no gaps, so the last is found by galloping."""
+        step = 1
+        while step:
+            if exists(self._spark, self._manifest_path(self._number + step)):
+                self._number, step = self._number + step, 2 * step
+            else:
+                step //= 2
+        if not self._number:
+            return [], {}
+        manifest = json.loads(read_file(self._spark, self._manifest_path(self._number)))
+        return manifest["tags"], manifest["parts"]
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self._folder}/manifests/{number:08d}.json"
 
-class UpsertTable(AppendTable):
-    """One row per key, changed by adding the new rows and not by rewriting the old ones.
 
-    A write costs as much as its own rows. Readers take the last row of each key, by the `order`
-    columns or else by the order of writing. Once there are `max_parts` parts they are folded into
-    one, which keeps reading cheap.
-    """
+class UpsertTable(AppendTable):
+    """One row per key: the last by the `order` columns, or else by the order of writing."""
 
     def __init__(
         self,
@@ -58,28 +113,37 @@ class UpsertTable(AppendTable):
         schema: str,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        max_parts: int = 64,
+        max_parts: int = 16,
     ):
-        super().__init__(spark, folder, f"{schema}, {_PART} int")
+        super().__init__(spark, folder, f"{schema}, {_PART} int", max_parts=max_parts)
         self._keys = keys
         self._order = (*order, _PART)
-        self._max_parts = max_parts
-
-    def add(self, tag: str, rows: DataFrame) -> None:
-        """Insert or replace the given rows, unless a part with this tag was added before."""
-        super().add(tag, rows.withColumn(_PART, F.lit(self._folder.next_number())))
-        if len(self._live_parts()) >= self._max_parts:
-            with self._folder.publish(_COMPACTED) as path:
-                write_table(self._latest(), path)
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._latest().drop(_PART)
+        return super().read().drop(_PART)
 
-    def _latest(self) -> DataFrame:
-        return latest_per_key(self._read(self._live_parts()), self._keys, self._order)
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PART, F.lit(self._number + 1))
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._keys, self._order)
+
+
+class TotalsTable(AppendTable):
+    """One row per key, to which every part contributes. `totals` gives each column's sum, min or max."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        totals: Mapping[str, Callable[[str], Column]],
+    ):
+        super().__init__(spark, folder, schema)
+        self._keys = keys
+        self._totals = totals
 
-    def _live_parts(self) -> list[Version]:
-        parts = self._folder.versions()
-        start = max((at for at, part in enumerate(parts) if part.tag == _COMPACTED), default=0)
-        return parts[start:]
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(*(fold(name).alias(name) for name, fold in self._totals.items()))

@@ -11,15 +11,24 @@ Nothing is ever deleted here; removing replaced versions is left to whoever runs
 at a time may write to a folder.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, is_dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.sinks.filesystem import checked_name, create_marker, list_markers
+from shelfwright.sinks.filesystem import (
+    checked_name,
+    create_file,
+    create_marker,
+    exists,
+    list_markers,
+    read_file,
+)
 from shelfwright.sinks.formats import write_table
 
 _VERSION_NAME = re.compile(r"(\d+)-(.+)-[0-9a-f]+")
@@ -74,14 +83,26 @@ def publish_table(frame: DataFrame, output: str, name: str) -> DataFrame:
         return write_table(frame, f"{version}/{name}")
 
 
+class RunMismatch(ValueError):
+    """A run was started again with other parameters, which its saved work would ignore."""
+
+
 class Run:
-    """One execution of a job. Started again under the same ID, it skips what it has finished."""
+    """One execution of a job. Started again under the same ID, it skips what it has finished.
+
+    `parameters` are the plain values and dataclasses that decide its result. They must stay the same.
+    """
 
-    def __init__(self, spark: SparkSession, output: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, output: str, run_id: str | None = None, **parameters: object):
         self.spark = spark
         self.id = checked_name(run_id or uuid.uuid4().hex[:12])
         self._output = VersionedFolder(spark, output)
         self._stages = VersionedFolder(spark, self.folder("stages"))
+        file, stated = self.folder("parameters.json"), json.dumps(parameters, sort_keys=True, default=_plain)
+        if not exists(spark, file):
+            create_file(spark, file, stated)
+        elif (saved := read_file(spark, file)) != stated:
+            raise RunMismatch(f"run {self.id} was started with {saved}, not with {stated}")
 
     def folder(self, name: str) -> str:
         """A working folder that belongs to this run."""
@@ -103,3 +124,7 @@ class Run:
         with self._output.publish(self.id) as path:
             write(path)
         return path
+
+
+def _plain(value) -> dict | list:
+    return asdict(value) if is_dataclass(value) else list(value)

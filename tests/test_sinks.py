@@ -4,10 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from shelfwright.sinks import filesystem
-from shelfwright.sinks.filesystem import scratch_folder
+from shelfwright.sinks import filesystem, log_table
+from shelfwright.sinks.filesystem import exists, scratch_folder
 from shelfwright.sinks.formats import write_records, write_report, write_table
 from shelfwright.sinks.log_table import AppendTable, UpsertTable
+from shelfwright.sinks.scratch import Scratch
 from shelfwright.sinks.versions import Run, VersionedFolder, publish_table
 from tests.comparison import published_table, rows
 from tests.tables import AWKWARD_TEXTS, LARGEST_ID
@@ -77,3 +78,38 @@ def test_compaction_keeps_the_last_row_of_each_key(spark, output):
         table.add(f"batch-{number}", spark.createDataFrame([(number % 4, str(9 - number))], PAIR))
     assert rows(table.read()) == [(0, "5"), (1, "4"), (2, "7"), (3, "6")]
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) < 3
+
+
+def test_an_old_table_takes_a_batch_as_cheaply_as_a_young_one(spark, output, monkeypatch):
+    probes, merged, write = [], [], log_table.write_table
+    monkeypatch.setattr(log_table, "exists", lambda *where: probes.append(where) or exists(*where))
+
+    def watched(frame, path):
+        merged.extend([frame.count()] if frame.inputFiles() else [])
+        return write(frame, path)
+
+    monkeypatch.setattr(log_table, "write_table", watched)
+    for number in range(70):
+        probes.clear()
+        table = UpsertTable(spark, output, "id bigint", ["id"])
+        table.add(f"batch-{number}", spark.range(number, number + 1, numPartitions=1))
+        assert len(probes) < 40 and len(table.live_parts()) < 20
+    assert merged == [16] * 4
+    assert rows(table.read()) == [(number,) for number in range(70)]
+
+
+def test_full_parts_are_never_rewritten(spark, output, monkeypatch):
+    monkeypatch.setattr(log_table, "FULL_PART_BYTES", 1)
+    table = AppendTable(spark, output, "id bigint", max_parts=2)
+    for number in range(4):
+        table.add(f"batch-{number}", spark.range(1))
+    assert len(table.live_parts()) == 4
+
+
+def test_scratch_tables_are_released_with_their_block_and_nothing_else_is(spark):
+    with Scratch(spark, "test") as outer:
+        kept = outer.save(spark.range(2), "kept")
+        with pytest.raises(ZeroDivisionError), Scratch(spark, "test") as inner:
+            (file, *_) = inner.save(spark.range(3), "dropped").inputFiles()
+            raise ZeroDivisionError
+        assert not exists(spark, file) and kept.count() == 2
