@@ -5,21 +5,28 @@ straight to storage, and everything else is derived from the saved copy. A task
 commits is run again; delivery is therefore at least once, and `call_key` identifies a repeat.
 """
 
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from shelfwright.services.pool import Service, answer_batches
-from shelfwright.sinks.filesystem import scratch_folder
 from shelfwright.sinks.formats import write_table
+from shelfwright.sinks.scratch import Scratch
 from shelfwright.sinks.versions import VersionedFolder
 
 CALL_KEY = "call_key"
+# However slow or fast the service is, a part gives a lane at least and a task at most so many calls.
+MIN_LANE_CALLS = 4
+MAX_TASK_CALLS = 20_000
 
+_PLACE = "_place"
+_PLACE_BITS = 40
 _REPLY_FIELDS = (StructField("status_code", IntegerType()), StructField("body", StringType()))
 
 
@@ -28,15 +35,17 @@ class CallPolicy:
     """How hard a service is driven, and how often progress is saved.
 
     timeout: Seconds after which a call counts as unanswered. Calls are not retried.
-    max_concurrent: Calls in flight across the cluster; by default one per core.
-    chunks: The calls are made in this many parts, each saved before the next begins. A job that
-        is stopped loses at most one part.
+    max_concurrent: Calls in flight across the cluster, overdue ones included; by default one per core.
+    save_every: The calls are made in parts that take about this many seconds, each saved before the
+        next begins. A job that is stopped, or a task that is lost, repeats at most its present part.
+    chunks: Make the calls in this many equal parts instead.
     pause_after: Raise `RunPaused` after this many parts, to spread a job over several sittings.
     """
 
     timeout: float = 10.0
     max_concurrent: int | None = None
-    chunks: int = 1
+    save_every: float = 120.0
+    chunks: int | None = None
     pause_after: int | None = None
 
     def __post_init__(self) -> None:
@@ -72,35 +81,47 @@ def call_once(
 
     resumed = bool(ledger.versions())
     pending = requests.join(saved(), CALL_KEY, "left_anti") if resumed else requests
-    tasks, lanes = _share_out(policy, spark.sparkContext.defaultParallelism)
-    answer = partial(
-        answer_batches,
-        service=service,
-        arguments=list(arguments),
-        kept=kept,
-        lanes=lanes,
-        timeout=policy.timeout,
-    )
-    for done, chunk in enumerate(_chunks(pending, policy.chunks)):
-        if done == policy.pause_after:
-            raise RunPaused(f"paused after {done} parts; the replies so far are in {folder}")
-        with ledger.publish("replies") as path:
-            chunk.repartition(tasks, CALL_KEY).mapInArrow(answer, schema).write.parquet(path)
+    answer = partial(answer_batches, service=service, arguments=list(arguments), kept=kept)
+    with Scratch(spark, "calls") as scratch:
+        # Sorted, so that a part reads only the files of its own stretch.
+        place = F.shiftrightunsigned(F.xxhash64(CALL_KEY), 64 - _PLACE_BITS)
+        queue = scratch.save(pending.withColumn(_PLACE, place).orderBy(_PLACE), "queue")
+        for done, part in enumerate(_parts(queue, policy)):
+            if done == policy.pause_after:
+                raise RunPaused(f"paused after {done} parts; the replies so far are in {folder}")
+            tasks, lanes = _share_out(policy, spark)
+            dealt = part.repartition(tasks, CALL_KEY)
+            with ledger.publish("replies") as path:
+                write_table(
+                    dealt.mapInArrow(partial(answer, lanes=lanes, timeout=policy.timeout), schema), path
+                )
     return saved().join(requests, CALL_KEY, "left_semi") if resumed else saved()
 
 
-def _share_out(policy: CallPolicy, cores: int) -> tuple[int, int]:
-    """The number of tasks, and of calls in flight in each."""
+def _share_out(policy: CallPolicy, spark: SparkSession) -> tuple[int, int]:
+    """The number of tasks, and of calls in flight in each, for the cores that the cluster has now."""
+    cores = spark.sparkContext.defaultParallelism
     limit = policy.max_concurrent or cores
     tasks = min(limit, cores)
     return tasks, limit // tasks
 
 
-def _chunks(pending: DataFrame, count: int) -> list[DataFrame]:
-    """Split requests into at most `count` tables, computing the requests only once."""
-    if count == 1:
-        return [pending]
-    numbered = pending.withColumn("chunk", F.pmod(F.xxhash64(CALL_KEY), F.lit(count)))
-    staged = write_table(numbered, scratch_folder(pending.sparkSession, "calls"), ["chunk"])
-    (filled,) = staged.agg(F.collect_set("chunk")).first()
-    return [staged.where(F.col("chunk") == chunk).drop("chunk") for chunk in sorted(filled)]
+def _parts(queue: DataFrame, policy: CallPolicy) -> Iterator[DataFrame]:
+    """Yield stretches of the queue, each sized by the time that the caller took over the one before.
+
+    The first is short enough to end in time even if all its calls time out.
+    """
+    calls, start, last = queue.agg(F.count("*"), F.min(_PLACE), F.max(_PLACE)).first()
+    per_lane = policy.save_every / policy.timeout
+    while calls and start <= last:
+        tasks, lanes = _share_out(policy, queue.sparkSession)
+        per_lane = max(MIN_LANE_CALLS, min(per_lane, MAX_TASK_CALLS / lanes))
+        if policy.chunks:
+            width = ceil(2**_PLACE_BITS / policy.chunks)
+            stop = start - start % width + width
+        else:
+            stop = start + ceil((last + 1 - start) * per_lane * lanes * tasks / calls)
+        began = time.monotonic()
+        yield queue.where(F.col(_PLACE).between(start, min(stop - 1, last)))
+        per_lane *= policy.save_every / (time.monotonic() - began)
+        calls, start = calls * (last + 1 - stop) / (last + 1 - start), stop

@@ -33,15 +33,18 @@ class CallPool:
     """Threads that work through a list of calls while the calling thread watches the clock.
 
     A call that raises or overruns gets no status, and a description as its body. Python cannot
-    interrupt a thread, so one that overruns is left behind and a new one takes its place.
+    interrupt a thread, so an overdue call keeps its lane until it ends, and a slow service gets no
+    more load. Only one that stays silent for `patience` more seconds is taken for dead and replaced.
     """
 
-    def __init__(self, service: Service, calls: Sequence[tuple], timeout: float):
+    def __init__(self, service: Service, calls: Sequence[tuple], timeout: float, patience: float = 600.0):
         self._service = service
         self._calls = calls
         self._timeout = timeout
+        self._lifetime = timeout + patience
+        self._overdue: Reply = (None, f"TimeoutError: no reply in {timeout:g} s")
         self._waiting = iter(range(len(calls)))
-        self._deadlines: dict[int, float] = {}
+        self._began: dict[int, float] = {}
         self._replies: dict[int, Reply] = {}
         self._changed = threading.Condition()
 
@@ -52,18 +55,18 @@ class CallPool:
                 self._open_lane()
             while len(self._replies) < len(self._calls):
                 now = time.monotonic()
-                self._changed.wait(min(self._deadlines.values(), default=now + self._timeout) - now)
-                self._give_up_overdue()
+                self._changed.wait(min(self._began.values(), default=now) + self._lifetime - now)
+                self._replace_dead()
         return [self._replies[index] for index in range(len(self._calls))]
 
     def _open_lane(self) -> None:
         threading.Thread(target=self._work, daemon=True).start()
 
-    def _give_up_overdue(self) -> None:
+    def _replace_dead(self) -> None:
         now = time.monotonic()
-        for index in [index for index, deadline in self._deadlines.items() if deadline <= now]:
-            del self._deadlines[index]
-            self._replies[index] = (None, f"TimeoutError: no reply in {self._timeout:g} s")
+        for index in [index for index, began in self._began.items() if began + self._lifetime <= now]:
+            del self._began[index]
+            self._replies[index] = self._overdue
             self._open_lane()
 
     def _work(self) -> None:
@@ -73,12 +76,13 @@ class CallPool:
                 if index is None:
                     self._changed.notify()
                     return
-                self._deadlines[index] = time.monotonic() + self._timeout
+                self._began[index] = began = time.monotonic()
             reply = self._call(self._calls[index])
+            in_time = time.monotonic() - began <= self._timeout
             with self._changed:
-                if self._deadlines.pop(index, None) is None:
+                if self._began.pop(index, None) is None:
                     return
-                self._replies[index] = reply
+                self._replies[index] = reply if in_time else self._overdue
 
     def _call(self, arguments: tuple) -> Reply:
         try:

@@ -8,9 +8,11 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwright.operators import remote
 from shelfwright.operators.remote import CALL_KEY, CallPolicy, RunPaused, call_once
 from shelfwright.services.http import Connection, HttpMarking, HttpModel
 from shelfwright.services.pool import CallPool
+from shelfwright.sinks.versions import VersionedFolder
 from tests.comparison import rows
 from tests.fakes import Response, slow_service
 
@@ -46,6 +48,32 @@ def test_calls_in_flight_stay_within_the_limit(spark, output, calls, limit):
     assert in_flight <= limit
 
 
+def test_a_service_slower_than_the_timeout_gets_no_extra_load(spark, output, calls):
+    policy = CallPolicy(timeout=0.01, max_concurrent=2)
+    replies = call_once(numbered_requests(spark, 20), slow_service(calls, 0.15), ["number"], output, policy)
+    spans = calls.made()
+    assert len(spans) == 20 and set(rows(replies, "status_code")) == {(None,)}
+    assert max(sum(began <= moment < ended for began, ended in spans) for moment, _ in spans) <= 2
+
+
+def test_a_run_with_the_default_policy_keeps_its_finished_parts(spark, output, calls, monkeypatch):
+    requests, service = numbered_requests(spark, 3000), calls.watching(lambda number: (200, "{}"))
+    writers = iter([remote.write_table, lambda *part: 1 / 0])
+    with monkeypatch.context() as crashing, pytest.raises(ZeroDivisionError):
+        crashing.setattr(remote, "write_table", lambda *part: next(writers)(*part))
+        call_once(requests, service, ["number"], output)
+    assert 0 < len(calls.made()) < 3000
+    assert call_once(requests, service, ["number"], output).count() == len(calls.made()) == 3000
+
+
+def test_a_slow_service_has_its_replies_saved_often(spark, output, calls):
+    policy = CallPolicy(max_concurrent=2, save_every=0.2)
+    assert call_once(
+        numbered_requests(spark, 40), slow_service(calls, 0.05), ["number"], output, policy
+    ).count() == 40
+    assert len(VersionedFolder(spark, output).versions()) >= 4
+
+
 def test_a_task_makes_several_calls_at_once():
     all_three = threading.Barrier(3, timeout=5)
     replies = CallPool(lambda: (200, str(all_three.wait())), [()] * 3, timeout=10).run(lanes=3)
@@ -64,7 +92,7 @@ def test_a_call_that_hangs_or_raises_fails_alone():
 
     began = time.monotonic()
     kinds = [("hangs",), ("raises",), ("bytes",), ("hangs",), ("garbage",), ("plain",)]
-    replies = CallPool(service, kinds, timeout=0.5).run(lanes=1)
+    replies = CallPool(service, kinds, timeout=0.5, patience=0.5).run(lanes=1)
     release.set()
     assert time.monotonic() - began < 10
     assert [status for status, _ in replies] == [None, None, 200, None, None, 201]
