@@ -6,23 +6,35 @@ from pyspark.sql import functions as F
 from shelfwright.functions.times import hour_start
 from shelfwright.sources.logs import once_each
 
+CALL_COLUMNS = ("call_id", "service", "called_at", "status_code", "elapsed_ms")
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # A quantile's rank is off by at most one in this many calls.
 QUANTILE_ACCURACY = 10_000
 
 
 def hourly_health(service_replies: DataFrame) -> DataFrame:
-    """Calls, failures and waiting time per service and clock hour, of a table or a stream."""
-    calls = once_each(service_replies, "call_id", "service", "called_at", "status_code", "elapsed_ms")
+    """Calls, failures and waiting time per service and clock hour."""
+    return with_mean_wait(hourly_totals(once_each(service_replies, *CALL_COLUMNS)))
+
+
+def hourly_totals(calls: DataFrame) -> DataFrame:
+    """What different calls add to their service's hour, in a form that can be added up further."""
     return calls.groupBy("service", hour_start(F.col("called_at")).alias("hour_start")).agg(
         F.count("*").alias("calls"),
         F.count_if(F.col("status_code").isNull()).alias("no_reply"),
         F.count_if(F.col("status_code") != 200).alias("bad_status"),
-        F.avg("elapsed_ms").alias("mean_elapsed_ms"),
+        F.count("elapsed_ms").alias("timed_calls"),
+        F.sum(F.col("elapsed_ms").cast("double")).alias("total_elapsed_ms"),
         F.max("elapsed_ms").alias("max_elapsed_ms"),
     )
 
 
+def with_mean_wait(totals: DataFrame) -> DataFrame:
+    """Turn complete `hourly_totals` into the health report."""
+    mean = F.try_divide("total_elapsed_ms", "timed_calls").alias("mean_elapsed_ms")
+    return totals.select("service", "hour_start", "calls", "no_reply", "bad_status", mean, "max_elapsed_ms")
+
+
 def outages(service_replies: DataFrame) -> DataFrame:
     """The unbroken runs of hours in which more than half of a service's calls failed.
 

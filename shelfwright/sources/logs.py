@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.dedup import drop_copies
-
 CALL_ORDER = ("called_at", "call_id")
 
 
 def once_each(log: DataFrame, id_column: str, *columns: str) -> DataFrame:
     """The ID and the given columns of each logged event, once."""
-    return drop_copies(log.select(id_column, *columns), [id_column])
+    return log.select(id_column, *columns).distinct()
 
 
 def requests_to(api_requests: DataFrame, endpoints: Sequence[str], *columns: str) -> DataFrame:

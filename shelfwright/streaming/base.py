@@ -9,6 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwright.session import configured
 from shelfwright.sinks.versions import Run, publish_table
+from shelfwright.streaming.sightings import new_events
+
+# The streams remember every ID that they have seen, which outgrows the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -21,31 +30,31 @@ class StreamJob(ABC):
 
     # The tables that the job reads as streams, in the order in which `start` takes them.
     inputs: tuple[str, ...]
-    output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **parameters: object):
         self.spark = spark
         self.folder = folder
         # Static inputs are reduced once and saved, and not computed again for every batch.
-        self._prepared = Run(spark, folder, "prepared")
+        self._prepared = Run(spark, folder, "prepared", job=type(self).__name__, **parameters)
 
     def start(
         self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
     ) -> StreamingQuery:
         """Run a batch at an interval such as `"1 minute"`, or else catch up once and stop.
 
-        The state is kept in `partitions` parts, by default the session's number of shuffle
-        partitions. The first start fixes that number for good.
+        The state is kept in RocksDB, unless the session names another store, and in `partitions` parts,
+        by default the session's number of shuffle partitions. The first start fixes both for good.
         """
         writer = (
             self._transform(*streams)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .foreachBatch(lambda batch, number: self._write(batch, f"batch-{number}"))
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-        with configured(self.spark, sizing):
+        state = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with configured(self.spark, state | sizing):
             return writer.start()
 
     def publish(self) -> DataFrame:
@@ -70,6 +79,15 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch once for all the tables that it is written to."""
     batch.persist()
     try:
+        # A join may skip one side when the other is empty, but state is saved only on a full read.
+        batch.write.format("noop").mode("append").save()
         yield batch
     finally:
         batch.unpersist()
+
+
+@contextmanager
+def cached_new_events(batch: DataFrame, id_column: str) -> Iterator[DataFrame]:
+    """The new events in a batch of `with_sightings`, computed once."""
+    with cached(batch), cached(new_events(batch, id_column)) as events:
+        yield events

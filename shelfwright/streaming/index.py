@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import has_question_key, is_set
-from shelfwright.operators.dedup import drop_copies, thin_out
 from shelfwright.operators.joins import lookup
 from shelfwright.plans.catalog.eligibility import EXCLUDED_PUBLISHERS
 from shelfwright.plans.gaps.jobs import gap_books
@@ -16,9 +15,10 @@ from shelfwright.plans.labels.history import backfill_labels
 from shelfwright.plans.labels.models import LabelModel, decide_with
 from shelfwright.plans.labels.routing import route, unlabeled
 from shelfwright.schemas import QUESTION_KEY
-from shelfwright.sinks.log_table import AppendTable, UpsertTable
+from shelfwright.sinks.log_table import AppendTable, TotalsTable, UpsertTable
 from shelfwright.sources import Tables
-from shelfwright.streaming.base import StreamJob, cached
+from shelfwright.streaming.base import StreamJob, cached, cached_new_events
+from shelfwright.streaming.sightings import sightings, with_sightings
 
 
 def _quarantine(spark: SparkSession, folder: str) -> UpsertTable:
@@ -70,13 +70,12 @@ class LabelBackfill(StreamJob):
         return self.decisions.read()
 
     def _transform(self, hits: DataFrame) -> DataFrame:
-        # Labeled documents are dropped first, so that the state does not have to remember them.
-        return drop_copies(unlabeled(parse_hits(hits)), ["hit_id"])
+        return with_sightings(unlabeled(parse_hits(hits)), "hit_id", hits)
 
     def _write(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            self.quarantine.add(tag, unreadable(batch))
-            routed = route(readable(batch), self._labels, "hit_id")
+        with cached_new_events(batch, "hit_id") as hits:
+            self.quarantine.add(tag, unreadable(hits))
+            routed = route(readable(hits), self._labels, "hit_id")
             decided = decide_with(self._model, routed, f"{self.folder}/replies/{tag}", "hit_id")
             self.decisions.add(tag, decided.select("hit_id", "doc_id", "route", "new_label_id"))
 
@@ -88,7 +87,6 @@ class HistoryBackfill(StreamJob):
     """
 
     inputs = ("label_history",)
-    output_mode = "update"
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables.spark, folder)
@@ -109,8 +107,6 @@ class HistoryBackfill(StreamJob):
 
     def _write(self, batch: DataFrame, tag: str) -> None:
         with cached(batch):
-            # A join may skip one side when the other is empty, but state is saved only on a full read.
-            batch.count()
             reached = lookup(self._open, batch, QUESTION_KEY, "inner", spread_by="doc_id")
             self.index.put_labels(tag, reached)
 
@@ -119,34 +115,23 @@ class GapClosures(StreamJob):
     """Tracks when each book that is missing from the snapshot first appears in the index."""
 
     inputs = ("index_hits",)
-    output_mode = "update"
 
     def __init__(self, tables: Tables, folder: str, excluded: Sequence[int] = EXCLUDED_PUBLISHERS):
-        super().__init__(tables.spark, folder)
+        super().__init__(tables.spark, folder, excluded=excluded)
         self._gaps = self._prepared.stage("gaps", lambda: gap_books(tables, excluded).select("book_id"))
         schema = "book_id bigint, first_indexed_at timestamp_ntz, docs_seen bigint"
-        self._closures = UpsertTable(self.spark, f"{folder}/closures", schema, ["book_id"])
+        totals = {"first_indexed_at": F.min, "docs_seen": F.sum}
+        self._closures = TotalsTable(self.spark, f"{folder}/closures", schema, ["book_id"], totals)
 
     def result(self) -> DataFrame:
         """Every gap, with the time of its first document and the number of its documents so far."""
         return self._gaps.join(self._closures.read(), "book_id", "left").fillna({"docs_seen": 0})
 
     def _transform(self, hits: DataFrame) -> DataFrame:
-        columns = ["book_id", "doc_id", "indexed_at"]
-        documents = thin_out(readable(parse_hits(hits)).select(*columns))
-        sightings = lookup(documents, self._gaps, "book_id", "left_semi", spread_by=columns)
-        # A document counts once, but each of its versions can move the first time earlier. So a
-        # sighting is split into two facts, one with its document and one with its time.
-        facts = sightings.withColumn("is_time", F.explode(F.lit([False, True]))).select(
-            "book_id",
-            F.when(~F.col("is_time"), F.col("doc_id")).alias("doc_id"),
-            F.when(F.col("is_time"), F.col("indexed_at")).alias("indexed_at"),
-        )
-        return (
-            drop_copies(facts, columns)
-            .groupBy("book_id")
-            .agg(F.min("indexed_at").alias("first_indexed_at"), F.count("doc_id").alias("docs_seen"))
-        )
+        documents = readable(parse_hits(hits)).select("book_id", "doc_id", "indexed_at", "hit_id")
+        closing = lookup(documents, self._gaps, "book_id", "left_semi", spread_by="hit_id")
+        return sightings(closing, ["book_id", "doc_id"], F.min("indexed_at").alias("indexed_at"))
 
     def _write(self, batch: DataFrame, tag: str) -> None:
-        self._closures.add(tag, batch)
+        first, new = F.min("indexed_at").alias("first_indexed_at"), F.count_if("is_new").alias("docs_seen")
+        self._closures.add(tag, batch.groupBy("book_id").agg(first, new))

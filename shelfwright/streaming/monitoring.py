@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from shelfwright.functions.ids import parse_id
 from shelfwright.functions.times import minute_start
 from shelfwright.plans.marking.call_log import marking_calls
-from shelfwright.plans.monitoring.health import hourly_health
-from shelfwright.sinks.log_table import UpsertTable
+from shelfwright.plans.monitoring.health import CALL_COLUMNS, hourly_totals, with_mean_wait
+from shelfwright.sinks.log_table import TotalsTable, UpsertTable
 from shelfwright.sources import Tables
 from shelfwright.streaming.base import StreamJob
+from shelfwright.streaming.sightings import sightings
 
 # A marking request must be sent within this many minutes. It has to divide an hour.
 SEND_WITHIN_MINUTES = 10
@@ -19,25 +20,26 @@ class ReplyHealth(StreamJob):
     """Keeps hourly counts of calls, failures and waiting time. A late call corrects its hour."""
 
     inputs = ("service_replies",)
-    output_mode = "update"
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables.spark, folder)
         schema = (
             "service string, hour_start timestamp_ntz, calls bigint, no_reply bigint, "
-            "bad_status bigint, mean_elapsed_ms double, max_elapsed_ms bigint"
+            "bad_status bigint, timed_calls bigint, total_elapsed_ms double, max_elapsed_ms bigint"
         )
-        self._hours = UpsertTable(self.spark, f"{folder}/hours", schema, ["service", "hour_start"])
+        sums = ("calls", "no_reply", "bad_status", "timed_calls", "total_elapsed_ms")
+        totals = dict.fromkeys(sums, F.sum) | {"max_elapsed_ms": F.max}
+        self._hours = TotalsTable(self.spark, f"{folder}/hours", schema, ["service", "hour_start"], totals)
 
     def result(self) -> DataFrame:
         """One row per service and hour with a call."""
-        return self._hours.read()
+        return with_mean_wait(self._hours.read())
 
     def _transform(self, service_replies: DataFrame) -> DataFrame:
-        return hourly_health(service_replies)
+        return sightings(service_replies, list(CALL_COLUMNS))
 
     def _write(self, batch: DataFrame, tag: str) -> None:
-        self._hours.add(tag, batch)
+        self._hours.add(tag, hourly_totals(batch.where("is_new")))
 
 
 class UnsentMarkings(StreamJob):
@@ -50,7 +52,6 @@ class UnsentMarkings(StreamJob):
     """
 
     inputs = ("api_requests", "service_replies")
-    output_mode = "update"
 
     def __init__(self, tables: Tables, folder: str):
         super().__init__(tables.spark, folder)

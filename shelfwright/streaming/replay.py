@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.sizing import is_small
 from shelfwright.sinks.filesystem import scratch_folder
 from shelfwright.sinks.formats import write_table
 from shelfwright.sources import FileSource, Tables
 from shelfwright.streaming.base import StreamJob
 
-# Every state partition writes files in every batch, which is all that a small replay would do.
-SMALL_STATE_PARTITIONS = 4
 
-
-def replay(job: StreamJob, tables: Tables, batches: int = 3) -> DataFrame:
+def replay(job: StreamJob, tables: Tables, batches: int = 3, partitions: int | None = None) -> DataFrame:
     """Stream every row of the job's input tables through it, and return its result.
 
     An archive can be a single file, which would make a single batch. So its rows are dealt out
     over new files in turn, and copies and late rows end up in different batches, as in live traffic.
+    `partitions` is passed to `StreamJob.start`, so choose it for the traffic that is to follow.
     """
     inbox = FileSource(scratch_folder(tables.spark, "replay"))
     turn = F.pmod(F.monotonically_increasing_id(), F.lit(batches))
@@ -27,6 +24,5 @@ def replay(job: StreamJob, tables: Tables, batches: int = 3) -> DataFrame:
         files_per_batch = max(1, len(dealt.inputFiles()) // batches)
         options = {"maxFilesPerTrigger": str(files_per_batch), "recursiveFileLookup": "true"}
         streams.append(FileSource(inbox.folder, options=options).stream(tables.spark, table))
-    small = all(is_small(tables[table]) for table in job.inputs)
-    job.start(*streams, partitions=SMALL_STATE_PARTITIONS if small else None).awaitTermination()
+    job.start(*streams, partitions=partitions).awaitTermination()
     return job.result()

@@ -16,10 +16,10 @@ from shelfwright.plans.marking.attempts import (
     failure_records,
     mark_requests,
 )
-from shelfwright.sinks.log_table import AppendTable
+from shelfwright.sinks.log_table import AppendTable, TotalsTable
 from shelfwright.sources import Tables
-from shelfwright.sources.logs import requests_to
-from shelfwright.streaming.base import StreamJob, cached
+from shelfwright.streaming.base import StreamJob, cached, cached_new_events
+from shelfwright.streaming.sightings import new_events, with_sightings
 
 
 class BookExport(StreamJob):
@@ -28,7 +28,7 @@ class BookExport(StreamJob):
     inputs = ("api_requests",)
 
     def __init__(self, tables: Tables, folder: str, layout: AssetLayout = AssetLayout()):
-        super().__init__(tables.spark, folder)
+        super().__init__(tables.spark, folder, layout=layout)
         self._directory = self._prepared.stage(
             "books", lambda: book_directory(tables.books, enrich_books(tables, layout))
         )
@@ -41,11 +41,12 @@ class BookExport(StreamJob):
         return self.exports.read()
 
     def _transform(self, api_requests: DataFrame) -> DataFrame:
-        return requested_books(requests_to(api_requests, ["export"], "body"))
+        exports = api_requests.where(F.col("endpoint") == "export")
+        return with_sightings(exports.select("request_id", "body"), "request_id")
 
     def _write(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            resolved = lookup(batch, self._directory, "book_id", spread_by="request_id")
+        with cached(batch), cached(requested_books(new_events(batch, "request_id"))) as asked:
+            resolved = lookup(asked, self._directory, "book_id", spread_by="request_id")
             exported = resolved.where(F.col("record").isNotNull()).select("request_id", "record.*")
             self.exports.add(tag, exported)
             outcomes = resolved.groupBy("request_id").agg(export_status().alias("status"))
@@ -69,28 +70,24 @@ class MarkingDispatch(StreamJob):
         counts = ", ".join(f"{name} bigint" for name in self._COUNTS)
         tallies = f"book_id bigint, {counts}, last_requested_at timestamp_ntz"
         rejects = "request_id bigint, received_at timestamp_ntz, book_param string"
-        self._tallies = AppendTable(self.spark, f"{folder}/tallies", tallies)
+        totals = dict.fromkeys(self._COUNTS, F.sum) | {"last_requested_at": F.max}
+        self._tallies = TotalsTable(self.spark, f"{folder}/tallies", tallies, ["book_id"], totals)
         self.failures = AppendTable(self.spark, f"{folder}/failures", FAILURE_SCHEMA, as_json=True)
         self.rejects = AppendTable(self.spark, f"{folder}/rejects", rejects, as_json=True)
 
     def result(self) -> DataFrame:
         """The running attempt counts of each book, and the time of its last request."""
-        return (
-            self._tallies.read()
-            .groupBy("book_id")
-            .agg(
-                *(F.sum(name).alias(name) for name in self._COUNTS),
-                F.max("last_requested_at").alias("last_requested_at"),
-            )
-        )
+        return self._tallies.read()
 
     def _transform(self, api_requests: DataFrame) -> DataFrame:
-        return mark_requests(api_requests)
+        marks = api_requests.where(F.col("endpoint") == "mark")
+        return with_sightings(marks.drop("body", "subject_param"), "request_id")
 
     def _write(self, batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            self.rejects.add(tag, batch.where(F.col("book_id").isNull()).drop("book_id"))
-            replies = self._marker.mark(accepted(batch), by_request(), f"{self.folder}/replies/{tag}")
+        with cached_new_events(batch, "request_id") as logged:
+            requests = mark_requests(logged)
+            self.rejects.add(tag, requests.where(F.col("book_id").isNull()).drop("book_id"))
+            replies = self._marker.mark(accepted(requests), by_request(), f"{self.folder}/replies/{tag}")
             self.failures.add(tag, failure_records(replies))
             last_request = F.max("received_at").alias("last_requested_at")
             self._tallies.add(tag, replies.groupBy("book_id").agg(*attempt_counts(), last_request))

@@ -1,6 +1,7 @@
 """Streaming jobs that crash in mid-batch and are started anew lose and double nothing."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -117,12 +118,21 @@ def test_the_marking_dispatch_resends_nothing_after_a_crash(run_with_a_crash, aw
     assert_matches_sql(job.rejects.read().select("request_id"), rejected, awkward_dir)
 
 
-def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(make_tables, inbox, output):
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(make_tables, inbox, output, capsys):
     inbox.deliver(service_replies=[{"call_id": 1, "called_at": at(0), "service": "model"}] * 50_000)
     job = inbox.feed(ReplyHealth(make_tables(), output))
     assert rows(job.result(), "calls") == [(1,)]
-    (dedupe,) = (one for one in inbox.query.lastProgress.stateOperators if one.operatorName == "dedupe")
-    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert [state.numRowsTotal for state in inbox.query.lastProgress.stateOperators] == [1]
+    inbox.query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan.partition("Exchange")[2] and "Arrow" not in plan
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, make_tables, inbox, output):
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    inbox.deliver(label_history=[(1, 1, 1, 7, None)])
+    inbox.feed(HistoryBackfill(make_tables(), output))
+    assert "RocksDBStateStoreProvider" in Path(output, "_checkpoint", "offsets", "0").read_text()
 
 
 def test_a_file_that_was_written_long_ago_is_still_read(make_tables, inbox, tmp_path, output):
