@@ -10,10 +10,11 @@ from datetime import datetime
 from shelfwright.config import Config, ConfigError
 from shelfwright.operators.remote import RunPaused
 from shelfwright.plans.books import jobs as books
-from shelfwright.plans.books.requests import requests_for_books
 from shelfwright.plans.catalog import jobs as catalog
+from shelfwright.plans.catalog.changes import later_catalog
 from shelfwright.plans.gaps import jobs as gaps
 from shelfwright.plans.index import jobs as index
+from shelfwright.plans.index import upkeep
 from shelfwright.plans.labels import jobs as labels
 from shelfwright.plans.labels.models import latest_logged_labels
 from shelfwright.plans.labels.scopes import Scope
@@ -21,7 +22,7 @@ from shelfwright.plans.learning import jobs as learning
 from shelfwright.plans.marking import jobs as marking
 from shelfwright.queries import all_queries
 from shelfwright.session import get_session
-from shelfwright.sinks.versions import VersionedFolder, publish_table
+from shelfwright.sinks.versions import RunMismatch, VersionedFolder, publish_table
 from shelfwright.sources import Tables
 from shelfwright.streaming.index import GapClosures, HistoryBackfill, IndexUpsert, LabelBackfill
 from shelfwright.streaming.monitoring import ReplyHealth, UnsentMarkings
@@ -35,6 +36,7 @@ OPTIONS = {
     "--subject": {"type": int, "help": "only documents of this subject"},
     "--book": {"type": int, "help": "only documents of this book"},
     "--books": {"type": int, "nargs": "*", "metavar": "ID", "help": "only these books"},
+    "--later": {"help": "the folder of the later snapshot; default the *_next tables"},
     "--name": {"help": "the name of the report"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time in report names; default now"},
     "--ignore-null-retired": {"action": "store_true", "help": "ignore retired rows without an ID"},
@@ -76,21 +78,19 @@ def command(name: str, *options: str) -> Callable[[Command], Command]:
 @command("gap-report", "--ignore-null-retired")
 def _gap_report(tables: Tables, config: Config, args: Arguments) -> None:
     """Report the eligible books that the index lacks."""
-    tables = _only_indexed_books(tables, config)
     gaps.report_gaps(tables, args.output, config.excluded_publishers, not args.ignore_null_retired)
 
 
 @command("work-list")
 def _work_list(tables: Tables, config: Config, args: Arguments) -> None:
     """List the missing books with their asset paths and expected question counts."""
-    tables = _only_indexed_books(tables, config)
     gaps.plan_indexing(tables, args.output, config.excluded_publishers, config.layout())
 
 
 @command("summarize-index")
 def _summarize_index(tables: Tables, config: Config, args: Arguments) -> None:
     """Save a compact summary of the index's book IDs."""
-    gaps.summarize_index(_only_indexed_books(tables, config), args.output)
+    gaps.summarize_index(tables, args.output)
 
 
 @command("screen-gaps", "--summary")
@@ -106,6 +106,13 @@ def _snapshot(tables: Tables, config: Config, args: Arguments) -> None:
     catalog.snapshot_catalog(tables, args.output)
 
 
+@command("compare-snapshots", "--later")
+def _compare_snapshots(tables: Tables, config: Config, args: Arguments) -> None:
+    """List the books to index, to reindex and to remove after the catalog has changed."""
+    later = _later(tables, args)
+    catalog.compare_snapshots(tables, later, args.output, config.excluded_publishers, config.layout())
+
+
 @command("audit")
 def _audit(tables: Tables, config: Config, args: Arguments) -> None:
     """Find broken references and conflicting rows in the catalog."""
@@ -124,6 +131,31 @@ def _merge_hits(tables: Tables, config: Config, args: Arguments) -> None:
     index.merge_hits(tables, args.output)
 
 
+@command("restore-labels")
+def _restore_labels(tables: Tables, config: Config, args: Arguments) -> None:
+    """Merge raw documents into a new index snapshot, and put back the labels that they wiped."""
+    upkeep.restore_labels(tables, args.output)
+
+
+@command("refresh", "--run-id")
+def _refresh(tables: Tables, config: Config, args: Arguments) -> None:
+    """Merge raw documents, restore wiped labels and backfill the rest, into one new index snapshot."""
+    upkeep.refresh_index(tables, config.label_model(tables.spark), args.output, args.run_id)
+
+
+@command("prune", "--later")
+def _prune(tables: Tables, config: Config, args: Arguments) -> None:
+    """Archive the documents of books and tests that the later catalog withdrew."""
+    later = _later(tables, args)
+    upkeep.prune_index(tables.questions, tables, later, args.output, config.excluded_publishers)
+
+
+@command("inventory")
+def _inventory(tables: Tables, config: Config, args: Arguments) -> None:
+    """List the index's books with their numbers of documents."""
+    index.take_inventory(tables, args.output)
+
+
 @command("backfill", "--subject", "--book", "--run-id")
 def _backfill(tables: Tables, config: Config, args: Arguments) -> None:
     """Fill missing labels from history or the model, into a new index snapshot."""
@@ -193,32 +225,37 @@ def _infer_subjects(tables: Tables, config: Config, args: Arguments) -> None:
 @command("validate", "--books")
 def _validate(tables: Tables, config: Config, args: Arguments) -> None:
     """Answer the logged validation requests, or validate the listed IDs."""
-    books.validate_requests(_asking_about(tables, "validate", args.books), args.output)
+    books.validate_requests(tables, args.output, args.books)
 
 
 @command("export", "--books")
 def _export(tables: Tables, config: Config, args: Arguments) -> None:
     """Answer the logged export requests, or export the listed books, as JSON."""
-    books.export_books(_asking_about(tables, "export", args.books), args.output, config.layout())
+    books.export_books(tables, args.output, config.layout(), args.books)
 
 
 @command("info", "--books")
 def _info(tables: Tables, config: Config, args: Arguments) -> None:
     """Write a report for each logged info request, or for each listed book."""
-    books.describe_books(_asking_about(tables, "info", args.books), args.output, config.layout())
+    books.describe_books(tables, args.output, config.layout(), args.books)
 
 
 @command("diagnose", "--books")
 def _diagnose(tables: Tables, config: Config, args: Arguments) -> None:
     """Explain the book of each logged debug request, or each listed book."""
-    books.diagnose_books(_asking_about(tables, "debug", args.books), args.output, config.layout())
+    books.diagnose_books(tables, args.output, config.layout(), args.books)
 
 
 @command("book-report", "--books", "--name")
 def _book_report(tables: Tables, config: Config, args: Arguments) -> None:
     """Write one report of all books, or of the listed ones."""
-    if books.report_books(tables, args.output, config.layout(), args.books, args.name).isEmpty():
-        raise SystemExit("there are no books to report")
+    books.report_books(tables, args.output, config.layout(), args.books, args.name)
+
+
+@command("look-up", "--books", "--name")
+def _look_up(tables: Tables, config: Config, args: Arguments) -> None:
+    """Validate, enrich and report the listed books, fetching only those from the catalog."""
+    books.report_listed_books(tables, args.books or [], args.output, config.layout(), args.name)
 
 
 @command("publisher-reports", "--run-time")
@@ -230,8 +267,10 @@ def _publisher_reports(tables: Tables, config: Config, args: Arguments) -> None:
 @command("mark", "--books", "--run-id")
 def _mark(tables: Tables, config: Config, args: Arguments) -> None:
     """Send the logged marking requests, or the listed books, to the marking service."""
-    asked = _asking_about(tables, "mark", args.books)
-    marking.mark_requested(asked, config.marker(), args.output, args.run_id)
+    if args.books is None:
+        marking.mark_requested(tables, config.marker(), args.output, args.run_id)
+    else:
+        marking.mark_listed(tables.spark, args.books, config.marker(), args.output, args.run_id)
 
 
 @command("mark-unsent")
@@ -249,7 +288,6 @@ def _mark_catalog(tables: Tables, config: Config, args: Arguments) -> None:
 @command("mark-gaps", "--run-id")
 def _mark_gaps(tables: Tables, config: Config, args: Arguments) -> None:
     """Find the missing books, resolve their paths and mark them."""
-    tables = _only_indexed_books(tables, config)
     excluded, layout = config.excluded_publishers, config.layout()
     marking.mark_gaps(tables, config.marker(), args.output, excluded, layout, args.run_id)
 
@@ -277,17 +315,8 @@ def _query(tables: Tables, config: Config, args: Arguments) -> None:
     publish_table(all_queries()[args.query](tables.spark, config), args.output, "result")
 
 
-def _only_indexed_books(tables: Tables, config: Config) -> Tables:
-    """Spare a search index from sending whole documents where only their book matters."""
-    if not config.search_index:
-        return tables
-    return tables.replace(questions=config.live_index(tables.spark, ["book_id"]))
-
-
-def _asking_about(tables: Tables, endpoint: str, book_ids: Sequence[int] | None) -> Tables:
-    if book_ids is None:
-        return tables
-    return tables.replace(api_requests=requests_for_books(tables.spark, endpoint, book_ids))
+def _later(tables: Tables, args: Arguments) -> Tables:
+    return Tables(tables.spark, args.later) if args.later else later_catalog(tables)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -316,7 +345,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         config = replace(config, files=files, offline=config.offline or args.offline)
         spark = get_session()
         args.run(Tables(spark, config), config, args)
-    except (ConfigError, RunPaused) as stop:
+    except books.EmptyReport as empty:
+        raise SystemExit(str(empty)) from None
+    except (ConfigError, RunMismatch, RunPaused) as stop:
         print(stop, file=sys.stderr)
         return EXIT_PAUSED if isinstance(stop, RunPaused) else EXIT_BAD_SETTINGS
     published = VersionedFolder(spark, args.output).versions()

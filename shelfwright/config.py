@@ -20,7 +20,7 @@ from shelfwright.schemas import CATALOG_KEYS
 from shelfwright.services.http import Connection, HttpMarking, HttpModel
 from shelfwright.services.offline import offline_marking, offline_model
 from shelfwright.services.search import SearchClient
-from shelfwright.sources import FileSource, JdbcSource
+from shelfwright.sources import FileSource, JdbcSource, Source
 from shelfwright.sources.search_index import SearchIndex
 
 Section = dict[str, Any]
@@ -31,7 +31,7 @@ class ConfigError(ValueError):
 
 
 @dataclass(frozen=True, repr=False)
-class Config:
+class Config(Source):
     """The sections of a settings file. With `offline`, stand-ins replace the remote services.
 
     It is also a table source: the catalog comes from `database` and the questions from
@@ -54,23 +54,34 @@ class Config:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a table from the source that is set up for it."""
+        return self._source_of(spark, table).read(spark, table)
+
+    def read_keys(self, spark: SparkSession, table: str, keys: Sequence[int]) -> DataFrame:
+        """Ask a table's source for the listed keys alone."""
+        return self._source_of(spark, table).read_keys(spark, table, keys)
+
+    def read_inventory(self, spark: SparkSession) -> DataFrame:
+        """Ask the source of the questions for its books."""
+        return self._source_of(spark, "questions").read_inventory(spark)
+
+    def _source_of(self, spark: SparkSession, table: str) -> Source:
         if self.database and table in CATALOG_KEYS:
-            return _build(JdbcSource, "[database]", self.database).read(spark, table)
+            return _build(JdbcSource, "[database]", self.database)
         if self.search_index and table == "questions":
-            return self.live_index(spark).read(spark, table)
-        return self.file_source().read(spark, table)
+            return self.live_index(spark)
+        return self.file_source()
 
     def file_source(self) -> FileSource:
         """The folder of tables."""
         return _build(FileSource, "[files]", self.files)
 
-    def live_index(self, spark: SparkSession, columns: Sequence[str] = SearchIndex.columns) -> SearchIndex:
-        """The search index, from which only the fields behind `columns` are fetched."""
+    def live_index(self, spark: SparkSession) -> SearchIndex:
+        """The search index."""
         settings = dict(self.search_index)
         connection = Connection(**_take(settings, "headers", "timeout"))
-        parallelism = _take(settings, "slices", "writers")
+        own = _take(settings, "slices", "writers", "quarantine")
         client = _build(SearchClient, "[search_index]", settings, connection=connection)
-        return SearchIndex(spark, client, columns=columns, **parallelism)
+        return SearchIndex(spark, client, **own)
 
     def layout(self) -> AssetLayout:
         """Where book assets lie."""

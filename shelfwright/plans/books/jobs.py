@@ -1,10 +1,11 @@
 """Jobs that answer book requests and write book reports.
 
-The request jobs read `tables.api_requests`. To ask about a literal list of books instead, give
-`Tables` the log that `requests.requests_for_books` makes from it.
+The request jobs answer `tables.api_requests`. Given `book_ids`, they answer for that list instead, and
+fetch only those books from the catalog's source.
 """
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +20,35 @@ from shelfwright.plans.books.records import (
     RECORD_HEADERS,
     REPORT_SCHEMA,
     enrich_books,
+    look_up_books,
     with_headers,
 )
-from shelfwright.sinks.filesystem import checked_name
-from shelfwright.sinks.formats import (
-    REPORT_EXTENSION,
-    read_report,
-    write_records,
-    write_report,
-    write_table,
-)
-from shelfwright.sinks.scratch import materialize
+from shelfwright.sinks.filesystem import checked_name, locate
+from shelfwright.sinks.formats import REPORT_EXTENSION, read_report, write_records, write_report, write_table
+from shelfwright.sinks.scratch import Scratch
 from shelfwright.sinks.versions import VersionedFolder, publish_table
 from shelfwright.sources import Tables
 
+# About this many single-book reports share a sheet.
+BOOKS_PER_SHEET = 50_000
+
+
+class EmptyReport(ValueError):
+    """There is no book to report, so nothing was published."""
+
 
-def validate_requests(tables: Tables, output: str) -> DataFrame:
+def validate_requests(tables: Tables, output: str, book_ids: Sequence[int] | None = None) -> DataFrame:
     """Publish and return the `answers` to all validation requests."""
+    tables = _asking_about(tables, "validate", book_ids)
     answers = requests.validate(tables.api_requests, tables.books)
     return publish_table(answers, output, "answers")
 
 
-def export_books(tables: Tables, output: str, layout: AssetLayout = AssetLayout()) -> DataFrame:
+def export_books(
+    tables: Tables, output: str, layout: AssetLayout = AssetLayout(), book_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Publish the `answers` to all export requests and the successful ones as JSON `exports`."""
+    tables = _asking_about(tables, "export", book_ids)
     answers = requests.export(tables.api_requests, tables.books, enrich_books(tables, layout))
     with VersionedFolder(tables.spark, output).publish() as version:
         answers = write_table(answers, f"{version}/answers")
@@ -49,30 +56,43 @@ def export_books(tables: Tables, output: str, layout: AssetLayout = AssetLayout(
     return answers
 
 
-def describe_books(tables: Tables, output: str, layout: AssetLayout = AssetLayout()) -> DataFrame:
+def describe_books(
+    tables: Tables, output: str, layout: AssetLayout = AssetLayout(), book_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Publish the `answers` to all info requests, and `reports` that `open_report` finds by name.
 
-    A file for each one-row report would swamp the storage, so a day's reports share their files.
+    A file for each one-row report would swamp the storage. So each requested book is written once, to
+    a nine-column sheet that it shares, and `report_names` leads from a name to that sheet and book.
     """
+    tables = _asking_about(tables, "info", book_ids)
     answers = requests.describe(tables.api_requests, enrich_books(tables, layout))
     with VersionedFolder(tables.spark, output).publish() as version:
         answers = write_table(answers, f"{version}/answers")
-        reports = with_headers(answers.where(F.col("status") == "ok"), "report_name").distinct()
-        dated = reports.withColumn("day", F.split_part("report_name", F.lit("_"), F.lit(-2)))
-        write_report(cluster_for_write(dated, "day"), f"{version}/reports", ["day"])
+        found = answers.where(F.col("status") == "ok")
+        (books,) = found.agg(F.approx_count_distinct("book_id")).first()
+        found = found.withColumn("sheet", F.pmod(F.hash("book_id"), F.lit(1 + books // BOOKS_PER_SHEET)))
+        names = found.select("report_name", "sheet", "book_id").distinct()
+        write_table(names.sortWithinPartitions("report_name"), f"{version}/report_names")
+        sheets = cluster_for_write(with_headers(found, "sheet").distinct(), "sheet")
+        write_report(sheets, f"{version}/reports", ["sheet"])
     return answers
 
 
 def open_report(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """The nine-column report of this name from `describe_books`, reading only its day's files."""
-    schema = f"{REPORT_SCHEMA}, report_name string, day string"
-    reports = read_report(spark, f"{VersionedFolder(spark, output).current()}/reports", schema)
-    wanted = (F.col("day") == name.split("_")[-2]) & (F.col("report_name") == name)
-    return reports.where(wanted).drop("report_name", "day")
+    """The report of this name from `describe_books`, read from its one sheet. No rows if there is none."""
+    version = VersionedFolder(spark, output).current()
+    place = spark.read.parquet(f"{version}/report_names").where(F.col("report_name") == name).first()
+    if not place:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    sheet = read_report(spark, f"{version}/reports/sheet={place.sheet}", REPORT_SCHEMA)
+    return sheet.where(F.col(RECORD_HEADERS["book_id"]) == place.book_id)
 
 
-def diagnose_books(tables: Tables, output: str, layout: AssetLayout = AssetLayout()) -> DataFrame:
+def diagnose_books(
+    tables: Tables, output: str, layout: AssetLayout = AssetLayout(), book_ids: Sequence[int] | None = None
+) -> DataFrame:
     """Publish and return the `answers` to all debug requests."""
+    tables = _asking_about(tables, "debug", book_ids)
     answers = requests.diagnose(tables.api_requests, tables.books, enrich_books(tables, layout))
     return publish_table(answers, output, "answers")
 
@@ -85,38 +105,89 @@ def report_books(
     name: str | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Publish one report of all books, or of the listed ones, and return its records.
+    """Publish one report of all books, or of the listed ones, and the `records` that it returns.
 
-    The report is named after the time of the run unless a `name` is given. Without books there is
-    nothing to report, and nothing is published.
+    The report is named after the time of the run unless a `name` is given. Without books it raises
+    `EmptyReport`, so that nobody takes the previous report for this run's.
     """
-    name = name or DEFAULT_REPORT.format(run_time or datetime.now())
-    stem = checked_name(name.removesuffix(REPORT_EXTENSION))
-    records = materialize(enrich_books(tables, layout, book_ids).select(*RECORD_COLUMNS), "records")
-    if not records.isEmpty():
-        with VersionedFolder(tables.spark, output).publish() as version:
-            write_report(with_headers(records), f"{version}/{stem}{REPORT_EXTENSION}")
+    file = _report_file(name, run_time)
+    with VersionedFolder(tables.spark, output).publish() as version:
+        records = enrich_books(tables, layout, book_ids).select(*RECORD_COLUMNS)
+        records = write_table(records, f"{version}/records")
+        _write_filled_report(records, f"{version}/{file}")
     return records
 
 
+def report_listed_books(
+    tables: Tables,
+    book_ids: Sequence[int],
+    output: str,
+    layout: AssetLayout = AssetLayout(),
+    name: str | None = None,
+) -> DataFrame:
+    """Publish and return `answers` for the listed IDs, with a report of those that are ok.
+
+    Raises `EmptyReport` if none is; `records.look_up_books` gives the answers without a report.
+    """
+    file = _report_file(name, None)
+    with VersionedFolder(tables.spark, output).publish() as version:
+        answers = write_table(look_up_books(tables, book_ids, layout), f"{version}/answers")
+        _write_filled_report(answers.where(F.col("status") == "ok"), f"{version}/{file}")
+    return answers
+
+
 def report_by_publisher(
     tables: Tables, output: str, run_time: datetime, layout: AssetLayout = AssetLayout()
 ) -> DataFrame:
     """Publish one book report per publisher, and list the reports as counted from storage.
 
-    A report is the folder `publisher=<id>/report=<name>.csv`, and a large one has several parts.
+    A report is the folder `publisher=<id>/<name>.csv`, and a large one has several parts.
     Reports come into being from their rows, so there is never one without books.
     """
+    spark = tables.spark
     publisher = F.coalesce(F.col("publisher_id").cast("string"), F.lit("none"))
-    records = materialize(enrich_books(tables, layout).withColumn("publisher", publisher), "records")
-    time = F.lit(run_time.isoformat()).cast("timestamp_ntz")
-    name = report_name(F.count("*"), F.min("book_id"), time)
-    names = records.groupBy("publisher").agg(F.concat(name, F.lit(REPORT_EXTENSION)).alias("report"))
+    name = report_name(F.count("*"), F.min("book_id"), F.lit(run_time.isoformat()).cast("timestamp_ntz"))
     folders = ["publisher", "report"]
-    rows = with_headers(lookup(records, names, "publisher", spread_by="book_id"), *folders)
-    with VersionedFolder(tables.spark, output).publish() as version:
-        written = write_report(cluster_for_write(rows, "publisher"), f"{version}/reports", folders)
+    with Scratch(spark, "reports") as scratch, VersionedFolder(spark, output).publish() as version:
+        records = scratch.save(enrich_books(tables, layout).withColumn("publisher", publisher), "records")
+        names = records.groupBy("publisher").agg(F.concat(name, F.lit(REPORT_EXTENSION)).alias("report"))
+        rows = with_headers(lookup(records, names, "publisher", spread_by="book_id"), *folders)
+        write_report(cluster_for_write(rows, "publisher"), f"{version}/reports", folders)
+        _drop_column_prefix(spark, f"{version}/reports")
+    written = read_report(spark, f"{version}/reports", f"{REPORT_SCHEMA}, publisher string")
+    folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
     return written.groupBy(
         F.col("publisher").try_cast("bigint").alias("publisher_id"),
-        F.substring_index("report", REPORT_EXTENSION, 1).alias("report_name"),
+        F.substring_index(folder, REPORT_EXTENSION, 1).alias("report_name"),
     ).agg(F.count("*").alias("book_count"), F.count(RECORD_HEADERS["path"]).alias("path_count"))
+
+
+def _asking_about(tables: Tables, endpoint: str, book_ids: Sequence[int] | None) -> Tables:
+    if book_ids is None:
+        return tables
+    asked = requests.requests_for_books(tables.spark, endpoint, book_ids)
+    return tables.only_books(book_ids).replace(api_requests=asked)
+
+
+def _report_file(name: str | None, run_time: datetime | None) -> str:
+    name = name or DEFAULT_REPORT.format(run_time or datetime.now())
+    return checked_name(name.removesuffix(REPORT_EXTENSION)) + REPORT_EXTENSION
+
+
+def _write_filled_report(records: DataFrame, path: str) -> None:
+    if records.isEmpty():
+        raise EmptyReport("there are no books to report")
+    write_report(with_headers(records), path)
+
+
+def _drop_column_prefix(spark: SparkSession, reports: str) -> None:
+    """Give each publisher's report, which Spark has just written as `report=<name>`, its plain name."""
+    system, root = locate(spark, reports)
+
+    def rename(publisher) -> None:
+        for report in (status.getPath() for status in system.listStatus(publisher)):
+            if not system.rename(report, publisher.suffix("/" + report.getName().partition("=")[2])):
+                raise OSError(f"could not rename {report}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, [entry.getPath() for entry in system.listStatus(root) if entry.isDirectory()]))

@@ -10,11 +10,21 @@ from shelfwright.sources import Tables
 
 # A fixed run time, so that the reports of a rehearsal always have the same names.
 REHEARSAL_TIME = datetime(2025, 3, 31, 6, 0, 0)
+# A list to rehearse with, which has a repeat, book 0 and unknown IDs.
+REHEARSAL_BOOKS = (731, 0, 731, -1, 30305, 30306, 99999, *range(1000, 1200))
 
 
 def book_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich every book with its subject, publisher, archive version and asset path."""
-    return jobs.report_books(Tables(spark, data_dir), scratch_folder(spark, "book-report"))
+    try:
+        return jobs.report_books(Tables(spark, data_dir), scratch_folder(spark, "book-report"))
+    except jobs.EmptyReport:
+        return spark.createDataFrame([], records.RECORD_SCHEMA)
+
+
+def keyed_book_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, enrich and report a list of book IDs, fetching only those books from the catalog."""
+    return jobs.report_listed_books(Tables(spark, data_dir), REHEARSAL_BOOKS, scratch_folder(spark, "lookup"))
 
 
 def missing_path_fields(spark: SparkSession, data_dir: str) -> DataFrame:

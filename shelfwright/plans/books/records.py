@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +51,9 @@ def enrich_books(
     tables: Tables, layout: AssetLayout = AssetLayout(), only: Sequence[int] | None = None
 ) -> DataFrame:
     """The record and `publisher_id` of every book with a subject, or of `only` the listed books."""
-    books = tables.books if only is None else tables.books.where(F.col("book_id").isin(*only))
-    described = with_publisher(with_subject(books, tables.subjects), tables.publishers)
+    if only is not None:
+        tables = tables.only_books(only)
+    described = with_publisher(with_subject(tables.books, tables.subjects), tables.publishers)
     return (
         with_zip_version(described, tables.ebook_settings)
         .withColumn("path", asset_path(layout))
@@ -59,6 +61,21 @@ def enrich_books(
     )
 
 
+def look_up_books(tables: Tables, book_ids: Sequence[int], layout: AssetLayout = AssetLayout()) -> DataFrame:
+    """Each different listed ID as `unknown`, `no_details` or `ok`, the last with its record.
+
+    Only the listed books are fetched from the catalog's source.
+    """
+    listed = tables.only_books(book_ids)
+    asked = tables.spark.createDataFrame(pa.table({"book_id": pa.array(sorted(set(book_ids)), pa.int64())}))
+    status = F.when(F.col("found").isNull(), "unknown").when(F.col("subject_id").isNull(), "no_details")
+    return (
+        asked.join(listed.books.select("book_id", F.lit(True).alias("found")), "book_id", "left")
+        .join(enrich_books(listed, layout), "book_id", "left")
+        .select("book_id", status.otherwise("ok").alias("status"), *RECORD_COLUMNS[1:])
+    )
+
+
 def pathless_books(records: DataFrame) -> DataFrame:
     """The records without an asset path, naming the inputs that are `missing`."""
     pathless = records.where(F.col("path").isNull())

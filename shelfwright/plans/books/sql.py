@@ -23,6 +23,15 @@ FROM (
 )
 """
 
+LISTED_BOOKS = f"""
+SELECT a.book_id,
+       CASE WHEN a.book_id NOT IN (SELECT book_id FROM books) THEN 'unknown'
+            WHEN r.book_id IS NULL THEN 'no_details' ELSE 'ok' END AS status,
+       r.* EXCLUDE (book_id)
+FROM (SELECT unnest([731, 0, -1, 30305, 30306, 99999] || range(1000, 1200)) AS book_id) a
+LEFT JOIN ({BOOK_RECORDS}) r ON r.book_id = a.book_id
+"""
+
 PATHLESS_BOOKS = f"""
 SELECT book_id, publisher_id, list_filter([
     CASE WHEN coalesce(domain, '') = '' THEN 'Domain' END,

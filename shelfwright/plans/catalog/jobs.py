@@ -1,6 +1,6 @@
-"""Jobs that copy and audit the catalog."""
+"""Jobs that copy, compare and audit the catalog."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -8,10 +8,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.naming import AssetLayout
+from shelfwright.plans.catalog.changes import book_actions
+from shelfwright.plans.catalog.eligibility import EXCLUDED_PUBLISHERS
 from shelfwright.plans.catalog.integrity import audit
 from shelfwright.schemas import CATALOG_KEYS
 from shelfwright.sinks.formats import write_table
-from shelfwright.sinks.versions import VersionedFolder
+from shelfwright.sinks.versions import VersionedFolder, publish_table
 from shelfwright.sources import FileSource, Tables
 
 
@@ -73,6 +76,17 @@ def _control_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def compare_snapshots(
+    earlier: Tables,
+    later: Tables,
+    output: str,
+    excluded: Sequence[int] = EXCLUDED_PUBLISHERS,
+    layout: AssetLayout = AssetLayout(),
+) -> DataFrame:
+    """Publish and return the `work_list` of books to index, to reindex and to remove."""
+    return publish_table(book_actions(earlier, later, excluded, layout), output, "work_list")
+
+
 def audit_catalog(tables: Tables, output: str) -> DataFrame:
     """Publish the `offenders` of every integrity check and a `summary`; return the summary."""
     found = audit(tables)

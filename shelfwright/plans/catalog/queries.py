@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.plans.catalog import eligibility, jobs
+from shelfwright.plans.catalog import changes, eligibility, jobs
 from shelfwright.sinks.filesystem import scratch_folder
 from shelfwright.sources import Tables
 
@@ -12,6 +12,12 @@ def catalog_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.snapshot_catalog(Tables(spark, data_dir), scratch_folder(spark, "snapshot"))
 
 
+def catalog_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare two catalog snapshots, and list the books to index, to reindex and to remove."""
+    tables = Tables(spark, data_dir)
+    return jobs.compare_snapshots(tables, changes.later_catalog(tables), scratch_folder(spark, "changes"))
+
+
 def catalog_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the broken references and conflicting rows that drop or multiply books in reports."""
     return jobs.audit_catalog(Tables(spark, data_dir), scratch_folder(spark, "audit"))

@@ -1,7 +1,9 @@
 """The catalog results in DuckDB SQL."""
 
+from shelfwright.plans.books.sql import BOOK_RECORDS
 from shelfwright.plans.catalog.integrity import FOREIGN_KEYS, ONE_ROW_PER_BOOK
-from shelfwright.schemas import CATALOG_KEYS
+from shelfwright.plans.labels.sql import USABLE_REVIEWS
+from shelfwright.schemas import CATALOG_KEYS, TABLES
 
 LIVE_TESTS = "SELECT * FROM tests WHERE NOT is_deleted AND question_count > 0"
 
@@ -46,3 +48,52 @@ INTEGRITY_SUMMARY = " UNION ALL ".join(
         for table in ONE_ROW_PER_BOOK
     ]
 )
+
+_LATER_TABLES = ", ".join(
+    f"{table} AS (FROM {table}_next)"
+    if f"{table}_next" in TABLES
+    else f"{table} AS (SELECT {', '.join(TABLES[table])} FROM catalog_rows_next WHERE table_name = '{table}')"
+    for table in CATALOG_KEYS
+)
+
+
+def in_later_catalog(statement: str) -> str:
+    """A statement over the catalog, run on its later snapshot."""
+    return f"WITH {_LATER_TABLES} SELECT * FROM ({statement})"
+
+
+_BOOK_STATES = f"""
+SELECT book_id, subject_id AS subject, book_id IN (SELECT book_id FROM ({ELIGIBLE_ROWS})) AS eligible,
+       path, versions, tests, labels
+FROM books
+LEFT JOIN (SELECT book_id, path FROM ({BOOK_RECORDS})) USING (book_id)
+LEFT JOIN (
+    SELECT book_id, list_sort(list(DISTINCT [zip_version, ebook_version])) AS versions
+    FROM ebook_settings GROUP BY ALL
+) USING (book_id)
+LEFT JOIN (
+    SELECT book_id, list_sort(list(DISTINCT [test_id, question_count])) AS tests
+    FROM ({LIVE_TESTS}) GROUP BY ALL
+) USING (book_id)
+LEFT JOIN (
+    SELECT book_id, list_sort(list([test_id, question_no, smallest])) AS labels
+    FROM (SELECT book_id, test_id, question_no, min(label_id) AS smallest
+          FROM ({USABLE_REVIEWS}) GROUP BY ALL)
+    GROUP BY ALL
+) USING (book_id)
+"""
+
+_DIFFERENCES = ", ".join(
+    f"CASE WHEN a.eligible AND b.eligible AND a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END"
+    for name in ("subject", "path", "versions", "tests", "labels")
+)
+
+BOOK_ACTIONS = f"""
+SELECT book_id,
+       CASE WHEN a.eligible AND b.eligible THEN 'reindex' WHEN a.eligible THEN 'remove'
+            WHEN b.eligible THEN 'index' END AS action,
+       list_filter([{_DIFFERENCES}], lambda change: change IS NOT NULL) AS changes,
+       a.path AS old_path, b.path AS new_path
+FROM ({_BOOK_STATES}) a FULL JOIN ({in_later_catalog(_BOOK_STATES)}) b USING (book_id)
+WHERE action <> 'reindex' OR len(changes) > 0
+"""

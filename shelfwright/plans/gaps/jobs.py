@@ -19,7 +19,7 @@ REPORT_ORDER = ("publisher_id", "book_id", "zip_version", "ebook_version")
 
 def gap_books(tables: Tables, excluded: Sequence[int] = EXCLUDED_PUBLISHERS) -> DataFrame:
     """Each eligible book without a document, once."""
-    return not_indexed(eligible_books(tables, excluded), tables.questions)
+    return not_indexed(eligible_books(tables, excluded), tables.indexed_books)
 
 
 def report_gaps(
@@ -33,7 +33,7 @@ def report_gaps(
     With `strict_nulls`, a retired row without a book ID empties the report, since no book is then
     known not to be retired.
     """
-    missing = tables.replace(books=not_indexed(tables.books, tables.questions))
+    missing = tables.replace(books=not_indexed(tables.books, tables.indexed_books))
     report = eligible_rows(missing, excluded, strict_nulls).orderBy(*REPORT_ORDER)
     with VersionedFolder(tables.spark, output).publish() as version:
         return write_report(report, f"{version}/report")
@@ -52,7 +52,7 @@ def plan_indexing(
 
 def summarize_index(tables: Tables, output: str) -> None:
     """Publish a compact `summary` of the index's book IDs, for `screen_for_gaps`."""
-    publish_table(build_filter(tables.questions, "book_id"), output, "summary")
+    publish_table(build_filter(tables.indexed_books, "book_id"), output, "summary")
 
 
 def screen_for_gaps(

@@ -15,9 +15,9 @@ from shelfwright.plans.index.documents import VERSION_ORDER, latest_versions, pa
 from shelfwright.sinks.scratch import materialize
 
 
-def not_indexed(books: DataFrame, questions: DataFrame) -> DataFrame:
-    """The rows whose book has no document. One document, labeled or not, makes a book present."""
-    return books.join(book_ids(questions), "book_id", "left_anti").select(*books.columns)
+def not_indexed(books: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The rows whose book is not in `indexed`, which holds the documents or their inventory."""
+    return books.join(book_ids(indexed), "book_id", "left_anti").select(*books.columns)
 
 
 def documents_per_book(questions: DataFrame) -> DataFrame:

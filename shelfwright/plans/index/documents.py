@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.ids import is_set, is_unset
+from shelfwright.functions.ids import has_question_key, is_set, is_unset
 from shelfwright.functions.json_values import unpack
 from shelfwright.functions.payloads import document_fields
 from shelfwright.operators.sequences import after_last_good, latest_per_key
-from shelfwright.schemas import DOCUMENT_COLUMNS
+from shelfwright.schemas import DOCUMENT_COLUMNS, QUESTION_KEY
 
 VERSION_ORDER = ("indexed_at", "hit_id")
 
@@ -29,7 +29,8 @@ def readable(parsed: DataFrame) -> DataFrame:
 def unreadable(parsed: DataFrame) -> DataFrame:
     """The parsed hits to set aside, with their raw text and what is wrong with it."""
     rejected = parsed.where(F.col("status") != "ok")
-    return rejected.select("hit_id", "doc_id", "indexed_at", "status", "source_json")
+    origin = (name for name in ("hit_id", "doc_id", "indexed_at") if name in parsed.columns)
+    return rejected.select(*origin, "status", "source_json")
 
 
 def latest_versions(documents: DataFrame) -> DataFrame:
@@ -37,6 +38,36 @@ def latest_versions(documents: DataFrame) -> DataFrame:
     return latest_per_key(documents, ["doc_id"], VERSION_ORDER)
 
 
+def restored_versions(index: DataFrame, documents: DataFrame) -> DataFrame:
+    """The newest version of each written document, with its last label put back if that was wiped.
+
+    For a wiped label it adds the `lost_label_id` and an `outcome`: `missing_key` if either version does
+    not say which question it is, `other_question` if they name different ones, and else `restored`.
+    """
+    question = F.when(has_question_key(), F.struct(*QUESTION_KEY))
+    labeled = F.struct(question.alias("question"), "label_id")
+    order = F.struct(*VERSION_ORDER)
+    written = documents.groupBy("doc_id").agg(
+        F.max_by(F.struct(*DOCUMENT_COLUMNS[1:]), order).alias("latest"),
+        F.max_by(labeled, F.when(is_set("label_id"), order)).alias("labeled_hit"),
+    )
+    snapshot = index.where(is_set("label_id")).select("doc_id", labeled.alias("labeled_row"))
+    last = F.coalesce("labeled_hit", "labeled_row")
+    lost = F.when(is_unset("label_id"), last["label_id"])
+    same = question == last["question"]
+    outcome = F.when(same, "restored").when(~same, "other_question").otherwise("missing_key")
+    return (
+        written.select("doc_id", "latest.*", "labeled_hit")
+        .join(snapshot, "doc_id", "left")
+        .select(
+            *DOCUMENT_COLUMNS[:-1],
+            F.coalesce(F.when(same, lost), "label_id").alias("label_id"),
+            lost.alias("lost_label_id"),
+            F.when(lost.isNotNull(), outcome).alias("outcome"),
+        )
+    )
+
+
 def upsert(index: DataFrame, versions: DataFrame) -> DataFrame:
     """Replace or add whole documents, one per `doc_id`, and say each row's `origin`.
 

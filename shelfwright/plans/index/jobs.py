@@ -1,4 +1,4 @@
-"""Jobs that take in raw index documents."""
+"""Jobs that take in raw index documents, and take stock of the index."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,15 @@ from shelfwright.plans.index.documents import (
     upsert,
 )
 from shelfwright.sinks.formats import write_table
-from shelfwright.sinks.scratch import materialize
-from shelfwright.sinks.versions import VersionedFolder
+from shelfwright.sinks.scratch import Scratch
+from shelfwright.sinks.versions import VersionedFolder, publish_table
 from shelfwright.sources import Tables
 
 
 def ingest_hits(tables: Tables, output: str) -> DataFrame:
     """Publish the raw hits as typed `documents` and a `quarantine`; return each hit's outcome."""
-    parsed = materialize(parse_hits(tables.index_hits.distinct()), "parsed-hits")
-    with VersionedFolder(tables.spark, output).publish() as version:
+    with Scratch(tables.spark, "hits") as scratch, VersionedFolder(tables.spark, output).publish() as version:
+        parsed = scratch.save(parse_hits(tables.index_hits.distinct()), "parsed")
         documents = write_table(readable(parsed), f"{version}/documents")
         quarantine = write_table(unreadable(parsed), f"{version}/quarantine")
     return (
@@ -33,7 +33,12 @@ def ingest_hits(tables: Tables, output: str) -> DataFrame:
 def merge_hits(tables: Tables, output: str) -> DataFrame:
     """Publish the `index` with the latest version of each document merged in, and a `quarantine`."""
     index = tables.questions
-    parsed = materialize(parse_hits(tables.index_hits), "parsed-hits")
-    with VersionedFolder(tables.spark, output).publish() as version:
+    with Scratch(tables.spark, "hits") as scratch, VersionedFolder(tables.spark, output).publish() as version:
+        parsed = scratch.save(parse_hits(tables.index_hits), "parsed")
         write_table(unreadable(parsed).distinct(), f"{version}/quarantine")
         return write_table(upsert(index, latest_versions(readable(parsed))), f"{version}/index")
+
+
+def take_inventory(tables: Tables, output: str) -> DataFrame:
+    """Publish and return the `inventory`: each indexed book with its number of documents."""
+    return publish_table(tables.indexed_books, output, "inventory")

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.plans.index import documents, jobs, quality
+from shelfwright.plans.catalog.changes import later_catalog
+from shelfwright.plans.index import documents, jobs, quality, upkeep
+from shelfwright.plans.labels.queries import OFFLINE_MODEL
 from shelfwright.sinks.filesystem import scratch_folder
 from shelfwright.sources import Tables
 
@@ -23,6 +25,28 @@ def labels_lost_on_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.lost_labels(tables.questions, tables.index_hits)
 
 
+def lost_label_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write wiped labels back into the merged index, where the document still is the same question."""
+    return upkeep.restore_labels(Tables(spark, data_dir), scratch_folder(spark, "restored-index"))
+
+
+def index_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge new documents, restore wiped labels, backfill the rest, and publish the index once."""
+    return upkeep.refresh_index(Tables(spark, data_dir), OFFLINE_MODEL, scratch_folder(spark, "refresh"))
+
+
+def index_prune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the documents of withdrawn books and tests from the index to an archive."""
+    tables = Tables(spark, data_dir)
+    output = scratch_folder(spark, "pruned-index")
+    return upkeep.prune_index(tables.questions, tables, later_catalog(tables), output)
+
+
+def index_book_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the index's books with their numbers of documents, as the index itself counts them."""
+    return jobs.take_inventory(Tables(spark, data_dir), scratch_folder(spark, "inventory"))
+
+
 def question_gaps_by_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find tests whose indexed questions do not match their declared count."""
     tables = Tables(spark, data_dir)

@@ -1,7 +1,8 @@
 """The index results in DuckDB SQL."""
 
 from shelfwright.functions.sql import json_id, strict_json
-from shelfwright.plans.catalog.sql import LIVE_TESTS
+from shelfwright.plans.catalog.sql import BOOK_ACTIONS, LIVE_TESTS, in_later_catalog
+from shelfwright.plans.labels.sql import decisions_for
 
 FIELDS = "book_id, test_id, question_no, subject_id, question_text, label_id"
 
@@ -64,6 +65,45 @@ FROM versions WHERE label_id <> 0
 QUALIFY version_no = max(version_no) OVER (PARTITION BY doc_id) AND next_hit IS NOT NULL
 """
 
+RESTORED_LABELS = f"""
+WITH last_labeled AS (
+    SELECT * FROM ({READABLE_HITS} UNION ALL BY NAME SELECT * FROM questions) WHERE label_id <> 0
+    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY indexed_at DESC NULLS LAST, hit_id DESC) = 1
+)
+SELECT doc_id, lost_label_id,
+       CASE WHEN coalesce(a.book_id, 0) = 0 OR a.test_id IS NULL OR a.question_no IS NULL
+              OR coalesce(b.book_id, 0) = 0 OR b.test_id IS NULL OR b.question_no IS NULL THEN 'missing_key'
+            WHEN a.book_id <> b.book_id OR a.test_id <> b.test_id OR a.question_no <> b.question_no
+                THEN 'other_question'
+            ELSE 'restored' END AS outcome,
+       CASE WHEN outcome = 'restored' THEN lost_label_id ELSE b.label_id END AS label_id
+FROM ({LOST_LABELS}) JOIN last_labeled a USING (doc_id) JOIN ({MERGED_INDEX}) b USING (doc_id)
+"""
+
+REFRESHED_INDEX = f"""
+WITH restored AS (
+    SELECT m.* REPLACE (coalesce(r.label_id, m.label_id) AS label_id), outcome
+    FROM ({MERGED_INDEX}) m LEFT JOIN ({RESTORED_LABELS}) r ON r.doc_id = m.doc_id
+)
+SELECT r.* EXCLUDE (origin, outcome) REPLACE (coalesce(d.new_label_id, r.label_id) AS label_id),
+       coalesce(d.route, CASE WHEN r.outcome = 'restored' THEN 'restored' ELSE 'already_labeled' END) AS route
+FROM restored r LEFT JOIN ({decisions_for("SELECT * FROM restored")}) d ON d.doc_id = r.doc_id
+"""
+
+ARCHIVED_DOCUMENTS = f"""
+SELECT q.*, CASE WHEN b.book_id IS NOT NULL THEN 'book_removed'
+                 WHEN t.test_id IS NOT NULL THEN 'test_removed' END AS reason
+FROM questions q
+LEFT JOIN ({BOOK_ACTIONS}) b ON b.book_id = q.book_id AND b.action = 'remove'
+LEFT JOIN (
+    SELECT book_id, test_id FROM ({LIVE_TESTS})
+    EXCEPT SELECT book_id, test_id FROM ({in_later_catalog(LIVE_TESTS)})
+) t ON t.book_id = q.book_id AND t.test_id = q.test_id
+WHERE q.book_id <> 0 AND reason IS NOT NULL
+"""
+
+BOOK_INVENTORY = "SELECT book_id, count(*) AS doc_count FROM questions WHERE book_id IS NOT NULL GROUP BY ALL"
+
 _TESTS_OF_INDEXED_BOOKS = f"{LIVE_TESTS} AND book_id IN (SELECT book_id FROM questions)"
 
 INCOMPLETE_TESTS = f"""

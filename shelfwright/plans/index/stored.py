@@ -9,8 +9,8 @@ from shelfwright.functions.ids import is_unset
 from shelfwright.plans.index.documents import VERSION_ORDER, latest_versions
 from shelfwright.schemas import DOCUMENT_COLUMNS, ddl
 from shelfwright.sinks.formats import write_table
-from shelfwright.sinks.scratch import materialize
 from shelfwright.sinks.log_table import UpsertTable
+from shelfwright.sinks.scratch import materialize
 from shelfwright.sinks.versions import VersionedFolder
 
 _COLUMNS = (*DOCUMENT_COLUMNS, "hit_id", "indexed_at")
@@ -64,11 +64,11 @@ class StoredIndex:
         self._labels.add(tag, labels.select("doc_id", F.col("hit_id").alias("set_on"), "new_label_id"))
 
     def scan_unlabeled(self, conditions: dict[str, int]) -> DataFrame:
-        """The unlabeled documents whose columns have the given values."""
+        """The unlabeled documents whose columns have the given values. All of them are readable."""
         documents = self.read().where(is_unset("label_id"))
         for column, value in conditions.items():
             documents = documents.where(F.col(column) == value)
-        return documents
+        return documents.withColumns({"status": F.lit("ok"), "source_json": F.lit(None).cast("string")})
 
     def update_labels(self, updates: DataFrame) -> DataFrame:
         """Set each `new_label_id`; give each `doc_id` an `error`, which is null on success."""

@@ -2,7 +2,7 @@
 
 Each publishes a new version of its output and leaves the index that it read as it was. A job that
 is started again with the same `run_id` continues from what it had saved, repeats no saved model
-call, and does nothing once it has finished.
+call, and does nothing once it has finished. With other parameters it is refused.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import is_set, is_unset
-from shelfwright.plans.index.documents import fill_labels, set_labels
+from shelfwright.plans.index.documents import fill_labels, readable, set_labels, unreadable
 from shelfwright.plans.labels import scopes
 from shelfwright.plans.labels.history import backfill_labels
 from shelfwright.plans.labels.models import MODEL_INPUTS, LabelModel, decide_with
@@ -30,7 +30,7 @@ class LiveIndex(Protocol):
     """An index that is updated in place."""
 
     def scan_unlabeled(self, conditions: dict[str, int]) -> DataFrame:
-        """The unlabeled documents whose columns have the given values."""
+        """The unlabeled documents with the given column values, with `status` and `source_json`."""
 
     def update_labels(self, updates: DataFrame) -> DataFrame:
         """Set each `new_label_id`; give each `doc_id` an `error`, which is null on success."""
@@ -63,10 +63,10 @@ def backfill(
     tables: Tables, model: LabelModel, output: str, scope: Scope = Scope(), run_id: str | None = None
 ) -> Backfill:
     """Label the unlabeled documents in scope from history, or else from the model."""
-    run = Run(tables.spark, output, run_id)
+    run = Run(tables.spark, output, run_id, job="backfill", scope=scope.conditions())
 
     def write(version: str) -> None:
-        routed = _routes(run, scope.select(unlabeled(tables.questions)), tables.label_history)
+        routed = saved_routes(run, scope.select(unlabeled(tables.questions)), tables.label_history)
         decisions = decide_with(model, routed, run.folder("replies")).select(*DECISION_COLUMNS)
         write_backfill(tables.questions, decisions, version)
 
@@ -81,7 +81,7 @@ def write_backfill(index: DataFrame, decisions: DataFrame, version: str) -> Data
     return decisions
 
 
-def _routes(run: Run, documents: DataFrame, history: DataFrame) -> DataFrame:
+def saved_routes(run: Run, documents: DataFrame, history: DataFrame) -> DataFrame:
     """Save the routes, so that both sources have been read in full before the first model call."""
     text = F.when(F.col("route") == "model", F.col("question_text")).alias("question_text")
     columns = ("doc_id", "book_id", "subject_id", text, "history_label", "route")
@@ -92,12 +92,12 @@ def serve_backfill_requests(
     tables: Tables, model: LabelModel, output: str, run_id: str | None = None
 ) -> DataFrame:
     """Backfill the scopes of all accepted requests together; publish and return their `answers`."""
-    run = Run(tables.spark, output, run_id)
+    run = Run(tables.spark, output, run_id, job="backfill-requests")
 
     def write(version: str) -> None:
         requests = run.stage("requests", lambda: scopes.scope_requests(tables.api_requests))
         covered = scopes.in_any_scope(unlabeled(tables.questions), requests)
-        decided = decide_with(model, _routes(run, covered, tables.label_history), run.folder("replies"))
+        decided = decide_with(model, saved_routes(run, covered, tables.label_history), run.folder("replies"))
         columns = (*DECISION_COLUMNS, *scopes.SCOPE_PARAMETERS)
         decisions = write_backfill(tables.questions, decided.select(*columns), version)
         write_table(scopes.answer_requests(requests, decisions), f"{version}/answers")
@@ -113,14 +113,14 @@ def repeat_backfill(
     `model_for` gives the model of each pass, from 1, and `counts` has a row for each as `run_no`.
     A pass saves only the documents that were still open; the index is written once, at the end.
     """
-    run = Run(tables.spark, output, run_id)
+    run = Run(tables.spark, output, run_id, job="backfill-repeat")
 
     def one_pass(number: int, documents: DataFrame) -> DataFrame:
         replies = run.folder(f"replies-{number}")
         return run.stage(f"pass-{number}", lambda: decide_with(model_for(number), documents, replies))
 
     def write(version: str) -> None:
-        still_open = _routes(run, unlabeled(tables.questions), tables.label_history)
+        still_open = saved_routes(run, unlabeled(tables.questions), tables.label_history)
         final, counts = [], []
         for number in count(1):
             decided = one_pass(number, still_open)
@@ -149,11 +149,14 @@ def backfill_live(
     """Label an index in place. Publish `counts` and the `decisions`, and return the latter.
 
     Here a document is `updated` only if the index took the change; otherwise `error` says why.
+    Documents that cannot be read are left alone, and published with their raw text as `quarantine`.
     """
-    run = Run(history.sparkSession, output, run_id)
+    run = Run(history.sparkSession, output, run_id, job="backfill-live", scope=scope.conditions())
 
     def write(version: str) -> None:
-        routed = _routes(run, index.scan_unlabeled(scope.conditions()), history)
+        scanned = run.stage("scan", lambda: index.scan_unlabeled(scope.conditions()))
+        write_table(unreadable(scanned), f"{version}/quarantine")
+        routed = saved_routes(run, readable(scanned), history)
         decided = run.stage(
             "decisions",
             lambda: decide_with(model, routed, run.folder("replies")).select(*DECISION_COLUMNS),
@@ -170,7 +173,7 @@ def backfill_live(
 
 def predict_index(tables: Tables, model: LabelModel, output: str, run_id: str | None = None) -> DataFrame:
     """Publish and return the model's `predictions` for every document with a subject and a text."""
-    run = Run(tables.spark, output, run_id)
+    run = Run(tables.spark, output, run_id, job="predict")
 
     def write(version: str) -> None:
         askable = tables.questions.where(is_set("subject_id") & F.col("question_text").isNotNull())

@@ -42,7 +42,7 @@ class Marker:
 
     service: Service
     settings: MarkingSettings = MarkingSettings()
-    policy: CallPolicy = CallPolicy(timeout=300.0)
+    policy: CallPolicy = CallPolicy(timeout=300.0, save_every=1200.0)
 
     def mark(self, books: DataFrame, origin: Column, folder: str) -> DataFrame:
         """Make one attempt per row of `books` and confidence."""

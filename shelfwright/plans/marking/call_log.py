@@ -36,7 +36,8 @@ def latest_by_request(service_replies: DataFrame) -> DataFrame:
 
 
 def _attempts(service_replies: DataFrame) -> DataFrame:
-    calls = with_success(marking_calls(service_replies).dropna(subset=ATTEMPT_KEY))
+    named = F.col("book_id").isNotNull() & F.col("confidence").isNotNull()
+    calls = with_success(marking_calls(service_replies).where(named))
     return calls.select(*CALL_ORDER, *ATTEMPT_KEY, "status_code", "succeeded")
 
 

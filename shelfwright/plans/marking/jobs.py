@@ -7,11 +7,12 @@ that is started again with the same `run_id` sends only the attempts that have n
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.naming import AssetLayout
 from shelfwright.plans.books.records import enrich_books
+from shelfwright.plans.books.requests import requests_for_books
 from shelfwright.plans.catalog.eligibility import EXCLUDED_PUBLISHERS
 from shelfwright.plans.gaps.jobs import gap_books
 from shelfwright.plans.marking import call_log
@@ -33,15 +34,24 @@ PERMANENT_STATUS = 404
 
 
 def mark_requested(tables: Tables, marker: Marker, output: str, run_id: str | None = None) -> DataFrame:
-    """Mark the book of each accepted request, and summarize every request."""
-    run = Run(tables.spark, output, run_id)
+    """Mark the book of each accepted request in the log, and summarize every request."""
+    run = Run(tables.spark, output, run_id, job="mark-requested", settings=marker.settings)
+    return _publish(run, lambda: _serve(tables.api_requests, by_request(), marker, run))
 
-    def work() -> tuple[DataFrame, DataFrame]:
-        requests = mark_requests(tables.api_requests).drop("received_at")
-        replies = marker.mark(accepted(requests), by_request(), run.folder("replies"))
-        return summarize_requests(requests, replies), replies
 
-    return _publish(run, work)
+def mark_listed(
+    spark: SparkSession, book_ids: Sequence[int], marker: Marker, output: str, run_id: str | None = None
+) -> DataFrame:
+    """Mark the listed books as requests numbered from 1. The run's ID tells them from another list's."""
+    run = Run(spark, output, run_id, job="mark-listed", settings=marker.settings, book_ids=book_ids)
+    origin = F.concat_ws("/", F.lit(run.id), by_request())
+    return _publish(run, lambda: _serve(requests_for_books(spark, "mark", book_ids), origin, marker, run))
+
+
+def _serve(api_requests: DataFrame, origin: Column, marker: Marker, run: Run) -> tuple[DataFrame, DataFrame]:
+    requests = mark_requests(api_requests).drop("received_at")
+    replies = marker.mark(accepted(requests), origin, run.folder("replies"))
+    return summarize_requests(requests, replies), replies
 
 
 def finish_stopped_run(tables: Tables, marker: Marker, output: str) -> DataFrame:
@@ -68,7 +78,7 @@ def finish_stopped_run(tables: Tables, marker: Marker, output: str) -> DataFrame
 
 def mark_catalog(tables: Tables, marker: Marker, output: str, run_id: str | None = None) -> DataFrame:
     """Mark every catalog book at each of the marker's confidences, and summarize every book."""
-    run = Run(tables.spark, output, run_id)
+    run = Run(tables.spark, output, run_id, job="mark-catalog", settings=marker.settings)
 
     def work() -> tuple[DataFrame, DataFrame]:
         replies = marker.mark(tables.books.select("book_id"), F.lit(run.id), run.folder("replies"))
@@ -86,7 +96,15 @@ def mark_gaps(
     run_id: str | None = None,
 ) -> DataFrame:
     """Find the books missing from the index, resolve their asset paths, and mark those with one."""
-    run = Run(tables.spark, output, run_id)
+    run = Run(
+        tables.spark,
+        output,
+        run_id,
+        job="mark-gaps",
+        settings=marker.settings,
+        excluded=excluded,
+        layout=layout,
+    )
 
     def locate() -> DataFrame:
         gaps = run.stage("gaps", lambda: gap_books(tables, excluded).select("book_id"))
@@ -113,7 +131,7 @@ def retry_failed(
     """Resend what is still failing until it has `succeeded`, proves `permanent` or is `exhausted`."""
     if max_tries < 1:
         raise ValueError("max_tries must be positive")
-    run = Run(tables.spark, output, run_id)
+    run = Run(tables.spark, output, run_id, job="mark-retry", settings=marker.settings, max_tries=max_tries)
 
     def work() -> tuple[DataFrame, DataFrame]:
         failing = run.stage("queue", lambda: call_log.still_failing(tables.service_replies))

@@ -78,6 +78,16 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# A later catalog snapshot. Three tables have a copy of their own, and the others share one.
+LATER_SUFFIX = "_next"
+LATER_ROWS = "catalog_rows_next"
+TABLES |= {table + LATER_SUFFIX: TABLES[table] for table in ("publishers", "books", "tests")}
+TABLES[LATER_ROWS] = {"table_name": "string"} | {
+    name: kind
+    for table in ("subjects", "ebook_settings", "book_details", "retired_books", "label_history")
+    for name, kind in TABLES[table].items()
+}
+
 # The relational tables, each with the column that it is counted and read in parallel by.
 CATALOG_KEYS = {
     "publishers": "publisher_id",

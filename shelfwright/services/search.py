@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
 from http.client import HTTPException
+from itertools import pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -37,6 +38,23 @@ class SearchClient:
                     sources = [json.dumps(hit.get("_source", {})) for hit in hits]
                     yield pa.record_batch({"doc_id": [hit["_id"] for hit in hits], "source_json": sources})
 
+    def value_ranges(self, key: str, count: int) -> list[tuple[int | None, int | None]]:
+        """About `count` equally full ranges of a numeric field, which between them cover every number."""
+        percents = [100 * part / count for part in range(1, count)]
+        found = self._aggregate({"percentiles": {"field": key, "percents": percents}}) if percents else {}
+        estimates = (int(value) for value in found.get("values", {}).values() if value is not None)
+        return list(pairwise([None, *sorted({point for point in estimates if abs(point) < 2**63}), None]))
+
+    def count_values(self, batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+        """For each range (`gte`, `lt`), yield a field's every `value` with its number of `documents`."""
+        for bounds in (bounds for batch in batches for bounds in batch.to_pylist()):
+            query = {"range": {key: {side: bound for side, bound in bounds.items() if bound is not None}}}
+            paging = {"size": self.page_size, "sources": [{"value": {"terms": {"field": key}}}]}
+            while buckets := (page := self._aggregate({"composite": paging}, query))["buckets"]:
+                values = [int(bucket["key"]["value"]) for bucket in buckets]
+                yield pa.record_batch({"value": values, "documents": [one["doc_count"] for one in buckets]})
+                paging["after"] = page.get("after_key", buckets[-1]["key"])
+
     def update_field(self, batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
         """Set one field from rows of ID and value; yield each `doc_id` with its `error` or null."""
         for batch in batches:
@@ -45,11 +63,16 @@ class SearchClient:
                 errors = self._bulk_update(ids.to_pylist(), [{key: value} for value in values.to_pylist()])
                 yield pa.record_batch({"doc_id": ids, "error": pa.array(errors, pa.string())})
 
+    def _aggregate(self, aggregation: dict, query: dict | None = None) -> dict:
+        search = {"size": 0, "query": query or {"match_all": {}}, "aggs": {"found": aggregation}}
+        page = self._request("POST", f"{quote(self.index)}/_search", search)
+        return _complete(page)["aggregations"]["found"]
+
     def _pages(self, search: dict) -> Iterator[list[dict]]:
         first = search | {"size": self.page_size, "sort": ["_doc"]}
         page = self._request("POST", f"{quote(self.index)}/_search?scroll={self.keep_alive}", first)
         try:
-            while hits := _complete_hits(page):
+            while hits := _complete(page)["hits"]["hits"]:
                 yield hits
                 following = {"scroll": self.keep_alive, "scroll_id": page["_scroll_id"]}
                 page = self._request("POST", "_search/scroll", following)
@@ -77,8 +100,8 @@ class SearchClient:
         return json.loads(reply)
 
 
-def _complete_hits(page: dict) -> list[dict]:
-    """The hits of a page. Going on without a shard would make its books look missing."""
+def _complete(page: dict) -> dict:
+    """A page to which all shards contributed. Going on without one would make its books look missing."""
     if page.get("timed_out") or page["_shards"]["failed"]:
         raise SearchError(f"not all shards answered: {page['_shards']}")
-    return page["hits"]["hits"]
+    return page

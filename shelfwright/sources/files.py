@@ -3,14 +3,18 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwright.schemas import conform, ddl
 from shelfwright.sinks.formats import TEXT_READ_OPTIONS
+from shelfwright.sources.base import Source
+
+_PROBED_ROWS = 10_000
 
 
 @dataclass(frozen=True)
-class FileSource:
+class FileSource(Source):
     """A folder that holds each table as `<table>.<format>`, a file or a folder of files."""
 
     folder: str
@@ -22,17 +26,27 @@ class FileSource:
         return f"{self.folder}/{table}.{self.format}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a table with its declared columns. In JSON alone, an absent column is read as null."""
-        reader = spark.read.format(self.format).options(**self._options())
-        if self.format in TEXT_READ_OPTIONS:
-            reader = reader.schema(ddl(table))
-        return conform(reader.load(self.path(table)), table)
+        """Read a table with its declared columns. In JSON, a column is missing if no record has its key."""
+        if self.format not in TEXT_READ_OPTIONS:
+            return conform(self._reader(spark).load(self.path(table)), table)
+        rows = self._reader(spark).schema(ddl(table)).load(self.path(table))
+        if self.format == "json":
+            # All records are searched for keys only if the first ones leave a doubt.
+            seen, *filled = rows.limit(_PROBED_ROWS).agg(F.count("*"), *map(F.count, rows.columns)).first()
+            if seen and not all(filled):
+                conform(self._reader(spark).load(self.path(table)), table)
+        return rows
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read the files of a table as they arrive in its folder."""
+        """Read the files of a table as they arrive. Those already there are checked as by `read`."""
+        if self._reader(spark).schema(ddl(table)).load(self.path(table)).select().take(1):
+            self.read(spark, table)
         # By default Spark would skip a file that is a week older than the newest one.
         reader = spark.readStream.format(self.format).option("maxFileAge", "36500d")
         return reader.options(**self._options()).schema(ddl(table)).load(self.path(table))
 
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format(self.format).options(**self._options())
+
     def _options(self) -> dict[str, str]:
         return {**TEXT_READ_OPTIONS.get(self.format, {}), **self.options}

@@ -1,13 +1,20 @@
 """Catalog tables read in parallel from a relational database."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import accumulate, batched, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.schemas import CATALOG_KEYS, TABLES, conform
+from shelfwright.sources.base import Source, key_condition
+
+# Databases limit the length of an IN list.
+KEYS_PER_QUERY = 1000
+# A table is measured with one query and at most this many more, each adding about so many bars.
+REFINEMENTS = 4
+HISTOGRAM_BARS = 128
 
 
 class _KeyRange(NamedTuple):
@@ -17,7 +24,7 @@ class _KeyRange(NamedTuple):
 
 
 @dataclass(frozen=True)
-class JdbcSource:
+class JdbcSource(Source):
     """A database that holds the catalog.
 
     `properties` are JDBC options such as `user` and `password`. `table_names` and `column_names`
@@ -33,39 +40,57 @@ class JdbcSource:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a table. Filters and column choices on the result are run by the database."""
-        stored_table = self.table_names.get(table, table)
-        stored = {name: name for name in TABLES[table]} | dict(self.column_names.get(table, {}))
-        key = stored[CATALOG_KEYS[table]]
+        key = self._stored_columns(table)[CATALOG_KEYS[table]]
+        points = self._split_points(spark, self.table_names.get(table, table), key)
+        return self._read_parts(spark, table, _covering_predicates(key, points))
+
+    def read_keys(self, spark: SparkSession, table: str, keys: Sequence[int]) -> DataFrame:
+        """Ask the database for the listed keys alone, without measuring the table."""
+        key = self._stored_columns(table)[CATALOG_KEYS[table]]
+        conditions = [key_condition(key, part) for part in list(batched(keys, KEYS_PER_QUERY)) or [()]]
+        return self._read_parts(spark, table, conditions).coalesce(self.connections)
+
+    def _stored_columns(self, table: str) -> dict[str, str]:
+        return {name: name for name in TABLES[table]} | dict(self.column_names.get(table, {}))
+
+    def _read_parts(self, spark: SparkSession, table: str, conditions: list[str]) -> DataFrame:
         frame = spark.read.jdbc(
             self.url,
-            stored_table,
-            predicates=_covering_predicates(key, self._split_points(spark, stored_table, key)),
+            self.table_names.get(table, table),
+            predicates=conditions,
             properties={"fetchsize": "10000", **self.properties},
         )
-        return conform(frame.select(*(frame[old].alias(new) for new, old in stored.items())), table)
+        renamed = (frame[old].alias(new) for new, old in self._stored_columns(table).items())
+        return conform(frame.select(*renamed), table)
 
     def _split_points(self, spark: SparkSession, table: str, key: str) -> list[int]:
-        """Halve the fullest key range until there is one range per connection.
+        """Keys that cut a table into one even part per connection.
 
-        IDs come in far-apart blocks, so ranges of equal width would leave all rows to one task.
+        IDs come in far-apart blocks, so ranges of equal width would leave all rows to one task. Each
+        query counts a whole histogram, and the next one cuts its overfull bars finer.
         """
 
-        def measure(condition: str) -> _KeyRange:
-            columns = f"COUNT(*) AS row_count, MIN({key}) AS low_key, MAX({key}) AS high_key"
-            query = f"(SELECT {columns} FROM {table} WHERE {condition}) key_range"
-            row = spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()
-            return _KeyRange(*(int(value or 0) for value in row))
-
-        ranges = [measure(f"{key} IS NOT NULL")]
-        while len(ranges) < self.connections:
-            fullest = max((part for part in ranges if part.low < part.high), default=None)
-            if fullest is None:
+        def histogram(points: list[int]) -> list[_KeyRange]:
+            bar = f"CASE {' '.join(f'WHEN {key} < {point} THEN {at}' for at, point in enumerate(points))}"
+            keys = f"SELECT {key} AS k, {bar} ELSE -1 END AS bar FROM {table} WHERE {key} IS NOT NULL"
+            columns = "COUNT(*) AS row_count, MIN(k) AS low_key, MAX(k) AS high_key"
+            query = f"(SELECT {columns} FROM ({keys}) barred GROUP BY bar) bars"
+            found = spark.read.jdbc(self.url, query, properties=dict(self.properties)).collect()
+            return sorted((_KeyRange(*map(int, row)) for row in found), key=lambda one: one.low)
+
+        bars = histogram([0])
+        share = sum(bar.rows for bar in bars) / self.connections
+        for _ in range(REFINEMENTS):
+            overfull = [bar for bar in bars if bar.rows > share / 2 and bar.low < bar.high]
+            if not overfull:
                 break
-            middle = (fullest.low + fullest.high) // 2
-            ranges.remove(fullest)
-            ranges.append(measure(f"{key} BETWEEN {fullest.low} AND {middle}"))
-            ranges.append(measure(f"{key} BETWEEN {middle + 1} AND {fullest.high}"))
-        return sorted(part.low for part in ranges)[1:]
+            cuts = max(2, HISTOGRAM_BARS // len(overfull))
+            finer = (bar.high - (bar.high - bar.low) * at // cuts for bar in overfull for at in range(cuts))
+            bars = histogram(sorted({*finer, *(bar.low for bar in bars)}))
+        firsts = {}
+        for bar, rows_so_far in zip(bars, accumulate(bar.rows for bar in bars)):
+            firsts.setdefault((rows_so_far - bar.rows / 2) // share, bar.low)
+        return list(firsts.values())[1:]
 
 
 def _covering_predicates(key: str, points: list[int]) -> list[str]:

@@ -10,19 +10,22 @@ from pyspark.sql import functions as F
 from shelfwright.functions.json_values import unpack
 from shelfwright.functions.payloads import DOCUMENT_KEYS, document_fields
 from shelfwright.schemas import DOCUMENT_COLUMNS
-from shelfwright.services.search import SearchClient
+from shelfwright.services.search import SearchClient, SearchError
 from shelfwright.sinks.scratch import materialize
+from shelfwright.sinks.versions import publish_table
+from shelfwright.sources.base import Source
 
+_BOOK_KEY = DOCUMENT_KEYS["book_id"]
 _LABEL_KEY = DOCUMENT_KEYS["label_id"]
 
 
 @dataclass(frozen=True)
-class SearchIndex:
+class SearchIndex(Source):
     """The `questions` table as a search index holds it.
 
     A scan runs as `slices` tasks, best one per shard, and updates as `writers` tasks. Only the
-    fields behind `columns` are fetched, so a gap report can ask for `book_id` alone. A document
-    whose fields cannot be read keeps its row, with nulls.
+    fields behind `columns` are fetched. Documents that cannot be read are published with their raw
+    text in the `quarantine` folder; without one, they fail a read of the table.
     """
 
     spark: SparkSession
@@ -30,12 +33,27 @@ class SearchIndex:
     slices: int = 16
     writers: int = 16
     columns: Sequence[str] = tuple(DOCUMENT_KEYS)
+    quarantine: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """All documents."""
+        """All readable documents. They are saved, so that the index is scrolled once."""
         if table != "questions":
             raise ValueError(f"a search index holds questions, not {table}")
-        return self._scan({"match_all": {}})
+        scanned = materialize(self._scan({"match_all": {}}), "index-scan")
+        broken = scanned.where(F.col("status") != "ok").select("doc_id", "status", "source_json")
+        if self.quarantine:
+            publish_table(broken, self.quarantine, "quarantine")
+        elif example := broken.first():
+            raise SearchError(f"document {example.doc_id} cannot be read; name a quarantine folder to go on")
+        return scanned.where(F.col("status") == "ok").select(*DOCUMENT_COLUMNS)
+
+    def read_inventory(self, spark: SparkSession) -> DataFrame:
+        """Have the index count its documents per book, and page through ranges of books in parallel."""
+        ranges = self.client.value_ranges(_BOOK_KEY, self.slices)
+        tasks = spark.createDataFrame(ranges, "gte bigint, lt bigint").repartition(len(ranges))
+        count = partial(self.client.count_values, key=_BOOK_KEY)
+        counted = tasks.mapInArrow(count, "value bigint, documents bigint")
+        return materialize(counted.toDF("book_id", "doc_count"), "index-inventory")
 
     def scan_unlabeled(self, conditions: dict[str, int]) -> DataFrame:
         """The unlabeled documents whose columns have the given values, picked by the index."""
@@ -53,12 +71,12 @@ class SearchIndex:
         return changes.mapInArrow(update, "doc_id string, error string")
 
     def _scan(self, query: dict) -> DataFrame:
-        """Save the matches, so that the index is scrolled once and Spark knows their true size."""
+        """The matches with their `status`, and with their `source_json` where that is not ok."""
         search = {"query": query, "_source": [DOCUMENT_KEYS[column] for column in self.columns]}
         scan = partial(self.client.scan_slices, search=search, slices=self.slices)
-        documents = (
+        return (
             self.spark.range(self.slices, numPartitions=self.slices)
             .mapInArrow(scan, "doc_id string, source_json string")
-            .select("doc_id", unpack(document_fields(F.col("source_json"))))
+            .select("*", unpack(document_fields(F.col("source_json"))))
+            .withColumn("source_json", F.when(F.col("status") != "ok", F.col("source_json")))
         )
-        return materialize(documents.select(*DOCUMENT_COLUMNS), "index-scan")

@@ -1,18 +1,31 @@
 """The input tables of a job, wherever each of them is kept."""
 
-from typing import Protocol
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.schemas import TABLES, conform
+from shelfwright.schemas import CATALOG_KEYS, TABLES, conform
+from shelfwright.sources.base import Source
 from shelfwright.sources.files import FileSource
 
 
-class Source(Protocol):
-    """Anything that can read a table with its declared columns."""
+@dataclass(frozen=True)
+class _Given(Source):
+    frame: DataFrame
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a table, or raise if it is unreadable."""
+        return conform(self.frame, table)
+
+
+@dataclass(frozen=True)
+class _Listed(Source):
+    source: Source
+    keys: list[int]
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return self.source.read_keys(spark, table, self.keys)
 
 
 class Tables:
@@ -38,13 +51,24 @@ class Tables:
         """The same tables, with some of them taken from elsewhere."""
         return Tables(self.spark, self._source, **(self._overrides | self._opened | overrides))
 
+    def only_books(self, book_ids: Iterable[int]) -> "Tables":
+        """The same tables, of which those keyed by book ask their source only for the listed books."""
+        keys = sorted(set(book_ids))
+        by_book = (table for table, key in CATALOG_KEYS.items() if key == "book_id")
+        return self.replace(**{table: _Listed(self._source_of(table), keys) for table in by_book})
+
+    @cached_property
+    def indexed_books(self) -> DataFrame:
+        """Each `book_id` in the questions with its `doc_count`. A live index sends no document for this."""
+        return self._source_of("questions").read_inventory(self.spark)
+
+    def _source_of(self, table: str) -> Source:
+        source = self._overrides.get(table, self._source)
+        return _Given(source) if isinstance(source, DataFrame) else source
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            source = self._overrides.get(table, self._source)
-            if isinstance(source, DataFrame):
-                self._opened[table] = conform(source, table)
-            else:
-                self._opened[table] = source.read(self.spark, table)
+            self._opened[table] = self._source_of(table).read(self.spark, table)
         return self._opened[table]
 
     def __getattr__(self, table: str) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import sys
 import time
 import zlib
+from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -58,7 +59,7 @@ class Response(io.BytesIO):
 
 @dataclass(frozen=True)
 class FakeSearchCluster:
-    """Takes the place of `urlopen`, and answers scroll and bulk requests over fixed documents."""
+    """Takes the place of `urlopen`, and answers searches and bulk requests over fixed documents."""
 
     documents: dict[str, dict]
     log: CallLog
@@ -73,6 +74,9 @@ class FakeSearchCluster:
         if request.method == "DELETE":
             self.log.note("release")
             return Response(200, "{}")
+        if "aggs" in lines[0]:
+            found = {"aggregations": {"found": self._aggregate(lines[0])}}
+            return Response(200, json.dumps({"_shards": {"failed": self.failed_shards}, **found}))
         search, start = json.loads(lines[0]["scroll_id"]) if "scroll_id" in lines[0] else (lines[0], 0)
         return Response(200, json.dumps(self._page(search, start)))
 
@@ -87,6 +91,23 @@ class FakeSearchCluster:
         shards = {"failed": self.failed_shards}
         return {"_scroll_id": json.dumps([search, end]), "_shards": shards, "hits": {"hits": hits[start:end]}}
 
+    def _aggregate(self, search: dict) -> dict:
+        ((kind, options),) = search["aggs"]["found"].items()
+        self.log.note(kind, search["size"])
+        key = options.get("field") or options["sources"][0]["value"]["terms"]["field"]
+        matches = (source.get(key) for source in self.documents.values() if _matches(search["query"], source))
+        values = sorted(int(value) for value in matches if value is not None)
+        if kind == "percentiles":
+            places = {percent: int(len(values) * percent / 100) for percent in options["percents"]}
+            return {
+                "values": {percent: float(values[at]) if values else None for percent, at in places.items()}
+            }
+        later = Counter(
+            value for value in values if "after" not in options or value > options["after"]["value"]
+        )
+        buckets = [{"key": {"value": value}, "doc_count": count} for value, count in later.items()]
+        return {"buckets": buckets[: options["size"]]}
+
     def _bulk(self, lines: list[dict]) -> dict:
         items = []
         for action, change in zip(lines[::2], lines[1::2]):
@@ -110,4 +131,4 @@ def _matches(query: dict, source: dict) -> bool:
     value = int(source[key])
     if kind == "term":
         return value == condition
-    return condition.get("gt", value - 1) < value < condition.get("lt", value + 1)
+    return condition.get("gt", condition.get("gte", value) - 1) < value < condition.get("lt", value + 1)

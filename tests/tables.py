@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shelfwright.functions.payloads import DOCUMENT_KEYS
-from shelfwright.schemas import TABLES
+from shelfwright.schemas import CATALOG_KEYS, LATER_ROWS, LATER_SUFFIX, TABLES
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -99,7 +99,21 @@ class AwkwardTables:
 
     def rows(self) -> dict[str, list[tuple]]:
         """The rows of every table."""
-        return self._catalog() | self._index() | self._logs()
+        earlier = self._catalog() | self._index() | self._logs()
+        return earlier | self._later_catalog(earlier)
+
+    def _later_catalog(self, earlier: dict[str, list[tuple]]) -> dict[str, list]:
+        """Most rows as they were, some drawn anew under the same first column, and a few gone."""
+        redrawn, later = self._catalog() | self._index(), {LATER_ROWS: [{"table_name": "Subjects"}]}
+        for table in CATALOG_KEYS:
+            kept = [
+                old[:1] + self._mostly(old, new)[1:] for old, new in zip(earlier[table], redrawn[table][:-1])
+            ]
+            if table + LATER_SUFFIX in TABLES:
+                later[table + LATER_SUFFIX] = kept
+            else:
+                later[LATER_ROWS] += [{"table_name": table, **dict(zip(TABLES[table], row))} for row in kept]
+        return later
 
     def _pick(self, *values):
         return self._random.choice(values)

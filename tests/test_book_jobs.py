@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shelfwright.plans.books import jobs
-from shelfwright.plans.books.records import with_headers
+from shelfwright.plans.books.records import enrich_books, look_up_books, with_headers
 from shelfwright.plans.books.requests import requests_for_books
 from shelfwright.sinks.versions import VersionedFolder
 from shelfwright.sources import FileSource
@@ -74,6 +74,8 @@ def test_an_info_report_is_found_by_its_name(spark, make_tables, catalog, output
     assert report.columns == HEADERS
     assert rows(report) == [FIRST_BOOK]
     assert rows(jobs.open_report(spark, output, "kitap_4_20250331_120005")) == []
+    header, *lines = csv_lines(published(output, "reports/sheet=0"))
+    assert header == HEADERS and sorted(line[0] for line in lines) == ["1", "2"]
 
 
 def test_diagnostics_show_a_book_that_enrichment_drops(spark, make_tables, catalog, output):
@@ -96,17 +98,35 @@ def test_a_book_report_is_named_and_limited(make_tables, catalog, output, name,
 
 
 def test_there_is_no_report_without_books(spark, make_tables, catalog, output):
-    assert rows(jobs.report_books(make_tables(**catalog), output, book_ids=[])) == []
+    tables = make_tables(**catalog)
+    assert rows(enrich_books(tables, only=[])) == rows(look_up_books(tables, [])) == []
+    with pytest.raises(jobs.EmptyReport):
+        jobs.report_books(tables, output, book_ids=[])
+    with pytest.raises(jobs.EmptyReport):
+        jobs.report_listed_books(tables, [4, 9], output)
     assert VersionedFolder(spark, output).versions() == []
 
 
+def test_listed_ids_are_judged_once_and_the_good_ones_reported(make_tables, catalog, output):
+    catalog["ebook_settings"].append((9, "1", True, "v1"))
+    answers = jobs.report_listed_books(make_tables(**catalog), [9, 1, 4, 3, 1], output, name="list")
+    assert rows(answers) == [
+        (1, "ok", *FIRST_BOOK[1:]),
+        (3, "ok", *BARE_BOOK[1:]),
+        (4, "no_details", *[None] * 8),
+        (9, "unknown", *[None] * 8),
+    ]
+    lines = csv_lines(published(output, "list.csv"))
+    assert lines[0] == HEADERS and sorted(line[0] for line in lines if line != HEADERS) == ["1", "3"]
+
+
 def test_each_publisher_gets_a_report_of_its_own(make_tables, catalog, output):
     jobs.report_by_publisher(make_tables(**catalog), output, NOON)
     folder = published(output, "reports")
     reports = {str(path.relative_to(folder)): csv_lines(path) for path in folder.glob("*/*.csv")}
     assert {name: (lines[0], len(lines) - 1) for name, lines in reports.items()} == {
-        "publisher=1/report=kitaplar_2_adet_20250331_120005.csv": (HEADERS, 2),
-        "publisher=none/report=kitap_3_20250331_120005.csv": (HEADERS, 1),
+        "publisher=1/kitaplar_2_adet_20250331_120005.csv": (HEADERS, 2),
+        "publisher=none/kitap_3_20250331_120005.csv": (HEADERS, 1),
     }
 
 

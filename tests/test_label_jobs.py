@@ -13,7 +13,7 @@ from shelfwright.plans.labels.models import KnownAnswers, RemoteModel
 from shelfwright.plans.labels.scopes import Scope
 from shelfwright.schemas import DOCUMENT_COLUMNS
 from shelfwright.services.offline import offline_model
-from shelfwright.sinks.versions import VersionedFolder
+from shelfwright.sinks.versions import RunMismatch, VersionedFolder
 from shelfwright.sources import FileSource, Tables
 from tests.comparison import assert_matches_sql, published_table, rows
 from tests.tables import hit, request
@@ -83,6 +83,13 @@ def test_documents_outside_the_scope_stay_as_they_are(tables, model, output, sco
     assert changed_labels(jobs.backfill(tables, model, output, scope).index).keys() == documents
 
 
+def test_a_run_cannot_be_resumed_with_another_scope(tables, model, output):
+    first = jobs.backfill(tables, model, output, Scope(book_id=2), "nightly")
+    assert jobs.backfill(tables, model, output, Scope(0, 2), "nightly") == first
+    with pytest.raises(RunMismatch, match='"book_id": 2'):
+        jobs.backfill(tables, model, output, Scope(book_id=1), "nightly")
+
+
 def test_overlapping_requests_are_served_together(make_tables, model, calls, output):
     asked = [
         request(1, "backfill", subject_param="3", book_param="0"),

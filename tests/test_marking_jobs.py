@@ -107,3 +107,10 @@ def test_dead_letters_keep_their_null_fields(make_tables, output):
     jobs.log_failed_calls(make_tables(service_replies=[marking_call(1)]), output)
     nulls = dict.fromkeys(["book_id", "status_code", "error_message"])
     assert failures(output) == [{"call_id": 1, "confidence": 0.97, "reason": "no_reply", **nulls}]
+
+
+def test_two_runs_for_the_same_list_send_different_keys(spark, output, calls):
+    for run_id in ("monday", "monday", "tuesday", None):
+        jobs.mark_listed(spark, [7], Marker(calls.watching(offline_marking)), output, run_id)
+    keys = [key for _, _, key, _ in calls.made()]
+    assert len(keys) == len(set(keys)) == 3

@@ -3,8 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfwright.plans.books import queries as books
+from shelfwright.plans.books.jobs import (
+    describe_books,
+    diagnose_books,
+    export_books,
+    report_listed_books,
+    validate_requests,
+)
 from shelfwright.plans.books.records import enrich_books
 from shelfwright.plans.books.requests import export
 from shelfwright.plans.catalog.eligibility import eligible_rows
@@ -87,11 +95,22 @@ def test_comparing_texts_does_not_shuffle_them(spark, sample_dir, plan_of, as_if
         monitoring.model_history_agreement,
     ],
 )
-def test_large_inputs_stay_in_the_jvm_and_broadcast_only_hot_keys(
+def test_large_inputs_stay_in_the_jvm_and_are_never_broadcast(
     spark, sample_dir, plan_of, as_if_large, query
 ):
     plan = plan_of(query(spark, sample_dir))
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
-    broadcast = re.findall(r"BroadcastExchange \(\d+\)\n(?:\W*Filter \(\d+\)\n)?.*(\(\d+\))", plan)
-    hot_key_scans = {node.split()[0] for node in plan.split("\n\n") if "/hot-keys-" in node}
-    assert set(broadcast) <= hot_key_scans
+    assert "Broadcast" not in plan
+
+
+@pytest.mark.parametrize(
+    "job", [validate_requests, export_books, describe_books, diagnose_books, report_listed_books]
+)
+def test_listed_ids_reach_the_scans(tables, plan_of, output, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda own, path: plans.append(plan_of(own._df)) or write(own, path)
+    )
+    job(tables, output=output, book_ids=[731, 0, 731])
+    keyed = scans(plans[0], "books") + scans(plans[0], "ebook_settings")
+    assert keyed and all("In(book_id, [0,731])" in scan for scan in keyed)

@@ -1,20 +1,25 @@
 """Reading tables from files, from a database inside the test's own JVM, and from a search index."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import AnalysisException
 
+from shelfwright.plans.gaps.jobs import report_gaps
+from shelfwright.plans.index.jobs import take_inventory
 from shelfwright.plans.labels.jobs import backfill_live
 from shelfwright.plans.labels.models import RemoteModel
 from shelfwright.plans.labels.scopes import Scope
 from shelfwright.schemas import SchemaError
 from shelfwright.services.http import Connection
 from shelfwright.services.offline import offline_model
-from shelfwright.services.search import SearchClient
+from shelfwright.services.search import SearchClient, SearchError
 from shelfwright.sinks.formats import write_records, write_report
 from shelfwright.sources import FileSource, JdbcSource, Tables
 from shelfwright.sources.search_index import SearchIndex
 from tests.comparison import published_table, rows
 from tests.fakes import FakeSearchCluster
+from tests.tables import LARGEST_ID, eligible_catalog
 
 WRITERS = {"csv": write_report, "json": write_records, "orc": lambda table, path: table.write.orc(path)}
 
@@ -43,7 +48,24 @@ def test_a_missing_column_or_table_fails(spark, output):
         Tables(spark, output)["books"]
 
 
-def test_a_database_table_is_read_in_even_parts_and_filters_by_itself(spark, tmp_path, capsys):
+def test_a_json_table_fails_if_no_record_has_a_column(spark, tmp_path):
+    source, file = FileSource(str(tmp_path), "json"), tmp_path / "retired_books.json"
+    file.write_text('{"successor_id": 2}\n' * 20_000)
+    with pytest.raises(SchemaError, match="book_id"):
+        source.read(spark, "retired_books")
+    file.write_text(file.read_text() + '{"book_id": null}\n')
+    assert source.read(spark, "retired_books").count() == 20_001
+
+
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_a_stream_fails_on_a_missing_column(spark, output, file_format):
+    source = FileSource(output, file_format)
+    spark.range(1).toDF("book_id").write.save(source.path("label_history"), file_format)
+    with pytest.raises(SchemaError, match="label_id"):
+        source.stream(spark, "label_history")
+
+
+def test_a_database_table_is_read_in_even_parts_and_filters_by_itself(spark, tmp_path, capsys, monkeypatch):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:catalog;create=true"
     book_ids = [None, -5, *range(300), *range(5_000_000_000, 5_000_000_100)]
@@ -62,6 +84,10 @@ def test_a_database_table_is_read_in_even_parts_and_filters_by_itself(spark, tmp
     assert max(part["count"] for part in parts) < len(book_ids) / 4
     retired.where("book_id = 7").explain("formatted")
     assert "*EqualTo(OLD_ID,7)" in capsys.readouterr().out
+    monkeypatch.setattr(JdbcSource, "_split_points", None)
+    listed = Tables(spark, source).only_books([-5, -5, *range(298, 2500)])
+    assert rows(listed.retired_books, "book_id") == [(-5,), (298,), (299,)]
+    assert rows(Tables(spark, source).only_books([]).retired_books) == []
 
 
 DOCUMENTS = {
@@ -91,6 +117,40 @@ def test_a_missing_shard_fails_the_scan(spark, calls):
     index = search_index(spark, FakeSearchCluster(DOCUMENTS, calls, failed_shards=1))
     with pytest.raises(Exception, match="not all shards answered"):
         index.read(spark, "questions")
+    with pytest.raises(SearchError, match="not all shards answered"):
+        index.read_inventory(spark)
+
+
+@pytest.mark.parametrize("slices", [1, 4])
+def test_the_index_counts_its_own_books_for_the_gap_report(spark, make_tables, output, calls, slices):
+    books = [None, -3, LARGEST_ID, *range(12), *[7] * 10]
+    cluster = FakeSearchCluster({str(at): {"KitapId": book} for at, book in enumerate(books)}, calls)
+    stored = make_tables(
+        **eligible_catalog(7, 50), questions=[
+            {"doc_id": str(at), "book_id": book} for at, book in enumerate(books)
+        ]
+    )
+    live = stored.replace(questions=search_index(spark, cluster, slices=slices))
+    expected = sorted(Counter(books[1:]).items())
+    assert rows(take_inventory(live, output)) == rows(take_inventory(stored, output)) == expected
+    assert rows(report_gaps(live, output), "book_id") == [(50,)]
+    assert set(calls.made()) <= {("percentiles", 0), ("composite", 0)}
+
+
+def test_an_unreadable_document_is_never_hidden(spark, make_tables, output, calls):
+    cluster = FakeSearchCluster({"broken": {"TestId": "one"}, "keyless": {}}, calls)
+    set_aside = [("broken", "bad_field", '{"TestId": "one"}')]
+    with pytest.raises(SearchError, match="broken"):
+        search_index(spark, cluster).read(spark, "questions")
+    assert rows(
+        search_index(spark, cluster, quarantine=output).read(spark, "questions"), "doc_id"
+    ) == [("keyless",)]
+    assert rows(published_table(output, "quarantine")) == set_aside
+    model, history = RemoteModel(offline_model), make_tables().label_history
+    assert rows(
+        backfill_live(search_index(spark, cluster), history, model, output), "doc_id"
+    ) == [("keyless",)]
+    assert rows(published_table(output, "quarantine")) == set_aside
 
 
 def test_labels_are_written_back_to_a_search_index(spark, make_tables, output, calls):
