@@ -54,12 +54,12 @@ def create_marker(spark: SparkSession, file: str) -> None:
     system.create(path, False).close()
 
 
-def create_file(spark: SparkSession, file: str, text: str) -> None:
+def create_file(spark: SparkSession, file: str, content: str | bytes) -> None:
     """Create a small file that appears only with its whole content."""
     system, path = locate(spark, file)
     unfinished = path.suffix(f".{uuid.uuid4().hex}.open")
     with closing(system.create(unfinished, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     if system.exists(path) or not system.rename(unfinished, path):
         raise FileExistsError(f"another job has written {file}")
 
