@@ -1,0 +1,35 @@
+"""Making the library importable on executors on which it is not installed."""
+
+import io
+import zipfile
+from functools import lru_cache
+from pathlib import Path
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+from shelfwright.sinks.filesystem import create_file, locate, scratch_folder
+
+_PACKAGE = Path(__file__).parent.parent
+
+
+def ship_library() -> None:
+    """Send the library's sources to the executors, once per application."""
+    _ship(SparkSession.active().sparkContext)
+
+
+@lru_cache(maxsize=1)
+def _ship(context: SparkContext) -> None:
+    # A library that was imported from an archive came with `--py-files`.
+    if not _PACKAGE.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for file in _PACKAGE.rglob("*.py"):
+            archive.write(file, file.relative_to(_PACKAGE.parent))
+    spark = SparkSession.active()
+    location = f"{scratch_folder(spark, 'library')}.zip"
+    create_file(spark, location, content.getvalue())
+    system, path = locate(spark, location)
+    system.deleteOnExit(path)
+    context.addPyFile(system.makeQualified(path).toUri().toString())

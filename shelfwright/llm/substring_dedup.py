@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import GOLDEN, changes, flat_bytes, ranges, weighted_slices, windows
 from shelfwright.llm.frames import attach, digest, row_key, text_or_empty
+from shelfwright.llm.shipping import ship_library
 from shelfwright.llm.suffix_array import SuffixSorter
 from shelfwright.operators.joins import lookup
 from shelfwright.sinks.scratch import Scratch, materialize
@@ -56,6 +57,7 @@ def remove_repeats(
     """
     if min(min_bytes, period, block_bytes) < 1:
         raise ValueError("min_bytes, period and block_bytes must be positive")
+    ship_library()
     key, data = row_key(id_col, text_col), text_or_empty(text_col).cast("binary")
     texts = docs.select(key.alias("key"), F.lit(1).cast("bigint").alias("copies"), data.alias("data"))
     with Scratch(docs.sparkSession, "substring-dedup") as scratch:
