@@ -2,10 +2,10 @@
 
 import re
 from bisect import bisect_left
-from collections.abc import Container, Iterable
+from collections.abc import Container, Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, groupby
-from operator import attrgetter
+from itertools import accumulate, pairwise
+from operator import attrgetter, or_
 
 from shelfwright.llm.html_tree import BLOCKS, HEADINGS, Element, parse
 
@@ -53,20 +53,45 @@ class Page:
     def main_blocks(self, template: Container[int] = ()) -> list[str]:
         """The main text's blocks in page order, once the subtrees of the `template` are deleted."""
         deleted = self._covered(element for element in self._elements if element.digest in template)
-        furniture, links = self._furniture(), self._covered(self._having("link"))
-        landmark = self._landmark(furniture)
-        titles = self._covered(self._having("title"))
-        blocks = []
-        for has_text, members in groupby(range(len(self._pieces)), lambda at: self._pieces[at] != ""):
-            kept = [
-                at for at in members if not (deleted[at] or furniture[at]) and (not landmark or landmark[at])
-            ]
-            if not (has_text and kept):
-                continue
-            linked = sum(self._sizes[at] * (1 if links[at] and not titles[at] else -1) for at in kept) > 0
-            if landmark or not linked:
-                blocks.append(" ".join("".join([self._pieces[at] for at in kept]).split()))
-        return [block for block in blocks if block]
+        furniture = self._furniture()
+        dropped = _either(deleted, furniture)
+        region = self._landmark(furniture)
+        if region is None:
+            dropped = _either(dropped, self._link_lists())
+            region = self._titled_region(dropped)
+        blocks = (
+            "".join([self._pieces[at] for at in block if region[at] and not dropped[at]]).split()
+            for block in self._blocks()
+        )
+        return [" ".join(words) for words in blocks if words]
+
+    def _blocks(self) -> Iterator[range]:
+        breaks = [-1, *(at for at, piece in enumerate(self._pieces) if not piece), len(self._pieces)]
+        return (range(before + 1, after) for before, after in pairwise(breaks) if before + 1 < after)
+
+    def _link_lists(self) -> bytearray:
+        """The pieces of the blocks, other than titles, whose text lies mostly in links."""
+        links, titles = (self._covered(self._having(role)) for role in ("link", "title"))
+        flags = bytearray(len(self._pieces))
+        for block in self._blocks():
+            if sum(self._sizes[at] * (1 if links[at] and not titles[at] else -1) for at in block) > 0:
+                flags[block.start : block.stop] = b"\1" * len(block)
+        return flags
+
+    def _titled_region(self, dropped: bytes) -> bytearray:
+        """The pieces of the smallest element with the title and most of the other text, or else all."""
+        before = [0, *accumulate(0 if gone else size for size, gone in zip(self._sizes, dropped))]
+
+        def left_in(element: Element) -> int:
+            return before[element.stop] - before[element.first]
+
+        title = next(filter(left_in, self._having("title")), None)
+        holders = [
+            element
+            for element in self._elements
+            if title and _holds_any(element, [title]) and 2 * left_in(element) > before[-1] + left_in(title)
+        ]
+        return self._covered(holders[-1:]) if holders else bytearray(b"\1" * len(self._pieces))
 
     def _furniture(self) -> bytearray:
         """The pieces that markup declares not to be the article."""
@@ -125,6 +150,10 @@ class Page:
         return flags
 
 
+def _either(flags: bytes, others: bytes) -> bytes:
+    return bytes(map(or_, flags, others))
+
+
 def _holds_any(element: Element, others: list[Element]) -> bool:
     """Whether one of the others, which are in page order, starts inside the element."""
     at = bisect_left(others, element.first, key=attrgetter("first"))

@@ -98,7 +98,7 @@ class _Tree:
             ended, barrier = map(self._deepest, _IMPLIED_ENDS[tag])
             self.close_from(ended if ended > (barrier if tag in BLOCKS else self._block_depths[-1]) else 0)
         if tag in BLOCKS:
-            self.close_from(self._deepest(["p"]))
+            self.close_from(0 if tag == "br" else self._deepest(["p"]))
             self.pieces.append("")
         if tag in _WITHOUT_CONTENT or (attributes.endswith("/") and tag not in BLOCKS and tag != "a"):
             return

@@ -59,6 +59,15 @@ def unmarked_page(number: int, story: str) -> str:
         ("<span><article>a</span>b<svg><text>s</text></svg><svg/>c</article>loose", ["abc"]),
         ("<header><h1>Site</h1></header><article></article>loose", []),
         ('<p>cut <a href="/of', ["cut"]),
+        ('<p class="ad">buy<br>now</p><p>x', ["x"]),
+        (
+            "<div>an offer</div><div><div><h1>T</h1></div><p>the whole long story</div><p>Nice!",
+            ["T", "the whole long story"],
+        ),
+        (
+            "<div><h1>A long, long title</h1>by me</div><div>the story</div>",
+            ["A long, long title", "by me", "the story"],
+        ),
         ("<p>&#0000000000065;&#" + "9" * 5000 + ";", ["A�"]),
     ],
     ids=lambda value: str(value)[:30],
