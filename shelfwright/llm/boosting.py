@@ -69,11 +69,7 @@ def _best_splits(
     """The feature and cut with the greatest gain for each node of a level."""
     columns = rows.shape[1]
     cells = ((nodes[:, None] * columns + np.arange(columns)) * LEVELS + rows).ravel()
-    gradient, curvature = (
-        np.bincount(
-            cells, np.repeat(slope, columns), width * columns * LEVELS
-        ).reshape(width, columns, LEVELS).cumsum(axis=2)
-        for slope in slopes
-    )
+    sums = (np.bincount(cells, np.repeat(slope, columns), width * columns * LEVELS) for slope in slopes)
+    gradient, curvature = (histogram.reshape(width, columns, LEVELS).cumsum(axis=2) for histogram in sums)
     right = (gradient[..., -1:] - gradient) ** 2 / (curvature[..., -1:] - curvature + ridge)
     return np.divmod((gradient**2 / (curvature + ridge) + right).reshape(width, -1).argmax(axis=1), LEVELS)

@@ -50,9 +50,9 @@ def plan_mix(
     if bucket_bits < 1 or HASH_BITS % bucket_bits:
         raise ValueError(f"bucket_bits must divide {HASH_BITS}")
     sized = docs.select(
-        _origin(source_col).alias("origin"), _draw(
-            id_col, text_col
-        ).alias("draw"), _size(text_col).alias("size")
+        _origin(source_col).alias("origin"),
+        _draw(id_col, text_col).alias("draw"),
+        _size(text_col).alias("size"),
     )
     with Scratch(docs.sparkSession, "mixing") as scratch:
         sized = scratch.save(sized, "sizes")
@@ -62,11 +62,9 @@ def plan_mix(
         searches = goals.select(*_GOAL, F.lit(0).cast("bigint").alias("prefix"), remainder.alias("lacking"))
         thresholds = _thresholds(sized.where("size > 0"), searches.where("lacking > 0"), bucket_bits, scratch)
         plan = goals.join(thresholds, list(_GOAL), "left").select(
-            "origin.source", "share", "source_size", "target", "passes", F.ifnull(
-                "threshold", F.lit(-1)
-            ).alias("threshold")
+            "origin.source", "share", "source_size", "target", "passes", "threshold"
         )
-        return materialize(plan, "mix-plan")
+        return materialize(plan.fillna({"threshold": -1}), "mix-plan")
 
 
 def assign_mix(

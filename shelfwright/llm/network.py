@@ -51,9 +51,8 @@ class TwoLayerNetwork:
         standard, active, logits = self._forward(inputs)
         errors = (sigmoid(logits) - labels) / len(labels)
         hidden_errors = np.outer(errors, self.weights[2]) * (active > 0)
-        return standard.T @ hidden_errors, hidden_errors.sum(axis=0), errors @ active, errors.sum(
-            keepdims=True
-        )
+        first_layer = (standard.T @ hidden_errors, hidden_errors.sum(axis=0))
+        return *first_layer, errors @ active, errors.sum(keepdims=True)
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         first, first_bias, second, second_bias = self.weights

@@ -69,9 +69,8 @@ def generate_examples(count: int = 6000, seed: int = 0) -> list[Example]:
 def _example(random: Random) -> Example:
     text, spans = _words(random, random.randrange(5)), set()
     for place in range(random.choice([1, 1, 2])):
-        kind, case = random.choice(KINDS), random.choices(
-            ["clear", "cued", "uncued", "other"], [9, 2, 3, 7]
-        )[0]
+        kind = random.choice(KINDS)
+        (case,) = random.choices(["clear", "cued", "uncued", "other"], [9, 2, 3, 7])
         layouts = {"clear": CLEAR_LAYOUTS[kind], "other": OTHER_LAYOUTS}.get(case, CUED_LAYOUTS[kind])
         personal = case in ("clear", "cued")
         if case == "cued" or (case == "uncued" and place) or random.random() < 0.3:

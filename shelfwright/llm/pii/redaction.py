@@ -61,9 +61,8 @@ class PiiModel:
         labels = np.array([span in example.spans for _, example, span in proposed])
         held = np.array([(number + 1) % CALIBRATION_STEP == 0 for number, _, _ in proposed])
         trees = BoostedTrees.fit(rows[~held], labels[~held])
-        logits, labels, kinds = trees.logits(rows[held]), labels[held], np.array(
-            [span.kind for *_, span in proposed]
-        )[held]
+        kinds = np.array([span.kind for *_, span in proposed])[held]
+        logits, labels = trees.logits(rows[held]), labels[held]
         temperature = fit_temperature(logits, labels)
         chances = sigmoid(logits / temperature)
         thresholds = {
@@ -129,9 +128,8 @@ def _select(text: str, accepted: list[tuple[float, Span]]) -> list[tuple]:
     ruled, added = bytearray(len(text)), bytearray(len(text))
     for _, start, end, *_ in spans:
         ruled[start:end] = b"\1" * (end - start)
-    for chance, (kind, start, end) in sorted(
-        accepted, key=lambda item: (-item[0], item[1].start - item[1].end)
-    ):
+    likeliest_first = sorted(accepted, key=lambda item: (-item[0], item[1].start - item[1].end))
+    for chance, (kind, start, end) in likeliest_first:
         if not all(ruled[start:end]) and not any(added[start:end]):
             added[start:end] = b"\1" * (end - start)
             spans.append((kind, start, end, False, chance))

@@ -29,9 +29,10 @@ def rule_spans(text: str) -> list[Span]:
     """Each kind's leftmost non-overlapping matches that pass its check. A failed one is not retried."""
     checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     numbers = [
-        Span(
-            kind, *found.span()
-        ) for kind, pattern, passes in checks for found in pattern.finditer(text) if passes(found[0])
+        Span(kind, *found.span())
+        for kind, pattern, passes in checks
+        for found in pattern.finditer(text)
+        if passes(found[0])
     ]
     return [*_emails(text), *numbers]
 

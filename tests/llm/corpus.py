@@ -45,3 +45,13 @@ def smallest_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dic
 
 def plan_text(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_types(frame: DataFrame) -> str:
+    """The schemas of all shuffles in a plan."""
+    waiting, schemas = [frame._jdf.queryExecution().executedPlan().initialPlan()], []
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(at) for at in range(node.children().size())]
+        schemas += [node.schema().catalogString()] if node.nodeName() == "Exchange" else []
+    return " ".join(schemas)

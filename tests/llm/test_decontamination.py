@@ -8,7 +8,13 @@ import pytest
 from shelfwright.llm import decontamination
 from shelfwright.llm.decontamination import SpacedSeeds, drop_contaminated, flag_contaminated
 from tests.comparison import rows
-from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_kept,
+    documents,
+    prose,
+    shuffled_types,
+    with_clashing_columns,
+)
 
 ITEM = [f"word{at}" for at in range(13)]
 
@@ -40,9 +46,8 @@ def test_flags_equal_brute_force_even_with_a_full_screen(spark, as_if_large, mon
     random = Random(4)
     items = [random.choices("abc", k=length) for length in (3, 6, 7, 9, 12, 13, 20, 40)]
     texts = [random.choices("abc", k=random.randrange(300)) for _ in range(150)]
-    docs, tests = documents(spark, enumerate(map(" ".join, texts))), benchmark(
-        spark, enumerate(map(" ".join, items))
-    )
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    tests = benchmark(spark, enumerate(map(" ".join, items)))
     counts = [sum(overlaps(text, item) for item in items) for text in texts]
     assert 20 < counts.count(0) < 130
     assert rows(flag_contaminated(docs, tests), "doc_id", "n_items") == list(enumerate(counts))
@@ -74,6 +79,14 @@ def test_odd_rows(spark):
     assert_clashing_columns_kept(clean + found.collect())
 
 
+def test_a_report_without_texts_does_not_shuffle_them(spark, as_if_large):
+    flagged = flag_contaminated(
+        documents(spark, [(1, " ".join(ITEM))]), benchmark(spark, [(1, " ".join(ITEM))])
+    )
+    assert "string" not in shuffled_types(flagged.select("doc_id", "contaminated"))
+    assert "string" in shuffled_types(flagged)
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     assert rows(
         drop_contaminated(documents(spark, [(1, prose(1, 30))]), benchmark(spark, [])), "doc_id"
