@@ -79,9 +79,11 @@ def refresh_index(tables: Tables, model: LabelModel, output: str, run_id: str |
 
 
 def prune_index(
-    index: DataFrame, earlier: Tables, later: Tables, output: str, excluded: Sequence[
-        int
-    ] = EXCLUDED_PUBLISHERS
+    index: DataFrame,
+    earlier: Tables,
+    later: Tables,
+    output: str,
+    excluded: Sequence[int] = EXCLUDED_PUBLISHERS,
 ) -> DataFrame:
     """Move the documents of books and tests that the later catalog withdrew into an archive.
 

@@ -97,9 +97,8 @@ def test_each_kind_of_catalog_change_is_named(make_tables, output):
 def test_pruning_again_loses_and_doubles_nothing(make_tables, output):
     places = {"gone": (1, 99), "old test": (2, 20), "new test": (2, 21), "stray": (3, 20), "none": (0, 0)}
     earlier = make_tables(
-        **eligible_catalog(0, 1, 2), questions=[
-            (name, *place, 1, 1, "t", 5) for name, place in places.items()
-        ]
+        **eligible_catalog(0, 1, 2),
+        questions=[(name, *place, 1, 1, "t", 5) for name, place in places.items()],
     )
     later = make_tables(**eligible_catalog(2) | {"tests": [(20, 3, False, 5), (21, 2, False, 5)]})
     upkeep.prune_index(earlier.questions, earlier, later, output)

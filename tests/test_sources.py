@@ -126,9 +126,8 @@ def test_the_index_counts_its_own_books_for_the_gap_report(spark, make_tables, o
     books = [None, -3, LARGEST_ID, *range(12), *[7] * 10]
     cluster = FakeSearchCluster({str(at): {"KitapId": book} for at, book in enumerate(books)}, calls)
     stored = make_tables(
-        **eligible_catalog(7, 50), questions=[
-            {"doc_id": str(at), "book_id": book} for at, book in enumerate(books)
-        ]
+        **eligible_catalog(7, 50),
+        questions=[{"doc_id": str(at), "book_id": book} for at, book in enumerate(books)],
     )
     live = stored.replace(questions=search_index(spark, cluster, slices=slices))
     expected = sorted(Counter(books[1:]).items())
