@@ -23,6 +23,10 @@ INDEX_ENTRIES = 4
 TABLE_BLOCKS = 256
 # Tokens whose vectors are gathered at a time.
 POOLING_STEP = 2048
+# Tokens up to this far apart are compared, which shows repetition.
+LIKENESS_LAGS = 4
+# Every mean includes this many zero vectors, so that a very short text does not look extreme.
+NEUTRAL_TOKENS = 16
 
 _SPACE, _WORD, _SYMBOL = range(3)
 _BYTE_CLASSES = np.array(
@@ -113,32 +117,29 @@ def token_slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
 
 def pooled_width(vectors: np.ndarray) -> int:
     """The numbers that `pool` gives per text."""
-    return 2 * vectors.shape[1] + 3
+    return vectors.shape[1] + LIKENESS_LAGS + 2
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Pool the word vectors of each whole text.
 
-    Gives their mean and spread per dimension, the mean's squared length, the mean similarity of
-    neighboring tokens, and the logarithm of the token count. A text without tokens gives zeros.
+    Gives their mean, the mean similarity of tokens 1 to `LIKENESS_LAGS` apart, the mean's squared
+    length, and the logarithm of the token count. A text without tokens gives zeros.
     """
     width = vectors.shape[1]
-    sums = np.zeros((len(texts), 2 * width + 2))
+    sums, tokens = np.zeros((len(texts), width + LIKENESS_LAGS)), np.zeros((len(texts), 1))
     for part in text_slices(texts):
         slots, bounds = token_slots(texts[part], len(vectors))
+        tokens[part, 0] = np.diff(bounds)
         for row, (start, stop) in zip(sums[part], pairwise(bounds.tolist())):
-            row[-1] = stop - start
             for at in range(start, stop, POOLING_STEP):
-                with_next = vectors.take(slots[at : min(at + POOLING_STEP + 1, stop)], axis=0)
-                own = with_next[:POOLING_STEP]
+                reach = vectors.take(slots[at : min(at + POOLING_STEP + LIKENESS_LAGS, stop)], axis=0)
+                own, *shifted = (reach[lag : lag + POOLING_STEP] for lag in range(LIKENESS_LAGS + 1))
                 row[:width] += _ONES[: len(own)] @ own
-                row[width:-2] += _ONES[: len(own)] @ (own * own)
-                row[-2] += np.vdot(with_next[:-1], with_next[1:])
-    tokens = sums[:, -1:]
-    mean, squares, likeness = np.split(sums[:, :-1] / np.maximum(tokens, 1), [width, 2 * width], axis=1)
-    spread = np.sqrt(np.maximum(squares - mean**2, 0))
-    pooled = [mean, spread, (mean**2).sum(axis=1, keepdims=True), likeness, np.log1p(tokens)]
-    return np.hstack(pooled, dtype=np.float32)
+                row[width:] += [np.vdot(own[: len(later)], later) for later in shifted]
+    means = sums / (tokens + NEUTRAL_TOKENS)
+    focus = (means[:, :width] ** 2).sum(axis=1, keepdims=True)
+    return np.hstack([means, focus, np.log1p(tokens)], dtype=np.float32)
 
 
 def _pack(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:

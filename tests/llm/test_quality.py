@@ -44,6 +44,11 @@ def test_held_out_texts_are_classified_with_honest_probabilities(model, corpus):
     assert np.mean((scores - (ids % 2 == 0)) ** 2) < 0.02
 
 
+def test_clean_texts_are_not_rejected_for_being_short(spark, model):
+    short = documents(spark, ((at, prose(at, 1 + at % 6)) for at in range(100)))
+    assert model.keep_good(short, 0.7).count() >= 95
+
+
 def test_filtering_agrees_with_the_scores(model, corpus):
     assert rows(model.keep_good(corpus, 0.7)) == rows(model.score(corpus).where("score >= 0.7").drop("score"))
 
@@ -84,11 +89,10 @@ def test_pooling_in_steps_equals_pooling_at_once(monkeypatch):
     texts = pa.array([prose(1, 50), "", prose(2, 14)])
     slots, bounds = token_slots(texts, 256)
     for found, (start, stop) in zip(pool(texts, vectors), pairwise(bounds)):
-        own = vectors[slots[start:stop]] if stop > start else np.zeros((1, 4))
-        mean, likeness = own.mean(axis=0), (own[:-1] * own[1:]).sum() / len(own)
-        assert found == pytest.approx(
-            [*mean, *own.std(axis=0), mean @ mean, likeness, np.log1p(stop - start)], abs=1e-4
-        )
+        own, divisor = vectors[slots[start:stop]], stop - start + word_vectors.NEUTRAL_TOKENS
+        mean = own.sum(axis=0) / divisor
+        likeness = [(own[:-lag] * own[lag:]).sum() / divisor for lag in (1, 2, 3, 4)]
+        assert found == pytest.approx([*mean, *likeness, mean @ mean, np.log1p(len(own))], abs=1e-4)
 
 
 def test_the_network_learns_what_no_single_layer_can():
