@@ -46,8 +46,9 @@ def connected_components(
     links = scratch.save(links.select("a", "b").distinct(), "links")
     remaining, levels = links.count(), []
     for seed in count():
-        dealt = links.repartitionByRange(max(1, ceil(remaining / links_per_task)), "a", "b")
-        roots = scratch.save(dealt.mapInArrow(partial(_contract, seed), _ROOTS), "roots")
+        tasks = max(1, ceil(remaining / links_per_task))
+        dealt = links.repartitionByRange(tasks, "a", "b")
+        roots = scratch.save(dealt.mapInArrow(partial(_contract, seed), "node bigint, root bigint"), "roots")
         parents = roots.groupBy("node").agg(F.min("root").alias("parent"))
         levels.append(parents)
         bridges = lookup(roots, parents, "node", spread_by="root").where("root != parent")
@@ -62,9 +63,6 @@ def connected_components(
     return lookup(tops, names, "parent", spread_by="node").select("node", "component")
 
 
-_ROOTS = "node bigint, root bigint"
-
-
 def _contract(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.column_stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
