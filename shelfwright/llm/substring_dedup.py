@@ -15,6 +15,7 @@ Hashes only route the suffixes. Whether two windows are equal is decided on thei
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,16 @@ from shelfwright.llm.frames import attach, digest, row_key, text_or_empty
 from shelfwright.llm.shipping import ship_library
 from shelfwright.llm.suffix_array import SuffixSorter
 from shelfwright.operators.joins import lookup
+from shelfwright.session import configured
 from shelfwright.sinks.scratch import Scratch, materialize
 
+# A longer first gram would give emptier buckets, but shorter runs and so more text to shuffle.
+GRAMS_PER_WINDOW = 6
 # Suffixes that are assigned to their buckets at a time.
 ROUTING_STEP = 1 << 15
 
+# A batch is copied several times outside the heap on its way to Python.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _RUNS = "key binary, copies bigint, bucket bigint, start int, suffixes int"
 _RANGES = "fragment binary, first int, stop int"
 
@@ -42,7 +48,7 @@ def remove_repeats(
     text_col: str = "text",
     min_bytes: int = 400,
     period: int = 64,
-    block_bytes: int = 1 << 21,
+    block_bytes: int = 1 << 19,
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts anywhere else.
 
@@ -60,11 +66,10 @@ def remove_repeats(
     ship_library()
     key, data = row_key(id_col, text_col), text_or_empty(text_col).cast("binary")
     texts = docs.select(key.alias("key"), F.lit(1).cast("bigint").alias("copies"), data.alias("data"))
-    with Scratch(docs.sparkSession, "substring-dedup") as scratch:
+    with Scratch(docs.sparkSession, "substrings") as scratch, configured(docs.sparkSession, _SMALL_BATCHES):
         search = _RepeatSearch(min_bytes, period, block_bytes)
-        found = search.repeated_suffixes(
-            texts.where(F.length("data") >= min_bytes), (min_bytes + 5) // 6, scratch
-        )
+        long_enough = texts.where(F.length("data") >= min_bytes)
+        found = search.repeated_suffixes(long_enough, ceil(min_bytes / GRAMS_PER_WINDOW), scratch)
         covered = F.struct(F.col("first").alias("start"), (F.col("stop") + (min_bytes - 1)).alias("end"))
         spans = found.groupBy("key").agg(F.array_sort(F.collect_set(covered)).alias("spans"))
         spans = materialize(spans.select("key", _merged(F.col("spans")).alias("removed_spans")), "repeats")
