@@ -7,7 +7,6 @@ number of slots, so the table has the same size for any corpus and can be broadc
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -64,7 +63,7 @@ class RandomIndex:
         average = _unit(contexts.sum(axis=0))
         contexts -= np.outer(contexts @ average, average)
         own = np.zeros(self._shape, np.float32)
-        for places, signs in self._index_entries:
+        for places, signs in self._index_entries():
             own[np.arange(len(own)), places] = signs
         return _unit(_unit(contexts) + _unit(own))
 
@@ -72,7 +71,6 @@ class RandomIndex:
     def _shape(self) -> tuple[int, int]:
         return 1 << self.slot_bits, self.dimensions
 
-    @cached_property
     def _index_entries(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each entry of the index vectors: its dimension and its sign, by slot."""
         draws = scramble(np.arange(1, (INDEX_ENTRIES << self.slot_bits) + 1, dtype=np.uint64)) >> 1
@@ -83,14 +81,14 @@ class RandomIndex:
         ]
 
     def _sum_contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(self._shape, np.int64).ravel()
+        sums, entries = np.zeros(self._shape, np.int64).ravel(), self._index_entries()
         for batch in batches:
             for part in text_slices(batch["text"]):
                 slots, bounds = token_slots(batch["text"][part], self._shape[0])
                 follows = np.ones(len(slots) + 1, bool)
                 follows[bounds] = False
                 before, after = slots[:-1][follows[1:-1]], slots[1:][follows[1:-1]]
-                for places, signs in self._index_entries:
+                for places, signs in entries:
                     rotated = (places + 1) % self.dimensions
                     np.add.at(sums, before * self.dimensions + places[after], signs[after])
                     np.add.at(sums, after * self.dimensions + rotated[before], signs[before])
