@@ -14,6 +14,7 @@ FIXED_SPLITS = 16
 
 _ROUTE = "_route"
 _SALT = "_salt"
+_SPREAD = "_spread"
 
 
 def lookup(
@@ -69,10 +70,10 @@ def _splittable_join(
     route = F.hash(*(key if ours[key] == theirs[key] else F.col(key).try_cast(ours[key]) for key in keys))
     renamed = {key: f"_table_{key}" for key in (*keys, _ROUTE)}
     matching = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    routed = rows.withColumns({_ROUTE: route, _SALT: spread + 2**32})
+    routed = rows.withColumns({_ROUTE: route, _SPREAD: spread + 2**32})
     entries = table.withColumn(_ROUTE, route).withColumnsRenamed(renamed)
-    joined = routed.join(entries, [*matching, F.col(_SALT) > F.col(renamed[_ROUTE])], how)
-    working = {*keys, _ROUTE, _SALT, *renamed.values()}
+    joined = routed.join(entries, [*matching, F.col(_SPREAD) > F.col(renamed[_ROUTE])], how)
+    working = {*keys, _ROUTE, _SPREAD, *renamed.values()}
     return joined.select(*keys, *(name for name in joined.columns if name not in working))
 
 

@@ -44,7 +44,7 @@ class AppendTable:
             # A stream commits its state only if the batch is read to its end.
             rows.write.format("noop").mode("append").save()
             return
-        parts = self._merged(parts) | self._write(self._stamped(rows), merges=0)
+        parts = self._merged(parts | self._write(self._stamped(rows), merges=0))
         manifest = {"tags": [*tags, tag][-REMEMBERED_TAGS:], "parts": parts}
         create_file(self._spark, self._manifest_path(self._number + 1), json.dumps(manifest))
 

@@ -110,7 +110,7 @@ class AwkwardTables:
                 old[:1] + self._mostly(old, new)[1:] for old, new in zip(earlier[table], redrawn[table][:-1])
             ]
             if table + LATER_SUFFIX in TABLES:
-                later[table + LATER_SUFFIX] = kept
+                later[table + LATER_SUFFIX] = kept[1:]
             else:
                 later[LATER_ROWS] += [{"table_name": table, **dict(zip(TABLES[table], row))} for row in kept]
         return later
