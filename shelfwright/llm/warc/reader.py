@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwright.llm.shipping import ship_library
+from shelfwright.llm.arrays import SLICE_BYTES
 from shelfwright.llm.warc import records
 from shelfwright.llm.warc.storage import open_range
 from shelfwright.operators.joins import lookup
@@ -79,9 +80,7 @@ def read_warc(files: DataFrame, *, range_bytes: int = 8 << 20, strict: bool = Tr
     with Scratch(files.sparkSession, "warc-chains") as scratch:
         scanned = ranges.repartition(total or 1).mapInArrow(_find_candidates, from_arrow_schema(_CANDIDATES))
         candidates = scratch.save(scanned, "candidates")
-        reached = _reach_from_start(candidates, ((most or 1) - 1).bit_length(), scratch)
-        start = (F.col("offset") - F.col("offset") % range_bytes).alias("start")
-        entries = reached.groupBy("path", start).agg(F.min("offset").alias("entry"))
+        entries = _entries(candidates, range_bytes, ((most or 1) - 1).bit_length(), scratch)
         entered = materialize(candidates.drop("exits").join(entries, ["path", "start"]), "warc-boundaries")
     found = entered.repartition(total or 1).mapInArrow(
         partial(_read_ranges, strict), from_arrow_schema(_RECORDS)
@@ -126,15 +125,16 @@ def _doubled_pointers(offsets: np.ndarray, successors: np.ndarray) -> Iterator[n
         yield (pointers := further)
 
 
-def _reach_from_start(candidates: DataFrame, passes: int, scratch: Scratch) -> DataFrame:
-    """The `path` and `offset` of every place at which a file's true chain enters a range."""
+def _entries(candidates: DataFrame, range_bytes: int, passes: int, scratch: Scratch) -> DataFrame:
+    """The `entry` of the true chain into each range (`path`, `start`) in which it has a record."""
     place = ["path", "offset"]
-    links = candidates.select("path", F.inline(F.arrays_zip("offsets", "exits"))).toDF(*place, "target")
+    start = (F.col("offset") - F.col("offset") % range_bytes).alias("start")
     landings = F.array_union("exits", F.when(F.col("start") == 0, F.array("start")).otherwise(F.array()))
-    nodes = candidates.select("path", F.explode(landings).alias("offset")).distinct()
-    if not passes:
-        return nodes.where("offset = 0")
-    nodes = nodes.join(links, place, "left").withColumn("reached", F.col("offset") == 0)
+    nodes = candidates.select("path", F.explode(landings).alias("offset")).distinct().select("*", start)
+    target = F.get("exits", (F.array_position("offsets", F.col("offset")) - 1).cast("int"))
+    nodes = nodes.join(candidates, ["path", "start"]).select(
+        *place, target.alias("target"), (F.col("offset") == 0).alias("reached")
+    )
     for _ in range(passes):
         nodes = scratch.save(nodes, "pointers")
         arrivals = nodes.where("reached").select("path", "target", "reached").toDF(*place, "arrived")
@@ -142,7 +142,7 @@ def _reach_from_start(candidates: DataFrame, passes: int, scratch: Scratch) -> D
         jumped = lookup(nodes, onward, ["path", "target"], spread_by="offset").join(arrivals, place, "left")
         reached = F.col("reached") | F.isnotnull("arrived")
         nodes = jumped.select(*place, F.col("further").alias("target"), reached.alias("reached"))
-    return nodes.where("reached")
+    return nodes.where("reached").groupBy("path", start).agg(F.min("offset").alias("entry"))
 
 
 def _read_ranges(strict: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,12 +155,23 @@ def _read_ranges(strict: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         if strict and end < task["stop"]:
             raise records.DamagedArchive(f"no whole record at offset {end} of {task['path']}")
         with open_range(task["path"], task["entry"], end) as source:
-            rows = [
+            yield from _in_batches(
                 {"path": task["path"], "offset": start} | _describe(fields, block)
                 for start, stop in zip(offsets[reached].tolist(), successors[reached].tolist())
                 for fields, block in records.decode(source, start, stop)
-            ]
-        yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+            )
+
+
+def _in_batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    """Hand over records as they come, since a compressed range can unfold to any size."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += len(row.get("payload", b""))
+        if size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, _RECORDS)
+            batch, size = [], 0
+    yield pa.RecordBatch.from_pylist(batch, _RECORDS)
 
 
 def _describe(fields: dict[str, str], block: bytes) -> dict:
