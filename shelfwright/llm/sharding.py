@@ -57,7 +57,10 @@ def write_shards(
     The version also holds a `manifest` with each shard's depth, bytes and number of documents.
     """
     assigned = assign_shards(docs, max_bytes, id_col=id_col, text_col=text_col)
-    ordered = assigned.repartition("shard_id").sortWithinPartitions("shard_id", column(id_col))
+    # Shard IDs lie close together, so dealing them in turn loads the tasks more evenly than hashing.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = assigned.repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
+    ordered = dealt.sortWithinPartitions("shard_id", column(id_col))
     with VersionedFolder(docs.sparkSession, output).publish() as version:
         stored = write_table(ordered, f"{version}/shards", ["shard_id"])
         write_table(
