@@ -7,10 +7,10 @@ def is_small(frame: DataFrame) -> bool:
     """Whether all that a DataFrame is read from is within the session's broadcast threshold.
 
     Spark's estimate for the result multiplies at every join, so the inputs are added up instead.
-    An input of unknown size, such as a database table, is never small.
+    An input of unknown size, such as a database table, is never small, and a cached one counts as it is.
     """
     threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = frame._jdf.queryExecution().withCachedData().collectLeaves()
     sizes = (inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
     return sum(sizes) <= threshold
 

@@ -48,7 +48,7 @@ class StreamJob(ABC):
         writer = (
             self._transform(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self._write(batch, f"batch-{number}"))
+            .foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
@@ -61,6 +61,11 @@ class StreamJob(ABC):
         """Publish the present `result` in the job's folder, as a plain table for other readers."""
         return publish_table(self.result(), self.folder, "result")
 
+    def _handle(self, batch: DataFrame, number: int) -> None:
+        # Spark turns adaptive execution off for the stateful plan, which is fixed by now.
+        with configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self._write(batch, f"batch-{number}")
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as of the last finished batch."""

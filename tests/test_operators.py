@@ -14,6 +14,7 @@ from shelfwright.operators.ranking import rank_by_tally, top_per_group
 from shelfwright.operators.sequences import after_last_good, neighbor_pairs
 from shelfwright.operators.sizing import is_small
 from shelfwright.session import configured
+from shelfwright.streaming.base import cached
 from tests.comparison import rows
 
 UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -62,6 +63,13 @@ def test_a_few_rows_are_looked_up_in_a_large_table(spark, how):
     assert rows(lookup(few, table, "key", how, spread_by="id")) == rows(few.join(table, "key", how))
 
 
+def test_a_large_table_is_only_scanned_for_a_small_cached_batch(spark, capsys):
+    batch = spark.createDataFrame([(1, 5)], "id bigint, key bigint")
+    with cached(batch):
+        lookup(batch.select("*"), spark.range(2_000_000).toDF("key"), "key", spread_by="id").explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+
+
 def test_evenly_spread_keys_are_not_salted(spark, capsys):
     facts = spark.range(200_000).withColumn("key", F.col("id") % 1000)
     with configured(spark, ADAPTIVE):
