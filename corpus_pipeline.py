@@ -57,8 +57,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. The shards go to `output`, or else to shared scratch."""
     docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, publish) = STAGES
+    *earlier, (_, last) = STAGES
     with Scratch(spark, "corpus") as scratch:
-        for name, stage in filters:
+        for name, stage in earlier:
             docs = scratch.save(stage(spark, docs, sf_dir), name)
-        return publish(spark, docs, sf_dir, output)
+        return last(spark, docs, sf_dir, output) if output else last(spark, docs, sf_dir)
