@@ -3,7 +3,7 @@
 import re
 from bisect import bisect_left
 from collections.abc import Container, Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import accumulate, pairwise
 from operator import attrgetter, or_
 
@@ -42,10 +42,16 @@ class Page:
             self._by_role.setdefault(_role(element.tag, element.attributes), []).append(element)
 
     def subtrees(self) -> dict[int, bool]:
-        """The digest of each block element with text, and whether it is prose or inside the article."""
+        """The digest of each block element with text, and whether it reads like content.
+
+        That is a paragraph or heading, anything inside the article, or most of the page's own text.
+        """
         in_article = self._covered(self._having("article"))
+        before = self._left_before(self._furniture)
         return {
-            element.digest: element.tag in PROSE_TAGS or bool(in_article[element.first])
+            element.digest: element.tag in PROSE_TAGS
+            or bool(in_article[element.first])
+            or 2 * (before[element.stop] - before[element.first]) > before[-1]
             for element in self._elements
             if element.tag in BLOCKS and self._size(element)
         }
@@ -53,12 +59,13 @@ class Page:
     def main_blocks(self, template: Container[int] = ()) -> list[str]:
         """The main text's blocks in page order, once the subtrees of the `template` are deleted."""
         deleted = self._covered(element for element in self._elements if element.digest in template)
-        furniture = self._furniture()
-        dropped = _either(deleted, furniture)
-        region = self._landmark(furniture)
-        if region is None:
+        dropped = _either(deleted, self._furniture)
+        mains = self._standing("main")
+        if articles := self._articles(mains, dropped):
+            region = self._covered(articles)
+        else:
             dropped = _either(dropped, self._link_lists())
-            region = self._titled_region(dropped)
+            region = self._covered(mains) if mains else self._titled_region(dropped)
         blocks = (
             "".join([self._pieces[at] for at in block if region[at] and not dropped[at]]).split()
             for block in self._blocks()
@@ -80,7 +87,7 @@ class Page:
 
     def _titled_region(self, dropped: bytes) -> bytearray:
         """The pieces of the smallest element with the title and most of the other text, or else all."""
-        before = [0, *accumulate(0 if gone else size for size, gone in zip(self._sizes, dropped))]
+        before = self._left_before(dropped)
 
         def left_in(element: Element) -> int:
             return before[element.stop] - before[element.first]
@@ -93,6 +100,7 @@ class Page:
         ]
         return self._covered(holders[-1:]) if holders else bytearray(b"\1" * len(self._pieces))
 
+    @cached_property
     def _furniture(self) -> bytearray:
         """The pieces that markup declares not to be the article."""
         dropped = self._covered(
@@ -115,24 +123,24 @@ class Page:
         dominant = 2 * self._size(element) > self._size_before[-1]
         return _holds_any(element, mains) or (dominant and bool(signs) and all(signs))
 
-    def _landmark(self, furniture: bytearray) -> bytearray | None:
-        """The pieces of the articles, unless those are mere teasers, or else of the main region."""
-        articles, mains, titles = (
-            [
-                element
-                for element in self._having(role)
-                if not any(furniture[element.first : element.first + 1])
-            ]
-            for role in ("article", "main", "title")
-        )
-        inside = self._covered(articles)
-        share = sum(
-            size * (2 if own else -1) for size, own, gone in zip(self._sizes, inside, furniture) if not gone
-        )
-        titled = [inside[title.first] for title in titles if self._size(title)]
-        if articles and (share >= 0 or not titled or any(titled)):
-            return inside
-        return self._covered(mains) if mains else None
+    def _articles(self, mains: list[Element], dropped: bytes) -> list[Element]:
+        """The articles with a title, or else all, unless they are teasers beside the real content."""
+        in_main, before = self._covered(mains), self._left_before(dropped)
+        standing = self._standing("article")
+        articles = [one for one in standing if not mains or _opens_in(one, in_main)]
+        titles = [one for one in self._having("title") if before[one.stop] > before[one.first]]
+        if titled := [article for article in articles if _holds_any(article, titles)]:
+            return titled
+        size = sum(before[article.stop] - before[article.first] for article in articles)
+        return [] if (titles or mains) and 3 * size < before[-1] else articles
+
+    def _standing(self, role: str) -> list[Element]:
+        """The elements of a role that do not open inside furniture."""
+        return [one for one in self._having(role) if not _opens_in(one, self._furniture)]
+
+    def _left_before(self, dropped: bytes) -> list[int]:
+        """For each piece, and for the end, the size of the text before it that is not dropped."""
+        return [0, *accumulate(0 if gone else size for size, gone in zip(self._sizes, dropped))]
 
     def _having(self, *roles: str) -> list[Element]:
         return [element for role in roles for element in self._by_role.get(role, ())]
@@ -154,6 +162,10 @@ def _either(flags: bytes, others: bytes) -> bytes:
     return bytes(map(or_, flags, others))
 
 
+def _opens_in(element: Element, flags: bytes) -> bool:
+    return any(flags[element.first - 1 : element.first])
+
+
 def _holds_any(element: Element, others: list[Element]) -> bool:
     """Whether one of the others, which are in page order, starts inside the element."""
     at = bisect_left(others, element.first, key=attrgetter("first"))

@@ -40,8 +40,8 @@ def learn_templates(
 ) -> DataFrame:
     """One row per `host` that has a `template`: the digests of its recurring subtrees.
 
-    A subtree recurs if it is on at least `min_pages` and `layout_share` of the host's pages. Paragraphs
-    and anything inside an article need `prose_share`, since articles also quote one another. Pages with
+    A subtree recurs if it is on at least `min_pages` and `layout_share` of the host's pages. One that
+    always reads like content needs `prose_share`, since articles also quote one another. Pages with
     the same main text count once, so copies never make an article a template. The shares bound a
     template's length by a multiple of the host's average page, however many pages the host has.
     """
@@ -51,8 +51,8 @@ def learn_templates(
     listed = hosted.where("host IS NOT NULL").mapInArrow(_list_subtrees, schema)
     counts = (
         listed.select("host", "article", F.inline("subtrees"))
-        .groupBy("host", "digest", "prose")
-        .agg(F.count_distinct("article").alias("pages"))
+        .groupBy("host", "digest")
+        .agg(F.count_distinct("article").alias("pages"), F.bool_and("prose").alias("prose"))
         .where(F.col("pages") >= min_pages)
     )
     with Scratch(pages.sparkSession, "templates") as scratch:

@@ -11,6 +11,9 @@ from shelfwright.llm.html_extraction import extract_main_text, learn_templates
 from tests.comparison import rows
 from tests.llm.corpus import assert_clashing_columns_kept, prose, with_clashing_columns
 
+SOUP = """<p> </p> <li> <a> </a> <nav> <main> <article> </article> <header> <h1> </h2> <svg> </svg>
+    <q/role=main> <q/role=article> <!-- < > x &""".split()
+
 
 def pages(spark, made):
     return spark.createDataFrame(
@@ -59,6 +62,8 @@ def unmarked_page(number: int, story: str) -> str:
         ("<span><article>a</span>b<svg><text>s</text></svg><svg/>c</article>loose", ["abc"]),
         ("<header><h1>Site</h1></header><article></article>loose", []),
         ('<p>cut <a href="/of', ["cut"]),
+        ("<main><p>story</p><div><a href=/>Back</a></div></main><article>a long teaser</article>", ["story"]),
+        ("<article><h1>T</h1>story</article><article><h2>Next</h2>a long teaser</article>", ["T", "story"]),
         ('<p class="ad">buy<br>now</p><p>x', ["x"]),
         (
             "<div>an offer</div><div><div><h1>T</h1></div><p>the whole long story</div><p>Nice!",
@@ -76,13 +81,7 @@ def test_main_blocks(html, blocks):
     assert Page(html).main_blocks() == blocks
 
 
-@given(
-    st.lists(
-        st.sampled_from(
-            "<p> </p> <li> <a> </a> <nav> <article> </article> <h1> </h2> <svg> </svg> <!-- < > x &".split()
-        )
-    )
-)
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_is_read(parts):
     page = Page("".join(parts))
     assert all(page.main_blocks(page.subtrees()))
@@ -116,6 +115,18 @@ def test_articles_lose_what_nearly_all_share_but_neither_quotes_nor_copies(spark
     assert texts(extract_main_text(pages(spark, made))) == [story.replace("<p>", " ") for story in stories]
 
 
+def test_a_story_on_a_third_of_the_pages_is_no_template_but_a_box_on_half_is(spark):
+    stories = [
+        "the story that was copied again and again" if at % 3 == 0 else prose(at, 12) for at in range(18)
+    ]
+    made = [
+        ("//a.example", f"<div><p>{story}</div><div>day {at}</div>" + "<div>Join us</div>" * (at % 2))
+        for at, story in enumerate(stories)
+    ]
+    expected = [f"{story} day {at}" for at, story in enumerate(stories)]
+    assert texts(extract_main_text(pages(spark, made))) == expected
+
+
 def test_saved_templates_apply_to_a_later_crawl(spark):
     earlier = learn_templates(pages(spark, [("//a.example", unmarked_page(at, str(at))) for at in range(4)]))
     assert texts(
