@@ -9,7 +9,7 @@ that a pair shares. Each part indexes the later positions and starts its tallies
 """
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from shelfwright.operators.joins import lookup
 from shelfwright.sinks.scratch import Scratch, materialize
 
 HASH_SEED = 42
-# Posting-list hits that are tallied at a time.
+# Shingles that are hashed, and posting-list hits that are tallied, at a time.
+HASHING_STEP = 1 << 16
 TALLY_HITS = 1 << 20
 
 _BITS_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.float64)
@@ -144,20 +145,33 @@ def near_links(prints: DataFrame, max_distance: int, block_rows: int, scratch: S
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
-    lowered = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
-    data, bounds = flat_bytes(pa.array([b" ".join(text.split()) for text in lowered], pa.large_binary()))
-    starts, ends, word_bounds = token_spans(data != ord(" "), bounds)
+    joined, starts, word_bounds = _single_spaced(texts)
     words = np.diff(word_bounds)
-    width = np.minimum(words, shingle_words)
-    shingles = np.where(words > 0, words - width + 1, 0)
-    first = ranges(word_bounds[:-1], shingles)
-    spans = map(slice, starts[first].tolist(), ends[first + np.repeat(width, shingles) - 1].tolist())
-    hashed = map(xxh64_intdigest, map(data.tobytes().__getitem__, spans), repeat(HASH_SEED))
-    hash_bytes = np.fromiter(hashed, "<u8", len(first)).view(np.uint8).reshape(-1, 8)
-    slots = np.repeat(256 * np.arange(len(texts)), shingles)
-    seen = (np.bincount(slots + values, minlength=256 * len(texts)) for values in hash_bytes.T)
-    votes = np.hstack([counts.reshape(-1, 256) @ _BITS_OF_BYTE for counts in seen])
-    return np.packbits(2 * votes > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
+    widths = np.minimum(words, shingle_words)
+    shingles = np.where(words > 0, words - widths + 1, 0)
+    owners, firsts = np.repeat(np.arange(len(texts)), shingles), ranges(word_bounds[:-1], shingles)
+    votes = np.zeros((len(texts), 8, 8))
+    for at in range(0, len(firsts), HASHING_STEP):
+        owner, first = owners[at : at + HASHING_STEP], firsts[at : at + HASHING_STEP]
+        spans = zip(starts[first].tolist(), (starts[first + widths[owner]] - 1).tolist())
+        hashes = np.array([xxh64_intdigest(joined[start:end], HASH_SEED) for start, end in spans], "<u8")
+        for position, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+            seen = np.bincount(256 * owner + values, minlength=256 * len(texts))
+            votes[:, position] += seen.reshape(-1, 256) @ _BITS_OF_BYTE
+    majority = 2 * votes.reshape(-1, 64) > shingles[:, None]
+    return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
+
+
+def _single_spaced(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The lower-cased words with a space after each, their bounds in that, and the texts' in words."""
+    data, bounds = flat_bytes(pc.ascii_lower(texts))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, ends, word_bounds = token_spans(in_word, bounds)
+    starts = np.append(0, np.cumsum(ends - starts + 1))
+    joined, is_letter = np.full(starts[-1], ord(" "), np.uint8), np.ones(starts[-1], bool)
+    is_letter[starts[1:] - 1] = False
+    joined[is_letter] = data[in_word]
+    return joined.tobytes(), starts, word_bounds
 
 
 def _group_leaders(prints: DataFrame, precedence: Column, max_distance: int, block_rows: int) -> DataFrame:
