@@ -37,18 +37,21 @@ class Forest:
 def connected_components(
     links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK
 ) -> DataFrame:
-    """Give each `node` of the links (`a`, `b`) the smallest node that it reaches, as `component`.
+    """Give each `node` of the links (`a`, `b`) its `component`, which is one of its nodes.
 
     In every pass, each task contracts its share of the links to a few roots, and the roots that
     share a node become the next pass's links. Roots are drawn by a fresh hash, so even a long path
     shrinks by a constant share per pass. Tasks get ranges of links, which splits a node of any degree.
     """
-    links = scratch.save(links.select("a", "b").distinct(), "links")
+    links = scratch.save(links.select("a", "b"), "links")
     remaining, levels = links.count(), []
     for seed in count():
         tasks = max(1, ceil(remaining / links_per_task))
         dealt = links.repartitionByRange(tasks, "a", "b")
         roots = scratch.save(dealt.mapInArrow(partial(_contract, seed), "node bigint, root bigint"), "roots")
+        if tasks == 1:
+            levels.append(roots.toDF("node", "parent"))
+            break
         parents = roots.groupBy("node").agg(F.min("root").alias("parent"))
         levels.append(parents)
         bridges = lookup(roots, parents, "node", spread_by="root").where("root != parent")
@@ -59,8 +62,7 @@ def connected_components(
     for parents in reversed(levels):
         lifted = lookup(parents, tops.toDF("parent", "top"), "parent", spread_by="node")
         tops = scratch.save(lifted.select("node", F.coalesce("top", "parent").alias("parent")), "tops")
-    names = tops.groupBy("parent").agg(F.min("node").alias("component"))
-    return lookup(tops, names, "parent", spread_by="node").select("node", "component")
+    return tops.toDF("node", "component")
 
 
 def _contract(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

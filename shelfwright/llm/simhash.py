@@ -80,7 +80,9 @@ def simhash_groups(
         fingerprint(text_or_empty(text_col), shingle_words).alias("fingerprint"),
     )
     prints = materialize(prints, "fingerprints")
-    leaders = _group_leaders(prints, F.col("id"), max_distance, block_rows)
+    with Scratch(docs.sparkSession, "simhash") as scratch:
+        leaders = _group_leaders(prints, F.col("id"), max_distance, block_rows, scratch)
+        leaders = materialize(leaders.select("fingerprint", "leader"), "simhash-groups")
     grouped = lookup(prints, leaders, "fingerprint", spread_by="id")
     return grouped.select("id", "fingerprint", "leader").toDF(id_col, "fingerprint", "component_id")
 
@@ -106,14 +108,18 @@ def drop_near_duplicates(
         fingerprint(text_or_empty(text_col), shingle_words).alias("fingerprint"),
     )
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
-        different = scratch.save(prints.groupBy("id", "key", "fingerprint").count(), "fingerprints")
-        precedence = F.struct(F.isnull("id").alias("unnamed"), "id", "key", "count")
-        leaders = _group_leaders(different, precedence, max_distance, block_rows)
-    kept = leaders.select("leader.key", "leader.count").distinct()
+        prints = scratch.save(prints, "fingerprints")
+        precedence = F.struct(F.isnull("id").alias("unnamed"), "id", "key")
+        leaders = _group_leaders(prints, precedence, max_distance, block_rows, scratch)
+        kept = materialize(leaders.where("best = leader").select("best.key"), "kept-rows")
+        repeats = materialize(prints.groupBy("key").count().where("count > 1"), "repeated-rows")
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    single = lookup(rows, kept.where("count = 1"), "key", "left_semi", spread_by="key")
-    repeats = materialize(kept.where("count > 1"), "repeated-rows")
-    repeated = lookup(rows, repeats, "key", "left_semi", spread_by="key")
+    rows = lookup(rows, kept, "key", "left_semi", spread_by="key")
+    if repeats.isEmpty():
+        return rows.select("row.*")
+    single, repeated = (
+        lookup(rows, repeats, "key", how, spread_by="key") for how in ("left_anti", "left_semi")
+    )
     once = repeated.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return single.unionByName(once).select("row.*")
 
@@ -174,23 +180,20 @@ def _single_spaced(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray]:
     return joined.tobytes(), starts, word_bounds
 
 
-def _group_leaders(prints: DataFrame, precedence: Column, max_distance: int, block_rows: int) -> DataFrame:
-    """Each different `fingerprint` with its `leader`, the smallest `precedence` in its group."""
+def _group_leaders(
+    prints: DataFrame, precedence: Column, max_distance: int, block_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Per `fingerprint`, the smallest `precedence` of its rows as `best`, and of its group as `leader`."""
     if not 0 <= max_distance < 8:
         raise ValueError("max_distance must be from 0 to 7, or linked fingerprints need not share a byte")
-    with Scratch(prints.sparkSession, "simhash") as scratch:
-        different = scratch.save(
-            prints.groupBy("fingerprint").agg(F.min(precedence).alias("best")), "different"
-        )
-        links = near_links(different.select("fingerprint"), max_distance, block_rows, scratch)
-        components = connected_components(links, scratch).toDF("fingerprint", "component")
-        members = lookup(different, components, "fingerprint", spread_by="fingerprint")
-        members = scratch.save(
-            members.withColumn("component", F.coalesce("component", "fingerprint")), "members"
-        )
-        leaders = members.groupBy("component").agg(F.min("best").alias("leader"))
-        led = lookup(members, leaders, "component", spread_by="fingerprint")
-        return materialize(led.select("fingerprint", "leader"), "simhash-groups")
+    different = scratch.save(prints.groupBy("fingerprint").agg(F.min(precedence).alias("best")), "different")
+    links = near_links(different.select("fingerprint"), max_distance, block_rows, scratch)
+    components = connected_components(links, scratch).toDF("fingerprint", "component")
+    linked = scratch.save(lookup(different, components, "fingerprint", "inner", spread_by="best"), "linked")
+    leaders = linked.groupBy("component").agg(F.min("best").alias("leader"))
+    led = lookup(linked, leaders, "component", spread_by="fingerprint").select("fingerprint", "leader")
+    everyone = lookup(different, scratch.save(led, "led"), "fingerprint", spread_by="best")
+    return everyone.withColumn("leader", F.coalesce("leader", "best"))
 
 
 def _link_tile(tile: pa.Table, max_distance: int) -> pa.Table:
@@ -198,7 +201,8 @@ def _link_tile(tile: pa.Table, max_distance: int) -> pa.Table:
     prints, blocks = tile["fingerprint"].to_numpy(), tile["block"].to_numpy()
     positions = tile["positions"][0].as_py()
     probes, indexed = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in TILE)
-    later_bytes = prints.astype("<i8").view(np.uint8).reshape(-1, 8)[:, positions.bit_length() :]
+    by_position = prints.astype("<i8").view(np.uint8).reshape(-1, 8)
+    early_bytes, later_bytes = np.hsplit(by_position, [positions.bit_length()])
     missing = 8 - max_distance - positions.bit_count()
     if not missing:
         # The bytes that name the part are enough: it is one posting list.
@@ -207,6 +211,8 @@ def _link_tile(tile: pa.Table, max_distance: int) -> pa.Table:
     for left, right, tally in _tally_shared_bytes(later_bytes[probes], later_bytes[indexed]):
         left, right = probes[left[tally >= missing]], indexed[right[tally >= missing]]
         near = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64)) <= max_distance
+        # A pair that shares still earlier bytes is linked in the part that those name.
+        near &= (early_bytes[left] == early_bytes[right]).sum(axis=1) == positions.bit_count()
         forest.link(left[near], right[near])
     linked = forest.roots != np.arange(len(prints))
     return pa.table({"a": prints[linked], "b": prints[forest.roots[linked]]})
