@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import GOLDEN, flat_bytes, hash_spans, scramble, text_slices, token_spans
 from shelfwright.llm.frames import attach, row_key, text_or_empty
-from shelfwright.llm.shipping import ship_library
+from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import lookup
 from shelfwright.sinks.scratch import Scratch, materialize
 
@@ -104,7 +104,7 @@ def _overlaps(
     docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, seeds: SpacedSeeds
 ) -> DataFrame:
     """One row per `key` of a contaminated document."""
-    ship_library()
+    prepare_workers()
     items = benchmark.select(F.col("item_id").alias("owner"), text_or_empty("text").alias("text"))
     texts = docs.select(row_key(id_col, text_col).alias("owner"), text_or_empty(text_col).alias("text"))
     with Scratch(docs.sparkSession, "decontamination") as scratch:

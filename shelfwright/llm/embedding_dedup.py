@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from shelfwright.llm.arrays import flat_bytes
 from shelfwright.llm.components import Forest, connected_components
 from shelfwright.llm.frames import column, digest
-from shelfwright.llm.shipping import ship_library
 from shelfwright.llm.tiles import TILE, deal_to_tiles
+from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import lookup
 from shelfwright.sinks.scratch import Scratch, materialize
 
@@ -58,7 +58,7 @@ def embedding_groups(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("the threshold is a cosine, from -1 to 1")
-    ship_library()
+    prepare_workers()
     rows = _keyed_rows(vectors, id_col, vector_col, group_col)
     with Scratch(vectors.sparkSession, "embedding-dedup") as scratch:
         nodes = scratch.save(_different_vectors(rows), "vectors")

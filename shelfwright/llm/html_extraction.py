@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 from shelfwright.llm.arrays import text_slices
 from shelfwright.llm.frames import attach, column, text_or_empty, with_fields
 from shelfwright.llm.html_content import Page
-from shelfwright.llm.shipping import ship_library
+from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import lookup
 from shelfwright.sinks.scratch import Scratch, materialize
 
@@ -45,7 +45,7 @@ def learn_templates(
     the same main text count once, so copies never make an article a template. The shares bound a
     template's length by a multiple of the host's average page, however many pages the host has.
     """
-    ship_library()
+    prepare_workers()
     hosted = pages.select(host(column(url_col)).alias("host"), text_or_empty(html_col).alias("html"))
     schema = "host string, article bigint, subtrees array<struct<digest: bigint, prose: boolean>>"
     listed = hosted.where("host IS NOT NULL").mapInArrow(_list_subtrees, schema)
@@ -78,7 +78,7 @@ def extract_main_text(
     """
     if templates is None:
         templates = learn_templates(pages, url_col=url_col, html_col=html_col)
-    ship_library()
+    prepare_workers()
     by_host = templates.select("host", F.col("template").alias("template_subtrees"))
     joined = attach(pages, by_host, host=host(column(url_col)), spread_by=url_col)
     extract = F.arrow_udf(_extract, "blocks array<string>, template_subtrees bigint")

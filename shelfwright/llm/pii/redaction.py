@@ -20,7 +20,7 @@ from shelfwright.llm.frames import column, text_or_empty, with_fields
 from shelfwright.llm.pii.candidates import TRIGGER, describe, propose
 from shelfwright.llm.pii.examples import Example, generate_examples
 from shelfwright.llm.pii.rules import KINDS, Span, rule_spans
-from shelfwright.llm.shipping import ship_library
+from shelfwright.llm.workers import prepare_workers
 
 # One text in so many is kept from the trees, to fit the temperature and the thresholds.
 CALIBRATION_STEP = 4
@@ -99,7 +99,7 @@ def redact_pii(docs: DataFrame, model: PiiModel | None = None, *, text_col: str
     A null text has no spans and stays null. Each row is judged alone, so IDs and repeats do not matter.
     Other columns pass through unless they have an added column's name, and an empty table gives no rows.
     """
-    ship_library()
+    prepare_workers()
     model = model or default_model()
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))

@@ -21,8 +21,8 @@ from xxhash import xxh64_intdigest
 from shelfwright.llm.arrays import flat_bytes, ranges, text_slices, token_spans, weighted_slices
 from shelfwright.llm.components import Forest, connected_components
 from shelfwright.llm.frames import column, row_key, text_or_empty
-from shelfwright.llm.shipping import ship_library
 from shelfwright.llm.tiles import TILE, deal_to_tiles
+from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import lookup
 from shelfwright.sinks.scratch import Scratch, materialize
 
@@ -41,7 +41,7 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     XXH64 of more than half of the shingles, repeats included. A text with fewer words than a
     shingle is one shingle; a null text or one without words gives 0.
     """
-    ship_library()
+    prepare_workers()
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
 

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import GOLDEN, changes, flat_bytes, ranges, weighted_slices, windows
 from shelfwright.llm.frames import attach, digest, row_key, text_or_empty
-from shelfwright.llm.shipping import ship_library
 from shelfwright.llm.suffix_array import SuffixSorter
+from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import lookup
-from shelfwright.session import configured
 from shelfwright.sinks.scratch import Scratch, materialize
 
 # A longer first gram would give emptier buckets, but shorter runs and so more text to shuffle.
@@ -35,8 +34,6 @@ GRAMS_PER_WINDOW = 6
 # Suffixes that are assigned to their buckets at a time.
 ROUTING_STEP = 1 << 15
 
-# A batch is copied several times outside the heap on its way to Python.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _RUNS = "key binary, copies bigint, bucket bigint, start int, suffixes int"
 _RANGES = "fragment binary, first int, stop int"
 
@@ -63,10 +60,10 @@ def remove_repeats(
     """
     if min(min_bytes, period, block_bytes) < 1:
         raise ValueError("min_bytes, period and block_bytes must be positive")
-    ship_library()
+    prepare_workers()
     key, data = row_key(id_col, text_col), text_or_empty(text_col).cast("binary")
     texts = docs.select(key.alias("key"), F.lit(1).cast("bigint").alias("copies"), data.alias("data"))
-    with Scratch(docs.sparkSession, "substrings") as scratch, configured(docs.sparkSession, _SMALL_BATCHES):
+    with Scratch(docs.sparkSession, "substrings") as scratch:
         search = _RepeatSearch(min_bytes, period, block_bytes)
         long_enough = texts.where(F.length("data") >= min_bytes)
         found = search.repeated_suffixes(long_enough, ceil(min_bytes / GRAMS_PER_WINDOW), scratch)

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfwright.llm.shipping import ship_library
 from shelfwright.llm.arrays import SLICE_BYTES
 from shelfwright.llm.warc import records
 from shelfwright.llm.warc.storage import open_range
+from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import lookup
 from shelfwright.sinks.scratch import Scratch, materialize
 
@@ -70,7 +70,7 @@ def read_warc(files: DataFrame, *, range_bytes: int = 8 << 20, strict: bool = Tr
     files = files.select("path", F.col("length").cast("bigint")).where(
         "path IS NOT NULL AND length > 0"
     ).distinct()
-    ship_library()
+    prepare_workers()
     per_file = F.ceil(F.col("length") / range_bytes)
     total, most = files.agg(F.sum(per_file), F.max(per_file)).first()
     starts = files.withColumn(

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import text_slices
 from shelfwright.llm.frames import column, digest, text_or_empty
-from shelfwright.llm.shipping import ship_library
 from shelfwright.llm.warc.records import encode, sha1_base32
 from shelfwright.llm.warc.storage import create_whole
+from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import lookup
 from shelfwright.sinks.filesystem import locate
 from shelfwright.sinks.formats import write_table
@@ -51,7 +51,7 @@ def write_warc(
     characters in a URL are percent-encoded. A null ID is left out of its record and counts as smallest.
     Repeated rows give identical records. Other columns are ignored, and an empty table gives no file.
     """
-    ship_library()
+    prepare_workers()
     rows = pages.select(
         F.struct(
             column(id_col).cast("bigint").alias("id"), text_or_empty(url_col).alias("url")

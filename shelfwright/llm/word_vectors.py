@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfwright.llm.arrays import flat_bytes, hash_spans, scramble, text_slices, token_spans
-from shelfwright.llm.shipping import ship_library
+from shelfwright.llm.workers import prepare_workers
 
 # Non-zero entries of an index vector, each in a band of dimensions of its own.
 INDEX_ENTRIES = 4
@@ -54,7 +54,7 @@ class RandomIndex:
         its contexts differ from the average context. The sums are integers, so the result does not
         depend on partitioning.
         """
-        ship_library()
+        prepare_workers()
         partial_sums = texts.select("text").mapInArrow(self._sum_contexts, _BLOCK_SUMS)
         totals = partial_sums.repartition("block").mapInArrow(self._add_blocks, _BLOCK_SUMS)
         contexts = np.zeros(self._shape, np.float32)

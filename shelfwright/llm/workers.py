@@ -1,4 +1,4 @@
-"""Making the library importable on executors on which it is not installed."""
+"""What the Python workers need before an operator can use them."""
 
 import io
 import zipfile
@@ -10,12 +10,17 @@ from pyspark.sql import SparkSession
 
 from shelfwright.sinks.filesystem import create_file, locate, scratch_folder
 
+# A batch is copied several times outside the heap on its way to Python, so Spark's 64 MB is too much.
+_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 _PACKAGE = Path(__file__).parent.parent
 
 
-def ship_library() -> None:
-    """Send the library's sources to the executors, once per application."""
-    _ship(SparkSession.active().sparkContext)
+def prepare_workers() -> None:
+    """Send the library to the executors once, and have texts passed in small batches unless set otherwise."""
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_LIMIT[0], None) is None:
+        spark.conf.set(*_BATCH_LIMIT)
+    _ship(spark.sparkContext)
 
 
 @lru_cache(maxsize=1)
