@@ -45,14 +45,14 @@ def remove_repeats(
     text_col: str = "text",
     min_bytes: int = 400,
     period: int = 64,
-    block_bytes: int = 1 << 19,
+    block_bytes: int = 1 << 21,
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_bytes` that also starts anywhere else.
 
     Texts are UTF-8 bytes. Every occurrence goes, overlapping ones and those within one document too,
     and no match crosses documents. Adds `removed_spans`, the maximal removed runs as (`start`, `end`)
     byte offsets, and `kept_bytes`, the rest; it is binary, as a cut can fall inside a character.
-    A task sorts about `block_bytes` of text at a time, with a difference cover of the given `period`.
+    A task sorts up to `block_bytes` of text at a time, with a difference cover of the given `period`.
 
     A null text is empty, and a text shorter than `min_bytes` stays whole. Every row is an occurrence,
     so repeated rows remove each other. IDs may be null or repeated. Other columns pass through unless
@@ -138,7 +138,8 @@ class _RepeatSearch:
             yield pa.record_batch(runs).filter(stops > starts)
 
     def _sort(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _whole_buckets(batches, self.block_bytes):
+        # Smaller blocks sort faster, so only a large bucket takes the full size.
+        for block in _whole_buckets(batches, self.block_bytes // 4):
             data, bounds = flat_bytes(block["data"])
             sizes = np.diff(bounds)
             repeated = np.zeros(len(data) + 1, bool)
