@@ -76,7 +76,8 @@ def duplicate_keys(questions: DataFrame) -> DataFrame:
         F.count("*").alias("doc_count"),
         F.sort_array(F.collect_list("doc_id")).alias("doc_ids"),
         F.count_distinct("text").alias("text_count"),
-        F.count_distinct(F.nullifzero("label_id")).alias("label_count"),
+        # Labels are few, and a second distinct count would triple the rows before the shuffle.
+        F.size(F.collect_set(F.nullifzero("label_id"))).cast("bigint").alias("label_count"),
     )
 
 
