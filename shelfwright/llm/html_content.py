@@ -6,6 +6,7 @@ from collections.abc import Container, Iterable, Iterator
 from functools import cached_property, lru_cache
 from itertools import accumulate, pairwise
 from operator import attrgetter, or_
+from typing import NamedTuple
 
 from shelfwright.llm.html_tree import BLOCKS, HEADINGS, Element, parse
 
@@ -30,6 +31,15 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Subtree(NamedTuple):
+    """What a block element is to its page."""
+
+    # It reads like content: a paragraph or heading, anything inside the article, or most of the page's text.
+    prose: bool
+    # The hash of its tag path if it is a box, which is neither prose nor holds a title.
+    slot: int | None
+
+
 class Page:
     """A parsed page."""
 
@@ -41,17 +51,18 @@ class Page:
         for element in self._elements:
             self._by_role.setdefault(_role(element.tag, element.attributes), []).append(element)
 
-    def subtrees(self) -> dict[int, bool]:
-        """The digest of each block element with text, and whether it reads like content.
-
-        That is a paragraph or heading, anything inside the article, or most of the page's own text.
-        """
-        in_article = self._covered(self._having("article"))
+    def subtrees(self) -> dict[int, Subtree]:
+        """Each block element with text, by its digest."""
+        in_article, titles = self._covered(self._having("article")), self._having("title")
         before = self._left_before(self._furniture)
+
+        def describe(element: Element) -> Subtree:
+            dominant = 2 * (before[element.stop] - before[element.first]) > before[-1]
+            prose = element.tag in PROSE_TAGS or bool(in_article[element.first]) or dominant
+            return Subtree(prose, None if prose or _holds_any(element, titles) else element.ancestry >> 1)
+
         return {
-            element.digest: element.tag in PROSE_TAGS
-            or bool(in_article[element.first])
-            or 2 * (before[element.stop] - before[element.first]) > before[-1]
+            element.digest: describe(element)
             for element in self._elements
             if element.tag in BLOCKS and self._size(element)
         }

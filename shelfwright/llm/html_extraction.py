@@ -1,8 +1,9 @@
 """The main text of web pages, with each site's template learned from its own pages and removed.
 
 Every element subtree is hashed and counted per host. Those that recur on many of a host's pages are
-its template, whatever their markup. What repetition cannot reveal, such as rotating adverts, reader
-comments and the furniture of a site with few pages, is recognised by its markup.
+its template, whatever their markup, and so are the menus and adverts that take turns in one slot of
+its layout. What repetition cannot reveal, such as reader comments and the furniture of a site with
+few pages, is recognised by its markup.
 """
 
 from collections.abc import Iterator
@@ -16,11 +17,14 @@ from shelfwright.llm.arrays import text_slices
 from shelfwright.llm.frames import attach, column, text_or_empty, with_fields
 from shelfwright.llm.html_content import Page
 from shelfwright.llm.workers import prepare_workers
-from shelfwright.operators.joins import lookup
+from shelfwright.operators.joins import flag_matches, lookup
 from shelfwright.sinks.scratch import Scratch, materialize
 
+# A slot of a site's layout rotates if this share of the boxes in it is also found on another page.
+ROTATING_SLOT_SHARE = 0.8
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?(\[[^\]/]*\]|[^/?#:\s]*)"
-_SUBTREES = pa.list_(pa.struct({"digest": pa.int64(), "prose": pa.bool_()}))
+_SUBTREES = pa.list_(pa.struct({"digest": pa.int64(), "prose": pa.bool_(), "slot": pa.int64()}))
 _EXTRACTED = pa.struct({"blocks": pa.list_(pa.string()), "template_subtrees": pa.int64()})
 
 
@@ -37,30 +41,27 @@ def learn_templates(
     min_pages: int = 4,
     layout_share: float = 0.2,
     prose_share: float = 0.8,
+    variant_share: float = 0.01,
 ) -> DataFrame:
     """One row per `host` that has a `template`: the digests of its recurring subtrees.
 
     A subtree recurs if it is on at least `min_pages` and `layout_share` of the host's pages. One that
-    always reads like content needs `prose_share`, since articles also quote one another. Pages with
-    the same main text count once, so copies never make an article a template. The shares bound a
-    template's length by a multiple of the host's average page, however many pages the host has.
+    always reads like content needs `prose_share`, since articles also quote one another. A box needs
+    only `variant_share` if its slot rotates, that is, hardly ever holds anything new.
+
+    Pages with the same main text count once, so copies never make an article a template. The shares
+    bound a template's length by a multiple of the host's average page, however many pages the host has.
     """
     prepare_workers()
     hosted = pages.select(host(column(url_col)).alias("host"), text_or_empty(html_col).alias("html"))
-    schema = "host string, article bigint, subtrees array<struct<digest: bigint, prose: boolean>>"
-    listed = hosted.where("host IS NOT NULL").mapInArrow(_list_subtrees, schema)
-    counts = (
-        listed.select("host", "article", F.inline("subtrees"))
-        .groupBy("host", "digest")
-        .agg(F.count_distinct("article").alias("pages"), F.bool_and("prose").alias("prose"))
-        .where(F.col("pages") >= min_pages)
-    )
+    frequent = F.col("pages") >= min_pages
+    share = F.when(F.col("prose"), prose_share).when(F.col("rotates"), variant_share).otherwise(layout_share)
     with Scratch(pages.sparkSession, "templates") as scratch:
-        counts = scratch.save(counts, "counts")
+        counts = scratch.save(_count_subtrees(hosted).where(frequent | F.isnotnull("slot")), "counts")
         totals = counts.where("digest IS NULL").select("host", F.col("pages").alias("host_pages"))
-        share = F.when(F.col("prose"), prose_share).otherwise(layout_share)
-        recurring = lookup(counts.where("digest IS NOT NULL"), totals, "host", "inner", spread_by="digest")
-        templates = recurring.where(F.col("pages") / F.col("host_pages") >= share).groupBy("host")
+        found = lookup(counts.where(frequent & F.isnotnull("digest")), totals, "host", spread_by="digest")
+        found = flag_matches(found, _rotating(counts), ["host", "slot"], "rotates", spread_by="digest")
+        templates = found.where(F.col("pages") / F.col("host_pages") >= share).groupBy("host")
         return materialize(templates.agg(F.collect_set("digest").alias("template")), "templates")
 
 
@@ -86,6 +87,29 @@ def extract_main_text(
     return extracted.withColumn("text", F.array_join("blocks", " "))
 
 
+def _count_subtrees(hosted: DataFrame) -> DataFrame:
+    """Per `host` and `digest`: its `pages`, whether it is always `prose`, and its `slot` if always a box."""
+    subtrees = "array<struct<digest: bigint, prose: boolean, slot: bigint>>"
+    return (
+        hosted.where("host IS NOT NULL")
+        .mapInArrow(_list_subtrees, f"host string, article bigint, subtrees {subtrees}")
+        .select("host", "article", F.inline("subtrees"))
+        .groupBy("host", "digest")
+        .agg(
+            F.count_distinct("article").alias("pages"),
+            F.bool_and("prose").alias("prose"),
+            F.when(F.bool_and(F.isnotnull("slot")), F.min("slot")).alias("slot"),
+        )
+    )
+
+
+def _rotating(counts: DataFrame) -> DataFrame:
+    """The slots of each host whose boxes mostly recur."""
+    seen_again = F.sum(F.when(F.col("pages") > 1, F.col("pages"))) / F.sum("pages")
+    slots = counts.where("slot IS NOT NULL").groupBy("host", "slot").agg(seen_again.alias("seen_again"))
+    return slots.where(F.col("seen_again") >= ROTATING_SLOT_SHARE)
+
+
 def _list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per page. Its list ends with a null entry, which counts the host's pages."""
     for batch in batches:
@@ -93,7 +117,8 @@ def _list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             articles, subtrees = [], []
             for page in map(Page, batch["html"][part].to_pylist()):
                 articles.append(xxh3_64_intdigest(" ".join(page.main_blocks()).encode()) >> 1)
-                subtrees.append([*page.subtrees().items(), (None, None)])
+                described = [(digest, *subtree) for digest, subtree in page.subtrees().items()]
+                subtrees.append([*described, (None, None, None)])
             found = {
                 "host": batch["host"][part],
                 "article": articles,

@@ -127,6 +127,23 @@ def test_a_story_on_a_third_of_the_pages_is_no_template_but_a_box_on_half_is(spa
     assert texts(extract_main_text(pages(spark, made))) == expected
 
 
+def test_unmarked_adverts_that_take_turns_are_template(spark, as_if_large):
+    stories = [prose(at, 30) for at in range(100)]
+    layout = "<div>offer {}</div><div><p>{}</div>"
+    made = [("//a.example", layout.format(at % 20, story)) for at, story in enumerate(stories)]
+    found = extract_main_text(pages(spark, made))
+    assert texts(found) == stories
+    assert rows(found.groupBy("template_subtrees").count()) == [(1, 100)]
+
+
+def test_a_quote_among_new_paragraphs_and_a_repeated_title_are_no_variants(spark):
+    quotes = ["a popular quote" if at < 10 else prose(1000 + at, 3) for at in range(100)]
+    stories = [(f"part {at % 20}", prose(at, 9), quotes[at], prose(500 + at, 9)) for at in range(100)]
+    layout = "<section><h1>{}</h1></section><div>{}</div><div>{}</div><div>{}</div>"
+    made = [("//a.example", layout.format(*story)) for story in stories]
+    assert texts(extract_main_text(pages(spark, made))) == [" ".join(story) for story in stories]
+
+
 def test_saved_templates_apply_to_a_later_crawl(spark):
     earlier = learn_templates(pages(spark, [("//a.example", unmarked_page(at, str(at))) for at in range(4)]))
     assert texts(
