@@ -3,6 +3,10 @@
 A mask such as `1110100111` hashes the words under its ones and ignores the others. The masks are
 chosen together so that, wherever the substitutions fall in a window, one of them fits around them.
 Seeds of both sides are joined on their hash, and the words around each hit are compared.
+
+Many items may share a seed, as in "which of the following statements is true". A hit on such a seed
+does not meet all of them. An overlap either includes a word that is rare at its place beside the seed,
+and is looked up by that word, or consists of common words alone, in which the items are merged.
 """
 
 from collections.abc import Iterator
@@ -19,13 +23,15 @@ from pyspark.sql import functions as F
 from shelfwright.llm.arrays import GOLDEN, flat_bytes, hash_spans, scramble, text_slices, token_spans
 from shelfwright.llm.frames import attach, row_key, text_or_empty
 from shelfwright.llm.workers import prepare_workers
-from shelfwright.operators.joins import lookup
+from shelfwright.operators.joins import flag_matches, lookup
 from shelfwright.sinks.scratch import Scratch, materialize
 
 # The screen for training seeds has at most 2 ** this many 64-bit words, which is 32 MiB.
 MAX_SCREEN_BITS = 22
 # Seeds that are handed to Spark at a time.
 SEED_BATCH = 1 << 16
+# A seed, or a word at one place beside it, is common if more test passages than this have it.
+RARE_PASSAGES = 16
 
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _WIDE_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
@@ -116,9 +122,7 @@ def _overlaps(
         )
         tests = scratch.save(tests, "test-seeds")
         screen = docs.sparkSession.sparkContext.broadcast(_build_screen(tests))
-        hits = lookup(
-            _seed_table(texts, seeds, _OUTSIDE_DOCUMENT, screen), tests, "seed", "inner", spread_by="owner"
-        )
+        hits = _hits(_seed_table(texts, seeds, _OUTSIDE_DOCUMENT, screen), tests, scratch)
         found = hits.where(_overlap_holds(seeds.window)).groupBy(F.col("owner").alias("key")).agg(
             F.count_distinct(F.struct("item_id")).alias("n_items"),
             F.min("item_id").alias("first_item_id"),
@@ -130,6 +134,46 @@ def _overlaps(
         return found
 
 
+def _hits(training: DataFrame, tests: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each training seed with the test passages that it may overlap."""
+    common = scratch.save(_common(tests, "seed"), "common-seeds")
+    if common.isEmpty():
+        return lookup(training, tests, "seed", "inner", spread_by="owner")
+    rare = lookup(tests, common, "seed", "left_anti", spread_by="item_id")
+    crowded = lookup(tests, common, "seed", "left_semi", spread_by="item_id")
+    entries = scratch.save(rare.unionByName(_split(crowded)), "entries")
+    alone = F.array("seed")
+    keys = F.when(F.col("common"), F.concat(alone, _seed_with_each_word("around"))).otherwise(alone)
+    probes = flag_matches(training, common, "seed", "common", spread_by="owner")
+    return lookup(probes.withColumn("seed", F.explode(keys)), entries, "seed", "inner", spread_by="owner")
+
+
+def _split(tests: DataFrame) -> DataFrame:
+    """List the passages of common seeds under each rare word, and their common words under the seed."""
+    words = tests.select("*", F.posexplode(_seed_with_each_word("item_around")).alias("place", "longer_seed"))
+    words = flag_matches(words, _common(words, "longer_seed"), "longer_seed", "common", spread_by="item_id")
+    by_rare_word = words.where("NOT common").withColumn("seed", F.col("longer_seed")).select(*tests.columns)
+    common_words = F.transform(
+        "item_around", lambda word, at: F.when(F.array_contains("places", at), word).otherwise(_OUTSIDE_ITEM)
+    )
+    merged = (
+        words.where("common")
+        .groupBy(*tests.columns)
+        .agg(F.collect_list("place").alias("places"))
+        .groupBy("seed", common_words.alias("item_around"), "needed")
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    return by_rare_word.unionByName(merged)
+
+
+def _common(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where(F.col("count") > RARE_PASSAGES).select(key)
+
+
+def _seed_with_each_word(around: str) -> Column:
+    return F.transform(around, lambda word, at: F.xxhash64("seed", at, word))
+
+
 def _overlap_holds(window: int) -> Column:
     """Whether some window around a hit has the `needed` number of equal words."""
 

@@ -56,6 +56,44 @@ def test_flags_equal_brute_force_even_with_a_full_screen(spark, as_if_large, mon
     ]
 
 
+@pytest.mark.parametrize("rare_passages", [0, 2, 16])
+def test_items_that_share_phrases_are_found_as_by_brute_force(spark, monkeypatch, rare_passages):
+    monkeypatch.setattr(decontamination, "RARE_PASSAGES", rare_passages)
+    random = Random(7)
+    phrases = [ITEM[:8], ITEM[:8], ITEM[:8], [f"long{at}" for at in range(11)]]
+
+    def passage() -> list[str]:
+        before, after = (random.choices("abcdefghijkl", k=random.randrange(6)) for _ in range(2))
+        return [*before, *random.choice(phrases), *after]
+
+    items = [item for item in (passage() for _ in range(90)) if len(item) > 10]
+    texts = [passage() for _ in range(200)]
+    firsts = [next((at for at, item in enumerate(items) if overlaps(text, item)), None) for text in texts]
+    assert 20 < firsts.count(None) < 180 and len(set(firsts)) > 8
+    found = flag_contaminated(
+        documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    )
+    expected = [(at, first is not None, first) for at, first in enumerate(firsts)]
+    assert rows(found, "doc_id", "contaminated", "first_item_id") == expected
+
+
+def test_a_phrase_of_all_items_does_not_pair_them_with_all_documents(spark, as_if_large, monkeypatch):
+    compared, find_hits = [], decontamination._hits
+
+    def counted_hits(*arguments):
+        hits = find_hits(*arguments)
+        compared.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(decontamination, "_hits", counted_hits)
+    phrase = " ".join(ITEM[:8])
+    items = [(at, f"{phrase} a{at} b{at} c{at} d{at} e{at}") for at in range(1000)]
+    texts = [(at, f"{phrase} {prose(at, 5)}") for at in range(1000)] + [(-1, f"{phrase} x b7 y d7 e7")]
+    found = flag_contaminated(documents(spark, texts), benchmark(spark, items))
+    assert rows(found.where("contaminated"), "doc_id", "n_items", "first_item_id") == [(-1, 1, 7)]
+    assert compared[0] < 5 * len(texts)
+
+
 def test_odd_rows(spark):
     plain, dressed = " ".join(ITEM), "“" + ",\n".join(ITEM).upper() + "”"
     late = f"{prose(1, 150_000)} {plain}"
