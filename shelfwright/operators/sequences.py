@@ -48,15 +48,17 @@ def neighbor_pairs(rows: DataFrame, keys: Sequence[str], value: Column, block: C
     """Each two neighbors, `earlier` and `later`, among the different sorted values of a key.
 
     `block` cuts a key's values into short stretches and must not decrease as the value grows.
-    Neighbors are found within each block, and then from the ends of one block to the next.
+    Neighbors are found within each block, and then from the ends of one block to the next. Both
+    steps read the same shuffle, so the rows are scanned once.
     """
     values = rows.select(*keys, block.alias("_block"), value.alias("later")).distinct()
+    values = values.repartition(*keys, "_block")
     in_block = Window.partitionBy(*keys, "_block").orderBy("later")
     within = values.select(*keys, F.lag("later").over(in_block).alias("earlier"), "later")
     in_key = Window.partitionBy(*keys).orderBy("_block")
     across = (
-        rows.groupBy(*keys, block.alias("_block"))
-        .agg(F.min(value).alias("later"), F.max(value).alias("_end"))
+        values.groupBy(*keys, "_block")
+        .agg(F.min("later").alias("later"), F.max("later").alias("_end"))
         .select(*keys, F.lag("_end").over(in_key).alias("earlier"), "later")
     )
     return within.unionByName(across).where(F.col("earlier").isNotNull())

@@ -46,6 +46,13 @@ def scans(plan: str, table: str) -> list[str]:
     return [node for node in plan.split("\n\n") if f"/{table}.parquet]" in node]
 
 
+def test_corrections_scan_the_history_once(spark, sample_dir):
+    corrections = labels.history_label_corrections(spark, sample_dir)
+    corrections.collect()
+    executed = corrections._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert executed.count("FileScan") == 1
+
+
 def test_the_gap_report_reads_one_index_column_and_joins_only_on_keys(tables, plan_of, as_if_large):
     plan = plan_of(not_indexed(eligible_rows(tables, strict_nulls=True), tables.questions))
     assert scans(plan, "questions")
