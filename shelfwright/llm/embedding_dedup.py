@@ -176,9 +176,8 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
             np.add.at(neighbors, left, copies[right])
             np.add.at(neighbors, right, copies[left])
             forest.link(left, right)
-    return pa.table(
-        {"node": nodes, "root": nodes[forest.roots], "neighbors": neighbors}
-    ).filter(neighbors > 0)
+    found = pa.table({"node": nodes, "root": nodes[forest.roots], "neighbors": neighbors})
+    return found.filter(neighbors > 0)
 
 
 def _rescaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -87,13 +87,12 @@ def assign_mix(
     rules = plan.where(F.col("share") == share).select(
         _origin("source").alias("origin"), rule.alias("copies")
     )
-    ruled = attach(
-        docs, rules, origin=_origin(source_col), spread_by=id_col
-    ).withColumn("size", _size(text_col))
+    ruled = attach(docs, rules, origin=_origin(source_col), spread_by=id_col)
+    sized = ruled.withColumn("size", _size(text_col))
     extra = (_draw(id_col, text_col) <= F.col("copies.threshold")).cast("bigint")
     copies = F.zeroifnull(F.when(F.col("size") > 0, F.col("copies.passes") + extra))
     outcome = F.struct("copies.source_size", "copies.target", copies.alias("copies"))
-    mixed = with_fields(ruled, outcome, "source_size", "target", "copies")
+    mixed = with_fields(sized, outcome, "source_size", "target", "copies")
     return mixed.withColumn("taken", F.col("copies") * F.col("size"))
 
 

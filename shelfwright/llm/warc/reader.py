@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwright.llm.arrays import SLICE_BYTES
+from shelfwright.llm.frames import attach, column
 from shelfwright.llm.warc import records
 from shelfwright.llm.warc.storage import open_range
 from shelfwright.llm.workers import prepare_workers
@@ -67,9 +68,8 @@ def read_warc(files: DataFrame, *, range_bytes: int = 8 << 20, strict: bool = Tr
     """
     if range_bytes < 1:
         raise ValueError("range_bytes must be positive")
-    files = files.select("path", F.col("length").cast("bigint")).where(
-        "path IS NOT NULL AND length > 0"
-    ).distinct()
+    listed = files.select("path", F.col("length").cast("bigint"))
+    files = listed.where("path IS NOT NULL AND length > 0").distinct()
     prepare_workers()
     per_file = F.ceil(F.col("length") / range_bytes)
     total, most = files.agg(F.sum(per_file), F.max(per_file)).first()
@@ -92,12 +92,13 @@ def resolve_revisits(found: DataFrame, *columns: str) -> DataFrame:
     """Add `original`, the given columns of the response that a revisit refers to.
 
     A response is its own original, and a revisit whose response is not among the records gets null.
-    The records are read twice, so save them first.
+    Other columns pass through, but for an earlier `original`. The records are read twice, so save them first.
     """
-    own = F.when(F.col("record_type") != "revisit", F.struct(*columns))
+    own = F.when(F.col("record_type") != "revisit", F.struct(*map(column, columns)))
     responses = found.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"))
-    joined = lookup(found, responses.agg(F.min(own).alias("original")), "refers_to", spread_by="record_id")
-    return joined.select(*found.columns, F.coalesce(own, "original").alias("original"))
+    originals = responses.agg(F.min(own).alias("original"))
+    joined = attach(found, originals, refers_to=F.col("refers_to"), spread_by="record_id")
+    return joined.withColumn("original", F.coalesce(own, "original"))
 
 
 def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,12 +52,9 @@ def write_warc(
     Repeated rows give identical records. Other columns are ignored, and an empty table gives no file.
     """
     prepare_workers()
-    rows = pages.select(
-        F.struct(
-            column(id_col).cast("bigint").alias("id"), text_or_empty(url_col).alias("url")
-        ).alias("page"),
-        text_or_empty(html_col).cast("binary").alias("payload"),
-    ).withColumn("content", digest(F.col("payload")))
+    page = F.struct(column(id_col).cast("bigint").alias("id"), text_or_empty(url_col).alias("url"))
+    payload = text_or_empty(html_col).cast("binary")
+    rows = pages.select(page.alias("page"), payload.alias("payload"), digest(payload).alias("content"))
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     originals = copies.agg(F.max("page").alias("original"), F.count("*").alias("copies")).where("copies > 1")
     date = fetched_at.replace(tzinfo=fetched_at.tzinfo or UTC).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
