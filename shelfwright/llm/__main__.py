@@ -7,18 +7,24 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.llm import recipe
+from shelfwright.llm.alignment import align_tokens
+from shelfwright.llm.bpe import decode_ids, encode_texts
+from shelfwright.llm.clustering import cluster_vectors
 from shelfwright.llm.decontamination import drop_contaminated
 from shelfwright.llm.embedding_dedup import embedding_groups
 from shelfwright.llm.html_extraction import extract_main_text
+from shelfwright.llm.link_counts import count_links
 from shelfwright.llm.mixing import mix_sources
 from shelfwright.llm.pii.redaction import redact_pii
 from shelfwright.llm.quality import fit_quality_model
 from shelfwright.llm.sharding import write_shards
 from shelfwright.llm.simhash import drop_near_duplicates
 from shelfwright.llm.substring_dedup import remove_repeats
+from shelfwright.llm.vocabulary import TokenizerFile
 from shelfwright.llm.warc.reader import list_archives, read_warc
 from shelfwright.llm.warc.writer import write_warc
 from shelfwright.session import get_session
+from shelfwright.sinks.formats import write_table
 from shelfwright.sinks.versions import VersionedFolder, publish_table
 
 Arguments = argparse.Namespace
@@ -110,6 +116,45 @@ def _shard(spark: SparkSession, args: Arguments) -> None:
     write_shards(spark.read.parquet(args.input), args.output, args.max_bytes)
 
 
+@command("encode", tokenizer={"required": True, "help": "a byte-level BPE file"})
+def _encode(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace each text by its token IDs."""
+    return encode_texts(spark.read.parquet(args.input), TokenizerFile.read(args.tokenizer))
+
+
+@command("decode", tokenizer={"required": True, "help": "a byte-level BPE file"})
+def _decode(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace token IDs by their text."""
+    return decode_ids(spark.read.parquet(args.input), TokenizerFile.read(args.tokenizer)).drop("token_ids")
+
+
+@command(
+    "align",
+    tokenizers={"nargs": 2, "required": True, "metavar": ("A", "B")},
+    count={"action": "store_true", "help": "give figures on each text's links in place of its tokens"},
+)
+def _align(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace each text by its aligned tokens under two tokenizers."""
+    a, b = map(TokenizerFile.read, args.tokenizers)
+    aligned = align_tokens(spark.read.parquet(args.input), a, b).drop("text")
+    return count_links(aligned.drop("groups"), a, b) if args.count else aligned
+
+
+@command(
+    "cluster",
+    clusters={"type": int, "default": recipe.CLUSTERS},
+    dimensions={"type": int, "default": recipe.DIMENSIONS},
+    rounds={"type": int, "default": recipe.CLUSTER_ROUNDS},
+)
+def _cluster(spark: SparkSession, args: Arguments) -> None:
+    """Cluster embeddings, and publish the members and the centroids."""
+    vectors = spark.read.parquet(args.input)
+    found = cluster_vectors(vectors, args.clusters, args.dimensions, rounds=args.rounds)
+    with VersionedFolder(spark, args.output).publish() as version:
+        write_table(found.members, f"{version}/members")
+        write_table(found.summary(), f"{version}/centroids")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command and print where its output lies."""
     parser = argparse.ArgumentParser(prog="shelfwright.llm", description=__doc__)

@@ -28,6 +28,13 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+def bounds_of(sizes: np.ndarray) -> np.ndarray:
+    """The bounds, from 0 to the total, of items of these sizes laid end to end."""
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, out=bounds[1:])
+    return bounds
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it. The first always does."""
     differs = np.ones(len(values), dtype=bool)
@@ -57,6 +64,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between each two bounds, without a copy: the reverse of `flat_bytes`."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def windows(data: np.ndarray, dtype: str) -> np.ndarray:
     """A view with one value of `dtype` starting at every byte, padded with zeros at the end."""
     padded = np.concatenate([data, np.zeros(np.dtype(dtype).itemsize, np.uint8)])

@@ -16,6 +16,11 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def valid_text(name: str) -> Column:
+    """Like `text_or_empty`, with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def digest(value: Column) -> Column:
     """The first 128 bits of the SHA-256 of a text or of bytes."""
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))

@@ -2,14 +2,18 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwright.llm import recipe
+from shelfwright.llm.alignment import align_tokens
+from shelfwright.llm.bpe import decode_ids, encode_texts
+from shelfwright.llm.clustering import cluster_vectors
 from shelfwright.llm.decontamination import flag_contaminated
 from shelfwright.llm.embedding_dedup import embedding_groups
 from shelfwright.llm.frames import text_or_empty
 from shelfwright.llm.html_extraction import extract_main_text
+from shelfwright.llm.link_counts import LINK_FIGURES, count_links
 from shelfwright.llm.mixing import assign_mix, plan_mix
 from shelfwright.llm.pii.redaction import redact_pii
 from shelfwright.llm.pii.rules import KINDS
@@ -17,6 +21,7 @@ from shelfwright.llm.sharding import SHARD_COLUMNS, write_shards
 from shelfwright.llm.simhash import simhash_groups
 from shelfwright.llm.substring_dedup import remove_repeats
 from shelfwright.llm.tables import read_table
+from shelfwright.llm.vocabulary import TokenizerFile
 from shelfwright.llm.warc.reader import read_warc, resolve_revisits
 from shelfwright.llm.warc.writer import write_warc
 from shelfwright.sinks.filesystem import scratch_folder
@@ -119,6 +124,52 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align two tokenizers on every document, and weigh its links by how many documents share them."""
+    a = TokenizerFile.read(recipe.BYTE_TOKENIZER, tokenizer_dir)
+    b = TokenizerFile.read(recipe.PIECE_TOKENIZER, tokenizer_dir)
+    aligned = align_tokens(read_table(spark, folder, "documents"), a, b)
+    sizes = (F.size(f"{side}_ids").cast("bigint").alias(f"n_{side}") for side in "ab")
+    groups_sha256 = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = count_links(aligned.select("doc_id", "a_ids", "b_ids", *sizes, "n_groups", groups_sha256), a, b)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", *LINK_FIGURES, "groups_sha256")
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, and report digests of its tokens and of their text."""
+    tokenizer = TokenizerFile.read(recipe.BYTE_TOKENIZER, tokenizer_dir, special_tokens=True)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        _numbers_digest("token_ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        "reused_bytes",
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster the embeddings, and give each its cluster, its distance and how tight the clusters are."""
+    found = cluster_vectors(
+        read_table(spark, folder, "embeddings"),
+        recipe.CLUSTERS,
+        recipe.DIMENSIONS,
+        rounds=recipe.CLUSTER_ROUNDS,
+        scale=recipe.CLUSTER_SCALE,
+        seed=recipe.CLUSTER_SEED,
+    )
+    # The summary has one row per cluster, whatever the number of vectors.
+    inertia = F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia")
+    summary = found.summary().select("*", inertia, _numbers_digest("centroid").alias("centroid_sha256"))
+    return found.members.join(F.broadcast(summary), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256", "n_contenders"
+    )
+
+
+def _numbers_digest(numbers: str) -> Column:
+    return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), ","), 256)
+
+
 def _listed(spans: str) -> Column:
     return F.array_join(
         F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","

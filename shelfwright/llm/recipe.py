@@ -20,6 +20,15 @@ MAX_PASSES = 2
 
 SHARD_BYTES = 16 << 20
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
+DIMENSIONS = 64
+CLUSTERS = 40
+CLUSTER_ROUNDS = 5
+CLUSTER_SCALE = 256
+CLUSTER_SEED = 2
+
 
 def held_out() -> Column:
     """Whether a document's label is kept from the quality model, so that it can be tested on it."""

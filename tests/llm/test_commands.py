@@ -5,6 +5,7 @@ import subprocess
 import sys
 from pathlib import Path
 
+from shelfwright.llm import recipe
 from shelfwright.llm.__main__ import main
 from tests.comparison import published, published_table, rows
 from tests.llm.corpus import documents
@@ -15,12 +16,22 @@ def test_commands_read_each_others_results(spark, tmp_path):
     table = str(tmp_path / "pages")
     spark.createDataFrame(made, "doc_id bigint, source string, url string, html string").write.parquet(table)
     mix = "mix --weight a 1 --share 2 --max-passes 2"
-    for name, *options in map(str.split, ["extract", "redact", "dedup-texts", mix, "shard"]):
+    coding = [f"{step} --tokenizer {recipe.BYTE_TOKENIZER}" for step in ("encode", "decode")]
+    for name, *options in map(str.split, ["extract", "redact", "dedup-texts", *coding, mix, "shard"]):
         main([name, table, output := str(tmp_path / name), *options])
         table = str(published(output, "result"))
     assert rows(published_table(output, "shards"), "doc_id", "text") == [(1, "Ask [EMAIL] today")] * 2
 
 
+def test_alignment_and_clustering_publish_their_tables(spark, tmp_path, output):
+    table, made = str(tmp_path / "rows"), [(1, "to be", [0.0]), (2, "to", [1.0])]
+    spark.createDataFrame(made, "vec_id bigint, text string, embedding array<float>").write.parquet(table)
+    main(["align", table, output, "--count", "--tokenizers", recipe.BYTE_TOKENIZER, recipe.PIECE_TOKENIZER])
+    assert rows(published_table(output, "result"), "vec_id", "count_sum") == [(1, 3), (2, 2)]
+    main(["cluster", table, output, "--clusters", "1", "--dimensions", "1"])
+    assert rows(published_table(output, "centroids"), "n_members", "centroid") == [(2, [128])]
+
+
 def test_workers_need_no_copy_of_the_library(spark, tmp_path, output):
     documents(spark, [(1, "jo@mail.example")]).write.parquet(str(tmp_path / "docs"))
     script = f"""
