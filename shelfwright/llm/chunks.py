@@ -10,6 +10,8 @@ WINDOW = 16
 
 _BYTE_HASHES = scramble(np.arange(256, dtype=np.uint64) + GOLDEN).astype(np.uint32)
 _BASE = 0x01000193
+# Offsets that are hashed at a time, which keeps the arrays in the CPU cache.
+_STEP = 1 << 16
 
 
 def chunk_starts(data: np.ndarray, bounds: np.ndarray, mean_bytes: int) -> np.ndarray:
@@ -18,10 +20,11 @@ def chunk_starts(data: np.ndarray, bounds: np.ndarray, mean_bytes: int) -> np.nd
     A cut falls between two characters where the polynomial rolling hash of the last `WINDOW` bytes is
     small, unless it was so shortly before. So a passage is cut alike in every text that holds it.
     """
-    hashes, seen = _BYTE_HASHES[data[:-1]], 1
-    while seen < WINDOW:
-        hashes, seen = hashes[:-seen] * np.uint32(pow(_BASE, seen, 1 << 32)) + hashes[seen:], 2 * seen
-    cuts = np.flatnonzero(hashes <= 0xFFFFFFFF // mean_bytes) + WINDOW
+    small = np.zeros(len(data), bool)
+    for start in range(WINDOW, len(data), _STEP):
+        hashes = _rolling_hashes(data[:-1][start - WINDOW : start + _STEP - 1])
+        small[start : start + _STEP] = hashes <= 0xFFFFFFFF // mean_bytes
+    cuts = np.flatnonzero(small)
     text_starts = bounds[np.searchsorted(bounds, cuts, side="right") - 1]
     cuts = cuts[(cuts - text_starts >= WINDOW) & (data[cuts] & 0xC0 != 0x80)]
     return np.union1d(cuts[np.diff(cuts, prepend=0) >= WINDOW], bounds)
@@ -36,7 +39,9 @@ def repair_joins(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray, c
     exactly if each two neighbors are that of theirs.
     """
     offsets = bounds_of(vocabulary.token_sizes[chunks.ids])
-    stops = np.flatnonzero(np.isin(offsets, word_starts(data, bounds), kind="table"))
+    starts_word = np.zeros(len(data) + 1, bool)
+    starts_word[word_starts(data, bounds)] = True
+    stops = np.flatnonzero(starts_word[offsets])
     text_ends = np.searchsorted(offsets, bounds)
     joins = np.setdiff1d(chunks.bounds, text_ends)
     if not len(joins):
@@ -63,6 +68,14 @@ def repair_joins(vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray, c
     return Tokens(ids, np.searchsorted(bounds_of(vocabulary.token_sizes[ids]), bounds))
 
 
+def _rolling_hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of every `WINDOW` consecutive bytes, built by doubling."""
+    hashes, seen = _BYTE_HASHES.take(data), 1
+    while seen < WINDOW:
+        hashes, seen = hashes[:-seen] * np.uint32(pow(_BASE, seen, 1 << 32)) + hashes[seen:], 2 * seen
+    return hashes
+
+
 def _spliced(ids: np.ndarray, low: np.ndarray, high: np.ndarray, fresh: Tokens) -> np.ndarray:
     """Replace each of the separate, ascending stretches `ids[low:high]` by its fresh tokens."""
     stretches = Tokens(ids, np.concatenate([[0], np.column_stack([low, high]).ravel(), [len(ids)]]))

@@ -5,7 +5,7 @@ import os
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain, count, pairwise
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -16,11 +16,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shelfwright.llm.arrays import bounds_of, cut_bytes, flat_bytes, ranges
+from shelfwright.llm.byte_level import RankEncoder, entry_bytes, keeps_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# A worker remembers the tokens of at most this many words per tokenizer, none longer than so many letters.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_LENGTH = 40
 
 # SentencePiece writes a space as this character.
 _SPACE_MARK = "▁"
@@ -44,6 +42,11 @@ class Tokens(NamedTuple):
         """One list of IDs per text."""
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), pa.array(self.ids, pa.int32()))
 
+    def part(self, texts: slice) -> "Tokens":
+        """The tokens of some consecutive texts, without a copy."""
+        bounds = self.bounds[texts.start : texts.stop + 1]
+        return Tokens(self.ids[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def take(self, texts: np.ndarray) -> "Tokens":
         """The tokens of the texts with these numbers, in that order."""
         sizes = np.diff(self.bounds)[texts]
@@ -84,19 +87,17 @@ class Vocabulary(ABC):
         self.token_sizes = np.array([len(token) for token in token_bytes])
         spaced = flat_bytes(pa.array([b" " + token for token in token_bytes]))
         self._has_phrases = len(word_starts(*spaced)) > len(token_bytes) + 1
-        self._remembered: dict[str, bytes] = {}
 
     def __len__(self) -> int:
         return len(self.token_sizes)
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of non-null texts. Unless tokens can span words, each different word is encoded once."""
-        if self._has_phrases:
-            return self._encode_each(_strings(texts))
         data, bounds = flat_bytes(texts)
-        starts = word_starts(data, bounds)
+        starts = np.unique(bounds) if self._has_phrases else word_starts(data, bounds)
         words = cut_bytes(data, starts).dictionary_encode()
-        packed, ends = flat_bytes(self._packed_ids(_strings(words.dictionary)).take(words.indices))
+        ids, word_ends = self._encode_each(words.dictionary.cast(pa.large_string()))
+        packed, ends = flat_bytes(cut_bytes(ids.view(np.uint8), 4 * word_ends).take(words.indices))
         return Tokens(packed.view(np.int32), ends[np.searchsorted(starts, bounds)] // 4)
 
     def spell(self, tokens: Tokens) -> pa.Array:
@@ -104,22 +105,9 @@ class Vocabulary(ABC):
         data, ends = flat_bytes(self.token_bytes.take(tokens.ids))
         return cut_bytes(data, ends[tokens.bounds])
 
-    def _packed_ids(self, words: list[str]) -> pa.Array:
-        if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
-        found = list(map(self._remembered.get, words))
-        missing = [at for at, known in enumerate(found) if known is None]
-        ids, bounds = self._encode_each([words[at] for at in missing])
-        packed = ids.tobytes()
-        for at, (start, stop) in zip(missing, pairwise((4 * bounds).tolist())):
-            found[at] = packed[start:stop]
-            if len(words[at]) <= REMEMBERED_LENGTH:
-                self._remembered[words[at]] = found[at]
-        return pa.array(found, pa.large_binary())
-
     @abstractmethod
-    def _encode_each(self, texts: list[str]) -> Tokens:
-        """Ask the tokenizer's own library."""
+    def _encode_each(self, texts: pa.Array) -> Tokens:
+        """Encode every text on its own."""
 
 
 class _ByteLevel(Vocabulary):
@@ -128,21 +116,28 @@ class _ByteLevel(Vocabulary):
         tokenizer.no_padding()
         tokenizer.no_truncation()
         tokenizer.encode_special_tokens = not file.special_tokens
-        alphabet, entries = _byte_alphabet(), tokenizer.get_vocab()
-        if not (_keeps_bytes(tokenizer) and alphabet.keys() <= entries.keys()):
+        described = json.loads(file.content)
+        if not keeps_bytes(described):
             raise ValueError("only byte-level BPE tokenizers that leave the text unchanged are supported")
-        tokens = [b""] * (max(entries.values()) + 1)
-        for entry, number in entries.items():
-            spelled = list(map(alphabet.get, entry))
-            tokens[number] = entry.encode() if None in spelled else bytes(spelled)
-        super().__init__(tokens)
-
-    def _encode_each(self, texts: list[str]) -> Tokens:
-        # One call on all texts is three times as fast as one each, and their sizes tell them apart.
-        (found,) = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, np.int32)
-        text_ends = flat_bytes(pa.array(texts, pa.large_string()))[1]
-        return Tokens(ids, np.searchsorted(bounds_of(self.token_sizes[ids]), text_ends))
+        numbers = range(max(tokenizer.get_vocab().values()) + 1)
+        super().__init__([entry_bytes(tokenizer.id_to_token(number) or "") for number in numbers])
+        self._quick = RankEncoder.like(tokenizer, described)
+
+    def _encode_each(self, texts: pa.Array) -> Tokens:
+        if not self._quick:
+            return self._ask_library(texts)
+        suited = self._quick.suits(texts)
+        plain = texts.filter(suited)
+        ids = self._quick.encode(plain)
+        tokens = Tokens(ids, np.searchsorted(bounds_of(self.token_sizes[ids]), flat_bytes(plain)[1]))
+        if suited.all():
+            return tokens
+        places = np.where(suited, np.cumsum(suited), len(plain) + np.cumsum(~suited)) - 1
+        return tokens.followed_by(self._ask_library(texts.filter(~suited))).take(places)
+
+    def _ask_library(self, texts: pa.Array) -> Tokens:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in _list(texts))
+        return _flattened([encoding.ids for encoding in encodings])
 
 
 class _Pieces(Vocabulary):
@@ -156,10 +151,8 @@ class _Pieces(Vocabulary):
             return bytes([int(piece.strip("<>"), 16)])
         return piece.replace(_SPACE_MARK, " ").encode()
 
-    def _encode_each(self, texts: list[str]) -> Tokens:
-        lists = self._model.encode(texts, num_threads=1) if texts else []
-        sizes = np.fromiter(map(len, lists), np.int64)
-        return Tokens(np.fromiter(chain.from_iterable(lists), np.int32), bounds_of(sizes))
+    def _encode_each(self, texts: pa.Array) -> Tokens:
+        return _flattened(self._model.encode(_list(texts), num_threads=1) if len(texts) else [])
 
 
 def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -181,25 +174,6 @@ def _load(file: TokenizerFile) -> Vocabulary:
     return _ByteLevel(file) if file.content.startswith(b"{") else _Pieces(file)
 
 
-def _keeps_bytes(tokenizer: Tokenizer) -> bool:
-    """Whether the tokens always spell the text, and no added token reaches beyond one word."""
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
-        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and not any(set(token.content) & set(" \n.,") for token in added)
-    )
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary: invisible bytes are moved above U+00FF."""
-    spare = count(256)
-    visible = (chr(byte).isprintable() and byte != ord(" ") for byte in range(256))
-    return {chr(byte if own else next(spare)): byte for byte, own in enumerate(visible)}
-
-
 @lru_cache(maxsize=1)
 def _blank_endings() -> np.ndarray:
     """By the last two bytes before an offset, whether a tokenizer may see white space there."""
@@ -210,5 +184,10 @@ def _blank_endings() -> np.ndarray:
     return endings
 
 
-def _strings(texts: pa.Array) -> list[str]:
-    return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+def _list(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _flattened(lists: list[list[int]]) -> Tokens:
+    sizes = np.fromiter(map(len, lists), np.int64)
+    return Tokens(np.fromiter(chain.from_iterable(lists), np.int32), bounds_of(sizes))

@@ -1,5 +1,6 @@
 """Encoding by shared chunks gives exactly the tokens of the whole text."""
 
+import json
 from collections import Counter
 from hashlib import sha256
 from itertools import pairwise
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from shelfwright.llm import queries, vocabulary
+from shelfwright.llm import queries
 from shelfwright.llm.arrays import cut_bytes, flat_bytes
 from shelfwright.llm.bpe import assemble, decode_ids, encode_texts
 from shelfwright.llm.chunks import WINDOW, chunk_starts, repair_joins
@@ -50,17 +51,25 @@ def repaired(file, texts, random):
 
 @settings(deadline=None, max_examples=300)
 @given(strategies.lists(hard_texts, max_size=4))
-def test_encoding_word_by_word_equals_both_libraries(texts):
+def test_encoding_equals_both_libraries(texts):
     found = byte_file(True).load().encode(pa.array(texts, pa.string()))
     assert found.to_arrow().to_pylist() == [library_ids(byte_file(True), text) for text in texts]
     found = piece_file().load().encode(pa.array([text and f" {text}" for text in texts], pa.string()))
     assert found.to_arrow().to_pylist() == [library_pieces().encode(text) for text in texts]
 
 
-def test_a_full_word_memory_is_emptied_without_harm(monkeypatch):
-    monkeypatch.setattr(vocabulary, "REMEMBERED_WORDS", 10)
-    for text in (prose(1, 200), prose(2, 200), "x" * 500):
-        assert byte_file().load().encode(pa.array([text])).ids.tolist() == library_ids(byte_file(), text)
+def test_every_character_and_endless_words_are_split_as_the_library_does():
+    characters = "".join(map(chr, [*range(0x3400), *range(0x3400, 0x110000, 37)])).encode(errors="ignore")
+    texts = ["".join(f"{sign}'s  {sign}." for sign in characters.decode()), " " * 10**6 + "x", "ab" * 10**5]
+    found = byte_file().load().encode(pa.array(texts))
+    assert found.to_arrow().to_pylist() == [library_ids(byte_file(), text) for text in texts]
+
+
+def test_merges_that_ranks_cannot_express_are_left_to_the_library():
+    described = json.loads(byte_file().content)["model"]
+    shuffled = altered(byte_file(), model=described | {"merges": described["merges"][:999][::-1]})
+    text = prose(1, 99)
+    assert shuffled.load().encode(pa.array([text])).ids.tolist() == library_ids(shuffled, text)
 
 
 @settings(deadline=None, max_examples=300)
