@@ -136,8 +136,8 @@ def _decode(spark: SparkSession, args: Arguments) -> DataFrame:
 def _align(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace each text by its aligned tokens under two tokenizers."""
     a, b = map(TokenizerFile.read, args.tokenizers)
-    aligned = align_tokens(spark.read.parquet(args.input), a, b).drop("text")
-    return count_links(aligned.drop("groups"), a, b) if args.count else aligned
+    docs = spark.read.parquet(args.input)
+    return count_links(docs, a, b, "n_groups") if args.count else align_tokens(docs, a, b).drop("text")
 
 
 @command(

@@ -4,6 +4,7 @@ Offsets at which a token of each ends cut the text into *groups*. A *link* is a
 of B whose bytes overlap. `link_counts` weighs the links by how common they are in the corpus.
 """
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -11,13 +12,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfwright.llm.arrays import bounds_of, cut_bytes, flat_bytes, text_slices
+from shelfwright.llm.arrays import bounds_of, cut_bytes, flat_bytes, weighted_slices
 from shelfwright.llm.frames import column, valid_text, with_fields
-from shelfwright.llm.vocabulary import TokenizerFile, Tokens, Vocabulary
+from shelfwright.llm.vocabulary import ENCODING_BYTES, TokenizerFile, Tokens, Vocabulary
 from shelfwright.llm.workers import prepare_workers
 
-_FIELDS = {"a_ids": "array<int>", "b_ids": "array<int>", "n_groups": "bigint", "groups": "string"}
+# Texts are aligned about this many tokens at a time, and never more texts than that.
+SLICE_TOKENS = 1 << 16
+
+_IDS = pa.list_(pa.int32())
+ALIGNMENT = pa.struct({"a_ids": _IDS, "b_ids": _IDS, "n_groups": pa.int64(), "groups": pa.string()})
+
 _A_ENDS, _B_ENDS, _BOTH_END = 1, 2, 3
 # What follows an ID: inside a side, after a group's A side, after its B side, and at the end of the text.
 _SEPARATORS = (",", "|", ";", "")
@@ -35,13 +42,26 @@ def align_tokens(docs: DataFrame, a: TokenizerFile, b: TokenizerFile, *, text_co
     """
     prepare_workers()
 
-    @F.arrow_udf(", ".join(map(" ".join, _FIELDS.items())))
+    @F.arrow_udf(from_arrow_type(ALIGNMENT))
     def aligned(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_align(texts[part], a.load(), b.load()) for part in text_slices(texts)])
+        return pa.concat_arrays([found for _, found in aligned_slices(texts, a.load(), b.load())])
 
-    spaced = F.when(column(text_col) != "", F.concat(F.lit(" "), valid_text(text_col))).otherwise("")
     # Marked so that Spark does not encode again for a filter on one of the fields.
-    return with_fields(docs, aligned.asNondeterministic()(spaced), *_FIELDS)
+    return with_fields(docs, aligned.asNondeterministic()(spaced_text(text_col)), *ALIGNMENT.names)
+
+
+def spaced_text(text_col: str) -> Column:
+    """What is encoded: a space and the text, or nothing for a null or empty one."""
+    return F.when(column(text_col) != "", F.concat(F.lit(" "), valid_text(text_col))).otherwise("")
+
+
+def aligned_slices(texts: pa.Array, a: Vocabulary, b: Vocabulary) -> Iterator[tuple[slice, pa.StructArray]]:
+    """Yield consecutive slices of a task's spaced texts, each with the `ALIGNMENT` of its texts."""
+    for many in weighted_slices(pc.binary_length(texts).to_numpy(), ENCODING_BYTES):
+        by_a, by_b = a.encode(texts[many]), b.encode(texts[many])
+        for few in weighted_slices(np.diff(by_a.bounds) + 1, SLICE_TOKENS):
+            found = _align(texts[many][few], by_a.part(few), by_b.part(few), a, b)
+            yield slice(many.start + few.start, many.start + few.stop), found
 
 
 def parse_groups(groups: Column) -> Column:
@@ -68,9 +88,8 @@ def _token_ends(a_sizes: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
     return ends[np.flatnonzero(ends != 0)]
 
 
-def _align(texts: pa.Array, first: Vocabulary, second: Vocabulary) -> pa.StructArray:
+def _align(texts: pa.Array, a: Tokens, b: Tokens, first: Vocabulary, second: Vocabulary) -> pa.StructArray:
     texts = texts.cast(pa.large_binary())
-    a, b = first.encode(texts), second.encode(texts)
     exact = pc.and_(pc.equal(first.spell(a), texts), pc.equal(second.spell(b), texts))
     if exact.false_count:
         a, b = (_only(tokens, exact.to_numpy(zero_copy_only=False)) for tokens in (a, b))
@@ -79,7 +98,7 @@ def _align(texts: pa.Array, first: Vocabulary, second: Vocabulary) -> pa.StructA
     b_last = np.flatnonzero(ends.compress(ends != _A_ENDS) == _BOTH_END)
     n_groups = np.diff(np.searchsorted(a_last, a.bounds))
     groups = _written(a, b, a_last, b_last, _numerals(max(len(first), len(second))))
-    return pa.StructArray.from_arrays([a.to_arrow(), b.to_arrow(), n_groups, groups], list(_FIELDS))
+    return pa.StructArray.from_arrays([a.to_arrow(), b.to_arrow(), n_groups, groups], ALIGNMENT.names)
 
 
 def _only(tokens: Tokens, kept: np.ndarray) -> Tokens:

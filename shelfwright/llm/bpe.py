@@ -20,14 +20,11 @@ from pyspark.sql import functions as F
 from shelfwright.llm.arrays import cut_bytes, flat_bytes, text_slices, weighted_slices
 from shelfwright.llm.chunks import chunk_starts, repair_joins
 from shelfwright.llm.frames import column, digest, row_key, valid_text
-from shelfwright.llm.vocabulary import TokenizerFile, Tokens, Vocabulary
+from shelfwright.llm.vocabulary import ENCODING_BYTES, TokenizerFile, Tokens, Vocabulary
 from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import lookup
 from shelfwright.sinks.scratch import Scratch, materialize
 
-# Texts are encoded about this many bytes at a time. The more at once, the more of their words repeat.
-ASSEMBLY_BYTES = 1 << 20
-
 
 def encode_texts(
     docs: DataFrame,
@@ -143,7 +140,7 @@ def _assembled(packed: Column, known: Column, tokenizer: TokenizerFile, chunk_by
         frames, unpack = packed.to_pylist(), zstandard.ZstdDecompressor().decompress
         sizes = np.fromiter(map(zstandard.frame_content_size, frames), np.int64)
         encode = partial(assemble, tokenizer.load(), chunk_bytes=chunk_bytes)
-        parts = weighted_slices(sizes, ASSEMBLY_BYTES)
+        parts = weighted_slices(sizes, ENCODING_BYTES)
         return pa.concat_arrays([encode(pa.array(map(unpack, frames[part])), known[part]) for part in parts])
 
     # Marked so that Spark does not encode again for every use of the tokens.

@@ -22,15 +22,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwright.llm.alignment import links
-from shelfwright.llm.arrays import changes, weighted_slices
+from shelfwright.llm.alignment import ALIGNMENT, aligned_slices, links, spaced_text
+from shelfwright.llm.arrays import changes
 from shelfwright.llm.frames import column
 from shelfwright.llm.vocabulary import TokenizerFile, Tokens
 from shelfwright.llm.workers import prepare_workers
@@ -49,46 +48,44 @@ _COUNTED_PAIR = struct.Struct("=qq")
 # `pairs` holds each pair with its number of documents, `repeats` its number of records, and `places`
 # the records' documents. `row_no` is that of the block's first document.
 _PACKED = dict.fromkeys(("pairs", "repeats", "places"), pa.binary())
-_RUN = pa.schema({"row_no": pa.int64(), "radix": pa.int32()} | _PACKED)
+_RUN = pa.struct({"row_no": pa.int64(), "radix": pa.int32()} | _PACKED)
 
 
 def count_links(
-    aligned: DataFrame,
+    docs: DataFrame,
     a: TokenizerFile,
     b: TokenizerFile,
-    *,
+    *derived: Column | str,
+    text_col: str = "text",
     block_records: int = 1 << 21,
     radix_bits: int = 5,
     fan_in: int = 64,
 ) -> DataFrame:
-    """Replace the `a_ids` and `b_ids` of `align_tokens` by three figures on each row's links.
+    """Align each text as `align_tokens` does, and replace it by three figures on its links.
 
     A pair of IDs has as its count the number of rows that link it. `n_links` is the number of a row's
     links, `count_sum` the sum of their counts, and `n_best` the number of those whose count is the
-    highest of their A ID, ties included. The other settings bound memory and never change a figure.
+    highest of their A ID, ties included. The alignments are several times as large as the corpus, so only
+    the columns `derived` from theirs are kept. The other settings bound memory and change no figure.
 
     A row without tokens has zeros. Every row is a document, repeated ones too, and one with more links
-    than `block_records` is a block of its own. An empty table gives no rows. Other columns pass through
-    unless they have a figure's name; they are stored and shuffled once, so drop the wide ones first.
+    than `block_records` just makes its block larger. Other columns pass through unless they are named
+    like a figure or a column of the alignment, and an empty table gives no rows.
     """
-    sizes = a.load().token_sizes, b.load().token_sizes
     if block_records < 1 or fan_in < 2 or not 0 <= radix_bits <= _MAX_RADIX_BITS:
         raise ValueError(f"blocks need a record, merges two runs, and a radix 0 to {_MAX_RADIX_BITS} bits")
-    if max(map(len, sizes)) > 1 << _ID_BITS:
-        raise ValueError(f"a tokenizer may have at most {1 << _ID_BITS} IDs")
     prepare_workers()
-    others = aligned.drop("a_ids", "b_ids", *LINK_FIGURES).columns
-    kept = {f"kept_{at}": name for at, name in enumerate(others)}
-    numbered = aligned.select(
-        F.monotonically_increasing_id().alias("row_no"),
-        "a_ids",
-        "b_ids",
-        *(column(name).alias(alias) for alias, name in kept.items()),
-    )
-    schema = StructType([*from_arrow_schema(_RUN), *numbered.schema.toNullable()[3:]])
-    with Scratch(aligned.sparkSession, "links") as scratch:
-        spill = _Spiller(*sizes, block_records, radix_bits)
-        spilled = scratch.save(numbered.mapInArrow(spill, schema), "runs")
+    others = docs.drop(text_col, *ALIGNMENT.names, *LINK_FIGURES).schema
+    given = F.monotonically_increasing_id(), spaced_text(text_col), *map(column, others.names)
+    numbered = docs.select(*(value.alias(str(at)) for at, value in enumerate(given)))
+    holder = "_" * (1 + max(map(len, docs.columns)))
+    own = from_arrow_schema(pa.schema([(holder, _RUN), *ALIGNMENT]))
+    spill = _Spiller(a, b, block_records, radix_bits)
+    wide = numbered.mapInArrow(spill, StructType([*own, *others.toNullable()]))
+    narrow = wide.select(holder, *map(column, others.names), *derived)
+    kept = [f"kept_{at}" for at in range(1, len(narrow.columns))]
+    with Scratch(docs.sparkSession, "links") as scratch:
+        spilled = scratch.save(narrow.toDF("run", *kept).select("run.*", *kept), "runs")
         runs = spilled.where(F.col("radix").isNotNull()).select(*_RUN.names)
         merges = max(1, ceil(runs.select("row_no").distinct().count() / fan_in))
         runs = runs.withColumn("merge", F.pmod(F.xxhash64("row_no"), F.lit(merges)))
@@ -101,7 +98,7 @@ def count_links(
         figures = shares.groupBy("row_no").agg(*(F.sum(name).alias(name) for name in LINK_FIGURES))
         rows = spilled.where(F.col("radix").isNull()).join(figures, "row_no", "left")
         counted = rows.select(*kept, *(F.coalesce(name, F.lit(0)).alias(name) for name in LINK_FIGURES))
-        return materialize(counted, "link-figures").toDF(*others, *LINK_FIGURES)
+        return materialize(counted, "link-figures").toDF(*narrow.columns[1:], *LINK_FIGURES)
 
 
 def merge_runs(runs: Iterable[bytes]) -> bytes:
@@ -117,49 +114,45 @@ def merge_runs(runs: Iterable[bytes]) -> bytes:
 
 @dataclass(frozen=True)
 class _Spiller:
-    """Turns a task's rows into runs, and passes the rows on without their tokens and without a radix."""
+    """Turns a task's numbered texts into runs, and passes each row on, aligned and without a radix."""
 
-    a_sizes: np.ndarray
-    b_sizes: np.ndarray
+    a: TokenizerFile
+    b: TokenizerFile
     block_records: int
     radix_bits: int
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, first = [], 0
-        for rows in self._slices(batches):
-            others = rows.drop_columns(["a_ids", "b_ids"])
-            schema = pa.schema(field.with_nullable(True) for field in [*_RUN, *others.schema.remove(0)])
-            numbers = rows["row_no"].to_numpy()
-            if block and (sum(map(len, block)) >= self.block_records or (numbers[-1] - first) >> _PLACE_BITS):
-                yield _padded(self._runs(block, first), schema)
-                block = []
-            first = first if block else numbers[0]
-            block.append(self._records(rows, numbers - first))
-            yield _padded(others, schema)
+        if max(len(self.a.load()), len(self.b.load())) > 1 << _ID_BITS:
+            raise ValueError(f"a tokenizer may have at most {1 << _ID_BITS} IDs")
+        block, first, columns = [], 0, []
+        for row_numbers, texts, *others in (batch.columns for batch in batches):
+            for part, aligned in aligned_slices(texts, self.a.load(), self.b.load()):
+                numbers = row_numbers[part].to_numpy()
+                columns = [*aligned.flatten(), *(other[part] for other in others)]
+                if sum(map(len, block)) >= self.block_records or (numbers[-1] - first) >> _PLACE_BITS:
+                    yield _output(self._runs(block, first), columns, blank=True)
+                    first = numbers[0]
+                block.append(self._records(aligned, numbers - first))
+                yield _output([{"row_no": number} for number in numbers], columns)
         if block:
-            yield _padded(self._runs(block, first), schema)
+            yield _output(self._runs(block, first), columns, blank=True)
 
-    def _slices(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        limit = min(self.block_records, 1 << _PLACE_BITS)
-        for batch in batches:
-            weights = pc.list_value_length(batch["a_ids"]).fill_null(0).to_numpy() + 1
-            yield from (batch[part] for part in weighted_slices(weights, limit))
-
-    def _records(self, rows: pa.RecordBatch, places: np.ndarray) -> np.ndarray:
-        a, b = Tokens.from_arrow(rows["a_ids"]), Tokens.from_arrow(rows["b_ids"])
+    def _records(self, aligned: pa.StructArray, places: np.ndarray) -> np.ndarray:
+        a, b = Tokens.from_arrow(aligned.field("a_ids")), Tokens.from_arrow(aligned.field("b_ids"))
         a_ids, b_ids = a.ids.astype(np.int64), b.ids.astype(np.int64)
-        in_a, in_b = links(self.a_sizes[a_ids], self.b_sizes[b_ids])
+        in_a, in_b = links(self.a.load().token_sizes[a_ids], self.b.load().token_sizes[b_ids])
         led = (a_ids & (1 << self.radix_bits) - 1) << _ID_BITS | a_ids
         a_part = led << _ID_BITS + _PLACE_BITS | np.repeat(places, np.diff(a.bounds))
         return a_part[in_a] | (b_ids << _PLACE_BITS)[in_b]
 
-    def _runs(self, block: list[np.ndarray], first: int) -> pa.RecordBatch:
-        records = np.concatenate(block)
+    def _runs(self, block: list[np.ndarray], first: int) -> list[dict]:
+        """Sort and compress a block's records, and empty it."""
+        records = np.concatenate([np.empty(0, np.int64), *block])
+        block.clear()
         records.sort()
         radixes = np.arange(1, 1 << self.radix_bits) << 2 * _ID_BITS + _PLACE_BITS
         parts = enumerate(np.split(records, np.searchsorted(records, radixes)))
-        runs = [{"row_no": first, "radix": radix, **_run(part)} for radix, part in parts if len(part)]
-        return pa.RecordBatch.from_pylist(runs, _RUN)
+        return [{"row_no": first, "radix": radix, **_run(part)} for radix, part in parts if len(part)]
 
 
 def _run(records: np.ndarray) -> dict[str, bytes]:
@@ -219,11 +212,10 @@ def _unpacked(run: bytes, dtype: type) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(run), dtype)
 
 
-def _padded(batch: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
-    """A batch with nulls for the columns of the schema that it lacks."""
-    given = dict(zip(batch.column_names, batch.columns))
-    columns = [given.get(field.name, pa.nulls(len(batch), field.type)) for field in schema]
-    return pa.record_batch(columns, schema)
+def _output(runs: list[dict], columns: list[pa.Array], blank: bool = False) -> pa.RecordBatch:
+    """Rows of the spill: each run with the columns, or with nulls of their types."""
+    beside = [pa.nulls(len(runs), values.type) for values in columns] if blank else columns
+    return pa.record_batch([pa.array(runs, _RUN), *beside], [str(at) for at in range(1 + len(columns))])
 
 
 def _each_below(count: int) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwright.llm import recipe
-from shelfwright.llm.alignment import align_tokens
 from shelfwright.llm.bpe import decode_ids, encode_texts
 from shelfwright.llm.clustering import cluster_vectors
 from shelfwright.llm.decontamination import flag_contaminated
@@ -128,10 +127,10 @@ def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | N
     """Align two tokenizers on every document, and weigh its links by how many documents share them."""
     a = TokenizerFile.read(recipe.BYTE_TOKENIZER, tokenizer_dir)
     b = TokenizerFile.read(recipe.PIECE_TOKENIZER, tokenizer_dir)
-    aligned = align_tokens(read_table(spark, folder, "documents"), a, b)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
     sizes = (F.size(f"{side}_ids").cast("bigint").alias(f"n_{side}") for side in "ab")
     groups_sha256 = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    counted = count_links(aligned.select("doc_id", "a_ids", "b_ids", *sizes, "n_groups", groups_sha256), a, b)
+    counted = count_links(docs, a, b, *sizes, "n_groups", groups_sha256)
     return counted.select("doc_id", "n_a", "n_b", "n_groups", *LINK_FIGURES, "groups_sha256")
 
 

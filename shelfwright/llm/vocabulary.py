@@ -19,6 +19,8 @@ from shelfwright.llm.arrays import bounds_of, cut_bytes, flat_bytes, ranges
 from shelfwright.llm.byte_level import RankEncoder, entry_bytes, keeps_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+# Texts are best encoded about this many bytes at a time: the more at once, the more of their words repeat.
+ENCODING_BYTES = 1 << 20
 
 # SentencePiece writes a space as this character.
 _SPACE_MARK = "▁"

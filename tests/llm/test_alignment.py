@@ -58,8 +58,7 @@ def plain_figures(texts):
 
 
 def counted(docs, **settings):
-    aligned = align_tokens(docs, byte_file(), piece_file()).drop("text", "groups")
-    return count_links(aligned, byte_file(), piece_file(), **settings)
+    return count_links(docs, byte_file(), piece_file(), **settings)
 
 
 def test_groups_equal_the_plain_ones_and_need_no_shuffle(spark):
