@@ -2,8 +2,8 @@
 
 The vector-approximation file (Weber, Schek and Blott, 1998) keeps for each component only the number
 of its *cell*, a few bits. Two lookup tables per round turn a vector's cells into an interval for its
-distance to every centroid. Python sees nothing but the cells. A full vector is compared, in the JVM,
-only if several intervals overlap, and then only with those centroids.
+distance to every centroid. Only if several intervals overlap is the full vector fetched for a second
+step, which compares it with just those centroids.
 
 Cells and vectors are two columns of one stored table, so fetching a vector needs no join, and a round
 shuffles only each task's sums. All arithmetic is on integers: no result depends on the partitioning.
@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import bounds_of, cut_bytes, flat_bytes
+from shelfwright.llm.arrays import bounds_of, changes, cut_bytes, flat_bytes
 from shelfwright.llm.frames import column
 from shelfwright.llm.workers import prepare_workers
 from shelfwright.sinks.scratch import Scratch, materialize
 
-# Intervals that are summed up at a time, which keeps them in the CPU cache.
-_INTERVALS = 1 << 14
+# Intervals, or components, that are worked on at a time, which keeps them in the CPU cache.
+_STEP_CELLS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -126,8 +126,7 @@ def cluster_vectors(
             before, centroids = centroids, _means(_assigned(stored, grid, centroids), centroids)
             if np.array_equal(before, centroids):
                 break
-        distance = _distance(_literal(centroids)[F.col("cluster")]).alias("distance")
-        members = _assigned(stored, grid, centroids).select("id", "cluster", distance, "n_contenders")
+        members = _assigned(stored, grid, centroids, measure=True).drop("point")
         return Clustering(centroids, materialize(members, "members").withColumnRenamed("id", id_col))
 
 
@@ -149,22 +148,43 @@ def _compressed(point: Column, grid: CellGrid) -> Column:
     return compressed(point)
 
 
-def _assigned(stored: DataFrame, grid: CellGrid, centroids: np.ndarray) -> DataFrame:
-    """Add each point's nearest `cluster`, and its `n_contenders`."""
+def _assigned(stored: DataFrame, grid: CellGrid, centroids: np.ndarray, measure: bool = False) -> DataFrame:
+    """Each point's nearest `cluster` and `n_contenders`. To `measure` every `distance`, all are fetched."""
 
     @F.arrow_udf("array<int>")
     def screened(packed: pa.Array) -> pa.Array:
         cells, tables = grid.cells(flat_bytes(packed)[0].reshape(len(packed), -1)), grid.tables(centroids)
-        step = max(1, _INTERVALS // len(centroids))
+        step = max(1, _STEP_CELLS // len(centroids))
         left = np.vstack([contenders(cells[at : at + step], tables) for at in range(0, len(cells), step)])
         bounds, numbers = bounds_of(left.sum(axis=1)), left.nonzero()[1]
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(numbers, pa.int32()))
 
-    table, left = _literal(centroids), F.col("contenders")
-    compared = F.transform(left, lambda number: F.struct(_distance(table[number]), number.alias("cluster")))
-    nearest = F.when(F.size(left) == 1, left[0]).otherwise(F.array_min(compared)["cluster"])
-    screened_points = stored.withColumn("contenders", screened("cells"))
-    return screened_points.withColumns({"cluster": nearest, "n_contenders": F.size(left)})
+    @F.arrow_udf("cluster int, distance bigint")
+    def compared(points: pa.Array, left: pa.Array) -> pa.Array:
+        return _nearest(points, left, centroids)
+
+    count = F.size("left").alias("n_contenders")
+    fetched = F.when(F.lit(measure) | (count > 1), F.col("point"))
+    # Marked so that Spark does not screen once more inside the second step.
+    screen = stored.withColumn("left", screened.asNondeterministic()("cells"))
+    cluster = F.coalesce("exact.cluster", F.col("left")[0]).alias("cluster")
+    exact = screen.withColumn("exact", compared(fetched, "left"))
+    return exact.select("id", "point", cluster, "exact.distance", count)
+
+
+def _nearest(points: pa.Array, left: pa.Array, centroids: np.ndarray) -> pa.Array:
+    """The nearest of each point's contenders and its distance, or null if the point was not fetched."""
+    fetched = points.is_valid().to_numpy(zero_copy_only=False)
+    vectors, left = points.flatten().to_numpy().reshape(-1, centroids.shape[1]), left.filter(fetched)
+    owners, numbers = left.value_parent_indices().to_numpy(), left.flatten().to_numpy()
+    distances, step = np.empty(len(numbers), np.int64), max(1, _STEP_CELLS // centroids.shape[1])
+    for at in range(0, len(numbers), step):
+        gaps = vectors[owners[at : at + step]] - centroids[numbers[at : at + step]]
+        distances[at : at + step] = np.einsum("ij,ij->i", gaps, gaps)
+    best = np.lexsort((distances, owners))[changes(owners)]
+    cluster, distance = np.zeros(len(points), np.int32), np.zeros(len(points), np.int64)
+    cluster[fetched], distance[fetched] = numbers[best], distances[best]
+    return pa.StructArray.from_arrays([cluster, distance], ["cluster", "distance"], mask=pa.array(~fetched))
 
 
 def _means(assigned: DataFrame, centroids: np.ndarray) -> np.ndarray:
@@ -177,11 +197,6 @@ def _means(assigned: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return moved
 
 
-def _distance(centroid: Column) -> Column:
-    gaps = F.zip_with("point", centroid, lambda x, y: x - y)
-    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: total + gap * gap)
-
-
 def _literal(centroids: np.ndarray) -> Column:
     # One JSON text is folded into a constant, where a nested list would be built value by value.
     return F.from_json(F.lit(json.dumps(centroids.tolist())), "array<array<bigint>>")
