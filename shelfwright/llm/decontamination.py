@@ -6,10 +6,12 @@ Seeds of both sides are joined on their hash, and the words around each hit are
 
 Many items may share a seed, as in "which of the following statements is true". A hit on such a seed
 does not meet all of them. An overlap either includes a word that is rare at its place beside the seed,
-and is looked up by that word, or consists of common words alone, in which the items are merged.
+and is looked up by that word, or consists of common words alone, in which the items' passages are
+merged. A table from passages to items keeps every link, and documents that overlap the same passages
+are counted through it together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import GOLDEN, flat_bytes, hash_spans, scramble, text_slices, token_spans
-from shelfwright.llm.frames import attach, row_key, text_or_empty
+from shelfwright.llm.frames import attach, digest, row_key, text_or_empty
 from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import flag_matches, lookup
 from shelfwright.sinks.scratch import Scratch, materialize
@@ -34,11 +36,13 @@ SEED_BATCH = 1 << 16
 RARE_PASSAGES = 16
 
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-_WIDE_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
+# A character that is a word of its own, or one beyond ASCII that separates words.
+_WIDE_BOUNDARY = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7f\pL\pM\pN]"
 # Each seed sets the bits of its screen word that these groups of six hash bits name.
 _PROBE_SHIFTS = (0, 6, 12, 18)
 # Stand for the places outside a text. Word hashes are not negative, so neither matches anything.
 _OUTSIDE_DOCUMENT, _OUTSIDE_ITEM = -1, -2
+_ENTRY = ("seed", "item_around", "needed", "passage")
 
 
 def _places(mask: str) -> list[int]:
@@ -67,6 +71,11 @@ class SpacedSeeds:
             if not any(placement.isdisjoint(swapped) for placement in placements):
                 raise ValueError(f"the masks would miss substitutions at the positions {swapped}")
 
+    @property
+    def shortest(self) -> int:
+        """The fewest words that a mask fits. An item with fewer is one seed of all its words."""
+        return min(map(len, self.masks))
+
 
 def flag_contaminated(
     docs: DataFrame,
@@ -78,16 +87,18 @@ def flag_contaminated(
 ) -> DataFrame:
     """Mark the documents that overlap an item (`item_id`, `text`) of the benchmark.
 
-    Adds `contaminated`, `n_items` and `first_item_id` (a passage that items share counts for the
-    smallest ID), and `first_word` and `last_word`, the range of the verified hits. Words are runs of
-    letters and digits, compared in lower case. An item with fewer words than an overlap needs must
-    occur in full, and one shorter than every mask is no evidence and matches nothing.
+    Adds `contaminated`, the number of different items as `n_items`, `first_item_id`, and `first_word`
+    and `last_word`, the range of the verified hits. Words are runs of letters and digits, compared in
+    lower case, and each Chinese or Japanese character is one. An item with fewer words than an overlap
+    needs must occur in full, however short it is; leave out items that are too common to be a leak.
 
-    Null and empty texts match nothing. IDs on both sides may be null or repeated, and each row is
-    judged by its own text. Other columns pass through unless they have an added column's name. An
-    empty benchmark flags nothing, and an empty corpus gives no rows.
+    Null and empty texts match nothing, and very long ones are searched whole. IDs on both sides may be
+    null or repeated, and each row is judged by its own text. Other columns pass through unless they have
+    an added column's name. An empty benchmark flags nothing, and an empty corpus gives no rows.
     """
-    found = _overlaps(docs, benchmark, id_col, text_col, seeds)
+    with Scratch(docs.sparkSession, "decontamination") as scratch:
+        overlaps, sources = _overlaps(docs, benchmark, id_col, text_col, seeds, scratch)
+        found = materialize(_with_items(overlaps, sources), "contaminated")
     flagged = attach(docs, found, key=row_key(id_col, text_col), spread_by=id_col)
     return flagged.withColumns({"contaminated": F.isnotnull("n_items"), "n_items": F.zeroifnull("n_items")})
 
@@ -101,69 +112,94 @@ def drop_contaminated(
     seeds: SpacedSeeds = SpacedSeeds(),
 ) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all their columns unchanged."""
-    found = _overlaps(docs, benchmark, id_col, text_col, seeds).select("key")
+    with Scratch(docs.sparkSession, "decontamination") as scratch:
+        overlaps, _ = _overlaps(docs, benchmark, id_col, text_col, seeds, scratch)
+        found = materialize(overlaps.select("key"), "contaminated")
     rows = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("key"))
     return lookup(rows, found, "key", "left_anti", spread_by="key").select("row.*")
 
 
 def _overlaps(
-    docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, seeds: SpacedSeeds
-) -> DataFrame:
-    """One row per `key` of a contaminated document."""
+    docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, seeds: SpacedSeeds, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each contaminated document's `key` with its `passages`, and every `passage` with each `item_id`."""
     prepare_workers()
     items = benchmark.select(F.col("item_id").alias("owner"), text_or_empty("text").alias("text"))
     texts = docs.select(row_key(id_col, text_col).alias("owner"), text_or_empty(text_col).alias("text"))
-    with Scratch(docs.sparkSession, "decontamination") as scratch:
-        needed = F.least("words", F.lit(seeds.window - seeds.substitutions))
-        tests = (
-            _seed_table(items, seeds, _OUTSIDE_ITEM)
-            .groupBy("seed", F.col("around").alias("item_around"), needed.alias("needed"))
-            .agg(F.min("owner").alias("item_id"))
-        )
-        tests = scratch.save(tests, "test-seeds")
-        screen = docs.sparkSession.sparkContext.broadcast(_build_screen(tests))
-        hits = _hits(_seed_table(texts, seeds, _OUTSIDE_DOCUMENT, screen), tests, scratch)
-        found = hits.where(_overlap_holds(seeds.window)).groupBy(F.col("owner").alias("key")).agg(
-            F.count_distinct(F.struct("item_id")).alias("n_items"),
-            F.min("item_id").alias("first_item_id"),
-            F.min("first_word").alias("first_word"),
-            F.max("last_word").alias("last_word"),
-        )
-        found = materialize(found, "contaminated")
-        screen.destroy()
-        return found
+    needed = F.least("words", F.lit(seeds.window - seeds.substitutions)).alias("needed")
+    listed = _seed_table(items, seeds, range(1, seeds.shortest)).select(
+        "seed", F.col("around").alias("item_around"), needed, "words", F.col("owner").alias("item_id")
+    )
+    listed = scratch.save(_named(listed), "item-seeds")
+    short = listed.where(F.col("words") < seeds.shortest).agg(F.collect_set("words")).first()[0]
+    tests = scratch.save(listed.select(*_ENTRY).distinct(), "test-seeds")
+    common = scratch.save(_common(tests, "seed"), "common-seeds")
+    entries, sources = _entries(tests, common, listed.select("passage", "item_id"), scratch)
+    screen = docs.sparkSession.sparkContext.broadcast(_build_screen(tests))
+    hits = _hits(_seed_table(texts, seeds, short, screen), entries, common)
+    found = hits.where(_overlap_holds(seeds.window)).groupBy(F.col("owner").alias("key")).agg(
+        F.array_sort(F.collect_set("passage")).alias("passages"),
+        F.min("first_word").alias("first_word"),
+        F.max("last_word").alias("last_word"),
+    )
+    found = scratch.save(found, "overlaps")
+    screen.destroy()
+    return found, sources
+
+
+def _with_items(overlaps: DataFrame, sources: DataFrame) -> DataFrame:
+    """Replace the `passages` by their items' number and smallest ID, found once for each different set."""
+    overlaps = overlaps.withColumn("set", digest(F.col("passages").cast("string")))
+    members = overlaps.select("set", F.explode("passages").alias("passage")).distinct()
+    counted = (
+        lookup(members, sources, "passage", "inner", spread_by="set")
+        .groupBy("set")
+        .agg(F.count_distinct(F.struct("item_id")).alias("n_items"), F.min("item_id").alias("first_item_id"))
+    )
+    return lookup(overlaps.drop("passages"), counted, "set", spread_by="key").drop("set")
 
 
-def _hits(training: DataFrame, tests: DataFrame, scratch: Scratch) -> DataFrame:
+def _hits(training: DataFrame, entries: DataFrame, common: DataFrame) -> DataFrame:
     """Each training seed with the test passages that it may overlap."""
-    common = scratch.save(_common(tests, "seed"), "common-seeds")
+    if not common.isEmpty():
+        alone = F.array("seed")
+        keys = F.when(F.col("common"), F.concat(alone, _seed_with_each_word("around"))).otherwise(alone)
+        probes = flag_matches(training, common, "seed", "common", spread_by="owner")
+        training = probes.withColumn("seed", F.explode(keys))
+    return lookup(training, entries, "seed", "inner", spread_by="owner")
+
+
+def _entries(
+    tests: DataFrame, common: DataFrame, sources: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """List the passages of common seeds under each rare word, and their common words under the seed.
+
+    Also returns the `sources`, to which each such merged passage is added with all its items.
+    """
     if common.isEmpty():
-        return lookup(training, tests, "seed", "inner", spread_by="owner")
-    rare = lookup(tests, common, "seed", "left_anti", spread_by="item_id")
-    crowded = lookup(tests, common, "seed", "left_semi", spread_by="item_id")
-    entries = scratch.save(rare.unionByName(_split(crowded)), "entries")
-    alone = F.array("seed")
-    keys = F.when(F.col("common"), F.concat(alone, _seed_with_each_word("around"))).otherwise(alone)
-    probes = flag_matches(training, common, "seed", "common", spread_by="owner")
-    return lookup(probes.withColumn("seed", F.explode(keys)), entries, "seed", "inner", spread_by="owner")
-
-
-def _split(tests: DataFrame) -> DataFrame:
-    """List the passages of common seeds under each rare word, and their common words under the seed."""
-    words = tests.select("*", F.posexplode(_seed_with_each_word("item_around")).alias("place", "longer_seed"))
-    words = flag_matches(words, _common(words, "longer_seed"), "longer_seed", "common", spread_by="item_id")
-    by_rare_word = words.where("NOT common").withColumn("seed", F.col("longer_seed")).select(*tests.columns)
+        return tests, sources
+    rare = lookup(tests, common, "seed", "left_anti", spread_by="passage")
+    crowded = lookup(tests, common, "seed", "left_semi", spread_by="passage")
+    words = crowded.select("*", F.posexplode(_seed_with_each_word("item_around")).alias("place", "longer"))
+    words = flag_matches(words, _common(words, "longer"), "longer", "common", spread_by="passage")
+    by_rare_word = words.where("NOT common").withColumn("seed", F.col("longer")).select(*_ENTRY)
     common_words = F.transform(
         "item_around", lambda word, at: F.when(F.array_contains("places", at), word).otherwise(_OUTSIDE_ITEM)
     )
-    merged = (
+    cores = (
         words.where("common")
-        .groupBy(*tests.columns)
+        .groupBy(*_ENTRY)
         .agg(F.collect_list("place").alias("places"))
-        .groupBy("seed", common_words.alias("item_around"), "needed")
-        .agg(F.min("item_id").alias("item_id"))
+        .select("seed", common_words.alias("item_around"), "needed", F.col("passage").alias("whole"))
     )
-    return by_rare_word.unionByName(merged)
+    cores = scratch.save(_named(cores), "cores")
+    entries = rare.unionByName(by_rare_word).unionByName(cores.drop("whole").distinct())
+    merged = lookup(sources.toDF("whole", "item_id"), cores, "whole", "inner", spread_by="item_id")
+    return scratch.save(entries, "entries"), sources.unionByName(merged.select(*sources.columns))
+
+
+def _named(passages: DataFrame) -> DataFrame:
+    return passages.withColumn("passage", F.xxhash64("seed", "item_around", "needed"))
 
 
 def _common(rows: DataFrame, key: str) -> DataFrame:
@@ -206,27 +242,32 @@ def _pass_screen(hashes: np.ndarray, screen: np.ndarray) -> np.ndarray:
 
 
 def _seed_table(
-    texts: DataFrame, seeds: SpacedSeeds, outside: int, screen: Broadcast | None = None
+    texts: DataFrame, seeds: SpacedSeeds, short: Sequence[int], screen: Broadcast | None = None
 ) -> DataFrame:
-    """The seeds of each text, with the hashes of the words `around` them that a window can reach."""
+    """The seeds of each text, with the hashes of the words `around` them that a window can reach.
+
+    With a `screen` the texts are documents, and otherwise items. `short` has the short items' lengths.
+    """
     owner = texts.schema["owner"].dataType.simpleString()
     columns = "seed bigint, first_word bigint, last_word bigint, words bigint, around array<int>"
 
     def seed_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                yield from _seeds(batch[part], seeds, outside, screen and screen.value)
+                yield from _seeds(batch[part], seeds, short, screen and screen.value)
 
     return texts.mapInArrow(seed_batches, f"owner {owner}, {columns}")
 
 
 def _seeds(
-    batch: pa.RecordBatch, seeds: SpacedSeeds, outside: int, screen: np.ndarray | None
+    batch: pa.RecordBatch, seeds: SpacedSeeds, short: Sequence[int], screen: np.ndarray | None
 ) -> Iterator[pa.RecordBatch]:
-    data, bounds = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(batch["text"]), _WIDE_SEPARATOR, " "))
+    spaced = pc.replace_substring_regex(pc.utf8_lower(batch["text"]), _WIDE_BOUNDARY, r" \1 ")
+    data, bounds = flat_bytes(spaced)
     starts, ends, bounds = token_spans(_IS_WORD_BYTE[data], bounds)
     words = hash_spans(data, starts, ends)
-    for mask in seeds.masks:
+    outside = _OUTSIDE_ITEM if screen is None else _OUTSIDE_DOCUMENT
+    for mask in (*seeds.masks, *("1" * length for length in short)):
         hashes = np.full(max(len(words) - len(mask) + 1, 0), int(mask, 2) % 2**64, np.uint64)
         for place in _places(mask):
             hashes *= GOLDEN
@@ -250,4 +291,5 @@ def _seeds(
                     around.ravel(), reach.shape[1]
                 ).cast(pa.list_(pa.int32())),
             }
-            yield pa.record_batch(found).filter(firsts + len(mask) <= high)
+            applies = screen is not None or len(mask) not in short or high - low == len(mask)
+            yield pa.record_batch(found).filter((firsts + len(mask) <= high) & applies)

@@ -27,7 +27,7 @@ def overlaps(text: list[str], item: list[str]) -> bool:
     for shift in range(-len(item), len(text)):
         equal = [0 <= shift + at < len(text) and text[shift + at] == word for at, word in enumerate(item)]
         if any(sum(equal[at : at + 13]) >= min(11, len(item)) for at in range(len(item))):
-            return len(item) >= 7
+            return True
     return False
 
 
@@ -44,7 +44,7 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
 def test_flags_equal_brute_force_even_with_a_full_screen(spark, as_if_large, monkeypatch, screen_bits):
     monkeypatch.setattr(decontamination, "MAX_SCREEN_BITS", screen_bits)
     random = Random(4)
-    items = [random.choices("abc", k=length) for length in (3, 6, 7, 9, 12, 13, 20, 40)]
+    items = [random.choices("abc", k=length) for length in (5, 6, 7, 9, 12, 13, 20, 40)]
     texts = [random.choices("abc", k=random.randrange(300)) for _ in range(150)]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     tests = benchmark(spark, enumerate(map(" ".join, items)))
@@ -73,8 +73,26 @@ def test_items_that_share_phrases_are_found_as_by_brute_force(spark, monkeypatch
     found = flag_contaminated(
         documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
     )
-    expected = [(at, first is not None, first) for at, first in enumerate(firsts)]
-    assert rows(found, "doc_id", "contaminated", "first_item_id") == expected
+    counts = [sum(overlaps(text, item) for item in items) for text in texts]
+    expected = [(at, first is not None, first, counts[at]) for at, first in enumerate(firsts)]
+    assert rows(found, "doc_id", "contaminated", "first_item_id", "n_items") == expected
+
+
+def test_every_item_that_shares_a_phrase_is_counted(spark):
+    sizes = (16, 17, 1000)
+    items = [(size * 1000 + at, f"{prose(size, 13)} own{at}") for size in sizes for at in range(size)]
+    texts = [*((size, prose(size, 13)) for size in sizes), (0, f"{prose(17, 13)} own3 {prose(1000, 13)}")]
+    found = flag_contaminated(documents(spark, texts), benchmark(spark, items))
+    assert rows(found, "doc_id", "n_items") == [(0, 1017), *((size, size) for size in sizes)]
+
+
+def test_short_and_unspaced_items_are_found(spark):
+    unspaced = "下列哪一项最能说明光合作用在植物生长过程中的主要作用"
+    items = [(1, "What is the capital of Peru?"), (2, f"{unspaced}？"), (3, "Xylophonics")]
+    texts = ["so: what is the capital of peru", "what is the capital of Chile", f"题目{unspaced[3:20]}等等"]
+    texts += [unspaced[:9], "on xylophonics.", "xylophonic"]
+    found = flag_contaminated(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert rows(found, "doc_id", "first_item_id") == list(enumerate([1, None, 2, None, 3, None]))
 
 
 def test_a_phrase_of_all_items_does_not_pair_them_with_all_documents(spark, as_if_large, monkeypatch):
@@ -107,10 +125,10 @@ def test_odd_rows(spark):
     assert rows(
         found.where("contaminated"), "doc_id", "n_items", "first_item_id", "first_word", "last_word"
     ) == [
-        (None, 1, 8, 0, 12),
-        (3, 1, 8, 0, 12),
-        (3, 1, 8, 0, 12),
-        (4, 1, 8, 150_000, 150_012),
+        (None, 2, 8, 0, 12),
+        (3, 2, 8, 0, 12),
+        (3, 2, 8, 0, 12),
+        (4, 2, 8, 150_000, 150_012),
     ]
     clean = drop_contaminated(docs, tests).collect()
     assert sorted(row.doc_id for row in clean) == [1, 2, 3, 5, 6]
