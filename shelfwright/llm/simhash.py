@@ -6,10 +6,12 @@ pairs whose tally reaches that minimum have their bit distance checked.
 
 A single posting list holds 1/256 of the corpus, so the index is cut into parts by the first bytes
 that a pair shares. Each part indexes the later positions and starts its tallies at those first bytes.
+A task tallies thousands of small parts in one pass, so it costs nothing that they are many.
 """
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfwright.llm.arrays import flat_bytes, ranges, text_slices, token_spans, weighted_slices
+from shelfwright.llm.arrays import changes, flat_bytes, ranges, text_slices, token_spans, weighted_slices
 from shelfwright.llm.components import Forest, connected_components
 from shelfwright.llm.frames import column, row_key, text_or_empty
 from shelfwright.llm.tiles import TILE, deal_to_tiles
@@ -27,10 +29,15 @@ from shelfwright.operators.joins import lookup
 from shelfwright.sinks.scratch import Scratch, materialize
 
 HASH_SEED = 42
-# Shingles that are hashed, and posting-list hits that are tallied, at a time.
+# Shingles that are hashed, fingerprints that are indexed, and hits that are tallied, at a time.
 HASHING_STEP = 1 << 16
-TALLY_HITS = 1 << 20
+INDEXING_STEP = 1 << 14
+TALLY_HITS = 1 << 18
 
+_TILE_KEY = ("positions", "bytes", *TILE)
+# By the bit mask of a part's naming positions: which positions those are, and which come after them.
+_NAMING = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(bool)
+_LATER = np.arange(256)[:, None] >> np.arange(8) == 0
 _BITS_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.float64)
 
 
@@ -124,12 +131,17 @@ def drop_near_duplicates(
     return single.unionByName(once).select("row.*")
 
 
-def near_links(prints: DataFrame, max_distance: int, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Links (`a`, `b`) between different fingerprints that connect just what all near pairs would."""
-    # Parts are named by as many bytes as it takes for an average part to fit one block.
-    total, naming_bytes = prints.count(), 1
-    while naming_bytes < 8 - max_distance and total > block_rows * 256**naming_bytes:
-        naming_bytes += 1
+def near_links(
+    prints: DataFrame, max_distance: int, block_rows: int, scratch: Scratch, naming_bytes: int | None = None
+) -> DataFrame:
+    """Links (`a`, `b`) between different fingerprints that connect just what all near pairs would.
+
+    `naming_bytes` only trades the number of postings against the size of the parts. By default it is the
+    fewest with which an average part fills half a block, short of the minimum that the tally must reach.
+    """
+    if not naming_bytes:
+        needed = ceil(log(max(2 * prints.count() / block_rows, 1), 256))
+        naming_bytes = max(1, min(needed, 7 - max_distance))
     # At most `max_distance` positions differ, so the first shared bytes lie this early.
     parts = [
         F.struct(
@@ -144,10 +156,12 @@ def near_links(prints: DataFrame, max_distance: int, block_rows: int, scratch: S
     postings = prints.select("fingerprint", F.inline(F.array(*parts)))
     tiles = deal_to_tiles(postings, ("positions", "bytes"), "fingerprint", block_rows, scratch)
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, max_distance)
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_link_tiles(rows, numbers, max_distance) for rows, numbers in _whole_tiles(batches))
 
-    return tiles.groupBy("positions", "bytes", *TILE).applyInArrow(link_tile, "a bigint, b bigint")
+    # Spark sorts fastest by its first column, so that one should tell most rows apart.
+    ordered = tiles.repartition(*_TILE_KEY).sortWithinPartitions(F.xxhash64(*_TILE_KEY), *_TILE_KEY)
+    return ordered.mapInArrow(link, "a bigint, b bigint")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -196,40 +210,67 @@ def _group_leaders(
     return everyone.withColumn("leader", F.coalesce("leader", "best"))
 
 
-def _link_tile(tile: pa.Table, max_distance: int) -> pa.Table:
-    """A spanning forest of the near pairs in one tile, so a dense group gives few rows."""
-    prints, blocks = tile["fingerprint"].to_numpy(), tile["block"].to_numpy()
-    positions = tile["positions"][0].as_py()
-    probes, indexed = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in TILE)
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Regroup rows, ordered by tile, into steps that split no tile, each with its rows' tile numbers."""
+    last = None
+    for batch in batches:
+        rows = pa.concat_batches([last[0], batch]) if last else batch
+        opens = np.any([changes(rows[name].to_numpy()) for name in _TILE_KEY], axis=0)
+        edges = np.append(np.flatnonzero(opens), len(rows))
+        groups = weighted_slices(np.diff(edges), INDEXING_STEP)
+        steps = (slice(edges[tiles.start], edges[tiles.stop]) for tiles in groups)
+        *full, last = ((rows[step], np.cumsum(opens[step])) for step in steps)
+        yield from full
+    if last:
+        yield last
+
+
+def _link_tiles(rows: pa.RecordBatch, tiles: np.ndarray, max_distance: int) -> pa.RecordBatch:
+    """A spanning forest of the near pairs within each tile, so a dense group gives few rows."""
+    prints, positions, block, low, high = (
+        rows[name].to_numpy() for name in ("fingerprint", "positions", "block", *TILE)
+    )
     by_position = prints.astype("<i8").view(np.uint8).reshape(-1, 8)
-    early_bytes, later_bytes = np.hsplit(by_position, [positions.bit_length()])
-    missing = 8 - max_distance - positions.bit_count()
-    if not missing:
-        # The bytes that name the part are enough: it is one posting list.
-        later_bytes, missing = np.zeros((len(prints), 1), np.uint8), 1
+    naming_bytes = int(positions[0]).bit_count()
+    missing = 8 - max_distance - naming_bytes
+    # If the bytes that name a part are enough, they are its posting lists.
+    members, places = np.nonzero((_LATER if missing else _NAMING)[positions])
+    lists = (tiles[members] * 8 + places) * 256 + by_position[members, places]
     forest = Forest(len(prints))
-    for left, right, tally in _tally_shared_bytes(later_bytes[probes], later_bytes[indexed]):
-        left, right = probes[left[tally >= missing]], indexed[right[tally >= missing]]
+    for left, right, tally in _tally_shared_lists(members, lists, block != low, low != high):
+        left, right = left[tally >= missing], right[tally >= missing]
         near = np.bitwise_count((prints[left] ^ prints[right]).view(np.uint64)) <= max_distance
+        left, right = left[near], right[near]
         # A pair that shares still earlier bytes is linked in the part that those name.
-        near &= (early_bytes[left] == early_bytes[right]).sum(axis=1) == positions.bit_count()
-        forest.link(left[near], right[near])
+        early = (by_position[left] == by_position[right]) & ~_LATER[positions[left]]
+        first_here = early.sum(axis=1) == naming_bytes
+        forest.link(left[first_here], right[first_here])
     linked = forest.roots != np.arange(len(prints))
-    return pa.table({"a": prints[linked], "b": prints[forest.roots[linked]]})
-
-
-def _tally_shared_bytes(probes: np.ndarray, indexed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield the pairs of rows that share a byte at some position, and at how many positions they do."""
-    list_offsets = 256 * np.arange(probes.shape[1])
-    lists, wanted = (indexed + list_offsets).ravel(), probes + list_offsets
-    postings = np.argsort(lists, kind="stable") // len(list_offsets)
-    lengths = np.bincount(lists, minlength=256 * len(list_offsets))
-    starts = np.cumsum(lengths) - lengths
-    hits = lengths[wanted].sum(axis=1)
-    for part in weighted_slices(hits, TALLY_HITS):
-        read = wanted[part].ravel()
-        left = np.repeat(np.arange(part.start, part.stop), hits[part])
-        pairs, tally = np.unique(
-            left << 32 | postings[ranges(starts[read], lengths[read])], return_counts=True
-        )
+    return pa.record_batch({"a": prints[linked], "b": prints[forest.roots[linked]]})
+
+
+def _tally_shared_lists(
+    members: np.ndarray, lists: np.ndarray, is_high: np.ndarray, two_blocks: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield the pairs of rows that are on a posting list together, once each, and on how many they are.
+
+    Entries are ordered by their row in `members`. In a tile of two blocks, only low rows meet high ones.
+    """
+    keys = 2 * lists + is_high[members]
+    order = np.argsort(keys * len(is_high) + members)
+    keys, postings = keys[order], members[order]
+    list_ends, block_ends = _run_ends(keys >> 1), _run_ends(keys)
+    firsts, counts = np.empty_like(order), np.empty_like(order)
+    firsts[order] = np.where(two_blocks[postings], block_ends, np.arange(len(order)) + 1)
+    counts[order] = list_ends - firsts[order]
+    for part in weighted_slices(np.bincount(members, counts).astype(np.int64), TALLY_HITS):
+        own = slice(*np.searchsorted(members, [part.start, part.stop]))
+        hits = np.repeat(members[own] << 32, counts[own]) | postings[ranges(firsts[own], counts[own])]
+        pairs, tally = np.unique(hits, return_counts=True)
         yield pairs >> 32, pairs & 0xFFFFFFFF, tally
+
+
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    """For each value, the place just after its run of equal ones."""
+    edges = np.append(np.flatnonzero(changes(values)), len(values))
+    return np.repeat(edges[1:], np.diff(edges))

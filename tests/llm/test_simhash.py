@@ -53,8 +53,12 @@ def test_fingerprints_follow_their_definition(spark, width):
     assert rows(found) == [(at, plain_fingerprint(text, width)) for at, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("max_distance, block_rows", [(4, 4096), (4, 1), (2, 16), (6, 1), (7, 50), (0, 8)])
-def test_links_connect_what_all_near_pairs_would(spark, max_distance, block_rows):
+@pytest.mark.parametrize(
+    "max_distance, block_rows, naming_bytes",
+    [(4, 4096, None), (4, 1, None), (2, 16, None), (6, 1, None), (7, 50, None), (0, 8, None)]
+    + [(4, 2, naming_bytes) for naming_bytes in (1, 2, 3, 4)],
+)
+def test_links_connect_what_all_near_pairs_would(spark, max_distance, block_rows, naming_bytes):
     random, prints = Random(max_distance), {0, -1}
     for _ in range(70):
         value = random.getrandbits(64)
@@ -65,7 +69,7 @@ def test_links_connect_what_all_near_pairs_would(spark, max_distance, block_rows
             prints.add(signed(value))
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint bigint")
     with Scratch(spark, "test") as scratch:
-        found = rows(near_links(table, max_distance, block_rows, scratch))
+        found = rows(near_links(table, max_distance, block_rows, scratch, naming_bytes))
     expected = [pair for pair in combinations(prints, 2) if distance(*pair) <= max_distance]
     assert smallest_reachable(prints, found) == smallest_reachable(prints, expected)
 
