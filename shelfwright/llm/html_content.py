@@ -22,8 +22,17 @@ FURNITURE_WORDS = frozenset(
     cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
     related replies share sharing sidebar social sponsor sponsored subscribe""".split()
 )
+# Words that only say where furniture stands or what shape it has, as in `top-ad-slot`.
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block bottom box button buttons container entry global icons item items left
+    links list main page panel post posts primary reader right section site slot stories thread top unit
+    user widget wrap wrapper""".split()
+)
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th tr".split())
 
+# What an article's own header keeps. Lists and loose text there are bylines, tags and links.
+_HEADER_PROSE = PROSE_TAGS - {"li"}
+_PHRASES = frozenset("abbr cite code kbd mark q samp span sub sup var".split())
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names such as `has-sidebar` describe the content, and are no part of the furniture.
@@ -97,8 +106,11 @@ class Page:
         return flags
 
     def _titled_region(self, dropped: bytes) -> bytearray:
-        """The pieces of the smallest element with the title and most of the other text, or else all."""
-        before = self._left_before(dropped)
+        """The pieces of the smallest element with the title and most of the other unsuspected text.
+
+        Without one, they are all pieces but those of the suspects that hold less than half of the text.
+        """
+        before = self._left_before(_either(dropped, self._suspects))
 
         def left_in(element: Element) -> int:
             return before[element.stop] - before[element.first]
@@ -109,7 +121,16 @@ class Page:
             for element in self._elements
             if title and _holds_any(element, [title]) and 2 * left_in(element) > before[-1] + left_in(title)
         ]
-        return self._covered(holders[-1:]) if holders else bytearray(b"\1" * len(self._pieces))
+        if holders:
+            return self._covered(holders[-1:])
+        before = self._left_before(dropped)
+        minor = self._covered(one for one in self._having("suspect") if 2 * left_in(one) < before[-1])
+        return bytearray(not inside for inside in minor)
+
+    @cached_property
+    def _suspects(self) -> bytearray:
+        """The pieces of blocks with a furniture word in a longer name. They only help to find the article."""
+        return self._covered(element for element in self._having("suspect") if not self._is_wrapper(element))
 
     @cached_property
     def _furniture(self) -> bytearray:
@@ -122,9 +143,9 @@ class Page:
         )
         if any(headers):
             in_article = self._covered(self._having("article", "main"))
-            headings = self._covered(element for element in self._elements if element.tag in HEADINGS)
+            prose = self._covered(element for element in self._elements if element.tag in _HEADER_PROSE)
             for at, in_header in enumerate(headers):
-                dropped[at] |= in_header and not (in_article[at] and headings[at])
+                dropped[at] |= in_header and not (in_article[at] and prose[at])
         return dropped
 
     def _is_wrapper(self, element: Element) -> bool:
@@ -142,6 +163,7 @@ class Page:
         titles = [one for one in self._having("title") if before[one.stop] > before[one.first]]
         if titled := [article for article in articles if _holds_any(article, titles)]:
             return titled
+        articles = [one for one in articles if not _opens_in(one, self._suspects)] or articles
         size = sum(before[article.stop] - before[article.first] for article in articles)
         return [] if (titles or mains) and 3 * size < before[-1] else articles
 
@@ -186,22 +208,22 @@ def _holds_any(element: Element, others: list[Element]) -> bool:
 @lru_cache(maxsize=1024)
 def _role(tag: str, attributes: str) -> str:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = _DESCRIPTIVE_CLASS.sub("", values.get("class", ""))
-    # The ID of a heading is made from its text.
-    words = {
-        word.lower()
-        for word in _NAME_WORD.findall(names if tag in HEADINGS else f"{names} {values.get('id', '')}")
-    }
+    names = _DESCRIPTIVE_CLASS.sub("", values.get("class", "")).split()
+    # The ID of a heading is made from its text. The names of inline elements style the words in them.
+    names += [] if tag in HEADINGS else [values.get("id", "")]
+    names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names if tag not in _PHRASES]
+    telling = [words for words in names if words & FURNITURE_WORDS]
     role = values.get("role", "").lower()
     if tag in ("html", "body"):
         return "plain"
     if tag == "main" or role == "main":
         return "main"
     hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))
-    if hidden or tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_WORDS:
+    declared = any(words - FURNITURE_WORDS <= LAYOUT_WORDS for words in telling)
+    if hidden or declared or tag in FURNITURE_TAGS or role in FURNITURE_ROLES:
         return "furniture"
     if tag == "article" or role == "article":
         return "article"
-    if tag == "header" or ("header" in words and tag not in PROSE_TAGS):
+    if tag == "header" or (tag not in PROSE_TAGS and any("header" in words for words in names)):
         return "header"
-    return {"a": "link", "h1": "title"}.get(tag, "plain")
+    return {"a": "link", "h1": "title"}.get(tag, "suspect" if telling and tag not in PROSE_TAGS else "plain")

@@ -73,9 +73,9 @@ def extract_main_text(
     References are decoded, white space is collapsed, and `text` joins the blocks by one space. The
     templates are learned from `pages` unless those of an earlier crawl are given.
 
-    Null or empty html gives empty text, and broken or cut-off markup is read as far as it goes. A page
-    without a host has no template. Repeated rows are each returned. Other columns pass through unless
-    they have an added column's name, and an empty table gives no rows.
+    Null or empty html gives empty text, very long html is read whole, and broken or cut-off markup as far
+    as it goes. A page without a host has no template. Repeated rows are each returned. Other columns pass
+    through unless they have an added column's name, and an empty table gives no rows.
     """
     if templates is None:
         templates = learn_templates(pages, url_col=url_col, html_col=html_col)

@@ -1,6 +1,8 @@
 """Main texts of made-up pages, worked out by hand."""
 
 import time
+from collections import Counter
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -81,6 +83,30 @@ def test_main_blocks(html, blocks):
     assert Page(html).main_blocks() == blocks
 
 
+@pytest.mark.parametrize("region", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<section id="related-work"><p>kept</section>',
+        '<table class="market-share"><td>kept</table>',
+        '<div class="social-science">kept</div>',
+        '<pre><span class="hljs-comment">kept</span></pre>',
+        '<pre><span class="token comment">kept</span></pre>',
+    ],
+)
+def test_a_fragment_of_a_name_condemns_no_part_of_the_article(region, part):
+    story = f'<{region}><h1>T</h1><p>a story of some length</p>{part}<p class="share-bar">s</{region}>'
+    page = Page(f'{story}<div id="acme-comments"><article>Nice!</article></div>')
+    assert page.main_blocks() == ["T", "a story of some length", "kept"]
+
+
+def test_an_article_keeps_its_lead_and_is_not_taken_for_its_comments():
+    menu = "<nav>a menu that is far longer than the story</nav>"
+    assert Page(f'{menu}<article class="post comments-open">x</article>').main_blocks() == ["x"]
+    assert Page("<article><header><h1>T</h1><p>lead</header>x</article>").main_blocks() == ["T", "lead", "x"]
+    assert Page('<div class="social-science">story</div><div id="acme-ads">buy').main_blocks() == ["story"]
+
+
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_is_read(parts):
     page = Page("".join(parts))
@@ -144,6 +170,20 @@ def test_a_quote_among_new_paragraphs_and_a_repeated_title_are_no_variants(spark
     assert texts(extract_main_text(pages(spark, made))) == [" ".join(story) for story in stories]
 
 
+def test_templates_equal_a_plain_count_of_subtrees_per_host(spark):
+    random, parts = Random(3), [f"<div>box {at}<p>line {at % 3}</div>" for at in range(12)]
+    made = [
+        (random.choice("aaabc"), f"<h1>{at}</h1>" + "".join(random.choices(parts, range(1, 13), k=5)))
+        for at in range(100)
+    ]
+    sizes = Counter(host for host, _ in made)
+    counts = Counter((host, digest) for host, html in made for digest in Page(html).subtrees())
+    recurring = [key for key, count in counts.items() if count >= 4 and count / sizes[key[0]] >= 0.4]
+    table = pages(spark, [(f"//{host}", html) for host, html in made])
+    learned = learn_templates(table, layout_share=0.4, prose_share=0.4, variant_share=0.4)
+    assert rows(learned.selectExpr("host", "explode(template)")) == sorted(recurring) != []
+
+
 def test_saved_templates_apply_to_a_later_crawl(spark):
     earlier = learn_templates(pages(spark, [("//a.example", unmarked_page(at, str(at))) for at in range(4)]))
     assert texts(
