@@ -78,10 +78,10 @@ def assign_mix(
 ) -> DataFrame:
     """Add `size`, `source_size`, `target`, `copies` and the words `taken`, for one share of a plan.
 
-    A null source is a source of its own. Null and blank texts have size 0 and are never taken. IDs may
-    be null or repeated; rows equal in ID, text and source are taken equally often. A source or share
-    that the plan lacks gives 0 copies. Other columns pass through unless they have an added column's
-    name, and an empty table gives no rows.
+    A null source is a source of its own. Null and blank texts have size 0 and are never taken, and a very
+    long one is taken whole or not at all. IDs may be null or repeated; rows equal in ID, text and source
+    are taken equally often. A source or share that the plan lacks gives 0 copies. Other columns pass
+    through unless they have an added column's name, and an empty table gives no rows.
     """
     rule = F.struct("source_size", "target", "passes", "threshold")
     rules = plan.where(F.col("share") == share).select(

@@ -1,5 +1,6 @@
 """A quality classifier: pooled random-indexing vectors, a two-layer network, and a temperature."""
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,19 +25,24 @@ class QualityModel:
     """Scores whole texts, and nothing else about a document.
 
     A null text scores like the empty one, and equal texts score alike. Every row is returned, repeated
-    ones too, with its other columns unchanged. An empty table gives no rows.
+    ones too, with its other columns unchanged. An empty table gives no rows. A model is `informed` if it
+    has seen examples of both labels.
     """
 
     vectors: Broadcast
     network: TwoLayerNetwork
     temperature: float
+    informed: bool = True
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add or replace `score`, the calibrated probability of label 1."""
         return docs.withColumn("score", self._scorer()(text_or_empty(text_col)))
 
     def keep_good(self, docs: DataFrame, threshold: float, text_col: str = "text") -> DataFrame:
-        """The rows that score `threshold` or more."""
+        """The rows that score `threshold` or more. A model that is not informed warns, and rejects none."""
+        if not self.informed:
+            warnings.warn("the quality labels lack a class, so no document is rejected", stacklevel=2)
+            return docs
         return docs.where(self._scorer()(text_or_empty(text_col)) >= threshold)
 
     def _scorer(self):
@@ -70,7 +76,8 @@ def fit_quality_model(
     inputs, targets = _examples(texts, marks, vectors, max_examples)
     held = np.arange(1, len(targets) + 1) % CALIBRATION_STEP == 0
     network = TwoLayerNetwork.fit(inputs[~held], targets[~held], hidden)
-    return QualityModel(vectors, network, fit_temperature(network.logits(inputs[held]), targets[held]))
+    temperature = fit_temperature(network.logits(inputs[held]), targets[held])
+    return QualityModel(vectors, network, temperature, informed=len(set(targets[~held])) == 2)
 
 
 def _examples(

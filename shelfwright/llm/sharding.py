@@ -54,13 +54,16 @@ def write_shards(
 ) -> DataFrame:
     """Publish the shards of `assign_shards`, one Parquet file each, and return their rows as stored.
 
-    The version also holds a `manifest` with each shard's depth, bytes and number of documents.
+    A shard's rows are in the order of a hash of their ID and their place in the input, which scatters the
+    repeats of a document. The version also holds a `manifest` with each shard's depth, bytes and rows.
     """
     assigned = assign_shards(docs, max_bytes, id_col=id_col, text_col=text_col)
     # Shard IDs lie close together, so dealing them in turn loads the tasks more evenly than hashing.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = assigned.repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
-    ordered = dealt.sortWithinPartitions("shard_id", column(id_col))
+    turn = "_" * (1 + max(map(len, assigned.columns)))
+    drawn = assigned.withColumn(turn, F.xxhash64(column(id_col), F.monotonically_increasing_id()))
+    dealt = drawn.repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
+    ordered = dealt.sortWithinPartitions("shard_id", turn).drop(turn)
     with VersionedFolder(docs.sparkSession, output).publish() as version:
         stored = write_table(ordered, f"{version}/shards", ["shard_id"])
         write_table(

@@ -1,5 +1,8 @@
 """Shards against bucket-by-bucket splitting."""
 
+from itertools import pairwise
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +49,13 @@ def test_each_shard_is_one_file_and_the_rows_come_back(spark, output):
     assert sorted(folders) == sorted(f"shard_id={row.shard_id}" for row in manifest)
 
 
+def test_the_repeats_of_a_document_are_scattered(spark, output):
+    write_shards(documents(spark, ((at // 2, "text") for at in range(1000))), output, 10**6)
+    (file,) = published(output, "shards").glob("*/part-*")
+    order = pq.read_table(file)["doc_id"].to_pylist()
+    assert len(order) == 1000 and sum(a == b for a, b in pairwise(order)) < 10
+
+
 def test_odd_rows(spark, output):
     odd = [
         (1, None),
