@@ -12,9 +12,10 @@ CUES = {
     "ip": "ip host server client address gateway adresse servidor".split(),
     "card": "card visa mastercard amex credit karte kreditkarte carte tarjeta".split(),
     "phone": "phone tel call mobile fax cell telefon handy téléphone portable teléfono móvil".split(),
+    "secret": "token secret key apikey password passwd bearer auth passwort schlüssel clé clave".split(),
 }
 OTHER_CUES = """order invoice serial isbn version release build section tracking ticket total price date
-    bestellung rechnung commande facture pedido factura""".split()
+    commit checksum hash bestellung rechnung commande facture pedido factura""".split()
 CONTEXT_CHARS = 48
 CONTEXT_WORDS = 4
 
@@ -29,6 +30,7 @@ _REVERSED_LOCAL_PART = re.compile(r"[\w.%+-]{0,63}\w")
 _IPV4 = re.compile(r"[0-9](?<![0-9]{2})(?=([0-9]{0,2}(?:(?:\.|\[\.\])[0-9]{1,3}+){3}(?![0-9])))")
 _COLON_RUN = re.compile(r":[0-9A-Fa-f:]++")
 _NUMBER_RUN = re.compile(r"[+(0-9][0-9 ()./+-]{6,}+")
+_KEY = re.compile(r"(?<![\w+/-])(?=[0-9_+/-]*+[A-Za-z])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}")
 _DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
 _DIGITS = re.compile(r"[0-9]+")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -52,6 +54,8 @@ def propose(text: str) -> Iterator[Span]:
             yield Span("ip", start, found.end() - (found[0][-1] == ":" != found[0][-2]))
     for run in _NUMBER_RUN.finditer(text):
         yield from _numbers(text, *run.span())
+    for found in _KEY.finditer(text):
+        yield Span("secret", *found.span())
 
 
 def describe(text: str, span: Span) -> list[int]:
@@ -69,7 +73,7 @@ def _numbers(text: str, start: int, end: int) -> Iterator[Span]:
     """Every sequence of neighboring digit groups with as many digits as a phone or card number has."""
     open_spans: list[tuple[int, int]] = []
     for group in _DIGIT_GROUP.finditer(text, start, end):
-        grown = ((first, digits + len(group[1])) for first, digits in [*open_spans[-6:], (group.start(), 0)])
+        grown = ((first, digits + len(group[1])) for first, digits in [*open_spans, (group.start(), 0)])
         open_spans = [(first, digits) for first, digits in grown if digits <= 19]
         for first, digits in open_spans:
             if 7 <= digits <= 15:

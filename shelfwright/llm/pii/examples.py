@@ -13,7 +13,8 @@ from shelfwright.llm.pii.candidates import CUES, OTHER_CUES
 from shelfwright.llm.pii.rules import KINDS, Span, digits_of, passes_luhn
 
 # Layouts in which # is a digit, N one from 2 to 9, C a Luhn check digit, X a wrong one, B a number
-# below 256, H a hexadecimal group, Y a year, M a month or day, W a word and T a top-level domain.
+# below 256, H a hexadecimal group, Y a year, M a month or day, W a word, T a top-level domain,
+# D eight hexadecimal digits and S eight letters or digits.
 CLEAR_LAYOUTS = {
     "email": "W@W.T|W.W@W.T|W.##@W#.W.T|W_W+W@W-W.T|W [at] W [dot] T|W.W(at)W.T|W[at]W[dot]T|W at W dot T|"
     "W (at) W (dot) T",
@@ -25,6 +26,7 @@ CLEAR_LAYOUTS = {
     "phone": "+1 (N##) N##-####|+1 (###) N##-####|+N# ## #### ####|+N# ### #######|+33 # ## ## ## ##|"
     "+N##########|(N##) N##-####|N##-N##-####|N##.N##.####|1-8##-N##-####|0N ## ## ## ##|0N# #### ####|"
     "0N##/#######",
+    "secret": "sk_live_SS#S|ghp_SSS#S|key-SSS#S|pat_S#S_SSS",
 }
 # Layouts that are personal data after a cue of their kind, and otherwise are not.
 CUED_LAYOUTS = {
@@ -32,6 +34,7 @@ CUED_LAYOUTS = {
     "ip": "#.#.#.#|10.#.#.##|::1",
     "card": "4##############X|5### #### #### ###X",
     "phone": "N#########|0##########|N##-####|N## ### ###|N## N## ####|0N## ######",
+    "secret": "DDDD|DDDDD|S#S|SS#S|SSS#S|SSSSS|SS/S+#SS=|WW####",
 }
 OTHER_LAYOUTS = (
     "Y-M-M|M.M.Y|M/M/Y|Y-M-M M:M:M|M:M:M|Y-Y|(Y-Y)|Y Y Y|978-#-###-#####-#|978#########C|###############X|"
@@ -42,7 +45,7 @@ OTHER_LAYOUTS = (
 
 _LETTERS = string.ascii_lowercase * 4 + "éèüöñçß"
 _ENDINGS = ["", "", "", "", ".", ",", ";", "!", "?", ")", '"', "*", ".\n"]
-_CUE_LINKS = [" ", ": ", " number ", " is ", " no. ", " us on ", "=", " ("]
+_CUE_LINKS = [" ", ": ", " number ", " is ", " no. ", " us on ", "=", " (", ' = "']
 
 
 class Example(NamedTuple):
@@ -60,7 +63,7 @@ def sample_examples(annotated: DataFrame, limit: int = 20_000) -> list[Example]:
     ]
 
 
-def generate_examples(count: int = 6000, seed: int = 0) -> list[Example]:
+def generate_examples(count: int = 7500, seed: int = 0) -> list[Example]:
     """Random words around made-up personal data and look-alikes, some of them side by side."""
     random = Random(seed)
     return [_example(random) for _ in range(count)]
@@ -97,10 +100,12 @@ def _fill(layout: str, random: Random) -> str:
         "Y": lambda: random.randrange(1950, 2040),
         "M": lambda: f"{random.randrange(1, 13):02d}",
         "W": lambda: "".join(random.choices(_LETTERS, k=random.randrange(2, 11))),
+        "D": lambda: f"{random.getrandbits(32):08x}",
+        "S": lambda: "".join(random.choices(string.ascii_letters + string.digits, k=8)),
         "T": lambda: random.choice(["com", "org", "net", "de", "fr", "es", "info", "example"]),
     }
-    value = re.sub("[#NBHYMWT]", lambda sign: str(makers[sign[0]]()), layout)
-    if value[-1] not in "CX":
+    value = re.sub("[#NBHYMWDST]", lambda sign: str(makers[sign[0]]()), layout)
+    if layout[-1] not in "CX":
         return value
     fitting = [
         digit for digit in string.digits if passes_luhn(digits_of(value) + digit) == (value[-1] == "C")

@@ -5,7 +5,9 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
-KINDS = ("email", "ip", "card", "phone")
+RULED_KINDS = ("email", "ip", "card", "phone")
+# Keys and passwords have no strict format, so only a model finds them.
+KINDS = (*RULED_KINDS, "secret")
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

@@ -15,7 +15,7 @@ from shelfwright.llm.html_extraction import extract_main_text
 from shelfwright.llm.link_counts import LINK_FIGURES, count_links
 from shelfwright.llm.mixing import assign_mix, plan_mix
 from shelfwright.llm.pii.redaction import redact_pii
-from shelfwright.llm.pii.rules import KINDS
+from shelfwright.llm.pii.rules import RULED_KINDS
 from shelfwright.llm.sharding import SHARD_COLUMNS, write_shards
 from shelfwright.llm.simhash import simhash_groups
 from shelfwright.llm.substring_dedup import remove_repeats
@@ -92,7 +92,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Report every document's personal data: counts and a digest of the rule matches, and all spans."""
+    """Report every document's personal data: counts and a digest of the rule matches, and all spans.
+
+    Keys and passwords are listed apart, and `n_spans` counts everything that was redacted.
+    """
     found = redact_pii(read_table(spark, folder, "documents"))
     found = found.select("doc_id", "pii", F.filter("pii", lambda span: span["by_rule"]).alias("ruled"))
     kinds = F.col("ruled.kind")
@@ -100,10 +103,12 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         *(
             (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
-            for kind in KINDS
+            for kind in RULED_KINDS
         ),
         F.sha2(_listed("ruled"), 256).alias("base_sha256"),
-        _listed("pii").alias("spans"),
+        _listed(F.filter("pii", lambda span: span["kind"] != "secret")).alias("spans"),
+        _listed(F.filter("pii", lambda span: span["kind"] == "secret")).alias("secret_spans"),
+        F.size("pii").cast("bigint").alias("n_spans"),
     )
 
 
@@ -169,7 +174,7 @@ def _numbers_digest(numbers: str) -> Column:
     return F.sha2(F.array_join(F.col(numbers).cast("array<string>"), ","), 256)
 
 
-def _listed(spans: str) -> Column:
+def _listed(spans: Column | str) -> Column:
     return F.array_join(
         F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
     )

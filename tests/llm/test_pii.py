@@ -1,12 +1,15 @@
 """Personal data: the rules against plain regular expressions, and the model on unseen texts.
 
-Every address and number here is made up for the test.
+Every address, number and key here is made up for the test.
 """
 
 import re
+from itertools import combinations
+from random import Random
 
 import numpy as np
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,12 +81,14 @@ def test_the_model_adds_what_the_rules_miss_and_spares_look_alikes(spark):
         "both 4111111111111111 5555555555554444 work": "both [CARD] [CARD] work",
         "try (202) 555-0143 or +1 (202) 555-0188 198.51.100.23 now": "try [PHONE] or [PHONE] [IP] now",
         "call 2025550143 today": "call [PHONE] today",
+        f'set TOKEN = "{"a1b2c3d4" * 5}" first': 'set TOKEN = "[SECRET]" first',
     }
     clean = [
         "order 2025550143 shipped",
         "on 2025-03-31 at 06:00:00",
         "id 4111111111111112 here",
         "look at that.net",
+        f"see commit {'a1b2c3d4' * 5} there",
     ]
     cases |= {
         text: text for text in [*clean, "ISBN 978-3-161-48410-0", "std::map in 1999-2004", prose(1, 500)]
@@ -99,6 +104,33 @@ def test_precision_and_recall_on_unseen_examples():
     assert len(found & wanted) / len(found) > 0.96 and len(found & wanted) / len(wanted) > 0.94
 
 
+def test_every_run_of_digit_groups_with_enough_digits_is_proposed():
+    groups = [*"12345678", "90", "123", *"4567890123"]
+    text, expected = " ".join(groups), set()
+    for first, stop in combinations(range(len(groups) + 1), 2):
+        digits, end = len("".join(groups[first:stop])), len(" ".join(groups[:stop]))
+        fitting = ["phone"] * (7 <= digits <= 15) + ["card"] * (13 <= digits <= 19)
+        expected |= {(kind, end - len(" ".join(groups[first:stop])), end) for kind in fitting}
+    assert set(propose(text)) == expected
+
+
+def test_formats_that_no_example_has_are_found_in_sample_prose(sample_dir):
+    unseen = ["+90 5## ### ## ##", "+81-3-####-####", "(0##) ### ## ##", "+61 (#) #### ####", "0###-######"]
+    unseen += ["x#-y@z#.example", "j.r.r# [AT] post [DOT] example", "fd##:#::#a:#b"]
+    alikes = ["#.###,## EUR", "v#.##.#-rc#", "##:##-##:##", "§ ###.#", "##/##/##", "###-###", "#,###,###"]
+    texts = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
+    clean = [text.split() for text in texts if text and len(text) > 200 and not re.search("[0-9@]", text)]
+    random, planted, wanted = Random(0), [], set()
+    for number, words in enumerate(clean):
+        layout, place = random.choice(unseen + alikes), random.randrange(1, len(words))
+        before, value = " ".join(words[:place]), re.sub("#", lambda _: str(random.randrange(10)), layout)
+        planted.append(" ".join([before, value, *words[place:]]))
+        wanted |= {(number, len(before) + 1, len(before) + 1 + len(value))} if layout in unseen else set()
+    accepted = default_model().accepted(planted)
+    found = {(number, span.start, span.end) for number, spans in accepted.items() for _, span in spans}
+    assert len(found & wanted) / len(found) > 0.9 and len(found & wanted) / len(wanted) > 0.6
+
+
 def test_a_model_learns_from_an_annotated_table(spark):
     made = [(f"x {at * 7919 + 10**7} y", [("phone", 2, 10)]) for at in range(200)]
     made += [(f"x {at * 7919 + 10**8} y", None) for at in range(200)] + [(None, None)]
