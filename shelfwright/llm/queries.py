@@ -79,8 +79,10 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove all long repeated passages, and report what each document lost and kept."""
-    cleaned = remove_repeats(read_table(spark, folder, "documents"), min_bytes=recipe.MIN_REPEAT_BYTES)
+    """Remove all long repeated passages, and report what each document lost, kept and shares with others."""
+    docs = read_table(spark, folder, "documents")
+    cleaned = remove_repeats(docs, min_bytes=recipe.MIN_REPEAT_BYTES, shared_words=recipe.MIN_SHARED_WORDS)
+    shared = F.aggregate("shared_passages", F.lit(0), lambda words, span: words + span["end"] - span["start"])
     n_bytes = F.octet_length(text_or_empty("text")).cast("bigint")
     return cleaned.select(
         "doc_id",
@@ -88,6 +90,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        shared.cast("bigint").alias("n_repeated_words"),
+        (F.size("shared_passages") > 0).alias("has_repeated_passage"),
     )
 
 

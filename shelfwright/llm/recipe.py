@@ -13,6 +13,8 @@ SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 MIN_COSINE = 0.98
 MIN_REPEAT_BYTES = 400
+# Passages of over fifty words that documents share are reported even if they are too short to be removed.
+MIN_SHARED_WORDS = 51
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5

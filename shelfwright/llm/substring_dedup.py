@@ -11,6 +11,8 @@ which is built bucket by bucket and never as a whole:
 4. A bucket too large for a task goes through the same steps again, with a longer gram.
 
 Hashes only route the suffixes. Whether two windows are equal is decided on their bytes.
+
+Passages that are measured in words are found by the same sort, on texts rewritten as one code per word.
 """
 
 from collections.abc import Iterator
@@ -22,7 +24,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import GOLDEN, changes, flat_bytes, ranges, weighted_slices, windows
+from shelfwright.llm.arrays import (
+    GOLDEN,
+    changes,
+    cut_bytes,
+    flat_bytes,
+    hash_spans,
+    ranges,
+    text_slices,
+    token_spans,
+    weighted_slices,
+    windows,
+)
 from shelfwright.llm.frames import attach, digest, row_key, text_or_empty
 from shelfwright.llm.suffix_array import SuffixSorter
 from shelfwright.llm.workers import prepare_workers
@@ -33,7 +46,11 @@ from shelfwright.sinks.scratch import Scratch, materialize
 GRAMS_PER_WINDOW = 6
 # Suffixes that are assigned to their buckets at a time.
 ROUTING_STEP = 1 << 15
+# A word's code is a hash of this many bytes, so two different words pass for equal once in 16 million.
+WORD_CODE_BYTES = 3
 
+# A text's `owner` is its document if repeats within one do not count. This stands for any or several.
+_NO_OWNER = 0
 _RUNS = "key binary, copies bigint, bucket bigint, start int, suffixes int"
 _RANGES = "fragment binary, first int, stop int"
 
@@ -44,6 +61,7 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_bytes: int = 400,
+    shared_words: int | None = None,
     period: int = 64,
     block_bytes: int = 1 << 21,
 ) -> DataFrame:
@@ -54,24 +72,31 @@ def remove_repeats(
     byte offsets, and `kept_bytes`, the rest; it is binary, as a cut can fall inside a character.
     A task sorts up to `block_bytes` of text at a time, with a difference cover of the given `period`.
 
-    A null text is empty, and a text shorter than `min_bytes` stays whole. Every row is an occurrence,
-    so repeated rows remove each other. IDs may be null or repeated. Other columns pass through unless
-    they have an added column's name, and an empty table gives no rows.
+    With `shared_words`, it also reports `shared_passages`: the maximal runs, as word offsets, that are
+    covered by that many words in a row which another document has too, however few bytes they take.
+    Words are split at ASCII white space, and rows equal in ID and text are one document.
+
+    A null text is empty, one shorter than `min_bytes` stays whole, and a very long one is searched whole.
+    Every row is an occurrence, so repeated rows remove each other. IDs may be null or repeated. Other
+    columns pass through unless they have an added column's name, and an empty table gives no rows.
     """
-    if min(min_bytes, period, block_bytes) < 1:
-        raise ValueError("min_bytes, period and block_bytes must be positive")
+    if min(min_bytes, shared_words or 1, period, block_bytes) < 1:
+        raise ValueError("min_bytes, shared_words, period and block_bytes must be positive")
     prepare_workers()
     key, data = row_key(id_col, text_col), text_or_empty(text_col).cast("binary")
     texts = docs.select(key.alias("key"), F.lit(1).cast("bigint").alias("copies"), data.alias("data"))
     with Scratch(docs.sparkSession, "substrings") as scratch:
-        search = _RepeatSearch(min_bytes, period, block_bytes)
-        long_enough = texts.where(F.length("data") >= min_bytes)
-        found = search.repeated_suffixes(long_enough, ceil(min_bytes / GRAMS_PER_WINDOW), scratch)
-        covered = F.struct(F.col("first").alias("start"), (F.col("stop") + (min_bytes - 1)).alias("end"))
-        spans = found.groupBy("key").agg(F.array_sort(F.collect_set(covered)).alias("spans"))
-        spans = materialize(spans.select("key", _merged(F.col("spans")).alias("removed_spans")), "repeats")
+        unowned = texts.withColumn("owner", F.lit(_NO_OWNER))
+        spans = _RepeatSearch(min_bytes, period, block_bytes).covered(unowned, 1, "removed_spans", scratch)
+    if shared_words:
+        with Scratch(docs.sparkSession, "passages") as scratch:
+            coded = texts.withColumn("data", F.arrow_udf(_word_codes, "binary")("data"))
+            owned = scratch.save(coded, "words").withColumn("owner", F.xxhash64("key").bitwiseOR(1))
+            search = _RepeatSearch(shared_words * WORD_CODE_BYTES, period, block_bytes)
+            shared = search.covered(owned, WORD_CODE_BYTES, "shared_passages", scratch)
+        spans = spans.join(shared, "key", "full")
     marked = attach(docs, spans, key=key, spread_by=id_col)
-    marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+    marked = marked.withColumns({name: F.coalesce(name, F.array()) for name in spans.columns[1:]})
     return marked.withColumn("kept_bytes", _without(data, F.col("removed_spans")))
 
 
@@ -81,11 +106,22 @@ class _RepeatSearch:
     period: int
     block_bytes: int
 
+    def covered(self, texts: DataFrame, unit: int, name: str, scratch: Scratch) -> DataFrame:
+        """Per `key`, the spans that repeated windows cover, in units of so many bytes that they start on."""
+        long_enough = texts.where(F.length("data") >= self.depth)
+        found = self.repeated_suffixes(long_enough, ceil(self.depth / GRAMS_PER_WINDOW), scratch)
+        first = F.ceil(F.col("first") / unit).cast("int")
+        last = F.floor((F.col("stop") - 1) / unit).cast("int")
+        span = F.struct(first.alias("start"), (last + self.depth // unit).alias("end"))
+        spans = found.where(first <= last).groupBy("key").agg(F.array_sort(F.collect_set(span)).alias(name))
+        return materialize(spans.withColumn(name, _merged(F.col(name))), "repeats")
+
     def repeated_suffixes(self, texts: DataFrame, gram: int, scratch: Scratch) -> DataFrame:
         """The ranges (`key`, `first`, `stop`) of positions in `texts` at which a repeated window starts."""
         cuts = scratch.save(self._fragments(texts, gram, scratch), "fragments")
+        owner = F.when(F.min("owner") == F.max("owner"), F.min("owner")).otherwise(_NO_OWNER)
         fragments = cuts.groupBy("bucket", "fragment").agg(
-            F.sum("copies").alias("copies"), F.first("data").alias("data")
+            F.sum("copies").alias("copies"), owner.alias("owner"), F.first("data").alias("data")
         )
         sizes = cuts.select("bucket", "fragment", "size").distinct().groupBy("bucket").sum("size")
         divisible = (F.col("sum(size)") > self.block_bytes) & F.lit(gram < self.depth)
@@ -94,7 +130,7 @@ class _RepeatSearch:
         found = fitting.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(self._sort, _RANGES)
         if not crowded.isEmpty():
             rest = lookup(fragments, crowded, "bucket", "left_semi", spread_by="fragment")
-            rest = scratch.save(rest.select(F.col("fragment").alias("key"), "copies", "data"), "rest")
+            rest = scratch.save(rest.drop("bucket").withColumnRenamed("fragment", "key"), "rest")
             finer = self.repeated_suffixes(rest, self.depth - (self.depth - gram) // 4, scratch)
             found = found.unionByName(finer.withColumnRenamed("key", "fragment"))
         places = cuts.select("fragment", "key", "start")
@@ -114,7 +150,7 @@ class _RepeatSearch:
         cut = lookup(texts, per_text, "key", "inner", spread_by="copies").select("*", F.inline("runs"))
         size = F.col("suffixes") + (self.depth - 1)
         data = F.substring("data", F.col("start") + 1, size)
-        cut = cut.select("key", "copies", "bucket", "start", size.alias("size"), data.alias("data"))
+        cut = cut.select("key", "copies", "owner", "bucket", "start", size.alias("size"), data.alias("data"))
         return cut.withColumn("fragment", digest(F.col("data")))
 
     def _runs(self, batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.RecordBatch]:
@@ -144,9 +180,13 @@ class _RepeatSearch:
             sizes = np.diff(bounds)
             repeated = np.zeros(len(data) + 1, bool)
             copied = np.repeat(block["copies"].to_numpy() > 1, sizes)
+            owners = block["owner"].to_numpy()
+            owners = np.repeat(owners, sizes) if (owners != _NO_OWNER).any() else None
             starts = ranges(bounds[:-1], sizes - self.depth + 1)
             for suffixes, differs in SuffixSorter(data, self.depth, self.period).buckets(starts):
                 repeated[suffixes] = ~differs | ~np.append(differs[1:], True) | copied[suffixes]
+                if owners is not None:
+                    repeated[suffixes] &= _widely_held(owners[suffixes], differs)
             edges = changes(repeated)
             edges[bounds] = True
             edges = np.flatnonzero(edges)
@@ -156,6 +196,25 @@ class _RepeatSearch:
             yield pa.record_batch({"fragment": block["fragment"].take(rows), "first": firsts, "stop": stops})
 
 
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """Each text as the codes of its words."""
+    coded = []
+    for part in text_slices(texts):
+        data, bounds = flat_bytes(texts[part])
+        in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+        starts, ends, word_bounds = token_spans(in_word, bounds)
+        codes = hash_spans(data, starts, ends).view(np.uint8).reshape(-1, 8)[:, :WORD_CODE_BYTES]
+        coded.append(cut_bytes(codes.flatten(), WORD_CODE_BYTES * word_bounds).cast(pa.binary()))
+    return pa.concat_arrays(coded)
+
+
+def _widely_held(owners: np.ndarray, differs: np.ndarray) -> np.ndarray:
+    """For sorted suffixes, whether those equal to each lie in more than one owner's text."""
+    firsts = np.flatnonzero(differs)
+    low, high = np.minimum.reduceat(owners, firsts), np.maximum.reduceat(owners, firsts)
+    return np.repeat((low != high) | (low == _NO_OWNER), np.diff(firsts, append=len(owners)))
+
+
 def _route(data: np.ndarray, bounds: np.ndarray, start: int, depth: int, gram: int) -> tuple[np.ndarray, ...]:
     """The runs among `ROUTING_STEP` suffixes: their starts and buckets, and whether their gram recurs."""
     hashes = _gram_hashes(data[start : start + ROUTING_STEP + depth - 1], gram)

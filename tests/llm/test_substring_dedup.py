@@ -1,6 +1,6 @@
 """The suffix sort and the removal of repeats, against brute force."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import groupby
 from random import Random
 
@@ -82,6 +82,27 @@ def test_crowded_buckets_are_split_without_loss(spark, min_bytes, period, block_
     assert_equals_plain_removal(docs, min_bytes=min_bytes, period=period, block_bytes=block_bytes)
 
 
+@pytest.mark.parametrize("length, block_bytes", [(51, 1 << 21), (4, 200)])
+def test_passages_of_so_many_words_count_only_between_documents(spark, length, block_bytes):
+    random, words = Random(length), prose(0, 400).split()
+    made = [(at, f"{prose(at, 70)} x{at} {' '.join(words[: length + 2 - at])} y{at}") for at in range(1, 5)]
+    made += [(5, "\n ".join(words[100:200])), (6, " ".join(words[120:300])), (7, f"{prose(7, 90)} " * 3)]
+    made += [(8, prose(8, 90))] * 2 + [(9, None), (None, ""), (None, "la " * 200), (10, "la " * length)]
+    made += [(at, " ".join(random.choices("abcdef", k=20))) for at in range(20, 50)]
+    holders = defaultdict(set)
+    for row in made:
+        own = (row[1] or "").split()
+        for at in range(len(own) - length + 1):
+            holders[tuple(own[at : at + length])].add(row)
+    found = assert_equals_plain_removal(documents(spark, made), shared_words=length, block_bytes=block_bytes)
+    for row in found:
+        own = (row.text or "").split()
+        starts = [at for at in range(len(own)) if len(holders[tuple(own[at : at + length])]) > 1]
+        covered = [at for span in row.shared_passages for at in range(*span)]
+        assert covered == sorted({at + step for at in starts for step in range(length)})
+    assert any(row.shared_passages and not row.removed_spans for row in found)
+
+
 def test_odd_rows(spark):
     halves = [(1, "first half|"), (2, "second half"), (3, "half|second")]
     odd = [
