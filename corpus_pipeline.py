@@ -1,8 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes all that the one before it kept. Its result is stored as Parquet before the next
-stage reads it, so a lost executor never repeats an earlier stage. The operators' docstrings say what
-happens to nulls, repeated rows and extra columns; a corpus that a stage empties stays empty.
+stage reads it, so a lost executor never repeats an earlier stage. In every stage, IDs may be null or
+repeated, extra columns pass through under any name, and an empty corpus stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +18,47 @@ from shelfwright.sinks.scratch import Scratch
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects. A null text is judged as the empty one."""
+    """Drop the documents that the quality model rejects.
+
+    A null text is judged as the empty one, a very long one whole, and equal texts alike. If the labels
+    lack either class, nothing can be learned: the stage warns and keeps every row.
+    """
     model = recipe.quality_model(docs, read_table(spark, sf_dir, "labels"))
     return model.keep_good(docs, recipe.QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates: the smallest ID. All blank texts are one group."""
+    """Keep one row of each group of near duplicates: the smallest ID, and of repeated rows one.
+
+    All null and blank texts are one group. A very long text has one fingerprint, of all its words.
+    """
     return drop_near_duplicates(
         docs, shingle_words=recipe.SHINGLE_WORDS, max_distance=recipe.MAX_BIT_DISTANCE
     )
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap the benchmark. Null and empty texts are clean."""
+    """Drop the documents that overlap the benchmark, each row by its own text.
+
+    Null and empty texts are clean. An overlap anywhere in a very long text drops all of it.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat rows until the sources have their weights. Texts without words are left out."""
+    """Leave out or repeat rows until the sources have their weights. A null source is one of them.
+
+    Texts without words are left out. A very long text is taken whole or not at all, and equal rows alike.
+    """
     return mix_sources(docs, recipe.SOURCE_WEIGHTS, recipe.MIX_SHARE, max_passes=recipe.MAX_PASSES)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Publish every row in a shard, and return the rows with their shard. Repeats of a row stay together."""
+    """Publish every row in a shard, and return the rows with their shard.
+
+    Repeats of a row are scattered within one shard. Null and empty texts weigh nothing, and a text longer
+    than a shard gets one of its own, marked `oversized`.
+    """
     return write_shards(docs, output or scratch_folder(spark, "shards"), recipe.SHARD_BYTES)
 
 
