@@ -1,32 +1,34 @@
 """Calling a remote service once for each row of a table, and keeping the replies.
 
 A lazy plan runs again for every action on it, and would repeat its calls each time. So replies go
-straight to storage, and everything else is derived from the saved copy. A task that dies before it
-commits is run again; delivery is therefore at least once, and `call_key` identifies a repeat.
+straight to storage, and everything else is derived from the saved copy.
+
+All calls are made in one job. Its tasks share the allowed calls in flight, and each saves its own
+replies as it goes, so none ever waits for another::
+
+    <folder>/<sitting>/task-3/<one file for each save>
+
+A task that is lost, or a job that is stopped, repeats only the calls since its last save. Delivery is
+therefore at least once, and `call_key` identifies a repeat.
 """
 
-import time
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from math import ceil
+from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from shelfwright.services.pool import Service, answer_batches
-from shelfwright.sinks.formats import write_table
-from shelfwright.sinks.scratch import Scratch
-from shelfwright.sinks.versions import VersionedFolder
+from shelfwright.operators.sequences import latest_per_key
+from shelfwright.services.journal import CallingTask
+from shelfwright.services.pool import Service
+from shelfwright.sinks.filesystem import exists, qualified
 
 CALL_KEY = "call_key"
-# However slow or fast the service is, a part gives a lane at least and a task at most so many calls.
-MIN_LANE_CALLS = 4
-MAX_TASK_CALLS = 20_000
 
-_PLACE = "_place"
-_PLACE_BITS = 40
+_CHUNK_BITS = 40
 _REPLY_FIELDS = (StructField("status_code", IntegerType()), StructField("body", StringType()))
 
 
@@ -34,19 +36,18 @@ _REPLY_FIELDS = (StructField("status_code", IntegerType()), StructField("body",
 class CallPolicy:
     """How hard a service is driven, and how often progress is saved.
 
-    timeout: Seconds after which a call counts as unanswered. Calls are not retried.
-    max_concurrent: Calls in flight across the cluster, overdue ones included; by default one per core.
-    save_every: The calls are made in parts that take about this many seconds, each saved before the
-        next begins. A job that is stopped, or a task that is lost, repeats at most its present part.
-    chunks: Make the calls in this many equal parts instead.
-    pause_after: Raise `RunPaused` after this many parts, to spread a job over several sittings.
+    timeout: Seconds after which a call is stopped and counts as unanswered. Calls are not retried.
+    max_concurrent: Calls in flight across the cluster; by default one per core.
+    save_every: Each task saves its new replies at least this often, in seconds.
+    pause_after: Raise `RunPaused` after this many times `save_every`, to spread a job over sittings.
+    chunks: Let `pause_after` count shares of the calls instead, of which there are this many.
     """
 
     timeout: float = 10.0
     max_concurrent: int | None = None
-    save_every: float = 120.0
-    chunks: int | None = None
+    save_every: float = 60.0
     pause_after: int | None = None
+    chunks: int | None = None
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
@@ -67,61 +68,59 @@ def call_once(
 ) -> DataFrame:
     """Call `service(*arguments)` for each request that has no reply saved in `folder`.
 
-    `requests` has one row per `call_key`. The result has the key and the columns that are not
-    arguments, with the `status_code` and `body` of the reply. A call that raised or timed out has
-    no status; it fails only its own row.
+    `requests` has one row per `call_key`, and is read in full before the first call. The result has the
+    key and the columns that are not arguments, with the `status_code` and `body` of the reply. A call
+    that raised or timed out has no status; it fails only its own row.
     """
     spark = requests.sparkSession
-    ledger = VersionedFolder(spark, folder)
     kept = [name for name in requests.columns if name == CALL_KEY or name not in arguments]
     schema = StructType([*(requests.schema[name] for name in kept), *_REPLY_FIELDS])
 
     def saved() -> DataFrame:
-        return spark.read.schema(schema).parquet(*(part.path for part in ledger.versions()))
+        folders = [folder] if exists(spark, folder) else []
+        return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
-    resumed = bool(ledger.versions())
+    resumed = exists(spark, folder)
     pending = requests.join(saved(), CALL_KEY, "left_anti") if resumed else requests
-    answer = partial(answer_batches, service=service, arguments=list(arguments), kept=kept)
-    with Scratch(spark, "calls") as scratch:
-        # Sorted, so that a part reads only the files of its own stretch.
-        place = F.shiftrightunsigned(F.xxhash64(CALL_KEY), 64 - _PLACE_BITS)
-        queue = scratch.save(pending.withColumn(_PLACE, place).orderBy(_PLACE), "queue")
-        for done, part in enumerate(_parts(queue, policy)):
-            if done == policy.pause_after:
-                raise RunPaused(f"paused after {done} parts; the replies so far are in {folder}")
-            tasks, lanes = _share_out(policy, spark)
-            dealt = part.repartition(tasks, CALL_KEY)
-            with ledger.publish("replies") as path:
-                write_table(
-                    dealt.mapInArrow(partial(answer, lanes=lanes, timeout=policy.timeout), schema), path
-                )
-    return saved().join(requests, CALL_KEY, "left_semi") if resumed else saved()
-
-
-def _share_out(policy: CallPolicy, spark: SparkSession) -> tuple[int, int]:
-    """The number of tasks, and of calls in flight in each, for the cores that the cluster has now."""
+    due, postponed = _due_now(pending, policy)
     cores = spark.sparkContext.defaultParallelism
     limit = policy.max_concurrent or cores
-    tasks = min(limit, cores)
-    return tasks, limit // tasks
-
-
-def _parts(queue: DataFrame, policy: CallPolicy) -> Iterator[DataFrame]:
-    """Yield stretches of the queue, each sized by the time that the caller took over the one before.
-
-    The first is short enough to end in time even if all its calls time out.
-    """
-    calls, start, last = queue.agg(F.count("*"), F.min(_PLACE), F.max(_PLACE)).first()
-    per_lane = policy.save_every / policy.timeout
-    while calls and start <= last:
-        tasks, lanes = _share_out(policy, queue.sparkSession)
-        per_lane = max(MIN_LANE_CALLS, min(per_lane, MAX_TASK_CALLS / lanes))
-        if policy.chunks:
-            width = ceil(2**_PLACE_BITS / policy.chunks)
-            stop = start - start % width + width
-        else:
-            stop = start + ceil((last + 1 - start) * per_lane * lanes * tasks / calls)
-        began = time.monotonic()
-        yield queue.where(F.col(_PLACE).between(start, min(stop - 1, last)))
-        per_lane *= policy.save_every / (time.monotonic() - began)
-        calls, start = calls * (last + 1 - stop) / (last + 1 - start), stop
+    task = CallingTask(
+        service,
+        CALL_KEY,
+        arguments,
+        kept,
+        folder=f"{qualified(spark, folder)}/{uuid.uuid4().hex}",
+        tasks=min(limit, cores),
+        max_concurrent=limit,
+        timeout=policy.timeout,
+        save_every=policy.save_every,
+        seconds=policy.pause_after * policy.save_every if policy.pause_after and not policy.chunks else inf,
+    )
+    # Sorted, so that a repeated task finds the saved keys of each batch in one short stretch.
+    dealt = due.repartition(task.tasks, F.xxhash64(CALL_KEY)).sortWithinPartitions(CALL_KEY)
+    reports = dealt.mapInArrow(task, "files bigint, finished boolean").collect()
+    if postponed or not all(report.finished for report in reports):
+        raise RunPaused(f"paused as the policy asks; the replies so far are in {folder}")
+    replies = saved()
+    if len(replies.inputFiles()) == sum(report.files for report in reports):
+        return replies
+    return _one_reply_each(replies).join(requests, CALL_KEY, "left_semi").select(*schema.names)
+
+
+def _due_now(pending: DataFrame, policy: CallPolicy) -> tuple[DataFrame, bool]:
+    """The requests in the chunks of this sitting, and whether any are left for a later one."""
+    if not (policy.chunks and policy.pause_after):
+        return pending, False
+    place = F.shiftrightunsigned(F.xxhash64(CALL_KEY), 64 - _CHUNK_BITS)
+    chunk = F.floor(place / 2**_CHUNK_BITS * policy.chunks)
+    first = pending.select(chunk.alias("chunk")).distinct().orderBy("chunk").take(policy.pause_after + 1)
+    if len(first) <= policy.pause_after:
+        return pending, False
+    return pending.where(chunk < first[-1].chunk), True
+
+
+def _one_reply_each(replies: DataFrame) -> DataFrame:
+    """A task that was given up for lost may have gone on beside its successor. A real answer wins."""
+    ranks = {"_answered": F.col("status_code").isNotNull(), "_file": F.col("_metadata.file_name")}
+    return latest_per_key(replies.withColumns(ranks), [CALL_KEY], list(ranks)).drop(*ranks)

@@ -37,12 +37,12 @@ class MarkingSettings:
 class Marker:
     """The marking service: `service(url, payload, call_key, retry_no)` gives a status and a body.
 
-    Marking a whole book takes far longer than labeling a question, hence the long timeout.
+    Marking a whole book takes far longer than labeling a question, hence the long timeout and early saves.
     """
 
     service: Service
     settings: MarkingSettings = MarkingSettings()
-    policy: CallPolicy = CallPolicy(timeout=300.0, save_every=1200.0)
+    policy: CallPolicy = CallPolicy(timeout=300.0, save_every=10.0)
 
     def mark(self, books: DataFrame, origin: Column, folder: str) -> DataFrame:
         """Make one attempt per row of `books` and confidence."""

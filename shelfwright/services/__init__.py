@@ -1,4 +1,4 @@
-"""Clients of remote services, which run on the executors.
+"""Clients of remote services and of storage, which run on the executors.
 
 These modules use nothing from the rest of the library and travel inside the tasks that call
 them, so executors need no copy of the package.

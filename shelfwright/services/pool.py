@@ -1,95 +1,165 @@
-"""Making the calls of one task: a few at a time, each with a deadline, none retried."""
+"""Making the calls of one task: a few at a time, each stopped at its deadline, none retried.
 
-import threading
-import time
-from collections.abc import Callable, Iterator, Sequence
+A thread cannot be interrupted, so calls run in *lanes*, processes forked from the task. A lane sets an
+alarm before each call. When it rings, the operating system ends the lane and closes its connections,
+whatever the call was doing and however busy the task is. A new lane starts only after that, so overdue
+calls never add to the load on a service.
+"""
 
-import pyarrow as pa
+import json
+import os
+import pickle
+import signal
+import socket
+import time
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from itertools import islice
+from multiprocessing.connection import wait
+from typing import Any, NoReturn
 
 Reply = tuple[int | None, str | None]
 Service = Callable[..., Reply]
+# A call is whatever its maker knows it by, and the arguments for the service.
+Call = tuple[Any, tuple]
+Answered = tuple[Any, Reply]
 
-
-def answer_batches(
-    batches: Iterator[pa.RecordBatch],
-    service: Service,
-    arguments: Sequence[str],
-    kept: Sequence[str],
-    lanes: int,
-    timeout: float,
-) -> Iterator[pa.RecordBatch]:
-    """Call the service with the `arguments` of each row, and add the reply to its `kept` columns."""
-    for batch in batches:
-        calls = list(zip(*(batch.column(name).to_pylist() for name in arguments)))
-        replies = CallPool(service, calls, timeout).run(lanes)
-        yield (
-            batch.select(kept)
-            .append_column("status_code", pa.array([reply[0] for reply in replies], pa.int32()))
-            .append_column("body", pa.array([reply[1] for reply in replies], pa.string()))
-        )
+# A lane is handed as many calls at once as it makes in about this time. With a real service that is one.
+HAND_SECONDS = 0.02
+MAX_HAND = 1024
+# The pool reports at least this often, and waits this much longer for a lane that ignores its alarm.
+TICK_SECONDS = 0.25
 
 
 class CallPool:
-    """Threads that work through a list of calls while the calling thread watches the clock.
+    """Makes calls, at most `lanes` at a time.
 
-    A call that raises or overruns gets no status, and a description as its body. Python cannot
-    interrupt a thread, so an overdue call keeps its lane until it ends, and a slow service gets no
-    more load. Only one that stays silent for `patience` more seconds is taken for dead and replaced.
+    A call that raises, overruns the `timeout` or crashes its process gets no status, and a description
+    as its body. No other call is affected.
     """
 
-    def __init__(self, service: Service, calls: Sequence[tuple], timeout: float, patience: float = 600.0):
+    def __init__(self, service: Service, lanes: int, timeout: float):
         self._service = service
-        self._calls = calls
         self._timeout = timeout
-        self._lifetime = timeout + patience
-        self._overdue: Reply = (None, f"TimeoutError: no reply in {timeout:g} s")
-        self._waiting = iter(range(len(calls)))
-        self._began: dict[int, float] = {}
-        self._replies: dict[int, Reply] = {}
-        self._changed = threading.Condition()
-
-    def run(self, lanes: int) -> list[Reply]:
-        """Make all calls, `lanes` at a time, and return the replies in the order of the calls."""
-        with self._changed:
-            for _ in range(min(lanes, len(self._calls))):
-                self._open_lane()
-            while len(self._replies) < len(self._calls):
-                now = time.monotonic()
-                self._changed.wait(min(self._began.values(), default=now) + self._lifetime - now)
-                self._replace_dead()
-        return [self._replies[index] for index in range(len(self._calls))]
-
-    def _open_lane(self) -> None:
-        threading.Thread(target=self._work, daemon=True).start()
-
-    def _replace_dead(self) -> None:
+        self._lanes: list[_Lane | None] = [None] * lanes
+
+    def answer(self, calls: Iterable[Call]) -> Iterator[list[Answered]]:
+        """Yield the replies as they come, or none after a tick. A call is drawn only for a free lane."""
+        fresh, handed_back = iter(calls), deque()
+        try:
+            while busy := self._deal(fresh, handed_back):
+                if all(len(lane.hand) > 1 for lane in busy):
+                    # Very quick replies are cheaper to read in bulk.
+                    time.sleep(HAND_SECONDS / 10)
+                asked_at = time.monotonic()
+                ready = wait([lane.line for lane in busy], TICK_SECONDS)
+                answered = []
+                for lane in busy:
+                    alive = lane.read(answered) if lane.line in ready else asked_at < lane.deadline
+                    if not alive:
+                        answered.append((lane.hand.popleft()[0], self._retire(lane)))
+                        handed_back.extend(lane.hand)
+                yield answered
+        finally:
+            for lane in filter(None, self._lanes):
+                self._retire(lane)
+
+    def _deal(self, fresh: Iterator[Call], handed_back: deque[Call]) -> list["_Lane"]:
+        """Give work to the free lanes, and return those that have some."""
+        for place, lane in enumerate(self._lanes):
+            if lane and lane.hand:
+                continue
+            hand = [handed_back.popleft()] if handed_back else list(islice(fresh, lane.share if lane else 1))
+            if hand:
+                self._lanes[place] = lane or self._open_lane()
+                self._lanes[place].take(hand)
+        return [lane for lane in self._lanes if lane and lane.hand]
+
+    def _open_lane(self) -> "_Lane":
+        ours, theirs = socket.socketpair()
+        process = os.fork()
+        if not process:
+            inherited = [ours, *(lane.line for lane in self._lanes if lane)]
+            _serve(theirs, inherited, self._service, self._timeout)
+        theirs.close()
+        # A group of its own, so that any programs that a call starts end with it.
+        os.setpgid(process, process)
+        return _Lane(process, ours, self._timeout + TICK_SECONDS)
+
+    def _retire(self, lane: "_Lane") -> Reply:
+        """End a lane, wait until it is gone, and return the reply for the call that it was making."""
+        self._lanes[self._lanes.index(lane)] = None
+        with suppress(ProcessLookupError, PermissionError):
+            os.killpg(lane.process, signal.SIGKILL)
+        status = os.waitstatus_to_exitcode(os.waitpid(lane.process, 0)[1])
+        lane.line.close()
+        if status == -signal.SIGALRM or (status == -signal.SIGKILL and time.monotonic() >= lane.deadline):
+            return None, f"TimeoutError: no reply in {self._timeout:g} s"
+        return None, f"ChildProcessError: the call ended its process with status {status}"
+
+
+class _Lane:
+    """The task's end of a lane: its `hand` of unanswered calls, of which the first is being made."""
+
+    def __init__(self, process: int, line: socket.socket, patience: float):
+        self.process = process
+        self.line = line
+        self.hand: deque[Call] = deque()
+        self.share = 1
+        self.deadline = self._dealt_at = 0.0
+        self._patience = patience
+        self._unread = b""
+
+    def take(self, calls: list[Call]) -> None:
+        self.hand.extend(calls)
+        # A lane that has died is noticed when it is read.
+        with suppress(ConnectionError):
+            self.line.sendall(pickle.dumps([arguments for _, arguments in calls]))
+        self._dealt_at = time.monotonic()
+        self.deadline = self._dealt_at + self._patience
+
+    def read(self, answered: list[Answered]) -> bool:
+        """Add the replies that have arrived, and say whether the lane is still there."""
+        received = b""
+        with suppress(ConnectionError):
+            received = self.line.recv(1 << 20)
+        if not received:
+            return False
+        *lines, self._unread = (self._unread + received).split(b"\n")
+        replies = json.loads(b"[" + b",".join(lines) + b"]")
+        answered += [(self.hand.popleft()[0], tuple(reply)) for reply in replies]
         now = time.monotonic()
-        for index in [index for index, began in self._began.items() if began + self._lifetime <= now]:
-            del self._began[index]
-            self._replies[index] = self._overdue
-            self._open_lane()
+        self.deadline = now + self._patience
+        if not self.hand:
+            pace = min(4.0, HAND_SECONDS / max(now - self._dealt_at, 1e-6))
+            self.share = max(1, min(MAX_HAND, int(self.share * pace)))
+        return True
 
-    def _work(self) -> None:
+
+def _serve(line: socket.socket, inherited: list[socket.socket], service: Service, timeout: float) -> NoReturn:
+    """Be a lane until the task hangs up. It never returns into the task's own code."""
+    try:
+        for other in inherited:
+            other.close()
+        signal.signal(signal.SIGALRM, signal.SIG_DFL)
+        hands = line.makefile("rb")
         while True:
-            with self._changed:
-                index = next(self._waiting, None)
-                if index is None:
-                    self._changed.notify()
-                    return
-                self._began[index] = began = time.monotonic()
-            reply = self._call(self._calls[index])
-            in_time = time.monotonic() - began <= self._timeout
-            with self._changed:
-                if self._began.pop(index, None) is None:
-                    return
-                self._replies[index] = reply if in_time else self._overdue
-
-    def _call(self, arguments: tuple) -> Reply:
-        try:
-            status, body = self._service(*arguments)
-            if isinstance(body, str):
-                body = body.encode("utf-8", "replace")
-            text = None if body is None else body.decode("utf-8", "replace")
-            return None if status is None else int(status), text
-        except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
+            for arguments in pickle.load(hands):
+                signal.setitimer(signal.ITIMER_REAL, timeout)
+                reply = _call(service, arguments)
+                signal.setitimer(signal.ITIMER_REAL, 0)
+                line.sendall(json.dumps(reply).encode() + b"\n")
+    finally:
+        os._exit(1)
+
+
+def _call(service: Service, arguments: tuple) -> Reply:
+    try:
+        status, body = service(*arguments)
+        if isinstance(body, str):
+            body = body.encode("utf-8", "replace")
+        text = None if body is None else body.decode("utf-8", "replace")
+        return None if status is None else int(status), text
+    except Exception as error:
+        return None, f"{type(error).__name__}: {error}".encode("utf-8", "replace").decode()

@@ -23,6 +23,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/shelfwright/{purpose}-{uuid.uuid4().hex}"
 
 
+def is_scratch(location: str) -> bool:
+    """Whether a file lies in a `scratch_folder`."""
+    return bool(re.search(r"/shelfwright/[\w-]+-[0-9a-f]{32}/", location))
+
+
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     """Stands in for an unset checkpoint folder in local mode, until the process ends."""
@@ -65,10 +70,15 @@ def create_file(spark: SparkSession, file: str, content: str | bytes) -> None:
 
 
 def read_file(spark: SparkSession, file: str) -> str:
+    """The text of a small file."""
+    return read_bytes(spark, file).decode()
+
+
+def read_bytes(spark: SparkSession, file: str) -> bytes:
     """The content of a small file."""
     system, path = locate(spark, file)
     with closing(system.open(path)) as stream:
-        return stream.readAllBytes().decode()
+        return stream.readAllBytes()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -83,6 +93,12 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and whole path, which means the same to every reader."""
+    system, path = locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -38,17 +38,24 @@ class CallLog:
 
 
 def slow_service(log: CallLog, seconds: float):
-    """A service that notes when each call began and ended."""
+    """A service that notes its argument and the time again and again, for as long as a call runs."""
 
     def call(number):
-        began = time.time()
-        time.sleep(seconds)
-        log.note(began, time.time())
+        end = time.time() + seconds
+        while time.time() < end:
+            log.note(number, time.time())
+            time.sleep(0.005)
         return 200, "{}"
 
     return call
 
 
+def most_in_flight(log: CallLog) -> int:
+    """The greatest number of calls to a `slow_service` that ran at one time."""
+    began, ended = dict(reversed(log.made())), dict(log.made())
+    return max(sum(began[call] <= moment <= ended[call] for call in began) for moment in began.values())
+
+
 class Response(io.BytesIO):
     """What `urlopen` returns."""
 

@@ -1,20 +1,49 @@
 """Remote calls: their number, their limits, and the HTTP requests that they become."""
 
 import io
-import threading
+import multiprocessing
+import os
+import re
+import shutil
+import signal
+import subprocess
 import time
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
+from pathlib import Path
+from unittest import mock
 from urllib.error import HTTPError
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from shelfwright.operators import remote
 from shelfwright.operators.remote import CALL_KEY, CallPolicy, RunPaused, call_once
 from shelfwright.services.http import Connection, HttpMarking, HttpModel
+from shelfwright.services.journal import CallingTask
 from shelfwright.services.pool import CallPool
-from shelfwright.sinks.versions import VersionedFolder
 from tests.comparison import rows
-from tests.fakes import Response, slow_service
+from tests.fakes import Response, most_in_flight, slow_service
+
+pytestmark = pytest.mark.filterwarnings("ignore:.*use of fork")
+
+
+def answers(service, arguments, lanes=1, timeout=10.0) -> list:
+    """The replies of a pool, in the order of the calls."""
+    answered = CallPool(service, lanes, timeout).answer(enumerate((one,) for one in arguments))
+    return [reply for _, reply in sorted(chain.from_iterable(answered))]
+
+
+def saved_files(output: str) -> list[Path]:
+    return list(Path(output).rglob("*.parquet"))
+
+
+def wait_for(condition, seconds=60.0) -> bool:
+    end = time.monotonic() + seconds
+    while not condition() and time.monotonic() < end:
+        time.sleep(0.02)
+    return bool(condition())
 
 
 def numbered_requests(spark, count):
@@ -43,64 +72,120 @@ def test_a_paused_run_resumes_without_repeating_a_call(spark, output, calls):
 def test_calls_in_flight_stay_within_the_limit(spark, output, calls, limit):
     requests = numbered_requests(spark, 8 * limit)
     call_once(requests, slow_service(calls, 0.05), ["number"], output, CallPolicy(max_concurrent=limit))
-    spans = calls.made()
-    in_flight = max(sum(began <= moment < ended for began, ended in spans) for moment, _ in spans)
-    assert in_flight <= limit
+    assert most_in_flight(calls) <= limit
 
 
 def test_a_service_slower_than_the_timeout_gets_no_extra_load(spark, output, calls):
-    policy = CallPolicy(timeout=0.01, max_concurrent=2)
-    replies = call_once(numbered_requests(spark, 20), slow_service(calls, 0.15), ["number"], output, policy)
-    spans = calls.made()
-    assert len(spans) == 20 and set(rows(replies, "status_code")) == {(None,)}
-    assert max(sum(began <= moment < ended for began, ended in spans) for moment, _ in spans) <= 2
-
-
-def test_a_run_with_the_default_policy_keeps_its_finished_parts(spark, output, calls, monkeypatch):
-    requests, service = numbered_requests(spark, 3000), calls.watching(lambda number: (200, "{}"))
-    writers = iter([remote.write_table, lambda *part: 1 / 0])
-    with monkeypatch.context() as crashing, pytest.raises(ZeroDivisionError):
-        crashing.setattr(remote, "write_table", lambda *part: next(writers)(*part))
-        call_once(requests, service, ["number"], output)
-    assert 0 < len(calls.made()) < 3000
-    assert call_once(requests, service, ["number"], output).count() == len(calls.made()) == 3000
+    policy = CallPolicy(timeout=0.2, max_concurrent=2)
+    replies = call_once(numbered_requests(spark, 20), slow_service(calls, 600), ["number"], output, policy)
+    assert len(dict(calls.made())) == 20 and set(rows(replies, "status_code")) == {(None,)}
+    assert most_in_flight(calls) <= 2
+
+
+def test_one_slow_call_holds_up_no_other_and_no_saving(spark, output, calls):
+    def service(number):
+        calls.note(number)
+        # The first call ends only when all others have been made, and every task has saved replies.
+        while calls.made()[0] == (number,):
+            saving = {file.parent for file in Path(output).rglob("*.parquet")}
+            if len(calls.made()) == 400 and saving == set(Path(output).glob("*/task-*")):
+                break
+            time.sleep(0.05)
+        return 200, "{}"
+
+    policy = CallPolicy(timeout=60, max_concurrent=2 * spark.sparkContext.defaultParallelism, save_every=0.1)
+    replies = call_once(numbered_requests(spark, 400), service, ["number"], output, policy)
+    assert rows(replies, "status_code") == [(200,)] * 400
+
+
+def test_a_stopped_job_keeps_the_replies_that_it_saved(spark, output, calls):
+    requests, policy = numbered_requests(spark, 50), CallPolicy(timeout=20, max_concurrent=1, save_every=0.05)
+    stuck = calls.watching(lambda number: time.sleep(600 * (number == 30)) or (200, "{}"))
+    reader = spark.read.schema(f"{CALL_KEY} bigint").option("recursiveFileLookup", True)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(call_once, requests, stuck, ["number"], output, policy)
+        assert wait_for(lambda: saved_files(output) and reader.parquet(output).count() == 30)
+        spark.sparkContext.cancelAllJobs()
+        assert "cancelled" in str(running.exception())
+    assert call_once(requests, calls.watching(lambda number: (200, "{}")), ["number"], output).count() == 50
+    assert sorted(calls.made()) == [(number,) for number in sorted([*range(50), 30])]
+
+
+def test_a_lost_task_repeats_only_its_unsaved_calls(spark, output, calls):
+    def attempt(numbers):
+        batch = pa.record_batch({CALL_KEY: numbers, "number": numbers})
+        service, folder = calls.watching(lambda number: (200, "{}")), f"file:{output}/sitting"
+        task = CallingTask(service, CALL_KEY, ["number"], [CALL_KEY], folder, 1, 2, 10.0, 60.0, 600.0)
+        with mock.patch.object(TaskContext, "get", lambda: mock.Mock(partitionId=lambda: 0)):
+            return next(task(iter([batch[:4], batch[4:]]))).to_pylist()
+
+    assert attempt([0, 1, 2, 3, 5]) == attempt(list(range(9))) == [{"files": 1, "finished": True}]
+    assert sorted(calls.made()) == [(number,) for number in range(9)]
+    # A task that was only thought lost saves the same replies once more.
+    shutil.copy(saved_files(output)[0], f"{output}/sitting/task-0/late.parquet")
+    replies = call_once(numbered_requests(spark, 9), calls.watching(abs), ["number"], output)
+    assert rows(replies) == [(number, 200, "{}") for number in range(9)] and len(calls.made()) == 9
 
 
 def test_a_slow_service_has_its_replies_saved_often(spark, output, calls):
     policy = CallPolicy(max_concurrent=2, save_every=0.2)
-    assert call_once(
-        numbered_requests(spark, 40), slow_service(calls, 0.05), ["number"], output, policy
-    ).count() == 40
-    assert len(VersionedFolder(spark, output).versions()) >= 4
+    replies = call_once(numbered_requests(spark, 40), slow_service(calls, 0.05), ["number"], output, policy)
+    assert replies.count() == 40 and len(saved_files(output)) >= 4
 
 
-def test_a_task_makes_several_calls_at_once():
-    all_three = threading.Barrier(3, timeout=5)
-    replies = CallPool(lambda: (200, str(all_three.wait())), [()] * 3, timeout=10).run(lanes=3)
-    assert sorted(replies) == [(200, "0"), (200, "1"), (200, "2")]
+def test_a_sitting_can_be_limited_by_time(spark, output, calls):
+    requests = numbered_requests(spark, 30)
+    brief = CallPolicy(max_concurrent=1, save_every=0.1, pause_after=2)
+    service = calls.watching(lambda number: time.sleep(0.05) or (200, ""))
+    with pytest.raises(RunPaused):
+        call_once(requests, service, ["number"], output, brief)
+    assert 0 < len(calls.made()) < 10
+    assert call_once(requests, service, ["number"], output).count() == len(calls.made()) == 30
 
 
-def test_a_call_that_hangs_or_raises_fails_alone():
-    release = threading.Event()
+def test_a_task_makes_several_calls_at_once():
+    all_three = multiprocessing.Barrier(3, timeout=5)
+    replies = answers(lambda number: (200, str(all_three.wait())), range(3), lanes=3)
+    assert sorted(replies) == [(200, "0"), (200, "1"), (200, "2")]
 
-    def service(kind):
-        if kind == "hangs":
-            release.wait(30)
-        if kind == "raises":
-            raise ConnectionError("refused")
-        return {"bytes": (200, "ş".encode()), "garbage": "no pair"}.get(kind, (201, None))
 
+def test_a_call_that_hangs_raises_or_crashes_fails_alone():
+    behaviors = {
+        "hangs": lambda: time.sleep(600),
+        "raises": lambda: 1 / 0,
+        "bytes": lambda: (200, "ş".encode()),
+        "spins in C": lambda: re.match("(a+)+b", "a" * 99),
+        "ignores the alarm": lambda: (signal.signal(signal.SIGALRM, signal.SIG_IGN), time.sleep(600)),
+        "crashes": lambda: os._exit(7),
+        "garbage": lambda: "no pair",
+        "large": lambda: (200, "x\n" * 10**6),
+        "plain": lambda: (201, None),
+    }
     began = time.monotonic()
-    kinds = [("hangs",), ("raises",), ("bytes",), ("hangs",), ("garbage",), ("plain",)]
-    replies = CallPool(service, kinds, timeout=0.5, patience=0.5).run(lanes=1)
-    release.set()
+    replies = dict(zip(behaviors, answers(lambda kind: behaviors[kind](), behaviors, timeout=0.5)))
     assert time.monotonic() - began < 10
-    assert [status for status, _ in replies] == [None, None, 200, None, None, 201]
-    assert [body for _, body in replies[:3]] == [
-        "TimeoutError: no reply in 0.5 s",
-        "ConnectionError: refused",
-        "ş",
-    ]
+    assert replies.pop("garbage")[0] is None
+    for stopped in ("hangs", "spins in C", "ignores the alarm"):
+        assert replies.pop(stopped) == (None, "TimeoutError: no reply in 0.5 s")
+    assert replies == {
+        "raises": (None, "ZeroDivisionError: division by zero"),
+        "bytes": (200, "ş"),
+        "crashes": (None, "ChildProcessError: the call ended its process with status 7"),
+        "large": (200, "x\n" * 10**6),
+        "plain": (201, None),
+    }
+
+
+def test_quick_calls_beside_a_hung_one_are_each_made_once(calls):
+    service = calls.watching(lambda number: time.sleep(600 * (number % 1000 == 700)) or (200, str(number)))
+    replies = answers(service, range(3000), lanes=2, timeout=1.0)
+    assert [at for at, reply in enumerate(replies) if reply != (200, str(at))] == [700, 1700, 2700]
+    assert sorted(calls.made()) == [(number,) for number in range(3000)]
+
+
+def test_a_stopped_call_takes_its_programs_with_it(tmp_path):
+    answers(subprocess.run, [["sh", "-c", f"sleep 1; touch {tmp_path}/late"]], timeout=0.2)
+    assert not wait_for((tmp_path / "late").exists, 1.5)
 
 
 def test_policies_must_be_positive():
