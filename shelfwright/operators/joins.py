@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.sizing import is_small
+from shelfwright.operators.sizing import expands_greatly, is_small
 
 # Where Spark cannot measure a shuffle before reading it, every key is split this many ways.
 FIXED_SPLITS = 16
@@ -28,18 +28,22 @@ def lookup(
     """Join rows to a table that has few rows per key, with the result of `rows.join(table, ...)`.
 
     At any size it only builds a plan: it starts no job and writes nothing. Such a table only reduces
-    and decorates its inputs, so it is broadcast if those are small. If the rows are few, as in a
-    micro-batch, their keys are broadcast and the table is only scanned. Otherwise each side is read
-    once and shuffled in a way that lets adaptive execution cut up the partitions of hot keys. Without
-    adaptive execution, as in a stream, all keys are salted. `spread_by` names columns that differ
-    between the rows of one key; the salt is their hash, so a repeated task deals alike.
+    and decorates its inputs, so it is broadcast if those are small, both as stored and as decoded. If
+    the rows are few, as in a micro-batch, their keys are broadcast and the table is only scanned.
+    Otherwise each side is read once and shuffled in a way that lets adaptive execution cut up the
+    partitions of hot keys. Without adaptive execution, as in a stream, all keys are salted. `spread_by`
+    names columns that differ between the rows of one key; the salt is their hash, so a repeated task
+    deals alike.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = _names(on)
     if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
-    if not rows.isStreaming and is_small(rows):
+        if not expands_greatly(table):
+            return rows.join(F.broadcast(table), keys, how)
+        # Left to itself, Spark too would go by the size of the files.
+        table = table.hint("merge")
+    elif not rows.isStreaming and is_small(rows) and not expands_greatly(rows):
         wanted = F.broadcast(rows.select(*keys).distinct())
         return rows.join(table.join(wanted, keys, "left_semi"), keys, how)
     spread = F.hash(*_names(spread_by)).cast("bigint")

@@ -44,6 +44,40 @@ def after_last_good(
     )
 
 
+def in_sequence(
+    rows: DataFrame, key: str, order: Sequence[str], *, amount: Column, value: Column
+) -> DataFrame:
+    """Add the `total` of `amount` over a key's rows up to each one, and the `value` of its `next` row.
+
+    The key is never null, and `order` has no ties within a key. All rows are cut into sorted ranges of
+    even size and saved, so they should be narrow, and no window covers more than one range. Only a
+    range's first and last key can reach into another, so what is carried over is two rows per range.
+    """
+    ranged = rows.repartitionByRange(key, *order)
+    working = {"_range": F.spark_partition_id(), "_amount": amount, "_value": F.struct(value.alias("next"))}
+    ranged = materialize(ranged.withColumns(working), "sequence")
+    outer = ranged.groupBy("_range").agg(F.array(F.min(key), F.max(key)).alias(key))
+    across = Window.partitionBy(key).orderBy("_range")
+    carried = (
+        ranged.join(F.broadcast(outer.withColumn(key, F.explode(key))), [key, "_range"], "left_semi")
+        .groupBy(key, "_range")
+        .agg(F.sum("_amount").alias("_sum"), F.min_by("_value", F.struct(*order)).alias("_first"))
+        .select(
+            key,
+            "_range",
+            (F.sum("_sum").over(across) - F.col("_sum")).alias("_before"),
+            F.lead("_first").over(across).alias("_after"),
+        )
+    )
+    within = Window.partitionBy(key, "_range").orderBy(*order)
+    so_far = F.sum("_amount").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ranged.join(F.broadcast(carried), [key, "_range"], "left").select(
+        *rows.columns,
+        (so_far + F.zeroifnull("_before")).alias("total"),
+        F.coalesce(F.lead("_value").over(within), "_after")["next"].alias("next"),
+    )
+
+
 def neighbor_pairs(rows: DataFrame, keys: Sequence[str], value: Column, block: Column) -> DataFrame:
     """Each two neighbors, `earlier` and `later`, among the different sorted values of a key.
 

@@ -1,6 +1,17 @@
 """Choices that depend on how much data a plan reads."""
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+from itertools import accumulate
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfwright.sinks.filesystem import is_scratch, locate, read_bytes
+
+# The broadcast threshold is meant for compressed files. Once decoded, they may be this many times larger.
+MAX_EXPANSION = 8
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -15,6 +26,28 @@ def is_small(frame: DataFrame) -> bool:
     return sum(sizes) <= threshold
 
 
+def expands_greatly(frame: DataFrame) -> bool:
+    """Whether the Parquet inputs of a DataFrame that `is_small` are too large to broadcast once decoded.
+
+    A few kilobytes can hold gigabytes of repeated values. So each file is decoded once per session, which
+    takes no job and stops at the limit. The library's own scratch tables are taken at their stored size.
+    """
+    spark = frame.sparkSession
+    limit = MAX_EXPANSION * spark._jconf.autoBroadcastJoinThreshold()
+
+    def measured(file: str) -> int:
+        system, path = locate(spark, file)
+        return _decoded_bytes(spark, file, system.getFileStatus(path).getModificationTime(), limit)
+
+    given = (unquote(file) for file in frame.inputFiles() if not is_scratch(file))
+    return any(total > limit for total in accumulate(map(measured, given)))
+
+
+def reads_files(frame: DataFrame) -> bool:
+    """Whether a DataFrame is read from files, and not only from a database, a cache or given rows."""
+    return len(frame._jdf.inputFiles()) > 0
+
+
 def spread_if_small(frame: DataFrame, column: str) -> DataFrame:
     """Deal a small input, which one task would read, over all cores before costly per-row work."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
@@ -24,3 +57,15 @@ def spread_if_small(frame: DataFrame, column: str) -> DataFrame:
 def cluster_for_write(frame: DataFrame, column: str) -> DataFrame:
     """Bring the rows of each output folder together, splitting a folder too large for one task."""
     return spread_if_small(frame, column) if is_small(frame) else frame.hint("rebalance", column)
+
+
+@lru_cache(maxsize=4096)
+def _decoded_bytes(spark: SparkSession, file: str, modified_at: int, limit: int) -> int:
+    """A file's size in memory, or some size above the limit. `modified_at` only keeps the cache fresh."""
+    content, total = read_bytes(spark, file), 0
+    if not content.endswith(b"PAR1"):
+        return len(content)
+    for batch in pq.ParquetFile(pa.BufferReader(content)).iter_batches(512, use_threads=False):
+        if (total := total + batch.get_total_buffer_size()) > limit:
+            break
+    return total

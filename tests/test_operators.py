@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from shelfwright.operators.bloom import build_filter, flag_absent
 from shelfwright.operators.chains import chain_ends
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.ranking import rank_by_tally, top_per_group
-from shelfwright.operators.sequences import after_last_good, neighbor_pairs
+from shelfwright.operators.sequences import after_last_good, in_sequence, neighbor_pairs
 from shelfwright.operators.sizing import is_small
 from shelfwright.session import configured
 from shelfwright.streaming.base import cached
@@ -93,6 +93,27 @@ def test_smallness_is_judged_by_the_inputs(spark):
     assert not is_small(spark.range(10**9).where("id < 5"))
 
 
+@pytest.mark.parametrize(("letters", "broadcast"), [(10, True), (20_000, False)])
+def test_a_small_file_that_expands_greatly_is_not_broadcast(spark, output, capsys, letters, broadcast):
+    spark.range(10_000, numPartitions=1).withColumn("text", F.lit("x" * letters)).write.parquet(output)
+    table = spark.read.parquet(output)
+    lookup(spark.range(10**8), table, "id", spread_by="id").explain()
+    assert is_small(table) and ("Broadcast" in capsys.readouterr().out) == broadcast
+
+
+def test_running_totals_and_next_values_cross_the_ranges_of_a_hot_key(spark):
+    made = [(0 if at % 3 == 0 else at % 200 - 100, at, at * 7 % 5 - 2, at % 4 or None) for at in range(3000)]
+    table = spark.createDataFrame(made, "key bigint, at bigint, change bigint, mark bigint")
+    with configured(spark, ADAPTIVE | {"spark.sql.shuffle.partitions": "20"}):
+        found = rows(in_sequence(table, "key", ["at"], amount=F.col("change"), value=F.col("mark")))
+    expected = []
+    for key in range(-100, 100):
+        own = [row for row in made if row[0] == key]
+        totals, nexts = accumulate(row[2] for row in own), [*(row[3] for row in own[1:]), None]
+        expected += [(*row, total, later) for row, total, later in zip(own, totals, nexts)]
+    assert found == expected
+
+
 def test_top_per_group(spark):
     scores = [(row % 3 or None, row, row * 37 % 11) for row in range(2000)]
     table = spark.createDataFrame(scores, "team bigint, id bigint, score bigint")
