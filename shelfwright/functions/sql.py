@@ -1,4 +1,6 @@
-"""The parsing rules as DuckDB expressions, shared by the SQL statements of the results."""
+"""The rules for parsing and for keys in DuckDB SQL, shared by the statements of the results."""
+
+from shelfwright.schemas import CATALOG_KEYS, TABLES
 
 BARE = "[0-9]+"
 PADDED = " *[+-]?[0-9]+ *"
@@ -21,3 +23,10 @@ def json_id(value: str, spelling: str = BARE) -> str:
     text = f"json_extract_string({value}, '$')"
     return f"""CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS BIGINT)
                     WHEN json_type({value}) = 'VARCHAR' THEN {parsed_id(text, spelling)} END"""
+
+
+def unique_rows(table: str) -> str:
+    """A catalog table with one row per key: the fullest, and of those the greatest."""
+    filled = " + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in TABLES[table])
+    order = ", ".join(f"{term} DESC NULLS LAST" for term in (filled, *TABLES[table]))
+    return f"FROM {table} QUALIFY row_number() OVER (PARTITION BY {CATALOG_KEYS[table]} ORDER BY {order}) = 1"

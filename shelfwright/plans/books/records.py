@@ -1,4 +1,7 @@
-"""Books with their subject, publisher, archive version and asset path."""
+"""Books with their subject, publisher, archive version and asset path.
+
+Each of those tables is first reduced to one row per key, so a book has one record whatever they repeat.
+"""
 
 from collections.abc import Sequence
 
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.ids import BARE_DIGITS, is_set, parse_id
 from shelfwright.functions.naming import AssetLayout, asset_path, missing_path_inputs
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.keys import unique_by
 from shelfwright.sources import Tables
 
 # The columns of a book record, in report order, with their headers in reports and exports.
@@ -31,14 +35,16 @@ REPORT_SCHEMA = ", ".join(f"`{RECORD_HEADERS[name]}` {kind}" for name, kind in R
 
 def with_subject(books: DataFrame, subjects: DataFrame) -> DataFrame:
     """Add the subject's level and name, and drop books without a subject. Subject 0 has no name."""
-    named = subjects.withColumn("subject_name", F.when(is_set("subject_id"), F.col("subject_name")))
+    name = F.when(is_set("subject_id"), F.col("subject_name"))
+    named = unique_by(subjects, "subject_id").withColumn("subject_name", name)
     return lookup(books, named, "subject_id", "inner", spread_by="book_id")
 
 
 def with_publisher(books: DataFrame, publishers: DataFrame) -> DataFrame:
     """Add the publisher's corporate name and domain, which are null for publisher 0."""
-    known = publishers.where(is_set("publisher_id")).select("publisher_id", "corporate_name", "domain")
-    return lookup(books, known, "publisher_id", spread_by="book_id")
+    known = unique_by(publishers, "publisher_id").where(is_set("publisher_id"))
+    sites = known.select("publisher_id", "corporate_name", "domain")
+    return lookup(books, sites, "publisher_id", spread_by="book_id")
 
 
 def with_zip_version(books: DataFrame, ebook_settings: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """The book results in DuckDB SQL."""
 
-from shelfwright.functions.sql import BARE, PADDED, json_id, parsed_id, strict_json
+from shelfwright.functions.sql import BARE, PADDED, json_id, parsed_id, strict_json, unique_rows
 
 REQUESTS = "SELECT DISTINCT * FROM api_requests"
 
-BOOK_RECORDS = r"""
+BOOK_RECORDS = rf"""
 SELECT book_id, subject_id, book_name, subject_name, level_id,
        CASE WHEN book_id <> 0 AND domain <> '' AND zip_version <> '' THEN
            '\\files.example\sites\'
@@ -18,8 +18,8 @@ FROM (
            replace(p.domain, 'www.', '') AS site,
            (SELECT max(zip_version) FROM ebook_settings e WHERE e.book_id = b.book_id) AS zip_version
     FROM books b
-    JOIN subjects s ON s.subject_id = b.subject_id
-    LEFT JOIN publishers p ON p.publisher_id = nullif(b.publisher_id, 0)
+    JOIN ({unique_rows("subjects")}) s ON s.subject_id = b.subject_id
+    LEFT JOIN ({unique_rows("publishers")}) p ON p.publisher_id = nullif(b.publisher_id, 0)
 )
 """
 

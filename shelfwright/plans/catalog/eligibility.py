@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.rules import names_that_apply
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.keys import unique_by
 from shelfwright.sources import Tables
 
 EXCLUDED_PUBLISHERS = (117,)
@@ -55,7 +56,8 @@ def unpackaged_details(book_details: DataFrame) -> DataFrame:
 
 def offered_books(tables: Tables, excluded: Sequence[int] = EXCLUDED_PUBLISHERS) -> DataFrame:
     """Books that are not deleted, with their publisher if it is active and not excluded."""
-    publishers = tables.publishers.where(F.col("is_active") & ~F.col("publisher_id").isin(*excluded))
+    offering = F.col("is_active") & ~F.col("publisher_id").isin(*excluded)
+    publishers = unique_by(tables.publishers, "publisher_id").where(offering)
     books = tables.books.where(~F.col("is_deleted"))
     return lookup(books, publishers, "publisher_id", "inner", spread_by="book_id")
 
@@ -107,8 +109,8 @@ def exclusion_reasons(
     books: DataFrame, tables: Tables, excluded: Sequence[int] = EXCLUDED_PUBLISHERS
 ) -> DataFrame:
     """For each of the given books, all `reasons` why it is not eligible; none if it is."""
-    publishers = tables.publishers.select("publisher_id", "is_active").fillna({"is_active": False})
-    books = lookup(books, publishers, "publisher_id", spread_by="book_id")
+    publishers = unique_by(tables.publishers, "publisher_id").select("publisher_id", "is_active")
+    books = lookup(books, publishers.fillna({"is_active": False}), "publisher_id", spread_by="book_id")
     evidence = {
         "retired": tables.retired_books,
         "versioned": versioned_settings(tables.ebook_settings),

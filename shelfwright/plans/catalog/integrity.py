@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.keys import repeated_keys
+from shelfwright.schemas import CATALOG_KEYS
 from shelfwright.sinks.scratch import materialize
 from shelfwright.sources import Tables
 
@@ -22,6 +24,8 @@ FOREIGN_KEYS = (
     ("label_history", "book_id", "books"),
 )
 ONE_ROW_PER_BOOK = ("ebook_settings", "book_details")
+# The tables in which the key identifies a row.
+IDENTIFIED = ("publishers", "subjects", "books", "tests")
 
 
 class Check(NamedTuple):
@@ -61,6 +65,14 @@ def audit(tables: Tables) -> Audit:
     return Audit(_summary(checks, bad_keys), _union(_offenders(check, bad_keys) for check in checks))
 
 
+def key_conflicts(tables: Tables, names: Iterable[str] = (*IDENTIFIED, *ONE_ROW_PER_BOOK)) -> DataFrame:
+    """The keys that a table has more than once, by `table_name`, with the columns that they disagree in."""
+    return _union(
+        repeated_keys(tables[table], CATALOG_KEYS[table]).select(F.lit(table).alias("table_name"), "*")
+        for table in names
+    )
+
+
 def _foreign_key_check(tables: Tables, table: str, column: str, parent: str) -> Check:
     rows = tables[table]
     unknown = rows.groupBy(column).count().join(tables[parent], column, "left_anti")

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.naming import AssetLayout
+from shelfwright.operators.sizing import reads_files
 from shelfwright.plans.catalog.changes import book_actions
 from shelfwright.plans.catalog.eligibility import EXCLUDED_PUBLISHERS
-from shelfwright.plans.catalog.integrity import audit
+from shelfwright.plans.catalog.integrity import IDENTIFIED, audit, key_conflicts
 from shelfwright.schemas import CATALOG_KEYS
+from shelfwright.sinks.clustered import write_clustered
 from shelfwright.sinks.formats import write_table
+from shelfwright.sinks.scratch import Scratch
 from shelfwright.sinks.versions import VersionedFolder, publish_table
 from shelfwright.sources import FileSource, Tables
 
@@ -22,11 +25,17 @@ class SnapshotMismatch(RuntimeError):
     """A copied table has another number of rows than its source."""
 
 
-def snapshot_catalog(tables: Tables, output: str) -> DataFrame:
+class KeyConflict(ValueError):
+    """Rows that share an identifying key disagree."""
+
+
+def snapshot_catalog(tables: Tables, output: str, strict_keys: bool = False) -> DataFrame:
     """Copy the relational tables into a snapshot, and return its control counts.
 
-    The snapshot is published only when every table is complete and as long as its source. Other
-    jobs read it with `Tables(spark, VersionedFolder(spark, output).current())`.
+    Each table is stored in the order of its key, so a list of books reads only the pages that hold them.
+    The snapshot is published only when every table is complete and as long as its source, and with
+    `strict_keys` only if no publisher, subject, book or test has rows that disagree. Other jobs read it
+    with `Tables(spark, VersionedFolder(spark, output).current())`.
     """
     sources = {table: tables[table] for table in CATALOG_KEYS}
     with VersionedFolder(tables.spark, output).publish() as version:
@@ -36,17 +45,32 @@ def snapshot_catalog(tables: Tables, output: str) -> DataFrame:
         for table, copied in counts.select("table_name", "row_count").collect():
             if copied != expected.get(table, 0):
                 raise SnapshotMismatch(f"{table}: copied {copied} of {expected.get(table, 0)} rows")
+        if strict_keys:
+            _refuse_conflicts(tables.replace(**copies))
     return counts
 
 
 def _copy(sources: Mapping[str, DataFrame], target: FileSource) -> dict[str, DataFrame]:
     """Write the tables side by side, since most are too small to fill a cluster on their own."""
+    spark = next(iter(sources.values())).sparkSession
+
+    def write(table: str) -> DataFrame:
+        rows = sources[table]
+        with Scratch(spark, "snapshot") as scratch:
+            # Ordering reads a table twice, which a database is spared.
+            staged = rows if reads_files(rows) else write_table(rows, scratch.path(table))
+            return write_clustered(staged, target.path(table), CATALOG_KEYS[table])
+
     with ThreadPoolExecutor(len(sources)) as pool:
-        writes = {}
-        for table, rows in sources.items():
-            write = inheritable_thread_target(rows.sparkSession)(write_table)
-            writes[table] = pool.submit(write, rows, target.path(table))
-    return {table: write.result() for table, write in writes.items()}
+        writes = {table: pool.submit(inheritable_thread_target(spark)(write), table) for table in sources}
+    return {table: written.result() for table, written in writes.items()}
+
+
+def _refuse_conflicts(snapshot: Tables) -> None:
+    conflict = key_conflicts(snapshot, IDENTIFIED).where(F.col("variants") > 1).first()
+    if conflict:
+        columns = ", ".join(conflict.differing)
+        raise KeyConflict(f"{conflict.table_name}: the rows of key {conflict.key} disagree in {columns}")
 
 
 def _keys(frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.plans.catalog import changes, eligibility, jobs
+from shelfwright.plans.catalog import changes, eligibility, integrity, jobs
 from shelfwright.sinks.filesystem import scratch_folder
 from shelfwright.sources import Tables
 
@@ -23,6 +23,11 @@ def catalog_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.audit_catalog(Tables(spark, data_dir), scratch_folder(spark, "audit"))
 
 
+def catalog_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the keys that should have one row but have several, and the columns in which those disagree."""
+    return integrity.key_conflicts(Tables(spark, data_dir))
+
+
 def eligible_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List everything in the catalog that belongs in the index, as the input of a full rebuild."""
     return eligibility.eligible_rows(Tables(spark, data_dir))

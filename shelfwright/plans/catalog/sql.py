@@ -1,7 +1,7 @@
 """The catalog results in DuckDB SQL."""
 
 from shelfwright.plans.books.sql import BOOK_RECORDS
-from shelfwright.plans.catalog.integrity import FOREIGN_KEYS, ONE_ROW_PER_BOOK
+from shelfwright.plans.catalog.integrity import FOREIGN_KEYS, IDENTIFIED, ONE_ROW_PER_BOOK
 from shelfwright.plans.labels.sql import USABLE_REVIEWS
 from shelfwright.schemas import CATALOG_KEYS, TABLES
 
@@ -49,6 +49,19 @@ INTEGRITY_SUMMARY = " UNION ALL ".join(
     ]
 )
 
+KEY_CONFLICTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {CATALOG_KEYS[table]} AS key, count(*) AS row_count,
+           count(DISTINCT whole) AS variants,
+           list_filter(
+               [{", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', '')" for name in TABLES[table])}],
+               lambda name: name <> ''
+           ) AS differing
+    FROM {table} whole WHERE key IS NOT NULL GROUP BY key HAVING count(*) > 1
+    """
+    for table in (*IDENTIFIED, *ONE_ROW_PER_BOOK)
+)
+
 _LATER_TABLES = ", ".join(
     f"{table} AS (FROM {table}_next)"
     if f"{table}_next" in TABLES

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.ids import is_set
 from shelfwright.functions.text import has_text, model_input_key
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.keys import unique_by
 from shelfwright.operators.ranking import top_per_group
 from shelfwright.plans.labels.history import with_history_label
 from shelfwright.plans.labels.routing import unlabeled
@@ -27,7 +28,8 @@ def label_counts(questions: DataFrame, history: DataFrame, key: str) -> DataFram
 
 def coverage_rollup(questions: DataFrame, subjects: DataFrame, history: DataFrame) -> DataFrame:
     """Label counts per subject, per school level and in total. An empty index still has a total."""
-    per_subject = label_counts(questions, history, "subject_id").join(subjects, "subject_id", "left")
+    levels = unique_by(subjects, "subject_id")
+    per_subject = label_counts(questions, history, "subject_id").join(levels, "subject_id", "left")
     sums = [F.zeroifnull(F.sum(count)).alias(count) for count in _COUNTS]
     scope = F.when(F.grouping("subject_id") == 0, "subject").otherwise("level")
     grouped = per_subject.groupingSets(

@@ -26,8 +26,12 @@ class Scratch:
 
     def save(self, frame: DataFrame, name: str) -> DataFrame:
         """Write a table and return it as stored."""
+        return _write(frame, self.path(name))
+
+    def path(self, name: str) -> str:
+        """A new place for a table."""
         self._tables += 1
-        return _write(frame, f"{self._folder}/{self._tables}-{name}")
+        return f"{self._folder}/{self._tables}-{name}"
 
     def __enter__(self) -> "Scratch":
         return self

@@ -1,15 +1,20 @@
 """Tables kept as files."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.schemas import conform, ddl
+from shelfwright.schemas import CATALOG_KEYS, conform, ddl
 from shelfwright.sinks.formats import TEXT_READ_OPTIONS
 from shelfwright.sources.base import Source
 
+# A list of keys is looked for in at most this many ranges.
+MAX_KEY_RANGES = 64
+
 _PROBED_ROWS = 10_000
 
 
@@ -37,6 +42,16 @@ class FileSource(Source):
                 conform(self._reader(spark).load(self.path(table)), table)
         return rows
 
+    def read_keys(self, spark: SparkSession, table: str, keys: Sequence[int]) -> DataFrame:
+        """The rows with one of the keys. Of a table in key order, only the pages that hold them are read.
+
+        Parquet takes a long list for the one range from its first key to its last, so the list comes with
+        the ranges that it falls into.
+        """
+        rows, key = super().read_keys(spark, table, keys), CATALOG_KEYS[table]
+        ranges = " OR ".join(f"{key} BETWEEN {low:d} AND {high:d}" for low, high in key_ranges(keys))
+        return rows.where(ranges) if keys else rows
+
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """Read the files of a table as they arrive. Those already there are checked as by `read`."""
         if self._reader(spark).schema(ddl(table)).load(self.path(table)).select().take(1):
@@ -50,3 +65,11 @@ class FileSource(Source):
 
     def _options(self) -> dict[str, str]:
         return {**TEXT_READ_OPTIONS.get(self.format, {}), **self.options}
+
+
+def key_ranges(keys: Iterable[int], limit: int = MAX_KEY_RANGES) -> list[tuple[int, int]]:
+    """At most `limit` ranges, ends included, that hold all the keys and as few other numbers as possible."""
+    ordered = sorted(set(keys))
+    gaps = {at: ordered[at] - ordered[at - 1] for at in range(1, len(ordered))}
+    cuts = sorted(at for at in nlargest(limit - 1, gaps, gaps.get) if gaps[at] > 1)
+    return [(ordered[start], ordered[stop - 1]) for start, stop in pairwise([0, *cuts, len(ordered)]) if stop]

@@ -12,7 +12,7 @@ from shelfwright.plans.gaps.jobs import report_gaps, screen_for_gaps, summarize_
 from shelfwright.plans.index.jobs import ingest_hits, merge_hits
 from shelfwright.plans.index.quality import missing_ranges
 from shelfwright.schemas import CATALOG_KEYS, DOCUMENT_COLUMNS
-from shelfwright.sinks.formats import write_table
+from shelfwright.sinks.clustered import write_clustered
 from shelfwright.sinks.versions import VersionedFolder
 from shelfwright.sources import FileSource, Tables
 from tests.comparison import csv_lines, published, published_table, rows
@@ -78,14 +78,14 @@ def test_an_incomplete_snapshot_is_not_published(spark, make_tables, output, mon
     with pytest.raises(AnalysisException):
         snapshot_catalog(tables.replace(tests=FileSource(f"{output}/nowhere")), output)
     with monkeypatch.context() as lossy, pytest.raises(SnapshotMismatch, match="copied 1 of 2"):
-        lossy.setattr(catalog_jobs, "write_table", first_book_only)
+        lossy.setattr(catalog_jobs, "write_clustered", first_book_only)
         snapshot_catalog(tables, output)
     assert VersionedFolder(spark, output).versions() == []
     assert ("books", 2) in rows(snapshot_catalog(tables, output), "table_name", "row_count")
 
 
-def first_book_only(table, path):
-    return write_table(table.limit(1) if path.endswith("/books.parquet") else table, path)
+def first_book_only(table, path, key):
+    return write_clustered(table.limit(1) if path.endswith("/books.parquet") else table, path, key)
 
 
 def test_the_audit_writes_the_offending_rows(make_tables, output):
