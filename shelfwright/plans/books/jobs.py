@@ -5,7 +5,6 @@ fetch only those books from the catalog's source.
 """
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +22,20 @@ from shelfwright.plans.books.records import (
     look_up_books,
     with_headers,
 )
-from shelfwright.sinks.filesystem import checked_name, locate
-from shelfwright.sinks.formats import REPORT_EXTENSION, read_report, write_records, write_report, write_table
+from shelfwright.sinks.filesystem import checked_name
+from shelfwright.sinks.formats import (
+    REPORT_EXTENSION,
+    read_report,
+    write_records,
+    write_report,
+    write_report_files,
+    write_table,
+)
 from shelfwright.sinks.scratch import Scratch
 from shelfwright.sinks.versions import VersionedFolder, publish_table
 from shelfwright.sources import Tables
 
-# About this many single-book reports share a sheet.
+# About this many single-book reports share a sheet, and a publisher's report is cut into parts of this size.
 BOOKS_PER_SHEET = 50_000
 
 
@@ -141,19 +147,20 @@ def report_by_publisher(
 ) -> DataFrame:
     """Publish one book report per publisher, and list the reports as counted from storage.
 
-    A report is the folder `publisher=<id>/<name>.csv`, and a large one has several parts.
-    Reports come into being from their rows, so there is never one without books.
+    A report is the folder `publisher=<id>/<name>.csv`, and a large one has several parts. The tasks
+    write them under these names. Reports come into being from their rows, so none is without books.
     """
     spark = tables.spark
     publisher = F.coalesce(F.col("publisher_id").cast("string"), F.lit("none"))
     name = report_name(F.count("*"), F.min("book_id"), F.lit(run_time.isoformat()).cast("timestamp_ntz"))
-    folders = ["publisher", "report"]
+    part = F.pmod(F.hash("book_id"), F.col("parts"))
+    file = F.format_string(f"publisher=%s/%s{REPORT_EXTENSION}/part-%05d.csv", "publisher", "name", part)
     with Scratch(spark, "reports") as scratch, VersionedFolder(spark, output).publish() as version:
         records = scratch.save(enrich_books(tables, layout).withColumn("publisher", publisher), "records")
-        names = records.groupBy("publisher").agg(F.concat(name, F.lit(REPORT_EXTENSION)).alias("report"))
-        rows = with_headers(lookup(records, names, "publisher", spread_by="book_id"), *folders)
-        write_report(cluster_for_write(rows, "publisher"), f"{version}/reports", folders)
-        _drop_column_prefix(spark, f"{version}/reports")
+        parts = F.ceil(F.count("*") / BOOKS_PER_SHEET).alias("parts")
+        names = records.groupBy("publisher").agg(name.alias("name"), parts)
+        placed = lookup(records, names, "publisher", spread_by="book_id").withColumn("file", file)
+        write_report_files(with_headers(placed, "file"), f"{version}/reports", "file")
     written = read_report(spark, f"{version}/reports", f"{REPORT_SCHEMA}, publisher string")
     folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
     return written.groupBy(
@@ -178,16 +185,3 @@ def _write_filled_report(records: DataFrame, path: str) -> None:
     if records.isEmpty():
         raise EmptyReport("there are no books to report")
     write_report(with_headers(records), path)
-
-
-def _drop_column_prefix(spark: SparkSession, reports: str) -> None:
-    """Give each publisher's report, which Spark has just written as `report=<name>`, its plain name."""
-    system, root = locate(spark, reports)
-
-    def rename(publisher) -> None:
-        for report in (status.getPath() for status in system.listStatus(publisher)):
-            if not system.rename(report, publisher.suffix("/" + report.getName().partition("=")[2])):
-                raise OSError(f"could not rename {report}")
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(rename, [entry.getPath() for entry in system.listStatus(root) if entry.isDirectory()]))

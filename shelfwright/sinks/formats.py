@@ -7,9 +7,13 @@ steps build on that, so a lost executor costs a re-read and never a repeat of ea
 import uuid
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfwright.services.storage import put_report
+from shelfwright.sinks.filesystem import create_marker, qualified
+
 REPORT_EXTENSION = ".csv"
 
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -42,6 +46,23 @@ def write_report(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_report(frame.sparkSession, path, frame.schema)
 
 
+def write_report_files(frame: DataFrame, path: str, file_column: str) -> None:
+    """Write each row to the report file below `path` that its `file_column` names.
+
+    Spark's own writer names folders after columns, and renaming them would copy all data on an object
+    store. Here one task holds and writes each file, so the caller bounds its rows. A task that is run
+    again writes the same file again.
+    """
+    root = qualified(frame.sparkSession, path)
+    create_marker(frame.sparkSession, f"{root}/_STARTED")
+
+    def write(rows: pa.Table) -> pa.Table:
+        put_report(root, rows[file_column][0].as_py(), rows.drop_columns(file_column))
+        return pa.table({"rows": [len(rows)]})
+
+    frame.groupBy(file_column).applyInArrow(write, "rows bigint").write.format("noop").mode("append").save()
+
+
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_report` wrote, checking its header against the schema."""
     return spark.read.schema(schema).options(**TEXT_READ_OPTIONS["csv"]).csv(path)

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from shelfwright.plans.books import jobs
-from shelfwright.plans.books.records import enrich_books, look_up_books, with_headers
+from shelfwright.plans.books.records import REPORT_SCHEMA, enrich_books, look_up_books, with_headers
 from shelfwright.plans.books.requests import requests_for_books
+from shelfwright.sinks.formats import read_report
 from shelfwright.sinks.versions import VersionedFolder
 from shelfwright.sources import FileSource
 from tests.comparison import csv_lines, json_lines, published, rows
-from tests.tables import eligible_catalog, request
+from tests.tables import AWKWARD_TEXTS, eligible_catalog, request
 
 HEADERS = [
     "Kitap ID",
@@ -130,6 +131,17 @@ def test_each_publisher_gets_a_report_of_its_own(make_tables, catalog, output):
     }
 
 
+def test_a_large_report_has_parts_that_give_back_every_text(spark, make_tables, output, monkeypatch):
+    monkeypatch.setattr(jobs, "BOOKS_PER_SHEET", 5)
+    books = [(book, name, 1, 1, None, None, False) for book, name in enumerate(AWKWARD_TEXTS)]
+    jobs.report_by_publisher(make_tables(subjects=[(1, "", 1)], books=books), f"{output} ş%20", NOON)
+    (report,) = published(f"{output} ş%20", "reports").glob("*/*")
+    assert report.name == f"kitaplar_{len(books)}_adet_20250331_120005.csv"
+    assert sorted(part.name for part in report.iterdir()) == [f"part-0000{at}.csv" for at in range(4)]
+    written = read_report(spark, str(report), REPORT_SCHEMA)
+    assert rows(written, "Kitap ID", "Kitap Adı") == list(enumerate(AWKWARD_TEXTS))
+
+
 def test_headers_keep_their_order_and_skip_absent_columns(spark):
     partial = spark.createDataFrame([], "path string, publisher_id bigint, book_id bigint")
     assert with_headers(partial).columns == ["Kitap ID", "Path"]
