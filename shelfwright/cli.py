@@ -37,6 +37,10 @@ OPTIONS = {
     "--book": {"type": int, "help": "only documents of this book"},
     "--books": {"type": int, "nargs": "*", "metavar": "ID", "help": "only these books"},
     "--later": {"help": "the folder of the later snapshot; default the *_next tables"},
+    "--strict-keys": {"action": "store_true", "help": "refuse rows that share a key and disagree"},
+    "--buckets": {"type": int, "help": "the number of buckets; default the shuffle partitions"},
+    "--deletions": {"required": True, "help": "a Parquet table of doc_id, book_id and deleted_at"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "the time to restore; default after all events"},
     "--name": {"help": "the name of the report"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time in report names; default now"},
     "--ignore-null-retired": {"action": "store_true", "help": "ignore retired rows without an ID"},
@@ -87,6 +91,13 @@ def _work_list(tables: Tables, config: Config, args: Arguments) -> None:
     gaps.plan_indexing(tables, args.output, config.excluded_publishers, config.layout())
 
 
+@command("gap-periods", "--deletions")
+def _gap_periods(tables: Tables, config: Config, args: Arguments) -> None:
+    """List every period in which an eligible book had no document."""
+    deletions = tables.spark.read.parquet(args.deletions)
+    gaps.report_gap_periods(tables, deletions, args.output, config.excluded_publishers)
+
+
 @command("summarize-index")
 def _summarize_index(tables: Tables, config: Config, args: Arguments) -> None:
     """Save a compact summary of the index's book IDs."""
@@ -100,10 +111,10 @@ def _screen_gaps(tables: Tables, config: Config, args: Arguments) -> None:
     publish_table(screened, args.output, "result")
 
 
-@command("snapshot")
+@command("snapshot", "--strict-keys")
 def _snapshot(tables: Tables, config: Config, args: Arguments) -> None:
     """Copy the relational tables into a snapshot that the other jobs can read."""
-    catalog.snapshot_catalog(tables, args.output)
+    catalog.snapshot_catalog(tables, args.output, args.strict_keys)
 
 
 @command("compare-snapshots", "--later")
@@ -119,6 +130,18 @@ def _audit(tables: Tables, config: Config, args: Arguments) -> None:
     catalog.audit_catalog(tables, args.output)
 
 
+@command("bucket-index", "--buckets")
+def _bucket_index(tables: Tables, config: Config, args: Arguments) -> None:
+    """Store the index in buckets, so that the jobs that are given it with --index never shuffle it."""
+    index.bucket_index(tables, args.output, args.buckets)
+
+
+@command("history", "--deletions", "--as-of")
+def _history(tables: Tables, config: Config, args: Arguments) -> None:
+    """Write the dated history of every document, and the index as it stood at a time."""
+    index.replay_history(tables, tables.spark.read.parquet(args.deletions), args.output, args.as_of)
+
+
 @command("ingest-hits")
 def _ingest_hits(tables: Tables, config: Config, args: Arguments) -> None:
     """Read raw documents into a typed table and a quarantine."""
@@ -324,11 +347,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in COMMANDS.items():
         one = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
-        one.set_defaults(run=run)
+        one.set_defaults(run=run, index=None)
         one.add_argument("--output", required=True, help="the folder to publish to")
         one.add_argument("--config", help="a TOML file with sources and services")
         one.add_argument("--data", help="the folder of tables, in place of the one in the settings")
         one.add_argument("--offline", action="store_true", help="use stand-ins for the remote services")
+        if name != "query":
+            one.add_argument("--index", help="an earlier job's output, whose index replaces the questions")
         for option in options:
             one.add_argument(option, **OPTIONS[option])
     commands.choices["stream"].add_argument("job", choices=STREAM_JOBS)
@@ -344,9 +369,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         files = config.files | ({"folder": args.data} if args.data else {})
         config = replace(config, files=files, offline=config.offline or args.offline)
         spark = get_session()
-        args.run(Tables(spark, config), config, args)
-    except books.EmptyReport as empty:
-        raise SystemExit(str(empty)) from None
+        given = {"questions": index.open_index(spark, args.index)} if args.index else {}
+        args.run(Tables(spark, config, **given), config, args)
+    except (books.EmptyReport, catalog.KeyConflict) as refusal:
+        raise SystemExit(str(refusal)) from None
     except (ConfigError, RunMismatch, RunPaused) as stop:
         print(stop, file=sys.stderr)
         return EXIT_PAUSED if isinstance(stop, RunPaused) else EXIT_BAD_SETTINGS

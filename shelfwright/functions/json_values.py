@@ -33,15 +33,22 @@ def json_value(text: Column) -> Column:
     head of an array, with a marker behind it, shows whether anything did follow. An object that
     repeats a key is not accepted.
     """
-    marker = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))
-    return bind(
-        wrapped,
-        lambda items: F.when(
-            F.try_variant_get(items, "$[1]", "string") == marker,
-            F.try_variant_get(items, "$[0]", "variant"),
-        ),
-    )
+    return bind(marked_json(text), lambda items: unmarked_json(items, text))
+
+
+def marked_json(text: Column) -> Column:
+    """The costly half of `json_value`: the text parsed as the head of an array, with a marker behind it."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _marker(text), F.lit("]")))
+
+
+def unmarked_json(items: Column, text: Column, as_type: str = "variant") -> Column:
+    """The other half, which refers twice to the `items` that `marked_json` gave."""
+    whole = F.try_variant_get(items, "$[1]", "string") == _marker(text)
+    return F.when(whole, F.try_variant_get(items, "$[0]", as_type))
+
+
+def _marker(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
 def json_string(value: Column) -> Column:

@@ -3,11 +3,20 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import PADDED_DIGITS
-from shelfwright.functions.json_values import bind, has_value, json_id, json_string, json_value
+from shelfwright.functions.json_values import (
+    bind,
+    has_value,
+    json_id,
+    json_string,
+    json_value,
+    marked_json,
+    unmarked_json,
+    unpack,
+)
 
 # The key of each column in a stored index document.
 DOCUMENT_KEYS = {
@@ -23,16 +32,26 @@ ID_LIST_KEY = "kitap_ids"
 MODEL_LABEL_PATH = "$.result.kazanim_id"
 
 
-def document_fields(source_json: Column) -> Column:
-    """A raw index document as a struct of `status` and its six typed fields.
+def with_document_fields(hits: DataFrame) -> DataFrame:
+    """Add the `status` and the six typed fields of the raw index document in `source_json`.
 
     The status is `bad_json` unless the text is one JSON object, `bad_field` if a value has the
     wrong type, and otherwise `ok`. Only `ok` documents have fields. Absent text becomes empty
     text, which a model can be asked about, while an explicit null stays null.
+
+    Each step is a projection whose result the next one uses several times. Spark keeps such steps
+    apart, so the text is parsed once, and all of them run in one stage of generated code.
     """
     members = ", ".join(f"{key}: variant" for key in DOCUMENT_KEYS.values())
-    parsed = F.try_variant_get(json_value(source_json), "$", f"struct<{members}>")
-    return bind(parsed, lambda raw: bind(_typed_fields(raw), lambda typed: _checked(raw, typed)))
+    text, raw, typed, status = map(F.col, ("source_json", "_raw", "_typed", "_status"))
+    fields = (F.when(status == "ok", typed[name]).alias(name) for name in DOCUMENT_KEYS)
+    return (
+        hits.withColumn("_items", marked_json(text))
+        .withColumn("_raw", unmarked_json(F.col("_items"), text, f"struct<{members}>"))
+        .withColumn("_typed", _typed_fields(raw))
+        .withColumn("_status", _status(raw, typed))
+        .select(*hits.columns, unpack(F.struct(status.alias("status"), *fields)))
+    )
 
 
 def _typed_fields(raw: Column) -> Column:
@@ -42,15 +61,9 @@ def _typed_fields(raw: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _checked(raw: Column, typed: Column) -> Column:
+def _status(raw: Column, typed: Column) -> Column:
     mistyped = (has_value(raw[key]) & typed[name].isNull() for name, key in DOCUMENT_KEYS.items())
-    return bind(
-        F.when(raw.isNull(), "bad_json").when(reduce(or_, mistyped), "bad_field").otherwise("ok"),
-        lambda status: F.struct(
-            status.alias("status"),
-            *(F.when(status == "ok", typed[name]).alias(name) for name in DOCUMENT_KEYS),
-        ),
-    )
+    return F.when(raw.isNull(), "bad_json").when(reduce(or_, mistyped), "bad_field").otherwise("ok")
 
 
 def id_list(body: Column) -> Column:

@@ -3,13 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwright.functions.naming import AssetLayout
 from shelfwright.operators.bloom import build_filter, flag_absent
 from shelfwright.plans.books.records import enrich_books
 from shelfwright.plans.catalog.eligibility import EXCLUDED_PUBLISHERS, eligible_books, eligible_rows
+from shelfwright.plans.gaps.periods import gap_periods
 from shelfwright.plans.gaps.reconcile import not_indexed, work_list
+from shelfwright.plans.index.documents import parse_hits, readable
+from shelfwright.plans.index.history import version_history
 from shelfwright.sinks.formats import write_report
+from shelfwright.sinks.scratch import Scratch
 from shelfwright.sinks.versions import VersionedFolder, publish_table
 from shelfwright.sources import Tables
 
@@ -50,6 +55,17 @@ def plan_indexing(
     return publish_table(work, output, "work_list")
 
 
+def report_gap_periods(
+    tables: Tables, deletions: DataFrame, output: str, excluded: Sequence[int] = EXCLUDED_PUBLISHERS
+) -> DataFrame:
+    """Replay the hits and a log of deletions; publish and return the eligible books' gap `periods`."""
+    with Scratch(tables.spark, "periods") as scratch:
+        books = scratch.save(eligible_books(tables, excluded).select("book_id"), "books")
+        textless = readable(parse_hits(tables.index_hits)).withColumn("question_text", F.lit(""))
+        history = version_history(tables.questions, scratch.save(textless, "hits"), deletions)
+        return publish_table(gap_periods(books, history), output, "periods")
+
+
 def summarize_index(tables: Tables, output: str) -> None:
     """Publish a compact `summary` of the index's book IDs, for `screen_for_gaps`."""
     publish_table(build_filter(tables.indexed_books, "book_id"), output, "summary")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import has_question_key, is_set, is_unset
-from shelfwright.functions.json_values import unpack
-from shelfwright.functions.payloads import document_fields
+from shelfwright.functions.payloads import with_document_fields
 from shelfwright.operators.sequences import after_last_good, latest_per_key
 from shelfwright.schemas import DOCUMENT_COLUMNS, QUESTION_KEY
+from shelfwright.sinks.buckets import dealt_like
 
 VERSION_ORDER = ("indexed_at", "hit_id")
 
@@ -17,7 +17,7 @@ def parse_hits(hits: DataFrame) -> DataFrame:
 
     The raw text is kept only where it could not be read, which halves the width of the rest.
     """
-    parsed = hits.select("*", unpack(document_fields(F.col("source_json"))))
+    parsed = with_document_fields(hits)
     return parsed.withColumn("source_json", F.when(F.col("status") != "ok", F.col("source_json")))
 
 
@@ -71,8 +71,9 @@ def restored_versions(index: DataFrame, documents: DataFrame) -> DataFrame:
 def upsert(index: DataFrame, versions: DataFrame) -> DataFrame:
     """Replace or add whole documents, one per `doc_id`, and say each row's `origin`.
 
-    Only document IDs meet the index, so a small change leaves it unshuffled.
+    Only document IDs meet the index. It is not shuffled if it is bucketed, or if the change is small.
     """
+    versions = dealt_like(versions, index)
     changed = versions.select("doc_id")
     kept = index.join(changed, "doc_id", "left_anti").withColumn("origin", F.lit("kept"))
     replaced = index.join(changed, "doc_id", "left_semi").select(
@@ -83,8 +84,11 @@ def upsert(index: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def set_labels(index: DataFrame, updates: DataFrame) -> DataFrame:
-    """Write each non-null `new_label_id` to its document. Nothing else changes and none is added."""
-    changes = updates.select("doc_id", "new_label_id").dropna()
+    """Write each non-null `new_label_id` to its document. Nothing else changes and none is added.
+
+    A bucketed index stays where it is, however many the updates are.
+    """
+    changes = dealt_like(updates.select("doc_id", "new_label_id").dropna(), index)
     return (
         index.join(changes, "doc_id", "left")
         .withColumn("label_id", F.coalesce("new_label_id", "label_id"))

@@ -1,6 +1,8 @@
-"""Jobs that take in raw index documents, and take stock of the index."""
+"""Jobs that store the index, take in raw documents, and take stock of it."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.payloads import DOCUMENT_KEYS
@@ -11,12 +13,31 @@ from shelfwright.plans.index.documents import (
     unreadable,
     upsert,
 )
+from shelfwright.plans.index.history import index_as_of, version_history
+from shelfwright.schemas import conform
+from shelfwright.sinks.buckets import Buckets, open_table, write_like
 from shelfwright.sinks.formats import write_table
 from shelfwright.sinks.scratch import Scratch
 from shelfwright.sinks.versions import VersionedFolder, publish_table
 from shelfwright.sources import Tables
 
 
+def bucket_index(tables: Tables, output: str, count: int | None = None) -> DataFrame:
+    """Publish and return the `index` in buckets by document ID, by default one per shuffle partition.
+
+    This shuffles it once. Every job that is given the result joins its changes bucket by bucket, and
+    writes its own `index` in the same buckets. Aim at a few hundred megabytes each.
+    """
+    buckets = Buckets("doc_id", count) if count else Buckets.for_session(tables.spark, "doc_id")
+    with VersionedFolder(tables.spark, output).publish() as version:
+        return buckets.write(buckets.deal(tables.questions), f"{version}/index")
+
+
+def open_index(spark: SparkSession, output: str) -> DataFrame:
+    """The `index` that a job last published in a folder, to be the `questions` of the next job."""
+    return conform(open_table(spark, f"{VersionedFolder(spark, output).current()}/index"), "questions")
+
+
 def ingest_hits(tables: Tables, output: str) -> DataFrame:
     """Publish the raw hits as typed `documents` and a `quarantine`; return each hit's outcome."""
     with Scratch(tables.spark, "hits") as scratch, VersionedFolder(tables.spark, output).publish() as version:
@@ -36,7 +57,24 @@ def merge_hits(tables: Tables, output: str) -> DataFrame:
     with Scratch(tables.spark, "hits") as scratch, VersionedFolder(tables.spark, output).publish() as version:
         parsed = scratch.save(parse_hits(tables.index_hits), "parsed")
         write_table(unreadable(parsed).distinct(), f"{version}/quarantine")
-        return write_table(upsert(index, latest_versions(readable(parsed))), f"{version}/index")
+        return write_like(upsert(index, latest_versions(readable(parsed))), index, f"{version}/index")
+
+
+def replay_history(
+    tables: Tables, deletions: DataFrame, output: str, as_of: datetime | None = None
+) -> DataFrame:
+    """Replay the hits and a log of deletions on the index snapshot.
+
+    Publishes together the `history` that it returns, a `quarantine`, and the `index` as it stood at the
+    time `as_of`, or else as it stands now.
+    """
+    index = tables.questions
+    with Scratch(tables.spark, "hits") as scratch, VersionedFolder(tables.spark, output).publish() as version:
+        parsed = scratch.save(parse_hits(tables.index_hits), "parsed")
+        write_table(unreadable(parsed).distinct(), f"{version}/quarantine")
+        history = write_table(version_history(index, readable(parsed), deletions), f"{version}/history")
+        write_like(dealt_like(index_as_of(history, as_of), index), index, f"{version}/index")
+    return history
 
 
 def take_inventory(tables: Tables, output: str) -> DataFrame:

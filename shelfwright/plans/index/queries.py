@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.plans.catalog.changes import later_catalog
 from shelfwright.plans.index import documents, jobs, quality, upkeep
+from shelfwright.plans.labels.jobs import update_labels
+from shelfwright.plans.labels.models import latest_logged_labels
 from shelfwright.plans.labels.queries import OFFLINE_MODEL
 from shelfwright.sinks.filesystem import scratch_folder
 from shelfwright.sources import Tables
@@ -19,6 +21,14 @@ def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merge_hits(Tables(spark, data_dir), scratch_folder(spark, "merged-index"))
 
 
+def bucketed_index_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket the index once, then merge new documents and logged model answers without shuffling it."""
+    tables, output = Tables(spark, data_dir), scratch_folder(spark, "bucketed-index")
+    merged = jobs.merge_hits(tables.replace(questions=jobs.bucket_index(tables, output)), output)
+    update_labels(merged, latest_logged_labels(tables.service_replies), output)
+    return jobs.open_index(spark, output)
+
+
 def labels_lost_on_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find documents whose label was wiped when they were indexed again."""
     tables = Tables(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from shelfwright.functions.sql import json_id, strict_json
 from shelfwright.plans.catalog.sql import BOOK_ACTIONS, LIVE_TESTS, in_later_catalog
-from shelfwright.plans.labels.sql import decisions_for
+from shelfwright.plans.labels.sql import UPDATE_OUTCOMES, decisions_for
 
 FIELDS = "book_id, test_id, question_no, subject_id, question_text, label_id"
 
@@ -53,6 +53,11 @@ SELECT doc_id, {FIELDS},
 FROM ({CURRENT_INDEX})
 """
 
+MERGED_AND_RELABELED_INDEX = f"""
+SELECT m.* EXCLUDE (origin) REPLACE (coalesce(u.new_label_id, m.label_id) AS label_id)
+FROM ({MERGED_INDEX}) m LEFT JOIN ({UPDATE_OUTCOMES}) u ON u.doc_id = m.doc_id
+"""
+
 LOST_LABELS = f"""
 WITH versions AS (
     SELECT doc_id, label_id, row_number() OVER in_order AS version_no,

@@ -23,6 +23,7 @@ from shelfwright.plans.labels.jobs import saved_routes
 from shelfwright.plans.labels.models import LabelModel, decide_with
 from shelfwright.plans.labels.routing import unlabeled
 from shelfwright.schemas import DOCUMENT_COLUMNS
+from shelfwright.sinks.buckets import dealt_like, open_table, write_like
 from shelfwright.sinks.formats import write_table
 from shelfwright.sinks.scratch import Scratch
 from shelfwright.sinks.versions import Run, VersionedFolder
@@ -39,9 +40,9 @@ def restore_labels(tables: Tables, output: str) -> DataFrame:
         parsed = scratch.save(parse_hits(tables.index_hits), "hits")
         versions = scratch.save(restored_versions(index, readable(parsed)), "versions")
         write_table(unreadable(parsed).distinct(), f"{path}/quarantine")
-        written = write_table(upsert(index, versions), f"{path}/index").select("doc_id", "label_id")
+        written = write_like(upsert(index, versions), index, f"{path}/index").select("doc_id", "label_id")
         wiped = versions.where(F.col("outcome").isNotNull()).select("doc_id", "lost_label_id", "outcome")
-        return write_table(wiped.join(written, "doc_id"), f"{path}/outcomes")
+        return write_table(dealt_like(wiped, index).join(written, "doc_id"), f"{path}/outcomes")
 
 
 def refresh_index(tables: Tables, model: LabelModel, output: str, run_id: str | None = None) -> DataFrame:
@@ -57,6 +58,7 @@ def refresh_index(tables: Tables, model: LabelModel, output: str, run_id: str |
         index, history = tables.questions, tables.label_history
         parsed = run.stage("hits", lambda: parse_hits(tables.index_hits))
         versions = run.stage("versions", lambda: restored_versions(index, readable(parsed)))
+        versions = dealt_like(versions, index)
         merged = index.join(versions.select("doc_id"), "doc_id", "left_anti").unionByName(
             versions, allowMissingColumns=True
         )
@@ -67,15 +69,15 @@ def refresh_index(tables: Tables, model: LabelModel, output: str, run_id: str |
                 "doc_id", "route", "new_label_id"
             ),
         )
-        filled = unlabeled(merged).join(decisions, "doc_id", "left")
+        filled = unlabeled(merged).join(dealt_like(decisions, index), "doc_id", "left")
         filled = filled.withColumn("label_id", F.coalesce("new_label_id", "label_id"))
         settled = F.when(F.col("outcome") == "restored", "restored").otherwise("already_labeled")
         labeled = merged.where(is_set("label_id")).select(*DOCUMENT_COLUMNS, settled.alias("route"))
-        written = write_table(labeled.unionByName(filled.select(*labeled.columns)), f"{path}/index")
+        written = write_like(labeled.unionByName(filled.select(*labeled.columns)), index, f"{path}/index")
         write_table(written.groupBy("route").agg(F.count("*").alias("doc_count")), f"{path}/route_counts")
         write_table(unreadable(parsed).distinct(), f"{path}/quarantine")
 
-    return tables.spark.read.parquet(f"{run.finish(write)}/index")
+    return open_table(tables.spark, f"{run.finish(write)}/index")
 
 
 def prune_index(
@@ -103,5 +105,6 @@ def prune_index(
             archived = folder.spark.read.parquet(f"{folder.current()}/archive")
             archive = archive.unionByName(archived.join(index.select("doc_id"), "doc_id", "left_anti"))
         with folder.publish() as path:
-            write_table(judged.where(reason.isNull()).select(*DOCUMENT_COLUMNS), f"{path}/index")
+            kept = judged.where(reason.isNull()).select(*DOCUMENT_COLUMNS)
+            write_like(dealt_like(kept, index), index, f"{path}/index")
             return write_table(archive, f"{path}/archive")

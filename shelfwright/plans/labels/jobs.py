@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import is_set, is_unset
+from shelfwright.operators.sizing import is_small
 from shelfwright.plans.index.documents import fill_labels, readable, set_labels, unreadable
 from shelfwright.plans.labels import scopes
 from shelfwright.plans.labels.history import backfill_labels
 from shelfwright.plans.labels.models import MODEL_INPUTS, LabelModel, decide_with
 from shelfwright.plans.labels.routing import DECISION_COLUMNS, count_decisions, route, unlabeled
 from shelfwright.plans.labels.scopes import Scope
+from shelfwright.sinks.buckets import Buckets, dealt_like, open_table, write_like
 from shelfwright.sinks.formats import write_table
 from shelfwright.sinks.versions import Run, VersionedFolder
 from shelfwright.sources import Tables
@@ -51,7 +53,7 @@ class Backfill:
     @property
     def index(self) -> DataFrame:
         """The whole index with its new labels."""
-        return self.spark.read.parquet(f"{self.path}/index")
+        return open_table(self.spark, f"{self.path}/index")
 
     @property
     def counts(self) -> DataFrame:
@@ -76,7 +78,7 @@ def backfill(
 def write_backfill(index: DataFrame, decisions: DataFrame, version: str) -> DataFrame:
     """Write `decisions`, the `index` with them applied, and their `counts`; return the first."""
     decisions = write_table(decisions, f"{version}/decisions")
-    write_table(fill_labels(index, decisions), f"{version}/index")
+    write_like(fill_labels(index, decisions), index, f"{version}/index")
     write_table(count_decisions(decisions), f"{version}/counts")
     return decisions
 
@@ -132,7 +134,7 @@ def repeat_backfill(
             still_open = decided.where(is_unset("new_label_id")).select(*still_open.columns)
         decisions = reduce(DataFrame.unionByName, final, decided).select(*DECISION_COLUMNS)
         decisions = write_table(decisions, f"{version}/decisions")
-        write_table(fill_labels(tables.questions, decisions), f"{version}/index")
+        write_like(fill_labels(tables.questions, decisions), tables.questions, f"{version}/index")
         write_table(reduce(DataFrame.unionByName, counts), f"{version}/counts")
 
     return Backfill(tables.spark, run.finish(write))
@@ -187,10 +189,11 @@ def update_labels(index: DataFrame, updates: DataFrame, output: str) -> DataFram
     """Overwrite labels from a table with one `new_label_id` per `doc_id`.
 
     Publishes the new `index`, the `outcomes` that it returns, and as `failures` the updates whose
-    document does not exist.
+    document does not exist. A bucketed index is never shuffled. A plain one must be if the updates are
+    many; it is then written in buckets, so that this happens only once.
     """
     current = index.select("doc_id", F.struct("label_id").alias("document"))
-    outcomes = updates.join(current, "doc_id", "left").select(
+    outcomes = dealt_like(updates, index).join(current, "doc_id", "left").select(
         "doc_id",
         F.col("document.label_id").alias("old_label_id"),
         "new_label_id",
@@ -198,7 +201,12 @@ def update_labels(index: DataFrame, updates: DataFrame, output: str) -> DataFram
     )
     with VersionedFolder(index.sparkSession, output).publish() as version:
         outcomes = write_table(outcomes, f"{version}/outcomes")
-        write_table(set_labels(index, outcomes), f"{version}/index")
+        updated = set_labels(index, outcomes)
+        if Buckets.of(index) or is_small(outcomes):
+            write_like(updated, index, f"{version}/index")
+        else:
+            buckets = Buckets.for_session(index.sparkSession, "doc_id")
+            buckets.write(buckets.deal(updated), f"{version}/index")
         failures = outcomes.where(~F.col("applied")).select("doc_id", "new_label_id")
         write_table(failures, f"{version}/failures")
     return outcomes

@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.functions.json_values import unpack
-from shelfwright.functions.payloads import DOCUMENT_KEYS, document_fields
+from shelfwright.functions.payloads import DOCUMENT_KEYS, with_document_fields
 from shelfwright.schemas import DOCUMENT_COLUMNS
 from shelfwright.services.search import SearchClient, SearchError
 from shelfwright.sinks.scratch import materialize
@@ -74,9 +73,6 @@ class SearchIndex(Source):
         """The matches with their `status`, and with their `source_json` where that is not ok."""
         search = {"query": query, "_source": [DOCUMENT_KEYS[column] for column in self.columns]}
         scan = partial(self.client.scan_slices, search=search, slices=self.slices)
-        return (
-            self.spark.range(self.slices, numPartitions=self.slices)
-            .mapInArrow(scan, "doc_id string, source_json string")
-            .select("*", unpack(document_fields(F.col("source_json"))))
-            .withColumn("source_json", F.when(F.col("status") != "ok", F.col("source_json")))
-        )
+        slices = self.spark.range(self.slices, numPartitions=self.slices)
+        parsed = with_document_fields(slices.mapInArrow(scan, "doc_id string, source_json string"))
+        return parsed.withColumn("source_json", F.when(F.col("status") != "ok", F.col("source_json")))

@@ -35,7 +35,7 @@ def test_the_example_settings_take_secrets_from_the_environment(spark, monkeypat
     config = Config.load(EXAMPLE)
     model, marker, index = config.label_model(spark), config.marker(), config.live_index(spark)
     assert model.service.connection.headers == {"x-api-key": "made-up"}
-    assert model.policy == CallPolicy(timeout=10, max_concurrent=256, chunks=32)
+    assert model.policy == CallPolicy(timeout=10, max_concurrent=256, save_every=120)
     assert marker.service.connection.timeout == 300
     assert (index.slices, index.client.index) == (32, "questions")
     assert config.layout().root == r"\\files.example\sites"
@@ -79,6 +79,12 @@ def test_listed_ids_are_validated_as_one_request(run, output):
     assert rows(published_table(output, "answers")) == [(1, "ok", 3, 1, 1, [0], [-1])]
 
 
+def test_a_job_takes_the_index_of_an_earlier_one_and_keeps_its_buckets(run, output):
+    assert run("bucket-index", "--buckets", "3") == 0
+    assert run("apply-answers", "--index", output) == 0
+    assert len(list(published(output, "index").glob("part-*"))) == 3
+
+
 def test_a_query_is_published_as_a_table(run, output):
     assert run("query", "missing_book_keys") == 0
     assert published_table(output, "result").columns == ["book_id"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.ids import BARE_DIGITS, parse_id
 from shelfwright.functions.json_values import json_value
 from shelfwright.functions.naming import AssetLayout, asset_path, model_url, report_name
-from shelfwright.functions.payloads import accepted_id_list, document_fields, id_list, model_answer
+from shelfwright.functions.payloads import accepted_id_list, id_list, model_answer, with_document_fields
 from shelfwright.functions.text import distinct_words
 from shelfwright.functions.times import hour_start, minute_start
 from tests.tables import AWKWARD_TEXTS, LARGEST_ID
@@ -81,7 +81,8 @@ def test_documents_tell_absent_text_from_null_text(spark):
         "[]": ("bad_json", *nothing),
         None: ("bad_json", *nothing),
     }
-    check(spark, TEXT, cases, document_fields(F.col("text")))
+    parsed = with_document_fields(spark.createDataFrame([(text,) for text in cases], "source_json string"))
+    assert {text: tuple(fields) for text, *fields in parsed.collect()} == cases
 
 
 def test_one_bad_element_rejects_a_list_but_not_its_neighbors(spark):

@@ -74,6 +74,13 @@ def test_json_is_parsed_once_whatever_is_filtered_afterwards(tables, plan_of):
     assert plan_of(hits).count("parseJson") == plan_of(exports).count("parseJson") == 1
 
 
+def test_documents_are_parsed_in_one_stage_of_generated_code(tables):
+    plan = unlabeled(readable(parse_hits(tables.index_hits)))._jdf.queryExecution().executedPlan().toString()
+    *steps, scan = plan.strip().splitlines()
+    assert "FileScan" in scan and "lambdafunction" not in plan
+    assert all("*(1)" in step for step in steps)
+
+
 @pytest.mark.parametrize(
     "query", [labels.backfill_dry_run, labels.label_from_same_text, index.duplicate_question_keys]
 )
