@@ -20,10 +20,13 @@ def is_small(frame: DataFrame) -> bool:
     Spark's estimate for the result multiplies at every join, so the inputs are added up instead.
     An input of unknown size, such as a database table, is never small, and a cached one counts as it is.
     """
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of all that a DataFrame is read from."""
     inputs = frame._jdf.queryExecution().withCachedData().collectLeaves()
-    sizes = (inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
-    return sum(sizes) <= threshold
+    return sum(inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
 
 
 def expands_greatly(frame: DataFrame) -> bool:

@@ -57,7 +57,7 @@ def restored_versions(index: DataFrame, documents: DataFrame) -> DataFrame:
     same = question == last["question"]
     outcome = F.when(same, "restored").when(~same, "other_question").otherwise("missing_key")
     return (
-        written.select("doc_id", "latest.*", "labeled_hit")
+        dealt_like(written.select("doc_id", "latest.*", "labeled_hit"), index)
         .join(snapshot, "doc_id", "left")
         .select(
             *DOCUMENT_COLUMNS[:-1],

@@ -38,7 +38,10 @@ INDEX_JOBS = {
 
 
 def executed_plans(spark, work) -> list[str]:
-    """The outline of each plan that `work` ran, as adaptive execution left it."""
+    """The outline of each plan that `work` ran, as adaptive execution left it.
+
+    Routing is left out: it joins the unlabeled documents to the history, which has another key.
+    """
     store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
     events.waitUntilEmpty()
     before = store.executionsList().last().executionId()
@@ -46,7 +49,7 @@ def executed_plans(spark, work) -> list[str]:
     events.waitUntilEmpty()
     runs = map(store.execution, range(before + 1, store.executionsList().last().executionId() + 1))
     plans = (run.get().physicalPlanDescription() for run in runs if run.isDefined())
-    return [re.split("== Initial Plan ==|\n\n", plan)[0] for plan in plans]
+    return [re.split("== Initial Plan ==|\n\n", plan)[0] for plan in plans if "label_history" not in plan]
 
 
 def steps_above(plans: list[str], leaf: str) -> list[list[str]]:
