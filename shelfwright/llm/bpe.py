@@ -8,7 +8,7 @@ The tokens are exactly those of the whole text, wherever the cuts fall.
 """
 
 from collections.abc import Callable
-from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.arrays import cut_bytes, flat_bytes, text_slices, weighted_slices
 from shelfwright.llm.chunks import chunk_starts, repair_joins
-from shelfwright.llm.frames import column, digest, row_key, valid_text
+from shelfwright.llm.frames import column, digest, on_all_cores, row_key, valid_text
 from shelfwright.llm.vocabulary import ENCODING_BYTES, TokenizerFile, Tokens, Vocabulary
 from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import lookup
 from shelfwright.sinks.scratch import Scratch, materialize
 
+_FIELDS = {"token_ids": "array<int>", "reused_bytes": "bigint"}
+
 
 def encode_texts(
     docs: DataFrame,
@@ -33,11 +35,13 @@ def encode_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     chunk_bytes: int = 512,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Replace each text by its `token_ids`, and add the `reused_bytes` that lay in shared chunks.
 
     No token is added, and nothing is cut off or padded however long the text. `chunk_bytes` is the mean
     chunk size: smaller chunks find shorter shared passages but have more joins. It never changes a token.
+    With `round_trip`, the same task also adds `decoded`, which is what `decode_ids` gives for the tokens.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Every row is
     encoded, repeated ones too, and IDs may be null or repeated. Other columns pass through unless they
@@ -48,21 +52,22 @@ def encode_texts(
     prepare_workers()
     text, key = valid_text(text_col), row_key(id_col, text_col).alias("key")
     keyed = docs.select(key, text.alias("text"))
-    chunks = keyed.select("key", F.posexplode(_chunks("text", chunk_bytes)).alias("chunk_no", "chunk"))
-    name = digest(F.col("chunk")).alias("name")
+    chunks = keyed.select(F.explode(_chunks("text", chunk_bytes)).alias("chunk"))
+    names = keyed.select("key", F.posexplode(_chunks("text", chunk_bytes, _names)).alias("chunk_no", "name"))
     with Scratch(docs.sparkSession, "chunks") as scratch:
         shared = chunks.groupBy("chunk").count().where("count > 1")
-        encoded = scratch.save(shared.select(name, _encoded("chunk", tokenizer).alias("ids")), "shared")
-        found = lookup(chunks.select("key", "chunk_no", name), encoded, "name", "inner", spread_by="key")
+        encoded = shared.select(digest(F.col("chunk")), _encoded("chunk", tokenizer)).toDF("name", "ids")
+        found = lookup(names, scratch.save(encoded, "shared"), "name", "inner", spread_by="key")
         known = found.groupBy("key").agg(F.collect_set(F.struct("chunk_no", "ids")).alias("known"))
         known = materialize(known, "known-chunks")
     others = F.struct(*(column(other) for other in docs.columns if other != text_col))
     packed = docs.select(others.alias("row"), key, column(id_col).alias("id"), _packed(text).alias("packed"))
-    tokens = _assembled(F.col("packed"), F.col("known"), tokenizer, chunk_bytes).alias("tokens")
+    fields = _FIELDS | ({"decoded": "string"} if round_trip else {})
+    tokens = _assembled(tokenizer, chunk_bytes, fields).alias("tokens")
     row = F.col("row")
-    for added in ("token_ids", "reused_bytes"):
+    for added in fields:
         row = row.withField(added, F.col("tokens")[added])
-    assembled = lookup(packed, known, "key", spread_by="id").select("row", tokens)
+    assembled = on_all_cores(lookup(packed, known, "key", spread_by="id"), F.col("key")).select("row", tokens)
     return assembled.select(row.alias("row")).select("row.*")
 
 
@@ -78,11 +83,7 @@ def decode_ids(
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        vocabulary = tokenizer.load()
-        ids, bounds = Tokens.from_arrow(lists)
-        known = np.flatnonzero((ids >= 0) & (ids < len(vocabulary)))
-        spelled = vocabulary.spell(Tokens(ids[known], np.searchsorted(known, bounds)))
-        return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
+        return _decode(tokenizer.load(), lists)
 
     return rows.withColumn(text_col, decoded(column(ids_col)))
 
@@ -98,17 +99,31 @@ def assemble(vocabulary: Vocabulary, texts: pa.Array, known: pa.Array, chunk_byt
     chunks = encoded.followed_by(Tokens.from_arrow(known.flatten().field("ids")))
     tokens = repair_joins(vocabulary, data, bounds, chunks.take(np.argsort(np.append(own, given))))
     reused = np.bincount(owners, np.diff(starts)[given], len(texts)).astype(np.int64)
-    return pa.StructArray.from_arrays([tokens.to_arrow(), reused], ["token_ids", "reused_bytes"])
+    return pa.StructArray.from_arrays([tokens.to_arrow(), reused], list(_FIELDS))
+
+
+def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    ids, bounds = Tokens.from_arrow(lists)
+    known = np.flatnonzero((ids >= 0) & (ids < len(vocabulary)))
+    spelled = vocabulary.spell(Tokens(ids[known], np.searchsorted(known, bounds)))
+    return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
+
 
+def _chunks(text: str, chunk_bytes: int, shown: Callable[[pa.Array], pa.Array] = pa.array) -> Column:
+    """The chunks of a text, as they are or as they are `shown`."""
 
-def _chunks(text: str, chunk_bytes: int) -> Column:
     def cut(texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
         starts = chunk_starts(data, bounds, chunk_bytes)
         firsts = pa.array(np.searchsorted(starts, bounds), pa.int32())
-        return pa.ListArray.from_arrays(firsts, cut_bytes(data, starts).cast(pa.string()))
+        return pa.ListArray.from_arrays(firsts, shown(cut_bytes(data, starts)).cast(pa.binary()))
 
-    return _in_slices(cut, "array<string>", text)
+    return _in_slices(cut, "array<binary>", text)
+
+
+def _names(chunks: pa.Array) -> pa.Array:
+    """The `digest` of each chunk."""
+    return pa.array([sha256(chunk).digest()[:16] for chunk in chunks.to_numpy(zero_copy_only=False)])
 
 
 def _encoded(chunk: str, tokenizer: TokenizerFile) -> Column:
@@ -134,14 +149,19 @@ def _packed(text: Column) -> Column:
     return packed(text)
 
 
-def _assembled(packed: Column, known: Column, tokenizer: TokenizerFile, chunk_bytes: int) -> Column:
-    @F.arrow_udf("token_ids array<int>, reused_bytes bigint")
+def _assembled(tokenizer: TokenizerFile, chunk_bytes: int, fields: dict[str, str]) -> Column:
+    """A struct of the `fields` for each `packed` text with its `known` chunks."""
+
+    def encode(texts: pa.Array, known: pa.Array) -> pa.StructArray:
+        ids, reused = assemble(tokenizer.load(), texts, known, chunk_bytes).flatten()
+        decoded = [_decode(tokenizer.load(), ids)] if "decoded" in fields else []
+        return pa.StructArray.from_arrays([ids, reused, *decoded], list(fields))
+
+    @F.arrow_udf(", ".join(map(" ".join, fields.items())))
     def assembled(packed: pa.Array, known: pa.Array) -> pa.Array:
         frames, unpack = packed.to_pylist(), zstandard.ZstdDecompressor().decompress
-        sizes = np.fromiter(map(zstandard.frame_content_size, frames), np.int64)
-        encode = partial(assemble, tokenizer.load(), chunk_bytes=chunk_bytes)
-        parts = weighted_slices(sizes, ENCODING_BYTES)
+        parts = weighted_slices(np.array(list(map(zstandard.frame_content_size, frames))), ENCODING_BYTES)
         return pa.concat_arrays([encode(pa.array(map(unpack, frames[part])), known[part]) for part in parts])
 
     # Marked so that Spark does not encode again for every use of the tokens.
-    return assembled.asNondeterministic()(packed, known)
+    return assembled.asNondeterministic()("packed", "known")

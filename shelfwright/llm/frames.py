@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.joins import lookup
+from shelfwright.operators.sizing import input_bytes, reads_files
 
 
 def column(name: str) -> Column:
@@ -59,6 +60,13 @@ def with_fields(rows: DataFrame, record: Column, *fields: str) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in fields}).drop(holder)
 
 
+def on_all_cores(rows: DataFrame, key: Column) -> DataFrame:
+    """Deal out a table that fits one split, which a single task would read, before costly per-row work."""
+    spark = rows.sparkSession
+    one_split = reads_files(rows) and input_bytes(rows) <= spark._jconf.filesMaxPartitionBytes()
+    return rows.repartition(spark.sparkContext.defaultParallelism, key) if one_split else rows
+
+
 def bounded_sample(keys: DataFrame, limit: int) -> DataFrame:
     """The `limit` different rows with the smallest hashes, or all if there are no more.
 

@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from shelfwright.llm.alignment import ALIGNMENT, aligned_slices, links, spaced_text
 from shelfwright.llm.arrays import changes
-from shelfwright.llm.frames import column
+from shelfwright.llm.frames import column, on_all_cores
 from shelfwright.llm.vocabulary import TokenizerFile, Tokens
 from shelfwright.llm.workers import prepare_workers
 from shelfwright.sinks.scratch import Scratch, materialize
@@ -77,7 +77,8 @@ def count_links(
     prepare_workers()
     others = docs.drop(text_col, *ALIGNMENT.names, *LINK_FIGURES).schema
     given = F.monotonically_increasing_id(), spaced_text(text_col), *map(column, others.names)
-    numbered = docs.select(*(value.alias(str(at)) for at, value in enumerate(given)))
+    dealt = on_all_cores(docs, column(text_col))
+    numbered = dealt.select(*(value.alias(str(at)) for at, value in enumerate(given)))
     holder = "_" * (1 + max(map(len, docs.columns)))
     own = from_arrow_schema(pa.schema([(holder, _RUN), *ALIGNMENT]))
     spill = _Spiller(a, b, block_records, radix_bits)

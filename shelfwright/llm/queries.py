@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwright.llm import recipe
-from shelfwright.llm.bpe import decode_ids, encode_texts
+from shelfwright.llm.bpe import encode_texts
 from shelfwright.llm.clustering import cluster_vectors
 from shelfwright.llm.decontamination import flag_contaminated
 from shelfwright.llm.embedding_dedup import embedding_groups
@@ -147,11 +147,11 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """Encode every document and decode it again, and report digests of its tokens and of their text."""
     tokenizer = TokenizerFile.read(recipe.BYTE_TOKENIZER, tokenizer_dir, special_tokens=True)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return decode_ids(encode_texts(docs, tokenizer), tokenizer).select(
+    return encode_texts(docs, tokenizer, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _numbers_digest("token_ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_bytes",
     )
 
