@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwright.llm.mixing import assign_mix, mix_sources, plan_mix
 from tests.comparison import rows
@@ -51,6 +52,15 @@ def test_mixes_meet_their_targets_and_are_nested(corpus):
         smaller = Counter({row.doc_id: row.copies for row in found})
 
 
+def test_the_chosen_documents_are_those_that_sorting_by_hash_would_take(corpus):
+    mixed = assign_mix(corpus, plan_mix(corpus, (5, 2, 1), [1.5], max_passes=2, bucket_bits=4), 1.5)
+    words_before = Counter()
+    for row in mixed.orderBy(F.expr("shiftrightunsigned(xxhash64('mix', doc_id, text), 4)")).collect():
+        passes, remainder = divmod(row.target, row.source_size)
+        assert row.copies == passes + (words_before[row.source] + row.size / 2 <= remainder)
+        words_before[row.source] += row.size
+
+
 def test_the_plan_depends_on_neither_buckets_nor_partitions(corpus, as_if_large):
     coarse = plan_mix(corpus.repartition(5), (5, 2, 1), [0.4], bucket_bits=5)
     assert rows(coarse) == rows(plan_mix(corpus, (5, 2, 1), [0.4], bucket_bits=30))

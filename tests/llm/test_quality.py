@@ -44,6 +44,32 @@ def test_held_out_texts_are_classified_with_honest_probabilities(model, corpus):
     assert np.mean((scores - (ids % 2 == 0)) ** 2) < 0.02
 
 
+def test_scores_equal_the_network_worked_out_neuron_by_neuron(model, corpus):
+    network = model.network
+    first, first_bias, second, (second_bias,) = network.weights
+    for text, score in rows(model.score(corpus.where("doc_id < 20")), "text", "score"):
+        inputs = (pool(pa.array([text]), model.vectors.value)[0] - network.center) / network.scale
+        neurons = (max(0, sum(inputs * weights) + bias) for weights, bias in zip(first.T, first_bias))
+        logit = sum(neuron * weight for neuron, weight in zip(neurons, second)) + second_bias
+        assert score == pytest.approx(1 / (1 + np.exp(-logit / model.temperature)), abs=1e-5)
+
+
+def test_word_vectors_equal_contexts_summed_neighbor_by_neighbor(corpus):
+    def unit(vectors):
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
+
+    own, contexts = np.zeros((2, 4096, 32))
+    for places, signs in SMALL._index_entries():
+        own[range(4096), places] = signs
+    for (text,) in rows(corpus.where("doc_id < 200"), "text"):
+        for before, after in pairwise(token_slots(pa.array([text]), 4096)[0]):
+            contexts[before] += own[after]
+            contexts[after] += np.roll(own[before], 1)
+    average = unit(contexts.sum(axis=0))
+    expected = unit(unit(contexts - np.outer(contexts @ average, average)) + unit(own))
+    assert np.allclose(SMALL.word_vectors(corpus.where("doc_id < 200")), expected, atol=1e-3)
+
+
 def test_clean_texts_are_not_rejected_for_being_short(spark, model):
     short = documents(spark, ((at, prose(at, 1 + at % 6)) for at in range(100)))
     assert model.keep_good(short, 0.7).count() >= 95

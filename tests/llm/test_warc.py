@@ -45,6 +45,20 @@ def test_pages_come_back_exactly(spark, output, as_if_large, compress):
     assert revisits == dict.fromkeys(range(40, 59), 59)
 
 
+def test_parallel_reading_finds_the_records_of_a_sequential_parser(spark, output):
+    made = [(at, None, prose(at, at * 9) + record(b"quoted").decode() * (at % 4)) for at in range(40)]
+    manifest, expected = write_warc(pages(spark, made), output, FETCHED, compress=False), []
+    for file in published(output, "archives").iterdir():
+        content, offset = file.read_bytes(), 0
+        while offset < len(content):
+            header, _, rest = content[offset:].partition(b"\r\n\r\n")
+            length = int(dict(line.split(b": ", 1) for line in header.splitlines()[1:])[b"Content-Length"])
+            expected.append((file.name, offset, rest[:length].partition(b"\r\n\r\n")[2]))
+            offset += len(header) + length + 8
+    found = rows(read_warc(manifest, range_bytes=3000), "path", "offset", "payload")
+    assert [(Path(path).name, offset, payload) for path, offset, payload in found] == sorted(expected)
+
+
 def test_a_file_holds_standard_records(spark, output):
     write_warc(pages(spark, [(7, "http://a.example/", "é")]), output, FETCHED)
     (file,) = published(output, "archives").iterdir()
