@@ -1,5 +1,7 @@
 """Reports on a few rows each, with answers that were worked out by hand and use no SQL."""
 
+import json
+from hashlib import sha256
 from math import isnan, nan
 
 import pytest
@@ -11,7 +13,7 @@ from shelfwright.plans.labels import queries as labels
 from shelfwright.plans.marking import queries as marking
 from shelfwright.plans.monitoring import queries as monitoring
 from tests.comparison import rows
-from tests.tables import at, eligible_catalog, hit, write_tables
+from tests.tables import at, eligible_catalog, hit, request, write_tables
 
 
 @pytest.fixture
@@ -29,6 +31,16 @@ def model_call(call_id: int, doc_id: str, label: int | str, status: int = 200) -
     )
 
 
+def asking(request_id: int, *book_ids, endpoint: str = "export") -> dict:
+    return request(request_id, endpoint, body=json.dumps({"kitap_ids": book_ids}))
+
+
+def indexed(*documents: tuple) -> list[dict]:
+    """Documents, numbered from 0, from as many of book, test, number, label and text as are given."""
+    names = ("book_id", "test_id", "question_no", "label_id", "question_text")
+    return [dict(zip(names, document), doc_id=str(number)) for number, document in enumerate(documents)]
+
+
 def test_gap_changes(answer):
     hits = [hit(1, "moves", 1, book_id=2), hit(3, "new", 1, book_id=3), hit(2, "new", 2, book_id=2)]
     questions = [{"doc_id": "moves", "book_id": 1}, {"doc_id": "stays", "book_id": 4}]
@@ -184,3 +196,101 @@ def test_avoidable_model_calls(spark, tmp_path):
     )
     counts = ("calls", "in_history", "needed", "already_answered", "unknown_document")
     assert rows(monitoring.avoidable_model_calls(spark, folder), *counts) == [(10, 1, 2, 3, 4)]
+
+
+def test_index_orphan_books(answer):
+    found = answer(
+        gaps.index_orphan_books,
+        books=[{"book_id": book, "is_deleted": gone} for book, gone in [(1, True), (2, None), (3, None)]],
+        retired_books=[(1, None), (2, None), (2, 3), (4, None), (None, None)],
+        questions=indexed((1, 1, 1, 5), (1, 1, 2, 0), (2,), (3,), (4, 1, 1, -1), (0,), (None,)),
+    )
+    assert found == [(1, "deleted", 2, 1), (2, "retired", 1, 0), (4, "unknown", 1, 1)]
+
+
+def test_requested_gap_books(answer):
+    asked = [asking(1, 1, 1, 2, 4, 99), asking(2, "1", 2, 3, endpoint="validate"), asking(3, 3, 5, "x")]
+    found = answer(
+        gaps.requested_gap_books,
+        **eligible_catalog(1, 2, 3, 4, 5),
+        questions=indexed((4,)),
+        api_requests=[*asked * 2, asking(4, 5, endpoint="mark")],
+    )
+    assert found == [(1, 2, at(2), 1), (2, 2, at(2), 1), (3, 1, at(2), 3)]
+
+
+def test_stale_edition_gaps(answer):
+    found = answer(
+        gaps.stale_edition_gaps,
+        **eligible_catalog(1, 2, 3),
+        retired_books=[(13, 12), (12, 11), (11, 1), (11, 2), (11, None), (30, 3), (40, 41), (41, 40)],
+        questions=indexed((13,), (13,), (12,), (30,), (3,), (40,)),
+    )
+    assert found == [(2, 2, 3, 2)]
+
+
+def test_question_gaps_by_test(answer):
+    tests = [(1, 1, False, 3), (2, 1, False, 1), (3, 1, False, 2), (4, 1, True, 2), (5, 7, False, 2)]
+    questions = indexed((1, 1, 1), (1, 1, 1), (1, 1, 0), (1, 1, 9), (1, 1, None), (1, 2, 1), (2, 3, 1))
+    found = answer(index.question_gaps_by_test, tests=tests, questions=questions)
+    assert found == [(1, 1, 3, 1, 2, 2), (3, 1, 2, 0, 2, 0)]
+
+
+def test_duplicate_question_keys(answer):
+    copies = [(1, 0, 0, 5, ""), (1, 0, 0, 0, " "), (1, 0, 0, 5, None), (1, 1, 1), (1, 1, 1)]
+    others = [(1, 1, 2), (0, 1, 1), (0, 1, 1), (1, None, 1), (1, None, 1)]
+    found = answer(index.duplicate_question_keys, questions=indexed(*copies, *others))
+    assert found == [(1, 0, 0, 3, ["0", "1", "2"], 2, 1), (1, 1, 1, 2, ["3", "4"], 0, 0)]
+
+
+def test_index_history_disagreements(answer):
+    history = [*((1, 1, 1, label, None) for label in (9, 7, 7, 0)), (1, 1, 2, 0, None), (0, 1, 1, 7, None)]
+    questions = indexed((1, 1, 1, 8), (1, 1, 1, 9), (1, 1, 1, 0), (1, 1, 2, 8), (0, 1, 1, 8))
+    found = answer(labels.index_history_disagreements, questions=questions, label_history=history)
+    assert found == [("0", 1, 8, [7, 9])]
+
+
+def test_history_match_by_book(answer):
+    reviewed = [(1, 1, 1), (1, 1, 1), (1, 1, 2), (1, 2, 1), (1, 3, 1), (2, 1, 1), (0, 1, 1), (1, None, 1)]
+    history = [*((*key, 7, None) for key in reviewed), (3, 1, 1, 0, None)]
+    questions = indexed((1, 1, 1), (1, 1, 1), (1, 2, None))
+    found = answer(labels.history_match_by_book, questions=questions, label_history=history)
+    assert found == [(1, 4, 1, 2, 1, 0), (2, 1, 0, 0, 0, 1)]
+
+
+def test_top_invalid_ids(answer):
+    asked = [asking(1, 1, 500, 500), asking(2, " +500", -4, endpoint="validate"), asking(3, -9, 1.5)]
+    asked += [asking(4, *range(100, 300))] * 2
+    found = answer(books.top_invalid_ids, books=[{"book_id": 1}], api_requests=asked)
+    assert found[:2] == [(1, 500, 2, at(1), at(2)), (2, -4, 1, at(2), at(2))]
+    assert found[-1] == (100, 197, 1, at(4), at(4))
+
+
+def test_export_status_by_day(answer):
+    catalog = eligible_catalog(1, 2)
+    catalog["books"].append({"book_id": 3, "subject_id": 99})
+    asked = [asking(1, 1, 1, 2, 3, 9), asking(2, 2), asking(3, 3, 9), asking(4), asking(24 * 60, 9)]
+    today, tomorrow = at(0).date(), at(24 * 60).date()
+    assert answer(books.export_status_by_day, **catalog, api_requests=asked * 2) == [
+        (today, "bad_request", 1, 0, 0),
+        (today, "no_details", 1, 2, 0),
+        (today, "ok", 2, 6, 3),
+        (tomorrow, "not_found", 1, 1, 0),
+    ]
+
+
+def test_label_review_sample(answer):
+    questions = indexed(*[(1, 1, 1, 7, "a")] * 8, (2, 1, 1, 8, " "), (2, 1, 1, 8, ""), (2, 1, 1, 0, "a"))
+    drawn = sorted("01234567", key=lambda doc_id: sha256(doc_id.encode()).hexdigest())[:5]
+    expected = [(7, position, doc_id, 1, "a") for position, doc_id in enumerate(drawn, 1)]
+    assert answer(labels.label_review_sample, questions=questions) == [*expected, (8, 1, "8", 2, " ")]
+
+
+def test_books_needing_labels(answer):
+    catalog = eligible_catalog(*range(1, 14))
+    catalog["books"].append({"book_id": 20, "publisher_id": 2, "is_deleted": True})
+    once_each = [(book, 1, 1) for book in (*range(1, 14), 20)]
+    questions = indexed(*once_each, (13, 1, 2, 0), (13, 1, 3, 5))
+    history = [(1, 1, 1, 7, None), (2, 1, 1, 0, None)]
+    found = answer(labels.books_needing_labels, **catalog, questions=questions, label_history=history)
+    assert found == [(1, 1, 13, 2, 3), *((1, book, book, 1, 1) for book in range(2, 11))]
