@@ -1,9 +1,11 @@
 """Gradient-boosted decision trees for binary labels, over features that are small whole numbers."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
+from shelfwright.llm.arrays import GOLDEN
 from shelfwright.llm.calibration import sigmoid
 
 # Feature values are clipped to 0 ... LEVELS - 1, and each value is a bin of the split histograms.
@@ -51,12 +53,16 @@ class BoostedTrees:
 
     def logits(self, rows: np.ndarray) -> np.ndarray:
         """The uncalibrated log odds of label 1."""
-        rows, (trees, width) = _binned(rows), self.leaves.shape
+        rows, (trees, width) = np.clip(rows, 0, LEVELS - 1).astype(np.uint8), self.leaves.shape
+        # Rows often repeat, and only the different ones walk down the trees.
+        hashes = reduce(lambda total, values: total * GOLDEN + values, rows.T, np.zeros(len(rows), np.uint64))
+        _, different, copies = np.unique(hashes, return_index=True, return_inverse=True)
+        rows = rows[different]
         each_tree, nodes = np.arange(trees), np.ones((len(rows), trees), np.intp)
         for _ in range(width.bit_length() - 1):
             values = np.take_along_axis(rows, self.features[each_tree, nodes], axis=1)
             nodes = 2 * nodes + (values > self.cuts[each_tree, nodes])
-        return self.leaves[each_tree, nodes - width].sum(axis=1)
+        return self.leaves[each_tree, nodes - width].sum(axis=1)[copies]
 
 
 def _binned(rows: np.ndarray) -> np.ndarray:

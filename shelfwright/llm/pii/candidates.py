@@ -1,23 +1,19 @@
-"""Proposing every span that might be personal data, and describing each by its format and context."""
+"""Proposing every span that might be personal data."""
 
-import ipaddress
 import re
 from collections.abc import Iterator
+from itertools import batched
+from typing import NamedTuple
 
-from shelfwright.llm.pii.rules import KINDS, Span, passes_luhn
-
-# Words that announce each kind, or a look-alike, in English, German, French and Spanish.
-CUES = {
-    "email": "email mail contact write reach kontakt courriel correo".split(),
-    "ip": "ip host server client address gateway adresse servidor".split(),
-    "card": "card visa mastercard amex credit karte kreditkarte carte tarjeta".split(),
-    "phone": "phone tel call mobile fax cell telefon handy téléphone portable teléfono móvil".split(),
-    "secret": "token secret key apikey password passwd bearer auth passwort schlüssel clé clave".split(),
-}
-OTHER_CUES = """order invoice serial isbn version release build section tracking ticket total price date
-    commit checksum hash bestellung rechnung commande facture pedido factura""".split()
-CONTEXT_CHARS = 48
-CONTEXT_WORDS = 4
+import numpy as np
+
+from shelfwright.llm.arrays import bounds_of, ranges
+from shelfwright.llm.pii.rules import KINDS, Span
+
+# The fewest and the most digits that a number of each kind can have.
+DIGITS = {"phone": (7, 15), "card": (13, 19)}
+# Matches, or first digit groups of numbers, that are handed on at a time.
+PROPOSAL_STEP = 8192
 
 # A text without a match of this pattern, in any case, has neither a candidate nor a strict match.
 TRIGGER = r"[0-9@]|[a-f]:[a-f:]|::|[\[(]at[\])]| at [^ ]+( ?[\[(]dot[\])]| dot |\.[^ ])"
@@ -31,17 +27,39 @@ _IPV4 = re.compile(r"[0-9](?<![0-9]{2})(?=([0-9]{0,2}(?:(?:\.|\[\.\])[0-9]{1,3}+
 _COLON_RUN = re.compile(r":[0-9A-Fa-f:]++")
 _NUMBER_RUN = re.compile(r"[+(0-9][0-9 ()./+-]{6,}+")
 _KEY = re.compile(r"(?<![\w+/-])(?=[0-9_+/-]*+[A-Za-z])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}")
-_DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
-_DIGITS = re.compile(r"[0-9]+")
-_WORD = re.compile(r"[^\W\d_]+")
-_DATE = re.compile(
-    r"(?<![0-9])(?:(?:19|20)\d\d([./-])[01]\d\1[0-3]\d|[0-3]\d([./-])[0-3]\d\2(?:19|20)\d\d)(?![0-9])"
-)
-_SIGNS = " -./(),:+@"
 
 
-def propose(text: str) -> Iterator[Span]:
-    """Candidates of all kinds. They overlap, and most are wrong: recall is all that counts here."""
+class Candidates(NamedTuple):
+    """Spans as three arrays, with each kind as its place in `KINDS`."""
+
+    kinds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def spans(self) -> list[Span]:
+        """The same, one by one."""
+        return [Span(KINDS[kind], start, end) for kind, start, end in np.column_stack(self).tolist()]
+
+
+def propose(text: str) -> Iterator[Candidates]:
+    """Candidates of all kinds, some at a time. They overlap, and most are wrong: only recall counts here."""
+    for spans in batched(_matches(text), PROPOSAL_STEP):
+        yield Candidates(*np.array([(KINDS.index(kind), start, end) for kind, start, end in spans]).T)
+    yield from (found for found in _numbers(text) if len(found.kinds))
+
+
+def code_points(text: str) -> np.ndarray:
+    """A text as an array."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def digit_groups(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and the ends of the longest runs of ASCII digits."""
+    edges = np.flatnonzero(np.diff((codes >= ord("0")) & (codes <= ord("9")), prepend=False, append=False))
+    return edges[::2].copy(), edges[1::2].copy()
+
+
+def _matches(text: str) -> Iterator[Span]:
     for found in _AT_DOMAIN.finditer(text):
         if local := _REVERSED_LOCAL_PART.match(text[max(0, found.start() - 64) : found.start()][::-1]):
             yield Span("email", found.start() - local.end(), found.end(1))
@@ -52,78 +70,23 @@ def propose(text: str) -> Iterator[Span]:
             lead = text[max(0, found.start() - 4) : found.start()]
             start = found.start() - len(lead) + len(lead.rstrip("0123456789abcdefABCDEF"))
             yield Span("ip", start, found.end() - (found[0][-1] == ":" != found[0][-2]))
-    for run in _NUMBER_RUN.finditer(text):
-        yield from _numbers(text, *run.span())
     for found in _KEY.finditer(text):
         yield Span("secret", *found.span())
 
 
-def describe(text: str, span: Span) -> list[int]:
-    """The features of a candidate."""
-    kind, start, end = span
-    before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + 2]
-    return [
-        KINDS.index(kind),
-        *_format_features(kind, text[start:end]),
-        *_context_features(kind, before, after),
-    ]
-
-
-def _numbers(text: str, start: int, end: int) -> Iterator[Span]:
+def _numbers(text: str) -> Iterator[Candidates]:
     """Every sequence of neighboring digit groups with as many digits as a phone or card number has."""
-    open_spans: list[tuple[int, int]] = []
-    for group in _DIGIT_GROUP.finditer(text, start, end):
-        grown = ((first, digits + len(group[1])) for first, digits in [*open_spans, (group.start(), 0)])
-        open_spans = [(first, digits) for first, digits in grown if digits <= 19]
-        for first, digits in open_spans:
-            if 7 <= digits <= 15:
-                yield Span("phone", first, group.end())
-            if digits >= 13:
-                yield Span("card", first, group.end())
-
-
-def _format_features(kind: str, value: str) -> list[int]:
-    groups = _DIGITS.findall(value) or [""]
-    digits, lengths, words = "".join(groups), list(map(len, groups)), _WORD.findall(value.lower())
-    return [
-        len(value),
-        len(digits),
-        len(groups),
-        *(min(lengths), max(lengths), lengths[0], lengths[-1], lengths[len(lengths) // 2]),
-        int(digits[:1] or 0),
-        _character_class(value[0]),
-        *map(value.count, _SIGNS),
-        value.count("(") != value.count(")"),
-        kind == "card" and passes_luhn(digits),
-        kind == "ip" and _is_address(value.replace("[.]", ".")),
-        bool(_DATE.search(value)),
-        " at " in value.lower(),
-        "dot" in words,
-        len(words[-1]) if value[-1].isalpha() else 0,
-    ]
-
-
-def _context_features(kind: str, before: str, after: str) -> list[int]:
-    words = _WORD.findall(before.lower())[-CONTEXT_WORDS:][::-1]
-    own, other = (
-        next((distance for distance, word in enumerate(words) if word in cues), CONTEXT_WORDS)
-        for cues in (CUES[kind], OTHER_CUES)
-    )
-    neighbors = (before[-2:-1], before[-1:], after[:1], after[1:])
-    return [own, other, own < other, *map(_character_class, neighbors)]
-
-
-def _character_class(character: str) -> int:
-    if not character or character.isspace():
-        return 0
-    if character.isalnum():
-        return len(_SIGNS) + 1 + character.isdigit()
-    return max(_SIGNS.find(character), 0) + 1
-
-
-def _is_address(value: str) -> bool:
-    try:
-        ipaddress.ip_address(value)
-    except ValueError:
-        return False
-    return True
+    runs = np.array([(0, 0), *(run.span() for run in _NUMBER_RUN.finditer(text))])
+    codes = code_points(text)
+    opens, closes = digit_groups(codes)
+    run_starts, run_ends = runs[np.searchsorted(runs[:, 0], opens, side="right") - 1].T
+    last_in_run, digits_before = np.searchsorted(closes, run_ends, side="right"), bounds_of(closes - opens)
+    starts = opens - ((opens > run_starts) & np.isin(codes[opens - 1], (ord("+"), ord("("))))
+    for step in range(0, len(opens), PROPOSAL_STEP):
+        first = np.arange(step, min(step + PROPOSAL_STEP, len(opens)))
+        for kind, (fewest, most) in DIGITS.items():
+            shortest = np.searchsorted(digits_before, digits_before[first] + fewest)
+            longest = np.searchsorted(digits_before, digits_before[first] + most, side="right") - 1
+            counts = np.maximum(np.minimum(longest, last_in_run[first]) - shortest + 1, 0)
+            ends = closes[ranges(shortest, counts) - 1]
+            yield Candidates(np.full(len(ends), KINDS.index(kind)), np.repeat(starts[first], counts), ends)

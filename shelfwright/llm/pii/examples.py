@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.frames import bounded_sample
-from shelfwright.llm.pii.candidates import CUES, OTHER_CUES
+from shelfwright.llm.pii.features import CUES, OTHER_CUES
 from shelfwright.llm.pii.rules import KINDS, Span, digits_of, passes_luhn
 
 # Layouts in which # is a digit, N one from 2 to 9, C a Luhn check digit, X a wrong one, B a number

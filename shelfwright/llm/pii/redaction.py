@@ -1,10 +1,9 @@
 """Selecting redactions from overlapping candidates, with boosted trees and calibrated thresholds."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,19 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfwright.llm.arrays import text_slices
+from shelfwright.llm.arrays import bounds_of, text_slices
 from shelfwright.llm.boosting import BoostedTrees
 from shelfwright.llm.calibration import fit_temperature, precision_threshold, sigmoid
 from shelfwright.llm.frames import column, text_or_empty, with_fields
-from shelfwright.llm.pii.candidates import TRIGGER, describe, propose
+from shelfwright.llm.pii.candidates import TRIGGER, Candidates, propose
 from shelfwright.llm.pii.examples import Example, generate_examples
+from shelfwright.llm.pii.features import CONTEXT_CHARS, describe
 from shelfwright.llm.pii.rules import KINDS, Span, rule_spans
 from shelfwright.llm.workers import prepare_workers
 
 # One text in so many is kept from the trees, to fit the temperature and the thresholds.
 CALIBRATION_STEP = 4
-# Candidates that are scored at a time.
-SCORING_BATCH = 4096
 
 _SPAN = pa.struct(
     {
@@ -50,18 +48,15 @@ class PiiModel:
     @classmethod
     def fit(cls, examples: Sequence[Example], precision: float = 0.98) -> "PiiModel":
         """Learn which candidates are exactly an annotated span, with thresholds that reach `precision`."""
-        proposed = [
-            (number, example, span)
-            for number, example in enumerate(examples)
-            for span in propose(example.text)
-        ]
-        if not proposed:
+        described = list(_described([example.text for example in examples]))
+        if not described:
             raise ValueError("the examples hold nothing that looks like personal data")
-        rows = np.array([describe(example.text, span) for _, example, span in proposed])
-        labels = np.array([span in example.spans for _, example, span in proposed])
-        held = np.array([(number + 1) % CALIBRATION_STEP == 0 for number, _, _ in proposed])
+        proposed = [pair for numbers, found, _ in described for pair in zip(numbers, found.spans())]
+        rows = np.vstack([features for *_, features in described])
+        labels = np.array([span in examples[number].spans for number, span in proposed])
+        held = np.array([(number + 1) % CALIBRATION_STEP == 0 for number, _ in proposed])
         trees = BoostedTrees.fit(rows[~held], labels[~held])
-        kinds = np.array([span.kind for *_, span in proposed])[held]
+        kinds = np.array([span.kind for _, span in proposed])[held]
         logits, labels = trees.logits(rows[held]), labels[held]
         temperature = fit_temperature(logits, labels)
         chances = sigmoid(logits / temperature)
@@ -73,14 +68,14 @@ class PiiModel:
 
     def accepted(self, texts: Sequence[str]) -> dict[int, list[tuple[float, Span]]]:
         """The accepted candidates with their probabilities, by the number of their text."""
-        found = defaultdict(list)
-        proposed = ((number, span) for number, text in enumerate(texts) for span in propose(text))
-        for batch in batched(proposed, SCORING_BATCH):
-            logits = self.trees.logits(np.array([describe(texts[number], span) for number, span in batch]))
-            for (number, span), chance in zip(batch, sigmoid(logits / self.temperature).tolist()):
-                if chance > self.thresholds[span.kind]:
-                    found[number].append((chance, span))
-        return found
+        by_text, thresholds = defaultdict(list), np.array([self.thresholds[kind] for kind in KINDS])
+        for numbers, found, features in _described(texts):
+            chances = sigmoid(self.trees.logits(features) / self.temperature)
+            kept = chances > thresholds[found.kinds]
+            spans = Candidates(*(values[kept] for values in found)).spans()
+            for number, chance, span in zip(numbers[kept].tolist(), chances[kept].tolist(), spans):
+                by_text[number].append((chance, span))
+        return by_text
 
 
 @cache
@@ -111,6 +106,16 @@ def redact_pii(docs: DataFrame, model: PiiModel | None = None, *, text_col: str
     return found.withColumn("redacted", F.coalesce("redacted", column(text_col)))
 
 
+def _described(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, Candidates, np.ndarray]]:
+    """Candidates with the numbers of their texts, and their features. The texts are searched as one."""
+    gap = "\n" * CONTEXT_CHARS
+    joined, origins = gap.join(texts), bounds_of(np.array([len(text) + len(gap) for text in texts], np.int64))
+    for found in propose(joined):
+        numbers = np.searchsorted(origins, found.starts, side="right") - 1
+        own = Candidates(found.kinds, found.starts - origins[numbers], found.ends - origins[numbers])
+        yield numbers, own, describe(joined, found)
+
+
 def _findings(texts: pa.Array, model: PiiModel) -> pa.Array:
     """The spans and the redacted form of each text. Unchanged texts are not sent back."""
     rows = [([], None)] * len(texts)
@@ -128,7 +133,7 @@ def _select(text: str, accepted: list[tuple[float, Span]]) -> list[tuple]:
     ruled, added = bytearray(len(text)), bytearray(len(text))
     for _, start, end, *_ in spans:
         ruled[start:end] = b"\1" * (end - start)
-    likeliest_first = sorted(accepted, key=lambda item: (-item[0], item[1].start - item[1].end))
+    likeliest_first = sorted(accepted, key=lambda item: (-item[0], item[1].start - item[1].end, item[1]))
     for chance, (kind, start, end) in likeliest_first:
         if not all(ruled[start:end]) and not any(added[start:end]):
             added[start:end] = b"\1" * (end - start)

@@ -49,7 +49,8 @@ def write_warc(
 
     Null html is an empty payload. A null or empty URL becomes `about:blank`, and spaces and control
     characters in a URL are percent-encoded. A null ID is left out of its record and counts as smallest.
-    Repeated rows give identical records. Other columns are ignored, and an empty table gives no file.
+    Repeated rows give identical records, and a very long page is one record, even beyond `file_bytes`.
+    Other columns are ignored, and an empty table gives no file.
     """
     prepare_workers()
     page = F.struct(column(id_col).cast("bigint").alias("id"), text_or_empty(url_col).alias("url"))

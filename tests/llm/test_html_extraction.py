@@ -2,14 +2,16 @@
 
 import time
 from collections import Counter
+from operator import eq
 from random import Random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfwright.llm.html_content import Page
-from shelfwright.llm.html_extraction import extract_main_text, learn_templates
+from shelfwright.llm.html_extraction import extract_main_text, host, learn_templates
 from tests.comparison import rows
 from tests.llm.corpus import assert_clashing_columns_kept, prose, with_clashing_columns
 
@@ -184,6 +186,18 @@ def test_templates_equal_a_plain_count_of_subtrees_per_host(spark):
     assert rows(learned.selectExpr("host", "explode(template)")) == sorted(recurring) != []
 
 
+def test_sample_pages_without_their_landmarks_lose_their_template_all_the_same(spark, data_root):
+    marked = spark.read.parquet(str(data_root / "sf0.1" / "pages.parquet"))
+    largest = marked.groupBy(host(F.col("url")).alias("host")).count().orderBy(F.desc("count")).first().host
+    marked = marked.where(host(F.col("url")) == largest)
+    landmark = "<(/?)(nav|article|footer|div|h1|a)( [^>]*)?>"
+    plain = marked.withColumn("html", F.regexp_replace("html", landmark, "<$1div>"))
+    expected, found = texts(extract_main_text(marked)), texts(extract_main_text(plain))
+    untemplated = [" ".join(Page(html).main_blocks()) for _, html in rows(plain, "page_id", "html")]
+    assert not any(map(eq, untemplated, expected))
+    assert sum(map(eq, found, expected)) > 0.8 * len(expected)
+
+
 def test_saved_templates_apply_to_a_later_crawl(spark):
     earlier = learn_templates(pages(spark, [("//a.example", unmarked_page(at, str(at))) for at in range(4)]))
     assert texts(

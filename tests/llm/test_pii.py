@@ -3,7 +3,9 @@
 Every address, number and key here is made up for the test.
 """
 
+import ipaddress
 import re
+import time
 from itertools import combinations
 from random import Random
 
@@ -15,11 +17,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwright.llm.boosting import BoostedTrees
-from shelfwright.llm.calibration import precision_threshold
-from shelfwright.llm.pii.candidates import TRIGGER, describe, propose
+from shelfwright.llm.calibration import precision_threshold, sigmoid
+from shelfwright.llm.pii.candidates import TRIGGER, propose
 from shelfwright.llm.pii.examples import generate_examples, sample_examples
+from shelfwright.llm.pii.features import CUES, OTHER_CUES, SIGNS, character_class, describe
 from shelfwright.llm.pii.redaction import PiiModel, default_model, redact_pii
-from shelfwright.llm.pii.rules import rule_spans
+from shelfwright.llm.pii.rules import KINDS, rule_spans
 from tests.comparison import rows
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
@@ -53,6 +56,35 @@ PLAIN_RULES = {
 }
 
 
+def proposed(text: str) -> list:
+    return [span for found in propose(text) for span in found.spans()]
+
+
+def plain_features(text: str, kind: str, start: int, end: int) -> list[int]:
+    value, padded = text[start:end], f"  {text}  "
+    groups = re.findall("[0-9]+", value)
+    digits, sizes = "".join(groups), [*map(len, groups)] or [0]
+    words, before = (re.findall(r"[^\W\d_]+", part.lower()) for part in (value, text[:start][-48:]))
+    own, other = (
+        min([4, *(at for at, word in enumerate(before[::-1]) if word in cues)])
+        for cues in (CUES[kind], OTHER_CUES)
+    )
+    try:
+        address = kind == "ip" and bool(ipaddress.ip_address(value.replace("[.]", ".")))
+    except ValueError:
+        address = False
+    date = r"(?<!\d)((19|20)\d\d([./-])[01]\d\3[0-3]\d|[0-3]\d([./-])[0-3]\d\4(19|20)\d\d)(?!\d)"
+    return [
+        *(KINDS.index(kind), min(len(value), 255), min(len(digits), 255), len(groups)),
+        *(min(size, 255) for size in (min(sizes), max(sizes), sizes[0], sizes[-1], sizes[len(sizes) // 2])),
+        *(int(digits[:1] or 0), kind == "card" and luhn(digits), *map(value.count, SIGNS)),
+        *(value.count("(") != value.count(")"), bool(re.search(date, value))),
+        *(character_class(padded[at + 2]) for at in (start - 2, start - 1, start, end, end + 1)),
+        *(own, other, own < other, address, " at " in value.lower(), "dot" in words),
+        len(words[-1]) if value[-1].isalpha() else 0,
+    ]
+
+
 @settings(max_examples=1500, deadline=None)
 @given(SOUP)
 def test_the_rules_equal_their_plain_patterns(text):
@@ -67,9 +99,28 @@ def test_the_rules_equal_their_plain_patterns(text):
 @settings(max_examples=500, deadline=None)
 @given(SOUP)
 def test_no_text_with_a_span_is_skipped(text):
-    spans = [*propose(text), *rule_spans(text)]
+    spans = [*proposed(text), *rule_spans(text)]
     assert not spans or pc.match_substring_regex(text, TRIGGER, ignore_case=True).as_py()
-    assert len({len(describe(text, span)) for span in spans}) <= 1
+    assert len({describe(text, found).shape[1] for found in propose(text)}) <= 1
+
+
+def test_accepted_spans_equal_those_of_describing_and_scoring_each_candidate_alone():
+    model, texts = default_model(), [example.text for example in generate_examples(800, seed=5)]
+    accepted = model.accepted(texts)
+    for number, text in enumerate(texts):
+        spans = proposed(text)
+        features = [plain_features(text, *span) for span in spans]
+        assert [row for found in propose(text) for row in describe(text, found).tolist()] == features
+        chances = [sigmoid(model.trees.logits(np.array([row])) / model.temperature)[0] for row in features]
+        expected = {span for span, chance in zip(spans, chances) if chance > model.thresholds[span.kind]}
+        assert {span for _, span in accepted[number]} == expected
+
+
+def test_a_table_of_small_numbers_is_quick_and_holds_nothing():
+    model, table = default_model(), " ".join(map(str, Random(1).choices(range(1000), k=50_000)))
+    started = time.process_time()
+    assert not model.accepted([table])
+    assert time.process_time() - started < 3
 
 
 def test_the_model_adds_what_the_rules_miss_and_spares_look_alikes(spark):
@@ -111,7 +162,7 @@ def test_every_run_of_digit_groups_with_enough_digits_is_proposed():
         digits, end = len("".join(groups[first:stop])), len(" ".join(groups[:stop]))
         fitting = ["phone"] * (7 <= digits <= 15) + ["card"] * (13 <= digits <= 19)
         expected |= {(kind, end - len(" ".join(groups[first:stop])), end) for kind in fitting}
-    assert set(propose(text)) == expected
+    assert set(proposed(text)) == expected
 
 
 def test_formats_that_no_example_has_are_found_in_sample_prose(sample_dir):
