@@ -28,8 +28,10 @@ Answered = tuple[Any, Reply]
 # A lane is handed as many calls at once as it makes in about this time. With a real service that is one.
 HAND_SECONDS = 0.02
 MAX_HAND = 1024
-# The pool reports at least this often, and waits this much longer for a lane that ignores its alarm.
+# The pool reports at least this often.
 TICK_SECONDS = 0.25
+# A lane that ignores its alarm is ended by the task this much later.
+GRACE_SECONDS = 2.0
 
 
 class CallPool:
@@ -85,7 +87,7 @@ class CallPool:
         theirs.close()
         # A group of its own, so that any programs that a call starts end with it.
         os.setpgid(process, process)
-        return _Lane(process, ours, self._timeout + TICK_SECONDS)
+        return _Lane(process, ours, self._timeout + GRACE_SECONDS)
 
     def _retire(self, lane: "_Lane") -> Reply:
         """End a lane, wait until it is gone, and return the reply for the call that it was making."""
