@@ -36,7 +36,7 @@ from shelfwright.llm.arrays import (
     weighted_slices,
     windows,
 )
-from shelfwright.llm.frames import attach, digest, row_key, text_or_empty
+from shelfwright.llm.frames import attach, digest, on_all_cores, row_key, text_or_empty
 from shelfwright.llm.suffix_array import SuffixSorter
 from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import lookup
@@ -85,6 +85,7 @@ def remove_repeats(
     prepare_workers()
     key, data = row_key(id_col, text_col), text_or_empty(text_col).cast("binary")
     texts = docs.select(key.alias("key"), F.lit(1).cast("bigint").alias("copies"), data.alias("data"))
+    texts = on_all_cores(texts, F.col("key"))
     with Scratch(docs.sparkSession, "substrings") as scratch:
         unowned = texts.withColumn("owner", F.lit(_NO_OWNER))
         spans = _RepeatSearch(min_bytes, period, block_bytes).covered(unowned, 1, "removed_spans", scratch)
