@@ -1,6 +1,7 @@
 """The suffix sort and the removal of repeats, against brute force."""
 
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import groupby
 from random import Random
 
@@ -9,8 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfwright.llm import queries
 from shelfwright.llm.substring_dedup import remove_repeats
 from shelfwright.llm.suffix_array import SuffixSorter, difference_cover
+from tests.comparison import rows
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 
@@ -117,3 +120,13 @@ def test_odd_rows(spark):
     assert_clashing_columns_kept(
         assert_equals_plain_removal(docs.withColumn("kept_bytes", docs.text), min_bytes=8)
     )
+
+
+def test_the_report_equals_plain_removal_on_the_sample(spark, sample_dir):
+    ids, texts = zip(*rows(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text"))
+    sizes = [len((text or "").encode()) for text in texts]
+    expected = [
+        (key, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for key, size, (spans, kept) in zip(ids, sizes, plain_removal(texts, 400))
+    ]
+    assert [row[:5] for row in rows(queries.repeated_passages(spark, sample_dir))] == expected
