@@ -6,10 +6,12 @@ Cauchy-Schwarz inequality, the cosine of two vectors is at most
     s1 s2 (q1 . q2) + e1 + e2 + e1 e2.
 
 Tiles of codes are multiplied exactly, and only pairs whose bound reaches the threshold are computed
-again in double precision. Full vectors travel only to the tiles in which they have such a pair.
+again in double precision. Codes travel only to the tiles that `cells` cannot rule out for them, and
+full vectors only to those in which they have such a pair.
 """
 
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.arrays import flat_bytes
+from shelfwright.llm.cells import code_matrix, deal_to_near_tiles
 from shelfwright.llm.components import Forest, connected_components
 from shelfwright.llm.frames import column, digest
-from shelfwright.llm.tiles import TILE, deal_to_tiles
+from shelfwright.llm.tiles import TILE
 from shelfwright.llm.workers import prepare_workers
 from shelfwright.operators.joins import lookup
 from shelfwright.sinks.scratch import Scratch, materialize
@@ -30,6 +32,8 @@ MAX_CODE = 127
 ROUNDING_MARGIN = 1e-5
 # Numbers that one step of a tile's product, or of the exact pass, holds.
 STEP_CELLS = 1 << 20
+# One matrix product beats gathering the pairs once they fill this share of it.
+DENSE_SHARE = 1 / 8
 
 _TILE_KEY = ("group", *TILE)
 _CODED = "codes binary, scale double, error double"
@@ -48,8 +52,9 @@ def embedding_groups(
 
     Returns one row per input row: the integer ID, `n_links` (the other rows linked directly),
     `component_id` (the smallest ID reachable) and `kept` (whether that is its own). Without a
-    `group_col` all rows are one group. The search is exact, so its work grows with the square of a
-    group's different vectors; it is spread over tiles of two blocks of about `block_rows`.
+    `group_col` all rows are one group. The search is exact, and spread over tiles of two blocks of about
+    `block_rows` similar vectors. Its work grows with the square of each cluster of different vectors,
+    or at worst of the whole group if that has no clusters.
 
     A row links with nothing if its group is null, or its vector is null, empty, zero, or holds a null
     or non-finite number. Vectors of different lengths never link. Repeated rows link with each other
@@ -97,6 +102,16 @@ def quantize(vectors: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([packed, scales, errors], ["codes", "scale", "error"])
 
 
+def pair_products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot product of each pair of rows: from one matrix product if they are dense, else one by one."""
+    rows, columns = (np.bincount(side, minlength=len(vectors)) > 0 for side in (left, right))
+    if len(left) >= DENSE_SHARE * rows.sum() * columns.sum():
+        return (vectors[rows] @ vectors[columns].T)[np.cumsum(rows)[left] - 1, np.cumsum(columns)[right] - 1]
+    step = max(1, STEP_CELLS // vectors.shape[1])
+    parts = (slice(start, start + step) for start in range(0, len(left), step))
+    return np.concatenate([np.einsum("ij,ij->i", vectors[left[at]], vectors[right[at]]) for at in parts])
+
+
 def _keyed_rows(vectors: DataFrame, id_col: str, vector_col: str, group_col: str | None) -> DataFrame:
     """Add the `group` that a row is compared within, and a `key` that its copies share, if it can link."""
     rows = vectors.select(
@@ -107,8 +122,9 @@ def _keyed_rows(vectors: DataFrame, id_col: str, vector_col: str, group_col: str
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = F.col("label").isNotNull() & finite & F.exists("vector", lambda value: value != 0)
     group = digest(F.to_json(F.struct("label", F.size("vector").alias("length"))))
-    key = F.when(usable, digest(F.to_json(F.struct("label", "vector"))))
-    return rows.select("id", "vector", group.alias("group"), key.alias("key"))
+    halves = (F.xxhash64("group", "vector").alias("high"), F.xxhash64("vector", "group").alias("low"))
+    key = F.when(usable, F.struct(*halves))
+    return rows.withColumn("group", group).select("id", "vector", "group", key.alias("key"))
 
 
 def _different_vectors(rows: DataFrame) -> DataFrame:
@@ -132,8 +148,7 @@ def _search(nodes: DataFrame, threshold: float, block_rows: int, scratch: Scratc
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, threshold)
 
-    codes = nodes.select("group", "node", "codes", "scale", "error")
-    tiles = deal_to_tiles(codes, ["group"], "node", block_rows, scratch).groupBy(*_TILE_KEY)
+    tiles = deal_to_near_tiles(nodes, sqrt(2 - 2 * threshold), block_rows, scratch).groupBy(*_TILE_KEY)
     paired = tiles.applyInArrow(screen, "low_block int, high_block int, block int, node bigint")
     loaded = lookup(paired, nodes.drop("key", "first_id"), "node", "inner", spread_by=TILE)
     return loaded.groupBy(*_TILE_KEY).applyInArrow(verify, "node bigint, root bigint, neighbors bigint")
@@ -141,7 +156,7 @@ def _search(nodes: DataFrame, threshold: float, block_rows: int, scratch: Scratc
 
 def _possible_pairs(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the row numbers of the tile's pairs whose upper bound reaches the threshold, each pair once."""
-    codes = flat_bytes(tile["codes"].combine_chunks())[0].view(np.int8).reshape(len(tile), -1)
+    codes = code_matrix(tile)
     # Sums of code products are integers that these types hold exactly, and BLAS multiplies them fast.
     exact = np.float32 if codes.shape[1] * MAX_CODE**2 < 2**24 else np.float64
     scales, errors = (tile[name].to_numpy().astype(exact) for name in ("scale", "error"))
@@ -166,16 +181,12 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     squares = np.einsum("ij,ij->i", vectors, vectors)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     neighbors, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
-    step = max(1, STEP_CELLS // vectors.shape[1])
-    for lefts, rights in _possible_pairs(tile, threshold):
-        for start in range(0, len(lefts), step):
-            left, right = lefts[start : start + step], rights[start : start + step]
-            products = np.einsum("ij,ij->i", vectors[left], vectors[right])
-            near = products / np.sqrt(squares[left] * squares[right]) >= threshold
-            left, right = left[near], right[near]
-            np.add.at(neighbors, left, copies[right])
-            np.add.at(neighbors, right, copies[left])
-            forest.link(left, right)
+    for left, right in _possible_pairs(tile, threshold):
+        near = pair_products(vectors, left, right) / np.sqrt(squares[left] * squares[right]) >= threshold
+        left, right = left[near], right[near]
+        np.add.at(neighbors, left, copies[right])
+        np.add.at(neighbors, right, copies[left])
+        forest.link(left, right)
     found = pa.table({"node": nodes, "root": nodes[forest.roots], "neighbors": neighbors})
     return found.filter(neighbors > 0)
 
