@@ -11,6 +11,7 @@ per file, which gives each range the offset at which the true chain enters it.
 
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,9 @@ FIELDS = {
     "declared_digest": "warc-payload-digest",
 }
 
+# Fewer ranges than fill this many tasks on every core are still dealt over them all.
+TASKS_PER_CORE = 2
+
 _RECORDS = pa.schema(
     {"path": pa.string(), "offset": pa.int64()}
     | dict.fromkeys([*FIELDS, "payload_digest"], pa.string())
@@ -56,35 +60,38 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return listing.load(folder).select("path", "length")
 
 
-def read_warc(files: DataFrame, *, range_bytes: int = 8 << 20, strict: bool = True) -> DataFrame:
+def read_warc(
+    files: DataFrame, *, range_bytes: int = 8 << 20, task_bytes: int = 1 << 30, strict: bool = True
+) -> DataFrame:
     """Read the records of the archives (`path`, `length`), plain or compressed record by record.
 
     Returns `path`, `offset`, the `FIELDS`, the `payload` without its HTTP head, and the `payload_digest`
-    computed from it. The last two are null for a revisit; see `resolve_revisits`.
+    computed from it. The last two are null for a revisit; see `resolve_revisits`. A task reads up to
+    `task_bytes`, and holds one range of them at a time.
 
     A chain that breaks off before the end of its file fails the job, or without `strict` gives the
     records up to the break. A file listed twice is read once. Empty files, rows with nulls and an
     empty list give no records, and other columns are ignored.
     """
-    if range_bytes < 1:
-        raise ValueError("range_bytes must be positive")
+    if range_bytes < 1 or task_bytes < range_bytes:
+        raise ValueError("range_bytes must be positive, and at most task_bytes")
     listed = files.select("path", F.col("length").cast("bigint"))
     files = listed.where("path IS NOT NULL AND length > 0").distinct()
     prepare_workers()
     per_file = F.ceil(F.col("length") / range_bytes)
-    total, most = files.agg(F.sum(per_file), F.max(per_file)).first()
+    total, most = (count or 1 for count in files.agg(F.sum(per_file), F.max(per_file)).first())
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(total / (task_bytes // range_bytes)), min(total, TASKS_PER_CORE * cores))
     starts = files.withColumn(
         "start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
     )
     ranges = starts.select("path", "start", F.least(F.col("start") + range_bytes, "length").alias("stop"))
     with Scratch(files.sparkSession, "warc-chains") as scratch:
-        scanned = ranges.repartition(total or 1).mapInArrow(_find_candidates, from_arrow_schema(_CANDIDATES))
+        scanned = ranges.repartition(tasks).mapInArrow(_find_candidates, from_arrow_schema(_CANDIDATES))
         candidates = scratch.save(scanned, "candidates")
-        entries = _entries(candidates, range_bytes, ((most or 1) - 1).bit_length(), scratch)
+        entries = _entries(candidates, range_bytes, (most - 1).bit_length(), scratch)
         entered = materialize(candidates.drop("exits").join(entries, ["path", "start"]), "warc-boundaries")
-    found = entered.repartition(total or 1).mapInArrow(
-        partial(_read_ranges, strict), from_arrow_schema(_RECORDS)
-    )
+    found = entered.repartition(tasks).mapInArrow(partial(_read_ranges, strict), from_arrow_schema(_RECORDS))
     return found.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 

@@ -88,6 +88,15 @@ def test_quoted_records_are_rejected_even_if_they_lead_into_the_true_chain(spark
     assert payloads(spark, tmp_path, range_bytes=range_bytes) == blocks * 2 + sorted(blocks)
 
 
+def test_tasks_follow_the_bytes_and_not_the_ranges(spark, tmp_path):
+    blocks = [b"%04d" % at * 20 for at in range(20 * spark.sparkContext.defaultParallelism)]
+    (tmp_path / "a.warc").write_bytes(b"".join(map(record, blocks)))
+    size = len(record(blocks[0]))
+    found = read_warc(list_archives(spark, str(tmp_path)), range_bytes=size, task_bytes=5 * size)
+    assert found.rdd.getNumPartitions() == len(blocks) // 5
+    assert [bytes(payload) for (payload,) in rows(found, "payload")] == blocks
+
+
 def test_a_broken_chain_fails_or_stops_at_the_break(spark, tmp_path):
     # Deliberately damaged: stray bytes between records, and a file that is cut off.
     (tmp_path / "a.warc").write_bytes(record(b"one") + b"stray" + record(b"unreachable"))
