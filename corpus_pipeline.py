@@ -14,7 +14,7 @@ from shelfwright.llm.sharding import write_shards
 from shelfwright.llm.simhash import drop_near_duplicates
 from shelfwright.llm.tables import read_table
 from shelfwright.sinks.filesystem import scratch_folder
-from shelfwright.sinks.scratch import Scratch
+from shelfwright.sinks.scratch import Scratch, materialize
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +74,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents. The shards go to `output`, or else to shared scratch."""
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
+    *earlier, (kept_name, kept), (_, last) = STAGES
     with Scratch(spark, "corpus") as scratch:
         for name, stage in earlier:
             docs = scratch.save(stage(spark, docs, sf_dir), name)
-        return last(spark, docs, sf_dir, output) if output else last(spark, docs, sf_dir)
+        # The result goes on reading the last stage's input.
+        docs = materialize(kept(spark, docs, sf_dir), kept_name)
+    return last(spark, docs, sf_dir, output) if output else last(spark, docs, sf_dir)

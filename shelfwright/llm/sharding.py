@@ -9,7 +9,12 @@ A prefix is written as a number with a leading 1: the whole corpus is 1, and the
 below the buckets that the one above found too large.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from functools import reduce
+from math import ceil
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.llm.frames import column, text_or_empty, with_fields
@@ -22,13 +27,21 @@ HASH_BITS = 60
 SHARD_COLUMNS = ("shard_id", "shard_depth", "shard_bytes", "oversized")
 
 
-def assign_shards(
+class ShardPlan(NamedTuple):
+    """The `rows` with their shards, and a `manifest` of each shard's depth, bytes and `documents`."""
+
+    rows: DataFrame
+    manifest: DataFrame
+
+
+def plan_shards(
     docs: DataFrame, max_bytes: int, *, id_col: str = "doc_id", text_col: str = "text", level_bits: int = 10
-) -> DataFrame:
+) -> ShardPlan:
     """Add each row's `shard_id`, with its `shard_depth` in bits and its `shard_bytes` of UTF-8 text.
 
     No shard exceeds `max_bytes` unless it cannot be split, and then it is marked `oversized`: it holds
-    one text above the limit, or rows that are equal in ID and text and so stay together.
+    one text above the limit, or rows that are equal in ID and text and so stay together. The manifest
+    comes from the directory, and reads no text.
 
     Null and empty texts weigh nothing and still get a shard. IDs may be null or repeated. Other columns
     pass through unless they have an added column's name, and an empty table gives no rows.
@@ -38,38 +51,67 @@ def assign_shards(
     hashed = F.shiftrightunsigned(F.xxhash64(column(id_col), column(text_col)), 64 - HASH_BITS)
     path = (hashed + (1 << HASH_BITS)).alias("path")
     sized = docs.select(path, F.octet_length(text_or_empty(text_col)).alias("bytes"))
+    levels = _build_directory(sized, max_bytes, level_bits)
     rows = docs.select(F.struct("*").alias("row"), path, F.lit(None).alias("found"))
-    for level, directory in enumerate(_build_directory(sized, max_bytes, level_bits), start=1):
+    for level, directory in enumerate(levels, start=1):
         slotted = rows.withColumn("slot", _prefix(level * level_bits))
         entered = lookup(slotted, directory, "slot", spread_by="path")
         rows = entered.select("row", "path", F.coalesce("found", "shard").alias("found"))
     holder = "_" * (1 + max(map(len, docs.columns)))
-    return with_fields(
-        rows.select("row.*", F.col("found").alias(holder)), F.col(holder), *SHARD_COLUMNS
-    ).drop(holder)
+    rows = with_fields(rows.select("row.*", F.col("found").alias(holder)), F.col(holder), *SHARD_COLUMNS)
+    manifest = reduce(DataFrame.union, levels).where("shard IS NOT NULL").select("shard.*").distinct()
+    return ShardPlan(rows.drop(holder), manifest)
+
+
+def assign_shards(docs: DataFrame, max_bytes: int, **options: str | int) -> DataFrame:
+    """The rows of `plan_shards`, which takes the same options."""
+    return plan_shards(docs, max_bytes, **options).rows
 
 
 def write_shards(
-    docs: DataFrame, output: str, max_bytes: int, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    output: str,
+    max_bytes: int,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    task_bytes: int = 256 << 20,
 ) -> DataFrame:
-    """Publish the shards of `assign_shards`, one Parquet file each, and return their rows as stored.
+    """Publish the `shards` of `plan_shards`, one Parquet file each, with their `manifest`.
 
-    A shard's rows are in the order of a hash of their ID and their place in the input, which scatters the
-    repeats of a document. The version also holds a `manifest` with each shard's depth, bytes and rows.
+    Returns the rows with their shards, which go on reading `docs`: the files are never listed. A task
+    writes whole shards of about `task_bytes` in all. A shard's rows are in the order of a hash of their
+    ID and their place in the input, which scatters the repeats of a document.
     """
-    assigned = assign_shards(docs, max_bytes, id_col=id_col, text_col=text_col)
-    # Shard IDs lie close together, so dealing them in turn loads the tasks more evenly than hashing.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    turn = "_" * (1 + max(map(len, assigned.columns)))
-    drawn = assigned.withColumn(turn, F.xxhash64(column(id_col), F.monotonically_increasing_id()))
-    dealt = drawn.repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
-    ordered = dealt.sortWithinPartitions("shard_id", turn).drop(turn)
-    with VersionedFolder(docs.sparkSession, output).publish() as version:
-        stored = write_table(ordered, f"{version}/shards", ["shard_id"])
-        write_table(
-            stored.groupBy(*SHARD_COLUMNS).agg(F.count("*").alias("documents")), f"{version}/manifest"
-        )
-    return stored.select(*map(column, assigned.columns))
+    if task_bytes < 1:
+        raise ValueError("task_bytes must be positive")
+    spark, plan = docs.sparkSession, plan_shards(docs, max_bytes, id_col=id_col, text_col=text_col)
+    turn = "_" * (1 + max(map(len, plan.rows.columns)))
+    drawn = plan.rows.withColumn(turn, F.xxhash64(column(id_col), F.monotonically_increasing_id()))
+    with VersionedFolder(spark, output).publish() as version:
+        tasks = _write_tasks(write_table(plan.manifest, f"{version}/manifest"), task_bytes)
+        # Shard IDs lie close together, so dealing them in turn loads the tasks more evenly than hashing.
+        dealt = drawn.repartitionById(tasks, (F.col("shard_id") % tasks).cast("int"))
+        ordered = dealt.sortWithinPartitions("shard_id", turn).drop(turn)
+        ordered.write.partitionBy("shard_id").parquet(f"{version}/shards")
+    return plan.rows
+
+
+def read_shards(spark: SparkSession, output: str, shard_ids: Iterable[int]) -> DataFrame:
+    """Read one or more shards of the manifest that was published last, without listing the others."""
+    root = f"{VersionedFolder(spark, output).current()}/shards"
+    folders = [f"{root}/shard_id={shard_id}" for shard_id in sorted(set(shard_ids))]
+    if not folders:
+        raise ValueError("name at least one shard")
+    stored = spark.read.option("basePath", root).parquet(*folders)
+    return stored.withColumn("shard_id", F.col("shard_id").cast("bigint"))
+
+
+def _write_tasks(manifest: DataFrame, task_bytes: int) -> int:
+    """As many tasks as the bytes need or the session shuffles with, but no more than there are shards."""
+    shards, size = manifest.agg(F.count("*"), F.zeroifnull(F.sum("shard_bytes"))).first()
+    usual = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(usual, ceil(size / task_bytes)), shards or 1)
 
 
 def _prefix(depth: int) -> Column:
@@ -94,8 +136,10 @@ def _build_directory(sized: DataFrame, max_bytes: int, level_bits: int) -> list[
 
 def _directory_level(sized: DataFrame, depth: int, level_bits: int, max_bytes: int) -> DataFrame:
     """Point each slot to its shortest prefix that needs no split, which is where splitting would stop."""
-    totals = (F.sum("bytes").alias("bytes"), F.min("low").alias("low"), F.max("high").alias("high"))
-    slots = sized.withColumns({"low": F.col("path"), "high": F.col("path")}).groupBy("slot").agg(*totals)
+    merges = {"bytes": F.sum, "documents": F.sum, "low": F.min, "high": F.max}
+    totals = [merge(name).alias(name) for name, merge in merges.items()]
+    singles = sized.withColumns({"documents": F.lit(1), "low": F.col("path"), "high": F.col("path")})
+    slots = singles.groupBy("slot").agg(*totals)
     buckets = (
         slots.withColumn("unused_bits", F.explode(F.sequence(F.lit(0), F.lit(level_bits))))
         .groupBy("unused_bits", F.expr("shiftright(slot, unused_bits)").alias("bucket"))
@@ -103,7 +147,7 @@ def _directory_level(sized: DataFrame, depth: int, level_bits: int, max_bytes: i
     )
     oversized = F.col("bytes") > max_bytes
     described = (F.col("bucket"), depth - F.col("unused_bits"), F.col("bytes"), oversized)
-    shard = F.struct(*(value.alias(name) for value, name in zip(described, SHARD_COLUMNS)))
+    shard = F.struct(*(value.alias(name) for value, name in zip(described, SHARD_COLUMNS)), "documents")
     judged = buckets.withColumn("shard", F.when(~oversized | (F.col("low") == F.col("high")), shard))
     choices = judged.select(F.explode("slots").alias("slot"), "shard")
     return choices.groupBy("slot").agg(F.min("shard").alias("shard"))

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwright.llm.sharding import SHARD_COLUMNS, assign_shards, write_shards
+from shelfwright.llm.sharding import SHARD_COLUMNS, assign_shards, plan_shards, read_shards, write_shards
 from tests.comparison import published, published_table, rows
 from tests.llm.corpus import assert_clashing_columns_kept, documents, plan_text, with_clashing_columns
 
@@ -49,6 +49,28 @@ def test_each_shard_is_one_file_and_the_rows_come_back(spark, output):
     assert sorted(folders) == sorted(f"shard_id={row.shard_id}" for row in manifest)
 
 
+def test_the_stored_shards_hold_the_returned_rows_and_can_be_read_alone(spark, output):
+    returned = write_shards(corpus(spark, 300), output, 5000)
+    assert not any(output in file for file in returned.inputFiles())
+    names = [name for (name,) in rows(published_table(output, "manifest"), "shard_id")]
+    assert rows(read_shards(spark, output, names), *returned.columns) == rows(returned)
+    one = read_shards(spark, output, [names[0]] * 2)
+    assert len(one.inputFiles()) == 1
+    assert rows(one, *returned.columns) == rows(returned.where(F.col("shard_id") == names[0]))
+
+
+def test_the_manifest_counts_the_rows_of_every_level(spark):
+    docs = corpus(spark, 200)
+    plan = plan_shards(docs.union(docs.where("doc_id % 3 = 0")), 1500, level_bits=4)
+    assert rows(plan.manifest) == rows(plan.rows.groupBy(*SHARD_COLUMNS).count())
+    assert {depth > 4 for (depth,) in rows(plan.manifest, "shard_depth")} == {False, True}
+
+
+def test_more_bytes_are_written_by_more_tasks(spark, output):
+    write_shards(corpus(spark, 600), output, 1500, task_bytes=3000)
+    assert 17 <= len({file.name.split("-")[1] for file in published(output, "shards").glob("*/part-*")}) <= 21
+
+
 def test_the_repeats_of_a_document_are_scattered(spark, output):
     write_shards(documents(spark, ((at // 2, "text") for at in range(1000))), output, 10**6)
     (file,) = published(output, "shards").glob("*/part-*")
@@ -67,7 +89,9 @@ def test_odd_rows(spark, output):
         *[(4, "twice!")] * 2,
     ]
     docs = with_clashing_columns(documents(spark, odd)).withColumn("shard_id", F.lit("old"))
-    found = write_shards(docs, output, 10).collect()
+    returned = write_shards(docs, output, 10).collect()
+    found = read_shards(spark, output, (row.shard_id for row in returned)).collect()
+    assert_clashing_columns_kept(returned)
     assert len(found) == 8 and all(row.shard_id > 1 for row in found)
     assert sorted((row.doc_id, row.shard_bytes) for row in found if row.oversized) == [
         (3, 10**6),
