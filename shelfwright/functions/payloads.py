@@ -83,42 +83,36 @@ def accepted_id_list(body: Column) -> Column:
     )
 
 
-def failure_reason(status_code: Column, body: Column) -> Column:
-    """Why a remote call failed; null if it got status 200 and a JSON body."""
-    return _failure(status_code, json_value(body))
+def with_failure_reason(replies: DataFrame) -> DataFrame:
+    """Add the `reason` why each call failed; null if it got `status_code` 200 and a JSON `body`.
+
+    As in `with_document_fields`, the body is parsed once, in generated code.
+    """
+    return _with_parsed_body(replies).select(*replies.columns, unpack(F.struct(_failure().alias("reason"))))
 
 
-def _failure(status_code: Column, parsed_body: Column) -> Column:
+def with_model_answer(replies: DataFrame) -> DataFrame:
+    """Add each model reply's `outcome` and its `label_id`, which is 0 unless the outcome is `labeled`."""
+    label = F.col("_label")
+    outcome = _failure().when(label != 0, "labeled").otherwise("no_label")
     return (
-        F.when(status_code.isNull(), "no_reply")
-        .when(status_code != 200, "bad_status")
-        .when(parsed_body.isNull(), "bad_json")
+        _with_parsed_body(replies)
+        .withColumn("_member", F.try_variant_get("_body", MODEL_LABEL_PATH, "variant"))
+        .withColumn("_label", F.zeroifnull(F.when(F.col("status_code") == 200, json_id(F.col("_member")))))
+        .select(*replies.columns, unpack(F.struct(outcome.alias("outcome"), label.alias("label_id"))))
     )
 
 
-def model_answer(status_code: Column, body: Column) -> Column:
-    """A model reply as a struct of `outcome` and `label_id`, which is 0 unless it is `labeled`."""
-
-    def answer(parsed: Column) -> Column:
-        return bind(
-            _label(status_code, parsed),
-            lambda label: F.struct(
-                _failure(status_code, parsed)
-                .when(label != 0, "labeled")
-                .otherwise("no_label")
-                .alias("outcome"),
-                label.alias("label_id"),
-            ),
-        )
-
-    return bind(json_value(body), answer)
+def _with_parsed_body(replies: DataFrame) -> DataFrame:
+    """Only the body of a call with status 200 decides anything, so error texts are not parsed."""
+    body = F.col("body")
+    marked = replies.withColumn("_items", F.when(F.col("status_code") == 200, marked_json(body)))
+    return marked.withColumn("_body", unmarked_json(F.col("_items"), body))
 
 
-def model_label(status_code: Column, body: Column) -> Column:
-    """The label in a model reply, or 0 if the call failed or the reply has none."""
-    return _label(status_code, json_value(body))
-
-
-def _label(status_code: Column, parsed_body: Column) -> Column:
-    label = bind(F.try_variant_get(parsed_body, MODEL_LABEL_PATH, "variant"), json_id)
-    return F.coalesce(F.when(status_code == 200, label), F.lit(0))
+def _failure() -> Column:
+    return (
+        F.when(F.isnull("status_code"), "no_reply")
+        .when(F.col("status_code") != 200, "bad_status")
+        .when(F.isnull("_body"), "bad_json")
+    )

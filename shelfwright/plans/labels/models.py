@@ -7,8 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.json_values import unpack
-from shelfwright.functions.payloads import model_answer, model_label
+from shelfwright.functions.payloads import with_model_answer
 from shelfwright.functions.text import model_input_key
 from shelfwright.operators.joins import lookup
 from shelfwright.operators.remote import CALL_KEY, CallPolicy, call_once
@@ -38,8 +37,8 @@ class RemoteModel:
         """Ask once per different subject and text; add `status_code` and `predicted_label_id`."""
         inputs = documents.select(*MODEL_INPUTS).distinct().withColumn(CALL_KEY, model_input_key())
         replies = call_once(inputs, self.service, MODEL_INPUTS, folder, self.policy)
-        label = model_label(F.col("status_code"), F.col("body"))
-        answers = replies.select(CALL_KEY, "status_code", label.alias("predicted_label_id"))
+        label = F.col("label_id").alias("predicted_label_id")
+        answers = with_model_answer(replies).select(CALL_KEY, "status_code", label)
         keyed = documents.withColumn(CALL_KEY, model_input_key())
         return lookup(keyed, answers, CALL_KEY, spread_by=row_id).drop(CALL_KEY)
 
@@ -66,8 +65,7 @@ def decide_with(model: LabelModel, routed: DataFrame, folder: str, row_id: str =
 def logged_answers(service_replies: DataFrame) -> DataFrame:
     """Each logged model call with its `outcome`, and its `label_id` or 0."""
     calls = service_replies.where(F.col("service") == "model")
-    answered = calls.select("*", unpack(model_answer(F.col("status_code"), F.col("body"))))
-    return once_each(answered, "call_id", "called_at", "doc_id", "outcome", "label_id")
+    return once_each(with_model_answer(calls), "call_id", "called_at", "doc_id", "outcome", "label_id")
 
 
 def latest_logged_labels(service_replies: DataFrame) -> DataFrame:

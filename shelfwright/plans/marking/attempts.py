@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import parse_id
-from shelfwright.functions.payloads import failure_reason
+from shelfwright.functions.payloads import with_failure_reason
 from shelfwright.operators.remote import CALL_KEY, CallPolicy, call_once
 from shelfwright.services.pool import Service
 from shelfwright.sources.logs import requests_to
@@ -103,7 +103,7 @@ def with_call(attempts: DataFrame, settings: MarkingSettings) -> DataFrame:
 
 def with_success(replies: DataFrame) -> DataFrame:
     """Add whether each reply `succeeded`."""
-    return replies.withColumn("succeeded", failure_reason(F.col("status_code"), F.col("body")).isNull())
+    return with_failure_reason(replies).withColumn("succeeded", F.isnull("reason")).drop("reason")
 
 
 def failure_records(replies: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.json_values import unpack
-from shelfwright.functions.payloads import failure_reason
+from shelfwright.functions.payloads import with_failure_reason
 from shelfwright.operators.sequences import after_last_good, latest_per_key
 from shelfwright.plans.marking.attempts import with_success
 from shelfwright.sources.logs import CALL_ORDER, once_each
@@ -19,12 +18,8 @@ def marking_calls(service_replies: DataFrame) -> DataFrame:
 
 def failed_calls(service_replies: DataFrame) -> DataFrame:
     """Each failed call once, with its whole reply and the `reason`."""
-    reason = failure_reason(F.col("status_code"), F.col("body")).alias("reason")
-    failed = (
-        marking_calls(service_replies)
-        .select("*", F.col("body").alias("error_message"), unpack(F.struct(reason)))
-        .where(F.col("reason").isNotNull())
-    )
+    judged = with_failure_reason(marking_calls(service_replies)).withColumnRenamed("body", "error_message")
+    failed = judged.where(F.col("reason").isNotNull())
     return once_each(failed, "call_id", *ATTEMPT_KEY, "status_code", "error_message", "reason")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.ids import BARE_DIGITS, parse_id
 from shelfwright.functions.json_values import json_value
 from shelfwright.functions.naming import AssetLayout, asset_path, model_url, report_name
-from shelfwright.functions.payloads import accepted_id_list, id_list, model_answer, with_document_fields
+from shelfwright.functions.payloads import accepted_id_list, id_list, with_document_fields, with_model_answer
 from shelfwright.functions.text import distinct_words
 from shelfwright.functions.times import hour_start, minute_start
 from tests.tables import AWKWARD_TEXTS, LARGEST_ID
@@ -104,7 +104,8 @@ def test_model_replies_say_why_they_gave_no_label(spark):
         (200, '{"result": {"kazanim_id": 0}}'): ("no_label", 0),
         (200, "null"): ("no_label", 0),
     }
-    check(spark, "status int, body string", cases, model_answer(F.col("status"), F.col("body")))
+    answered = with_model_answer(spark.createDataFrame(list(cases), "status_code int, body string"))
+    assert {row[:2]: row[2:] for row in answered.collect()} == cases
 
 
 def test_asset_paths(spark):

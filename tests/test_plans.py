@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shelfwright.functions.payloads import with_failure_reason, with_model_answer
 from shelfwright.plans.books import queries as books
 from shelfwright.plans.books.jobs import (
     describe_books,
@@ -81,6 +82,16 @@ def test_documents_are_parsed_in_one_stage_of_generated_code(tables):
     assert all("*(1)" in step for step in steps)
 
 
+@pytest.mark.parametrize(
+    "judge, wanted", [(with_model_answer, "label_id != 0"), (with_failure_reason, "reason = 'bad_json'")]
+)
+def test_replies_are_parsed_once_in_one_stage_of_generated_code(tables, judge, wanted):
+    plan = judge(tables.service_replies).where(wanted)._jdf.queryExecution().executedPlan().toString()
+    *steps, scan = plan.strip().splitlines()
+    assert "FileScan" in scan and "lambdafunction" not in plan and plan.count("parseJson") == 1
+    assert all("*(1)" in step for step in steps)
+
+
 @pytest.mark.parametrize(
     "query", [labels.backfill_dry_run, labels.label_from_same_text, index.duplicate_question_keys]
 )
