@@ -1,7 +1,6 @@
 """Gradient-boosted decision trees for binary labels, over features that are small whole numbers."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 
@@ -10,6 +9,8 @@ from shelfwright.llm.calibration import sigmoid
 
 # Feature values are clipped to 0 ... LEVELS - 1, and each value is a bin of the split histograms.
 LEVELS = 64
+# Rows that walk down all trees together, few enough to stay in the processor's cache.
+WALK_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -53,16 +54,24 @@ class BoostedTrees:
 
     def logits(self, rows: np.ndarray) -> np.ndarray:
         """The uncalibrated log odds of label 1."""
-        rows, (trees, width) = np.clip(rows, 0, LEVELS - 1).astype(np.uint8), self.leaves.shape
+        rows, hashes = np.clip(rows, 0, LEVELS - 1).astype(np.uint8), np.zeros(len(rows), np.uint64)
         # Rows often repeat, and only the different ones walk down the trees.
-        hashes = reduce(lambda total, values: total * GOLDEN + values, rows.T, np.zeros(len(rows), np.uint64))
+        for values in filter(np.any, rows.T):
+            hashes *= GOLDEN
+            hashes += values
         _, different, copies = np.unique(hashes, return_index=True, return_inverse=True)
-        rows = rows[different]
-        each_tree, nodes = np.arange(trees), np.ones((len(rows), trees), np.intp)
+        parts = np.split(different, range(WALK_ROWS, len(different), WALK_ROWS))
+        return np.concatenate([self._walk(rows[part]) for part in parts])[copies]
+
+    def _walk(self, rows: np.ndarray) -> np.ndarray:
+        (trees, width), cuts = self.leaves.shape, self.cuts.astype(np.uint8)
+        tree_starts, row_starts = width * np.arange(trees), rows.shape[1] * np.arange(len(rows))[:, None]
+        values, nodes = rows.ravel(), np.ones((len(rows), trees), np.intp)
         for _ in range(width.bit_length() - 1):
-            values = np.take_along_axis(rows, self.features[each_tree, nodes], axis=1)
-            nodes = 2 * nodes + (values > self.cuts[each_tree, nodes])
-        return self.leaves[each_tree, nodes - width].sum(axis=1)[copies]
+            places = nodes + tree_starts
+            nodes += nodes
+            nodes += values.take(self.features.take(places) + row_starts) > cuts.take(places)
+        return self.leaves.take(nodes + (tree_starts - width)).sum(axis=1)
 
 
 def _binned(rows: np.ndarray) -> np.ndarray:

@@ -55,7 +55,12 @@ def code_points(text: str) -> np.ndarray:
 
 def digit_groups(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and the ends of the longest runs of ASCII digits."""
-    edges = np.flatnonzero(np.diff((codes >= ord("0")) & (codes <= ord("9")), prepend=False, append=False))
+    return runs((codes >= ord("0")) & (codes <= ord("9")))
+
+
+def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and the ends of the longest runs of set flags."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
     return edges[::2].copy(), edges[1::2].copy()
 
 

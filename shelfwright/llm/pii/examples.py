@@ -69,6 +69,20 @@ def generate_examples(count: int = 7500, seed: int = 0) -> list[Example]:
     return [_example(random) for _ in range(count)]
 
 
+def generate_tables(count: int = 160, seed: int = 0) -> list[Example]:
+    """Rows of made-up small numbers. Stretches of them look like phone and card numbers, but are none."""
+    random = Random(seed)
+    return [Example(_number_row(random), frozenset()) for _ in range(count)]
+
+
+def _number_row(random: Random) -> str:
+    numbers = random.choices(range(random.choice([2, 10, 20, 50, 100, 300])), k=random.randrange(8, 25))
+    # Rows that pass the Luhn check as a whole are the hardest, and chance alone gives too few of them.
+    checked = _fill("# " * random.randrange(12, 19) + "C", random)
+    (row,) = random.choices([" ".join(map(str, numbers)), checked], [3, 1])
+    return _words(random, random.randrange(2)) + row
+
+
 def _example(random: Random) -> Example:
     text, spans = _words(random, random.randrange(5)), set()
     for place in range(random.choice([1, 1, 2])):

@@ -1,17 +1,17 @@
 """Describing candidates by their format and context.
 
 Counts are taken once for the text, as running totals, so a candidate costs a few subtractions however
-many others overlap it. Only the features that concern words are worked out one by one.
+many others overlap it. Each word is looked up once, and only addresses and keys are read one by one.
 """
 
 import ipaddress
 import re
-from functools import lru_cache
+from itertools import product
 
 import numpy as np
 
 from shelfwright.llm.arrays import bounds_of
-from shelfwright.llm.pii.candidates import Candidates, code_points, digit_groups
+from shelfwright.llm.pii.candidates import Candidates, code_points, digit_groups, runs
 from shelfwright.llm.pii.rules import KINDS
 
 # Words that announce each kind, or a look-alike, in English, German, French and Spanish.
@@ -29,6 +29,13 @@ CONTEXT_WORDS = 4
 SIGNS = " -./(),:+@"
 
 _LETTER, _DIGIT = len(SIGNS) + 1, len(SIGNS) + 2
+_CUE_LISTS = [*(CUES[kind] for kind in KINDS), OTHER_CUES]
+# For each cue, a bit for each list that has it.
+_CUE_MASKS = {
+    cue: sum((cue in listed) << bit for bit, listed in enumerate(_CUE_LISTS))
+    for cues in _CUE_LISTS
+    for cue in cues
+}
 _WORD = re.compile(r"[^\W\d_]+")
 _DATE = re.compile(
     r"(?<![0-9])(?=(?:(?:19|20)\d\d([./-])[01]\d\1[0-3]\d|[0-3]\d([./-])[0-3]\d\2(?:19|20)\d\d)(?![0-9]))"
@@ -51,7 +58,8 @@ def describe(text: str, found: Candidates) -> np.ndarray:
         signs["("] != signs[")"],
         _holds_date(text, found, signs["."] + signs["/"] + signs["-"] >= 2),
         *(classes[places] for places in (starts - 2, starts - 1, starts, ends, ends + 1)),
-        *_word_features(text, classes == _LETTER, found),
+        *_cue_distances(text, classes == _LETTER, found),
+        *_address_features(text, classes == _LETTER, found),
     ]
     return np.array([np.minimum(values, 255).astype(np.uint8) for values in columns]).T
 
@@ -117,16 +125,33 @@ def _holds_date(text: str, found: Candidates, possible: np.ndarray) -> np.ndarra
     return dates[np.searchsorted(dates, found.starts)] + _DATE_CHARS <= found.ends
 
 
-def _word_features(text: str, is_letter: np.ndarray, found: Candidates) -> np.ndarray:
-    """How far back the cues are, whether it is a valid address, and how an address is spelled out."""
-    features = np.zeros((7, len(found.kinds)), np.int64)
-    features[:2] = CONTEXT_WORDS
-    worded = _within(is_letter, found.starts - CONTEXT_CHARS, found.ends) > 0
+def _cue_distances(text: str, is_letter: np.ndarray, found: Candidates) -> list[np.ndarray]:
+    """How many words back a cue of the own kind and one of a look-alike are, and if the own is nearer."""
+    places, place_of = np.unique(found.starts, return_inverse=True)
+    places, (opens, closes) = places[:, None], runs(is_letter)
+    # The words before each place, nearest first. An empty one at the end stands in where there are too few.
+    before = np.maximum(np.searchsorted(opens, places) - 1 - np.arange(CONTEXT_WORDS), -1)
+    lows = np.maximum(np.append(opens, 0)[before], places - CONTEXT_CHARS)
+    sizes = np.minimum(np.append(closes, 0)[before], places) - lows
+    words, word_of = np.unique(np.where(sizes > 0, sizes * len(text) + lows, 0).ravel(), return_inverse=True)
+    spans = (divmod(word, len(text)) for word in words.tolist())
+    masks = np.array([_CUE_MASKS.get(text[low : low + size].lower(), 0) for size, low in spans], np.uint8)
+    masks = masks[word_of].reshape(-1, CONTEXT_WORDS)
+    distances = np.full((len(_CUE_LISTS), len(places)), CONTEXT_WORDS, np.uint8)
+    for distance, bit in product(reversed(range(CONTEXT_WORDS)), range(len(_CUE_LISTS))):
+        distances[bit, masks[:, distance] >> bit & 1 > 0] = distance
+    own, other = distances[found.kinds, place_of], distances[-1, place_of]
+    return [own, other, own < other]
+
+
+def _address_features(text: str, is_letter: np.ndarray, found: Candidates) -> np.ndarray:
+    """Whether it is a valid address, and how an address is spelled out."""
+    features = np.zeros((4, len(found.kinds)), np.int32)
+    worded = _within(is_letter, found.starts, found.ends) > 0
     for at in np.flatnonzero(worded | (found.kinds == KINDS.index("ip"))):
-        kind, start, value = KINDS[found.kinds[at]], found.starts[at], text[found.starts[at] : found.ends[at]]
+        kind, value = KINDS[found.kinds[at]], text[found.starts[at] : found.ends[at]]
         words = _WORD.findall(value.lower())
         features[:, at] = (
-            *_cue_distances(kind, text[start - CONTEXT_CHARS : start]),
             kind == "ip" and _is_address(value.replace("[.]", ".")),
             " at " in value.lower(),
             "dot" in words,
@@ -135,16 +160,6 @@ def _word_features(text: str, is_letter: np.ndarray, found: Candidates) -> np.nd
     return features
 
 
-@lru_cache(maxsize=16)
-def _cue_distances(kind: str, before: str) -> tuple[int, int, bool]:
-    words = _WORD.findall(before.lower())[-CONTEXT_WORDS:][::-1]
-    own, other = (
-        next((distance for distance, word in enumerate(words) if word in cues), CONTEXT_WORDS)
-        for cues in (CUES[kind], OTHER_CUES)
-    )
-    return own, other, own < other
-
-
 def _is_address(value: str) -> bool:
     try:
         ipaddress.ip_address(value)

@@ -17,7 +17,7 @@ from shelfwright.llm.boosting import BoostedTrees
 from shelfwright.llm.calibration import fit_temperature, precision_threshold, sigmoid
 from shelfwright.llm.frames import column, text_or_empty, with_fields
 from shelfwright.llm.pii.candidates import TRIGGER, Candidates, propose
-from shelfwright.llm.pii.examples import Example, generate_examples
+from shelfwright.llm.pii.examples import Example, generate_examples, generate_tables
 from shelfwright.llm.pii.features import CONTEXT_CHARS, describe
 from shelfwright.llm.pii.rules import KINDS, Span, rule_spans
 from shelfwright.llm.workers import prepare_workers
@@ -81,7 +81,7 @@ class PiiModel:
 @cache
 def default_model() -> PiiModel:
     """A model fitted on generated examples, so that a text is redacted alike in every corpus."""
-    return PiiModel.fit(generate_examples())
+    return PiiModel.fit(generate_examples() + generate_tables())
 
 
 def redact_pii(docs: DataFrame, model: PiiModel | None = None, *, text_col: str = "text") -> DataFrame:

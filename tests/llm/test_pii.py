@@ -123,6 +123,21 @@ def test_a_table_of_small_numbers_is_quick_and_holds_nothing():
     assert time.process_time() - started < 3
 
 
+@pytest.mark.parametrize("top", [10, 100, 1000])
+def test_only_the_phone_number_between_rows_of_small_numbers_is_accepted(top):
+    random, phone = Random(top), "04 72 10 30 30"
+    lines = [f"row {' '.join(map(str, random.choices(range(top), k=15)))}" for _ in range(600)]
+    text = "\n".join([*lines[:300], f"tel {phone}", *lines[300:]])
+    assert [text[span.start : span.end] for _, span in default_model().accepted([text])[0]] == [phone]
+
+
+def test_cues_are_read_from_the_context_alone_even_where_it_cuts_a_word():
+    words = ["hotel", "Tel", "order", "card", "x" * 30, "12", "345", "6", "78901", "ab::1", "token9x8y7z6w5v"]
+    text = " ".join(Random(3).choices(words, [2, 1, 1, 1, 1, 9, 9, 9, 9, 1, 1], k=3000))
+    described = [row for found in propose(text) for row in describe(text, found).tolist()]
+    assert described == [plain_features(text, *span) for span in proposed(text)]
+
+
 def test_the_model_adds_what_the_rules_miss_and_spares_look_alikes(spark):
     cases = {
         "Write to jo@mail.example or jane [at] mail [dot] example.": "Write to [EMAIL] or [EMAIL].",
