@@ -130,21 +130,17 @@ def _placed(members: DataFrame, centres: DataFrame, distance: float) -> DataFram
 
 
 def _tiles(placed: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Cut cells into blocks by hash, and pair each vector with the blocks of near cells that face its own."""
-    approaches = placed.select("group", F.col("cell").alias("origin"), F.explode("near").alias("cell"))
-    blocks = F.greatest(F.round(F.count_if(F.col("origin") == F.col("cell")) / block_rows), F.lit(1))
-    described = approaches.groupBy("group", "cell").agg(
-        F.collect_set("origin").alias("facing"), blocks.cast("int").alias("blocks")
-    )
-    cells = scratch.save(described, "cells")
+    """Cut the cells into blocks by hash, and pair each vector's block with those of its near cells."""
+    blocks = F.greatest(F.round(F.count("*") / block_rows), F.lit(1)).cast("int")
+    cells = scratch.save(placed.groupBy("group", "cell").agg(blocks.alias("blocks")), "cells")
     visits = lookup(placed, cells, ["group", "cell"], "inner", spread_by="node").select(
         *_CODED,
         (F.col("cell") + MAX_CELLS * F.pmod(F.hash("node"), "blocks")).alias("block"),
-        F.explode(F.array_intersect("near", "facing")).alias("cell"),
+        F.explode("near").alias("cell"),
     )
     partner = F.col("cell") + MAX_CELLS * F.col("part")
     return (
-        lookup(visits, cells.drop("facing"), ["group", "cell"], "inner", spread_by="node")
+        lookup(visits, cells, ["group", "cell"], "inner", spread_by="node")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low_block": F.least("block", partner), "high_block": F.greatest("block", partner)})
         .select(*_CODED, "block", *TILE)
