@@ -4,11 +4,10 @@ from functools import lru_cache
 from itertools import accumulate
 from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwright.sinks.filesystem import is_scratch, locate, read_bytes
+from shelfwright.operators.parquet_sizes import decoded_bytes
+from shelfwright.sinks.filesystem import StoredFile, locate
 
 # The broadcast threshold is meant for compressed files. Once decoded, they may be this many times larger.
 MAX_EXPANSION = 8
@@ -32,8 +31,8 @@ def input_bytes(frame: DataFrame) -> int:
 def expands_greatly(frame: DataFrame) -> bool:
     """Whether the Parquet inputs of a DataFrame that `is_small` are too large to broadcast once decoded.
 
-    A few kilobytes can hold gigabytes of repeated values. So each file is decoded once per session, which
-    takes no job and stops at the limit. The library's own scratch tables are taken at their stored size.
+    A few kilobytes can hold gigabytes of repeated values. So each file is measured once per session, which
+    takes no job, reads little more than its footer, and stops at the limit.
     """
     spark = frame.sparkSession
     limit = MAX_EXPANSION * spark._jconf.autoBroadcastJoinThreshold()
@@ -42,8 +41,7 @@ def expands_greatly(frame: DataFrame) -> bool:
         system, path = locate(spark, file)
         return _decoded_bytes(spark, file, system.getFileStatus(path).getModificationTime(), limit)
 
-    given = (unquote(file) for file in frame.inputFiles() if not is_scratch(file))
-    return any(total > limit for total in accumulate(map(measured, given)))
+    return any(total > limit for total in accumulate(measured(unquote(file)) for file in frame.inputFiles()))
 
 
 def reads_files(frame: DataFrame) -> bool:
@@ -65,10 +63,6 @@ def cluster_for_write(frame: DataFrame, column: str) -> DataFrame:
 @lru_cache(maxsize=4096)
 def _decoded_bytes(spark: SparkSession, file: str, modified_at: int, limit: int) -> int:
     """A file's size in memory, or some size above the limit. `modified_at` only keeps the cache fresh."""
-    content, total = read_bytes(spark, file), 0
-    if not content.endswith(b"PAR1"):
-        return len(content)
-    for batch in pq.ParquetFile(pa.BufferReader(content)).iter_batches(512, use_threads=False):
-        if (total := total + batch.get_total_buffer_size()) > limit:
-            break
-    return total
+    with StoredFile(spark, file) as stored:
+        decoded = decoded_bytes(stored, limit)
+        return stored.size if decoded is None else decoded

@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on whatever file system a path names."""
 
+import io
 import re
 import tempfile
 import uuid
@@ -13,6 +14,38 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _NAME = r"[^\W_][\w.-]*"
 
 
+class StoredFile(io.RawIOBase):
+    """A file that is open for reading, of which only the parts asked for are fetched."""
+
+    def __init__(self, spark: SparkSession, file: str):
+        self._stream, self._at = None, 0
+        system, path = locate(spark, file)
+        self.size = system.getFileStatus(path).getLen()
+        self._stream = system.open(path)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._at = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._at, io.SEEK_END: self.size}[whence]
+        return self._at
+
+    def readinto(self, buffer: bytearray) -> int:
+        self._stream.seek(self._at)
+        content = self._stream.readNBytes(len(buffer))
+        buffer[: len(content)] = content
+        self._at += len(content)
+        return len(content)
+
+    def close(self) -> None:
+        if self._stream is not None and not self.closed:
+            self._stream.close()
+        super().close()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that all executors can reach, inside the session's checkpoint folder."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -23,11 +56,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/shelfwright/{purpose}-{uuid.uuid4().hex}"
 
 
-def is_scratch(location: str) -> bool:
-    """Whether a file lies in a `scratch_folder`."""
-    return bool(re.search(r"/shelfwright/[\w-]+-[0-9a-f]{32}/", location))
-
-
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     """Stands in for an unset checkpoint folder in local mode, until the process ends."""
@@ -71,14 +99,9 @@ def create_file(spark: SparkSession, file: str, content: str | bytes) -> None:
 
 def read_file(spark: SparkSession, file: str) -> str:
     """The text of a small file."""
-    return read_bytes(spark, file).decode()
-
-
-def read_bytes(spark: SparkSession, file: str) -> bytes:
-    """The content of a small file."""
     system, path = locate(spark, file)
     with closing(system.open(path)) as stream:
-        return stream.readAllBytes()
+        return stream.readAllBytes().decode()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
