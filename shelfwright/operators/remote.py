@@ -41,6 +41,10 @@ class CallPolicy:
     save_every: Each task saves its new replies at least this often, in seconds.
     pause_after: Raise `RunPaused` after this many times `save_every`, to spread a job over sittings.
     chunks: Let `pause_after` count shares of the calls instead, of which there are this many.
+    max_per_second: Calls started in a second across the cluster, for a service with a quota.
+    outage_after: Raise `ServiceDown` if so many calls of a task in a row find the service unavailable: no
+        reply, or status 429 or 502 to 504. They are not saved, so the next sitting makes them again.
+        Without it, an outage turns all remaining rows into failures.
     """
 
     timeout: float = 10.0
@@ -48,6 +52,8 @@ class CallPolicy:
     save_every: float = 60.0
     pause_after: int | None = None
     chunks: int | None = None
+    max_per_second: float | None = None
+    outage_after: int | None = None
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
@@ -59,6 +65,10 @@ class RunPaused(Exception):
     """A job stopped as its policy asked. Starting it again continues from the saved replies."""
 
 
+class ServiceDown(RunPaused):
+    """A job stopped because its service kept being unavailable."""
+
+
 def call_once(
     requests: DataFrame,
     service: Service,
@@ -96,10 +106,14 @@ def call_once(
         timeout=policy.timeout,
         save_every=policy.save_every,
         seconds=policy.pause_after * policy.save_every if policy.pause_after and not policy.chunks else inf,
+        max_per_second=policy.max_per_second or inf,
+        outage_after=policy.outage_after,
     )
     # Sorted, so that a repeated task finds the saved keys of each batch in one short stretch.
     dealt = due.repartition(task.tasks, F.xxhash64(CALL_KEY)).sortWithinPartitions(CALL_KEY)
-    reports = dealt.mapInArrow(task, "files bigint, finished boolean").collect()
+    reports = dealt.mapInArrow(task, "files bigint, finished boolean, outage boolean").collect()
+    if any(report.outage for report in reports):
+        raise ServiceDown(f"{policy.outage_after} calls in a row failed; the replies so far are in {folder}")
     if postponed or not all(report.finished for report in reports):
         raise RunPaused(f"paused as the policy asks; the replies so far are in {folder}")
     replies = saved()

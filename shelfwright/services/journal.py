@@ -3,21 +3,24 @@
 import time
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from math import inf
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 
-from shelfwright.services.pool import Answered, Call, CallPool, Service
+from shelfwright.services.pool import Answered, Call, CallPool, Pace, Service
 from shelfwright.services.storage import TaskFolder
 
 # However quick the service, a task holds at most about so many unsaved replies, and characters in them.
 MAX_UNSAVED_REPLIES = 200_000
 MAX_UNSAVED_TEXT = 32 << 20
+# What a service that is down or overloaded answers, whatever it was asked. None stands for no reply.
+UNAVAILABLE = (None, 429, 502, 503, 504)
 
 
 class Journal:
@@ -66,12 +69,41 @@ class Journal:
             self._unsaved, self._unsaved_text, self._saved_at = [], 0, time.monotonic()
 
 
+class OutageWatch:
+    """Holds back the replies that say `UNAVAILABLE`, until it is clear whom they are about.
+
+    Any other reply shows that the service is up, and makes them failures of their own rows. `limit` of them
+    in a row are an outage: from then on they are left out, so that their calls count as not yet made.
+    """
+
+    def __init__(self, limit: int | None):
+        self.outage = False
+        self.doubtful: list[Answered] = []
+        self._limit = limit
+
+    def settled(self, answered: list[Answered]) -> list[Answered]:
+        """Take the latest replies, and return all that can be saved now."""
+        if self._limit is None:
+            return answered
+        certain = []
+        for call, reply in answered:
+            if reply[0] not in UNAVAILABLE:
+                certain += [*self.doubtful, (call, reply)]
+                self.doubtful = []
+            elif self.outage or len(self.doubtful) + 1 >= self._limit:
+                self.outage, self.doubtful = True, []
+            else:
+                self.doubtful.append((call, reply))
+        return certain
+
+
 @dataclass(frozen=True)
 class CallingTask:
     """Calls `service` with the `arguments` of each row, and saves the reply with the `kept` columns.
 
-    The `tasks` share `max_concurrent` lanes. None starts a call after `seconds`. Each gives one row: how
-    many `files` it wrote, and whether it `finished` its rows.
+    The `tasks` share `max_concurrent` lanes, and take turns to start `max_per_second` calls. None draws a
+    call after `seconds`, or after an outage. Each gives one row: how many `files` it wrote, whether it
+    `finished` its rows, and whether it met an `outage`.
     """
 
     service: Service
@@ -84,19 +116,26 @@ class CallingTask:
     timeout: float
     save_every: float
     seconds: float
+    max_per_second: float = inf
+    outage_after: int | None = None
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, end = TaskContext.get().partitionId(), time.monotonic() + self.seconds
         journal = Journal(f"{self.folder}/task-{number}", self.key, self.save_every)
         lanes = len(range(number, self.max_concurrent, self.tasks))
-        calls = self._calls(map(journal.unanswered, batches))
+        pace = Pace(self.tasks / self.max_per_second, number / self.max_per_second)
+        calls, watch = self._calls(map(journal.unanswered, batches)), OutageWatch(self.outage_after)
+        due = _until(lambda: watch.outage or time.monotonic() >= end, calls)
         try:
-            with closing(CallPool(self.service, lanes, self.timeout).answer(_until(end, calls))) as replies:
+            with closing(CallPool(self.service, lanes, self.timeout, pace).answer(due)) as replies:
                 for answered in replies:
-                    journal.add(answered)
+                    journal.add(watch.settled(answered))
+            journal.add(watch.doubtful)
         finally:
             journal.save()
-        yield pa.record_batch({"files": [journal.files_written], "finished": [next(calls, None) is None]})
+        finished = not watch.outage and next(calls, None) is None
+        report = {"files": journal.files_written, "finished": finished, "outage": watch.outage}
+        yield pa.RecordBatch.from_pylist([report])
 
     def _calls(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Call]:
         for batch in batches:
@@ -105,11 +144,11 @@ class CallingTask:
                 yield (kept, row), arguments
 
 
-def _until(end: float, calls: Iterator[Call]) -> Iterator[Call]:
-    """The first call, and more until a time. Those that it does not yield stay in `calls`."""
+def _until(stopped: Callable[[], bool], calls: Iterator[Call]) -> Iterator[Call]:
+    """The first call, and more until it is `stopped`. Those that it does not yield stay in `calls`."""
     for call in calls:
         yield call
-        if time.monotonic() >= end:
+        if stopped():
             return
 
 

@@ -34,28 +34,59 @@ TICK_SECONDS = 0.25
 GRACE_SECONDS = 2.0
 
 
+class Pace:
+    """Lets one call start every `spacing` seconds, the first after a `delay`.
+
+    Turns that pass unused are made up for only within `HAND_SECONDS`, so no burst follows a slow spell.
+    """
+
+    def __init__(self, spacing: float = 0.0, delay: float = 0.0):
+        self._spacing = spacing
+        self._next_at = time.monotonic() + delay
+
+    def allows(self, share: int) -> int:
+        """How many calls a free lane may be handed. A paced one gets at most one, which it starts at once."""
+        if not self._spacing:
+            return share
+        return int(not self.seconds_left())
+
+    def count_call(self) -> None:
+        """Use up a turn."""
+        self._next_at = max(self._next_at, time.monotonic() - HAND_SECONDS) + self._spacing
+
+    def seconds_left(self) -> float:
+        """The time until the next turn."""
+        return max(0.0, self._next_at - time.monotonic())
+
+
 class CallPool:
-    """Makes calls, at most `lanes` at a time.
+    """Makes calls, at most `lanes` at a time and no faster than its `pace`.
 
     A call that raises, overruns the `timeout` or crashes its process gets no status, and a description
     as its body. No other call is affected.
     """
 
-    def __init__(self, service: Service, lanes: int, timeout: float):
+    def __init__(self, service: Service, lanes: int, timeout: float, pace: Pace | None = None):
         self._service = service
         self._timeout = timeout
+        self._pace = pace or Pace()
         self._lanes: list[_Lane | None] = [None] * lanes
 
     def answer(self, calls: Iterable[Call]) -> Iterator[list[Answered]]:
         """Yield the replies as they come, or none after a tick. A call is drawn only for a free lane."""
         fresh, handed_back = iter(calls), deque()
         try:
-            while busy := self._deal(fresh, handed_back):
-                if all(len(lane.hand) > 1 for lane in busy):
+            while True:
+                held_back = self._deal(fresh, handed_back)
+                busy = [lane for lane in self._lanes if lane and lane.hand]
+                if not (busy or held_back):
+                    return
+                if not held_back and all(len(lane.hand) > 1 for lane in busy):
                     # Very quick replies are cheaper to read in bulk.
                     time.sleep(HAND_SECONDS / 10)
                 asked_at = time.monotonic()
-                ready = wait([lane.line for lane in busy], TICK_SECONDS)
+                patience = min(TICK_SECONDS, self._pace.seconds_left()) if held_back else TICK_SECONDS
+                ready = wait([lane.line for lane in busy], patience)
                 answered = []
                 for lane in busy:
                     alive = lane.read(answered) if lane.line in ready else asked_at < lane.deadline
@@ -67,16 +98,18 @@ class CallPool:
             for lane in filter(None, self._lanes):
                 self._retire(lane)
 
-    def _deal(self, fresh: Iterator[Call], handed_back: deque[Call]) -> list["_Lane"]:
-        """Give work to the free lanes, and return those that have some."""
+    def _deal(self, fresh: Iterator[Call], handed_back: deque[Call]) -> bool:
+        """Give work to the free lanes, and say whether the pace kept one of them waiting."""
         for place, lane in enumerate(self._lanes):
             if lane and lane.hand:
                 continue
-            hand = [handed_back.popleft()] if handed_back else list(islice(fresh, lane.share if lane else 1))
-            if hand:
+            if not (allowed := self._pace.allows(lane.share if lane else 1)):
+                return True
+            if hand := [handed_back.popleft()] if handed_back else list(islice(fresh, allowed)):
                 self._lanes[place] = lane or self._open_lane()
                 self._lanes[place].take(hand)
-        return [lane for lane in self._lanes if lane and lane.hand]
+                self._pace.count_call()
+        return False
 
     def _open_lane(self) -> "_Lane":
         ours, theirs = socket.socketpair()

@@ -19,19 +19,19 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from shelfwright.operators.remote import CALL_KEY, CallPolicy, RunPaused, call_once
+from shelfwright.operators.remote import CALL_KEY, CallPolicy, RunPaused, ServiceDown, call_once
 from shelfwright.services.http import Connection, HttpMarking, HttpModel
-from shelfwright.services.journal import CallingTask
-from shelfwright.services.pool import CallPool
+from shelfwright.services.journal import CallingTask, OutageWatch
+from shelfwright.services.pool import CallPool, Pace
 from tests.comparison import rows
 from tests.fakes import Response, most_in_flight, slow_service
 
 pytestmark = pytest.mark.filterwarnings("ignore:.*use of fork")
 
 
-def answers(service, arguments, lanes=1, timeout=10.0) -> list:
+def answers(service, arguments, lanes=1, timeout=10.0, pace=None) -> list:
     """The replies of a pool, in the order of the calls."""
-    answered = CallPool(service, lanes, timeout).answer(enumerate((one,) for one in arguments))
+    answered = CallPool(service, lanes, timeout, pace).answer(enumerate((one,) for one in arguments))
     return [reply for _, reply in sorted(chain.from_iterable(answered))]
 
 
@@ -119,7 +119,8 @@ def test_a_lost_task_repeats_only_its_unsaved_calls(spark, output, calls):
         with mock.patch.object(TaskContext, "get", lambda: mock.Mock(partitionId=lambda: 0)):
             return next(task(iter([batch[:4], batch[4:]]))).to_pylist()
 
-    assert attempt([0, 1, 2, 3, 5]) == attempt(list(range(9))) == [{"files": 1, "finished": True}]
+    report = {"files": 1, "finished": True, "outage": False}
+    assert attempt([0, 1, 2, 3, 5]) == attempt(list(range(9))) == [report]
     assert sorted(calls.made()) == [(number,) for number in range(9)]
     # A task that was only thought lost saves the same replies once more.
     shutil.copy(saved_files(output)[0], f"{output}/sitting/task-0/late.parquet")
@@ -143,6 +144,66 @@ def test_a_sitting_can_be_limited_by_time(spark, output, calls):
     assert call_once(requests, service, ["number"], output).count() == len(calls.made()) == 30
 
 
+def test_all_tasks_together_keep_to_the_quota(spark, output, calls):
+    def service(number):
+        calls.note(time.time())
+        return 200, "{}"
+
+    policy = CallPolicy(max_concurrent=16, max_per_second=40)
+    assert call_once(numbered_requests(spark, 160), service, ["number"], output, policy).count() == 160
+    starts, tasks = [start for (start,) in calls.made()], min(16, spark.sparkContext.defaultParallelism)
+    assert max(sum(first <= start < first + 2 for start in starts) for first in starts) <= 80 + 2 * tasks
+
+
+def test_no_burst_follows_a_slow_call_or_a_crash():
+    def service(kind):
+        time.sleep(0.6 * (kind == "slow"))
+        return os._exit(1) if kind == "crashes" else (200, "{}")
+
+    began = time.monotonic()
+    replies = answers(service, ["slow", *["quick", "crashes"] * 5], pace=Pace(0.1))
+    assert [status for status, _ in replies] == [200, *[200, None] * 5]
+    assert time.monotonic() - began > 0.6 + 0.85
+
+
+def test_a_pool_that_waits_for_its_turn_still_reports():
+    reports = list(CallPool(lambda: (200, ""), 1, 10.0, Pace(0.01, delay=1.0)).answer([("only", ())]))
+    assert reports[:2] == [[], []] and sum(reports, []) == [("only", (200, ""))]
+
+
+@pytest.mark.parametrize("limit", [1, 12])
+def test_an_outage_pauses_the_job_and_costs_no_row(spark, output, calls, limit):
+    def failing(number):
+        return (200, "{}") if number < 100 else (503, "down") if number % 2 else 1 / 0
+
+    requests = numbered_requests(spark, 50_000)
+    policy = CallPolicy(max_concurrent=limit, outage_after=20)
+    with pytest.raises(ServiceDown):
+        call_once(requests, calls.watching(failing), ["number"], output, policy)
+    assert len(calls.made()) < 5000
+    replies = call_once(requests, lambda number: (200, "later"), ["number"], output, policy)
+    by_body = dict(rows(replies.groupBy("body").count()))
+    assert by_body.pop("{}") == 100
+    # With several lanes, a last good reply can arrive after the first failures, which then stand.
+    assert by_body.pop("later") == 49_900 - sum(by_body.values()) >= 49_900 - 20 * (limit - 1)
+
+
+def test_scattered_failures_are_no_outage(spark, output):
+    def service(number):
+        return (200 if number % 4 == 0 else 503, "") if number >= 20 else (500, "")
+
+    policy = CallPolicy(max_concurrent=1, outage_after=4)
+    replies = call_once(numbered_requests(spark, 40), service, ["number"], output, policy)
+    assert rows(replies) == [(number, *service(number)) for number in range(40)]
+
+
+def test_answers_that_arrive_during_an_outage_are_kept():
+    watch, statuses = OutageWatch(2), [503, 200, None, 429, 502, 404, 504]
+    settled = [watch.settled([(at, (status, ""))]) for at, status in enumerate(statuses)]
+    assert [[at for at, _ in replies] for replies in settled] == [[], [0, 1], [], [], [], [5], []]
+    assert watch.outage and not watch.doubtful
+
+
 def test_a_task_makes_several_calls_at_once():
     all_three = multiprocessing.Barrier(3, timeout=5)
     replies = answers(lambda number: (200, str(all_three.wait())), range(3), lanes=3)
