@@ -10,6 +10,7 @@ shuffles only each task's sums. All arithmetic is on integers: no result depends
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,8 @@ from shelfwright.sinks.scratch import Scratch, materialize
 
 # Intervals, or components, that are worked on at a time, which keeps them in the CPU cache.
 _STEP_CELLS = 1 << 14
+# A bin of a histogram is about this many times narrower than its values are large: at most 5,700 bins.
+_BIN_FINENESS = 64
 
 
 @dataclass(frozen=True)
@@ -42,39 +45,47 @@ class Clustering:
 
 @dataclass(frozen=True)
 class CellGrid:
-    """Cuts each dimension, from its `low` to its `high` value, into `2 ** bits` cells of equal width."""
+    """Cuts each dimension into `2 ** bits` cells. `edges` has the first and last value of each."""
 
-    low: np.ndarray
-    high: np.ndarray
+    edges: np.ndarray
     bits: int
 
-    @property
-    def widths(self) -> np.ndarray:
-        """How many whole numbers a cell of each dimension holds."""
-        return ((self.high - self.low) >> self.bits) + 1
+    @classmethod
+    def fit(cls, histograms: Iterable[np.ndarray], bits: int) -> "CellGrid":
+        """Place the cells by each dimension's ascending bins, given as (least value, greatest value, count).
+
+        Cells lie as densely as the square root of the values' density, which makes the cell of an average
+        component narrowest. Wide empty stretches, as between clusters or before an outlier, lie in no cell.
+        """
+        return cls(np.array([_cell_edges(*bins.T, 1 << bits) for bins in histograms]), bits)
 
     def compress(self, points: np.ndarray) -> np.ndarray:
         """The cells of each point, packed into bytes."""
-        cells = ((points - self.low) // self.widths).astype(np.uint8)
+        found = [cuts.searchsorted(values, "right") for cuts, values in zip(self.edges[:, 1:, 0], points.T)]
+        cells = np.column_stack(found).astype(np.uint8)
         planes = cells[:, None, :] >> np.arange(self.bits, dtype=np.uint8)[:, None] & 1
         return np.packbits(planes.reshape(len(points), -1), axis=1)
 
     def cells(self, packed: np.ndarray) -> np.ndarray:
         """The cell numbers that `compress` packed."""
-        planes = np.hsplit(np.unpackbits(packed, axis=1, count=self.bits * len(self.low)), self.bits)
+        planes = np.hsplit(np.unpackbits(packed, axis=1, count=self.bits * len(self.edges)), self.bits)
         return sum(plane << bit for bit, plane in enumerate(planes))
 
     def tables(self, centroids: np.ndarray) -> np.ndarray:
         """By dimension and cell, the least and the most that it adds to the distance to each centroid.
 
-        A point's own squared length is the same for all centroids. It is left out, which makes each term
-        linear in the component and the intervals far narrower.
+        A point's distance to the centroids' `middle` is the same for all of them, and is left out. Each term
+        is then linear in the component, and the narrower the nearer its centroid lies to that middle.
         """
-        starts = self.widths[:, None] * np.arange(1 << self.bits)
-        edges = np.stack([starts + self.widths[:, None] - 1, starts], axis=2)
-        edges = np.minimum(edges, (self.high - self.low)[:, None, None])
-        shifted = (centroids - self.low).T[:, None, None, :]
-        return shifted * (shifted - 2 * edges[..., None])
+        origin = middle(centroids)
+        shifted, edges = (centroids - origin).T[:, None, :], self.edges - origin[:, None, None]
+        first, last = (shifted * (shifted - 2 * edges[..., [end]]) for end in (0, 1))
+        return np.stack([np.minimum(first, last), np.maximum(first, last)], axis=2)
+
+
+def middle(centroids: np.ndarray) -> np.ndarray:
+    """The median of each component, from which the centroids differ least in sum."""
+    return np.sort(centroids, axis=0)[len(centroids) // 2]
 
 
 def contenders(cells: np.ndarray, tables: np.ndarray) -> np.ndarray:
@@ -131,12 +142,29 @@ def cluster_vectors(
 
 
 def _grid(points: DataFrame, dimensions: int, bits: int) -> CellGrid:
+    """The cells that suit a histogram of all components. One row per dimension and bin is collected."""
     components = points.select(F.posexplode("point").alias("dimension", "value"))
-    found = sorted(components.groupBy("dimension").agg(F.min("value"), F.max("value")).collect())
-    extremes = [(low, high) for _, low, high in found] or [(0, 0)] * dimensions
-    if sum((high - low) ** 2 for low, high in extremes) >> 63:
+    binned = components.groupBy("dimension", F.floor(F.asinh("value") * _BIN_FINENESS))
+    found = sorted(binned.agg(F.min("value"), F.max("value"), F.count("*")).collect())
+    bins = np.array(found or [(dimension, 0, 0, 0, 1) for dimension in range(dimensions)], np.int64)
+    histograms = np.split(bins[:, 2:], np.flatnonzero(changes(bins[:, 0]))[1:])
+    if sum((int(own[-1, 1]) - int(own[0, 0])) ** 2 for own in histograms) >> 63:
         raise ValueError("distances between these vectors may not fit 64 bits; use a smaller scale")
-    return CellGrid(*np.array(extremes, np.int64).T, bits)
+    return CellGrid.fit(histograms, bits)
+
+
+def _cell_edges(lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, cells: int) -> np.ndarray:
+    """Of several cells that start at one value, only the last is ever used."""
+    spans, gaps = highs - lows + 1, lows[1:] - highs[:-1] - 1
+    widest = np.argsort(-gaps, kind="stable")[: cells // 2]
+    after_gaps = lows[1:][widest[4 * gaps[widest] > spans.sum()]]
+    weights = np.append(0, np.cumsum(np.sqrt(counts) * np.sqrt(spans)))
+    shares = np.linspace(0, weights[-1], cells - len(after_gaps), endpoint=False)
+    places = np.interp(shares, weights, np.arange(len(weights)))
+    bins = places.astype(np.intp)
+    starts = np.sort(np.append(after_gaps, lows[bins] + ((places - bins) * spans[bins]).astype(np.int64)))
+    ends = np.append(np.maximum(starts[:-1], starts[1:] - 1), highs[-1])
+    return np.column_stack([starts, np.minimum(ends, highs[lows.searchsorted(ends, "right") - 1])])
 
 
 def _compressed(point: Column, grid: CellGrid) -> Column:

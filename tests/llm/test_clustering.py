@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shelfwright.llm import queries
-from shelfwright.llm.clustering import CellGrid, cluster_vectors, contenders
+from shelfwright.llm.clustering import CellGrid, cluster_vectors, contenders, middle
 from tests.comparison import rows
 from tests.llm.corpus import with_clashing_columns
 
@@ -38,16 +38,26 @@ def plain_kmeans(vectors, clusters, dimensions, rounds, seed=0):
     return centroids.tolist(), list(members)
 
 
+def histogram(values):
+    different, counts = np.unique(values, return_counts=True)
+    bins = np.array_split(np.arange(len(different)), min(len(different), 20))
+    return np.array([(different[own[0]], different[own[-1]], counts[own].sum()) for own in bins])
+
+
+def mean_contenders(members) -> float:
+    return np.mean(rows(members, "n_contenders"))
+
+
 @pytest.mark.parametrize("bits", [1, 3, 6, 8])
 @pytest.mark.parametrize("spread", [2, 300, 10**8])
 def test_intervals_hold_the_true_distances_and_keep_every_nearest_centroid(bits, spread):
     points = np.random.default_rng(bits).integers(-spread, spread, (500, 11))
-    grid, centroids = CellGrid(points.min(axis=0), points.max(axis=0), bits), points[:9]
+    grid, centroids = CellGrid.fit(map(histogram, points.T), bits), points[:9]
     packed = grid.compress(points)
     assert packed.shape == (500, -(-11 * bits // 8))
     cells, tables = grid.cells(packed), grid.tables(centroids)
     distances = ((points[:, None] - centroids) ** 2).sum(axis=2)
-    shifted = distances - ((points - grid.low) ** 2).sum(axis=1, keepdims=True)
+    shifted = distances - ((points - middle(centroids)) ** 2).sum(axis=1, keepdims=True)
     intervals = tables[np.arange(11), cells].sum(axis=1)
     assert (intervals[:, 0] <= shifted).all() and (shifted <= intervals[:, 1]).all()
     assert contenders(cells, tables)[distances == distances.min(axis=1, keepdims=True)].all()
@@ -74,6 +84,23 @@ def test_separate_clusters_are_told_apart_by_their_cells_alone(spark):
     assert rows(found.summary(), "n_members") == [(150,), (150,)]
 
 
+@pytest.mark.parametrize(("offset", "outlier"), [(0, 0), (0, 10**4), (-5000, 0)])
+def test_cells_settle_most_vectors_of_a_cloud_wherever_it_lies_and_despite_an_outlier(spark, offset, outlier):
+    cloud = np.random.default_rng(3).normal(offset, 1 / 8, (2000, 64))
+    cloud[0] += outlier
+    vectors = list(enumerate(cloud.tolist()))
+    found = cluster_vectors(table(spark, vectors), 40, 64, rounds=2)
+    assert rows(found.members, "vec_id", "cluster", "distance") == plain_kmeans(vectors, 40, 64, 2)[1]
+    assert mean_contenders(found.members) < 2.5
+    assert found.members.where("n_contenders = 1").count() > 1000
+
+
+def test_cells_do_not_depend_on_the_partitioning(spark):
+    vectors = table(spark, list(enumerate(np.random.default_rng(4).normal(size=(300, 8)).tolist())))
+    one, many = (cluster_vectors(vectors.repartition(parts), 6, 8, cell_bits=3) for parts in (1, 7))
+    assert rows(one.members) == rows(many.members)
+
+
 def test_few_vectors_and_none(spark):
     found = cluster_vectors(table(spark, [(None, [1.0]), (7, [1.0]), (8, [-0.001])]), 40, 1)
     assert found.centroids.tolist() == plain_kmeans([(None, [1.0]), (7, [1.0]), (8, [-0.001])], 40, 1, 5)[0]
@@ -96,4 +123,6 @@ def test_the_report_equals_plain_kmeans_on_the_sample(spark, sample_dir):
         inertia[cluster] += distance
     digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
     expected = [(*member, inertia[member[1]], inertia.total(), digests[member[1]]) for member in members]
-    assert rows(queries.embedding_clusters(spark, sample_dir).drop("n_contenders")) == sorted(expected)
+    report = queries.embedding_clusters(spark, sample_dir)
+    assert rows(report.drop("n_contenders")) == sorted(expected)
+    assert mean_contenders(report) < 1.5
