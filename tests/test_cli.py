@@ -35,7 +35,9 @@ def test_the_example_settings_take_secrets_from_the_environment(spark, monkeypat
     config = Config.load(EXAMPLE)
     model, marker, index = config.label_model(spark), config.marker(), config.live_index(spark)
     assert model.service.connection.headers == {"x-api-key": "made-up"}
-    assert model.policy == CallPolicy(timeout=10, max_concurrent=256, save_every=120)
+    assert model.policy == CallPolicy(
+        timeout=10, max_concurrent=256, save_every=120, max_per_second=2000, outage_after=50
+    )
     assert marker.service.connection.timeout == 300
     assert (index.slices, index.client.index) == (32, "questions")
     assert config.layout().root == r"\\files.example\sites"
