@@ -28,6 +28,14 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(inputs.apply(index).computeStats().sizeInBytes() for index in range(inputs.size()))
 
 
+def partitions_for(frame: DataFrame) -> int:
+    """One partition per core or, if that is more, per input split, up to the session's shuffle partitions."""
+    spark = frame.sparkSession
+    splits = input_bytes(frame) // spark._jconf.filesMaxPartitionBytes() + 1
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(splits, spark.sparkContext.defaultParallelism), most)
+
+
 def expands_greatly(frame: DataFrame) -> bool:
     """Whether the Parquet inputs of a DataFrame that `is_small` are too large to broadcast once decoded.
 

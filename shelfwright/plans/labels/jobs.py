@@ -15,12 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.functions.ids import is_set, is_unset
-from shelfwright.operators.sizing import is_small
+from shelfwright.operators.sizing import is_small, partitions_for
 from shelfwright.plans.index.documents import fill_labels, readable, set_labels, unreadable
 from shelfwright.plans.labels import scopes
 from shelfwright.plans.labels.history import backfill_labels
 from shelfwright.plans.labels.models import MODEL_INPUTS, LabelModel, decide_with
-from shelfwright.plans.labels.routing import DECISION_COLUMNS, count_decisions, route, unlabeled
+from shelfwright.plans.labels.routing import (
+    DECISION_COLUMNS,
+    count_decisions,
+    decide,
+    for_model,
+    route,
+    unlabeled,
+)
 from shelfwright.plans.labels.scopes import Scope
 from shelfwright.sinks.buckets import Buckets, dealt_like, open_table, write_like
 from shelfwright.sinks.formats import write_table
@@ -85,9 +92,13 @@ def write_backfill(index: DataFrame, decisions: DataFrame, version: str) -> Data
 
 def saved_routes(run: Run, documents: DataFrame, history: DataFrame) -> DataFrame:
     """Save the routes, so that both sources have been read in full before the first model call."""
+    return run.stage("routes", lambda: _routes(documents, history))
+
+
+def _routes(documents: DataFrame, history: DataFrame) -> DataFrame:
     text = F.when(F.col("route") == "model", F.col("question_text")).alias("question_text")
     columns = ("doc_id", "book_id", "subject_id", text, "history_label", "route")
-    return run.stage("routes", lambda: route(documents, backfill_labels(history)).select(*columns))
+    return route(documents, backfill_labels(history)).select(*columns)
 
 
 def serve_backfill_requests(
@@ -113,33 +124,81 @@ def repeat_backfill(
     """Repeat the backfill on its own result until a pass resolves nothing more.
 
     `model_for` gives the model of each pass, from 1, and `counts` has a row for each as `run_no`.
-    A pass saves only the documents that were still open; the index is written once, at the end.
+    The unlabeled documents are saved once, in buckets, and a pass saves only the labels that it found, in
+    the same buckets. So the open documents are neither written nor shuffled again to reach the next pass.
+    The index is written once, at the end.
     """
     run = Run(tables.spark, output, run_id, job="backfill-repeat")
 
-    def one_pass(number: int, documents: DataFrame) -> DataFrame:
-        replies = run.folder(f"replies-{number}")
-        return run.stage(f"pass-{number}", lambda: decide_with(model_for(number), documents, replies))
+    def one_pass(number: int, documents: DataFrame, buckets: Buckets | None) -> DataFrame:
+        def resolve() -> DataFrame:
+            # Only the model can decide otherwise than in the first pass.
+            candidates = documents if number == 1 else for_model(documents)
+            decided = decide_with(model_for(number), candidates, run.folder(f"replies-{number}"))
+            return decided.where(is_set("new_label_id")).select(*DECISION_COLUMNS, "has_id", "row_no")
+
+        return run.stage(f"resolved-{number}", resolve, buckets)
 
     def write(version: str) -> None:
-        still_open = saved_routes(run, unlabeled(tables.questions), tables.label_history)
-        final, counts = [], []
+        routes = run.stage(
+            "numbered-routes",
+            lambda: _numbered(_routes(unlabeled(tables.questions), tables.label_history)),
+            Buckets("doc_id", partitions_for(tables.questions)),
+        )
+        still_open, final = routes, []
         for number in count(1):
-            decided = one_pass(number, still_open)
-            counts.append(count_decisions(decided).select(F.lit(number).alias("run_no"), "*"))
-            resolved = decided.where(is_set("new_label_id"))
+            resolved = one_pass(number, still_open, Buckets.of(routes))
             if resolved.isEmpty():
                 break
             final.append(resolved)
-            still_open = decided.where(is_unset("new_label_id")).select(*still_open.columns)
-        decisions = reduce(DataFrame.unionByName, final, decided).select(*DECISION_COLUMNS)
-        decisions = write_table(decisions, f"{version}/decisions")
+            still_open = _without(routes, reduce(DataFrame.unionByName, final))
+        # The last pass got no label for any of these.
+        unanswered = decide(still_open.withColumn("predicted_label_id", F.lit(0))).select(*resolved.columns)
+        decided = reduce(DataFrame.unionByName, final, unanswered)
+        decisions = decided.withColumn("doc_id", F.when(F.col("has_id"), F.col("doc_id")))
+        decisions = write_table(decisions.select(*DECISION_COLUMNS), f"{version}/decisions")
         write_like(fill_labels(tables.questions, decisions), tables.questions, f"{version}/index")
-        write_table(reduce(DataFrame.unionByName, counts), f"{version}/counts")
+        write_table(_count_passes([*final, decisions.where(is_unset("new_label_id"))]), f"{version}/counts")
 
     return Backfill(tables.spark, run.finish(write))
 
 
+def _numbered(documents: DataFrame) -> DataFrame:
+    """Let a join find each row again: `row_no` tells equal IDs apart, and a null ID gets a stand-in."""
+    stand_in = F.sha2(F.to_json(F.struct(*documents.columns)), 256)
+    return documents.withColumns(
+        {
+            "doc_id": F.coalesce("doc_id", stand_in),
+            "has_id": F.col("doc_id").isNotNull(),
+            "row_no": F.monotonically_increasing_id(),
+        }
+    )
+
+
+def _without(documents: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The numbered documents that are not among the resolved ones."""
+    done = resolved.select(F.col("doc_id").alias("done_id"), F.col("row_no").alias("done_no"))
+    # As an equality this would be a second join key, for which Spark would shuffle the buckets.
+    same_row = F.col("row_no").between(F.col("done_no"), F.col("done_no"))
+    return documents.join(done, (F.col("doc_id") == F.col("done_id")) & same_row, "left_anti")
+
+
+def _count_passes(final: list[DataFrame]) -> DataFrame:
+    """Each pass's counts, from the decisions that became final in each. All earlier passes had those too."""
+    counts = (count_decisions(part).withColumn("last_no", F.lit(no)) for no, part in enumerate(final, 1))
+    return (
+        reduce(DataFrame.unionByName, counts)
+        .withColumn("run_no", F.explode(F.sequence(F.lit(1), "last_no")))
+        .groupBy("run_no")
+        .agg(
+            F.sum("processed_count").alias("processed_count"),
+            F.sum("updated_count").alias("updated_count"),
+            F.min_by("resolved_count", "last_no").alias("resolved_count"),
+        )
+        .orderBy("run_no")
+    )
+
+
 def backfill_live(
     index: LiveIndex,
     history: DataFrame,

@@ -19,6 +19,8 @@ from shelfwright.sinks.filesystem import create_file, exists, qualified, read_fi
 from shelfwright.sinks.formats import write_table
 
 LAYOUT_FILE = "_buckets.json"
+# Spark writes no file for an empty bucket, so a table without rows has its columns noted here.
+COLUMNS_FILE = "_columns.ddl"
 
 # With these, one task reads one bucket in its stored order, and writes one file.
 _BUCKET_BY_BUCKET = {
@@ -66,12 +68,17 @@ class Buckets:
         with _catalog_entry(spark) as name, configured(spark, _BUCKET_BY_BUCKET):
             writer.saveAsTable(name, "parquet", path=qualified(spark, path))
             create_file(spark, f"{path}/{LAYOUT_FILE}", json.dumps(asdict(self)))
-            return spark.table(name)
+            stored = spark.table(name)
+            if not len(stored._jdf.inputFiles()):
+                create_file(spark, f"{path}/{COLUMNS_FILE}", stored.schema.toDDL())
+            return stored
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table, with its buckets if it has any."""
-    plain, buckets = spark.read.parquet(path), Buckets.at(spark, path)
+    columns = f"{path}/{COLUMNS_FILE}"
+    reader = spark.read.schema(read_file(spark, columns)) if exists(spark, columns) else spark.read
+    plain, buckets = reader.parquet(path), Buckets.at(spark, path)
     if not buckets:
         return plain
     layout = f"CLUSTERED BY (`{buckets.key}`) SORTED BY (`{buckets.key}`) INTO {buckets.count:d} BUCKETS"

@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwright.sinks.buckets import Buckets, open_table
 from shelfwright.sinks.filesystem import (
     checked_name,
     create_file,
@@ -108,13 +109,16 @@ class Run:
         """A working folder that belongs to this run."""
         return f"{self._output.path}/_runs/{self.id}/{name}"
 
-    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The saved result of a stage, which is built only if the run has not saved it yet."""
+    def stage(self, name: str, build: Callable[[], DataFrame], buckets: Buckets | None = None) -> DataFrame:
+        """The saved result of a stage, which is built only if the run has not saved it yet.
+
+        Stages that are saved in the same `buckets` can be joined on their key without a shuffle.
+        """
         saved = self._stages.find(name)
         if saved:
-            return self.spark.read.parquet(saved)
+            return open_table(self.spark, saved)
         with self._stages.publish(name) as path:
-            return write_table(build(), path)
+            return buckets.write(buckets.deal(build()), path) if buckets else write_table(build(), path)
 
     def finish(self, write: Callable[[str], object]) -> str:
         """Have `write` fill a new output version, unless the run has one. Return its path."""

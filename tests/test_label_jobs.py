@@ -1,7 +1,9 @@
 """What the label jobs call and write, also when they are stopped and started again."""
 
 from contextlib import suppress
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -13,6 +15,7 @@ from shelfwright.plans.labels.models import KnownAnswers, RemoteModel
 from shelfwright.plans.labels.scopes import Scope
 from shelfwright.schemas import DOCUMENT_COLUMNS
 from shelfwright.services.offline import offline_model
+from shelfwright.session import configured
 from shelfwright.sinks.versions import RunMismatch, VersionedFolder
 from shelfwright.sources import FileSource, Tables
 from tests.comparison import assert_matches_sql, published_table, rows
@@ -140,6 +143,54 @@ def test_a_repeated_backfill_continues_after_its_last_finished_pass(spark, table
     assert changed_labels(result.index) == NEW_LABELS | {"answered": 21, "reprint": 22, "empty text": 0}
 
 
+def test_a_further_pass_saves_only_what_it_resolves(spark, make_tables, output):
+    tables = make_tables(questions=[(f"doc {n}", 1, 1, n, 3, "abc", None) for n in range(100)])
+
+    def rows_written(passes: int) -> int:
+        def model_for(number):
+            answers = [(f"doc {number}", 5 if number < passes else 0)]
+            return KnownAnswers(spark.createDataFrame(answers, "doc_id string, predicted_label_id long"))
+
+        result = jobs.repeat_backfill(tables, model_for, f"{output}/{passes}")
+        assert rows(result.counts) == [(n, 101 - n, 101 - n, int(n < passes)) for n in range(1, passes + 1)]
+        return sum(pq.read_metadata(file).num_rows for file in Path(output, str(passes)).rglob("part-*"))
+
+    # Each further pass adds its one label and its row of counts.
+    assert rows_written(5) - rows_written(2) == 3 * 2
+
+
+def test_a_repeated_backfill_resumes_after_its_last_pass_with_other_settings(
+    spark, tables, model, calls, as_if_large, output, monkeypatch
+):
+    def fail(*arguments):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(jobs, "fill_labels", fail)
+        jobs.repeat_backfill(tables, lambda number: model, output, "nightly")
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        result = jobs.repeat_backfill(tables, fail, output, "nightly")
+    assert rows(result.counts) == [(1, 8, 6, 4), (2, 4, 2, 0)]
+    assert changed_labels(result.index) == NEW_LABELS
+    assert sorted(calls.made()) == [(3, ""), (3, "abc"), (7, "abc"), (7, "abc")]
+
+
+@pytest.mark.parametrize("doc_id", ["shared", None])
+def test_a_repeated_backfill_tells_apart_rows_that_their_id_does_not(
+    make_tables, as_if_large, output, doc_id
+):
+    questions = [(doc_id, 1, 0, subject, subject, "abc", None) for subject in (0, 1, 2, 2, 9)]
+    tables = make_tables(questions=questions, label_history=HISTORY)
+
+    def model_for(number):
+        return RemoteModel(lambda subject, text: offline_model(subject if subject == number else 7, text))
+
+    result = jobs.repeat_backfill(tables, model_for, output)
+    assert rows(result.counts) == [(1, 5, 5, 2), (2, 3, 3, 2), (3, 1, 1, 0)]
+    labels = [(doc_id, label) for label in (0, 7, 1003, 2003, 2003)]
+    assert rows(result.decisions, "doc_id", "new_label_id") == labels
+
+
 def test_predictions_cover_labeled_documents_too(tables, model, calls, output):
     assert ("labeled", 200, 3004) in rows(jobs.predict_index(tables, model, output))
     assert sorted(calls.made()) == [(3, ""), (3, "abc"), (3, "abcd"), (7, "abc")]

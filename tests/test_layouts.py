@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shelfwright.plans.catalog.jobs import snapshot_catalog
 from shelfwright.plans.index import upkeep
 from shelfwright.plans.index.jobs import bucket_index, merge_hits, open_index
-from shelfwright.plans.labels.jobs import backfill, update_labels
-from shelfwright.plans.labels.models import latest_logged_labels
+from shelfwright.plans.labels.jobs import backfill, repeat_backfill, update_labels
+from shelfwright.plans.labels.models import KnownAnswers, latest_logged_labels
 from shelfwright.plans.labels.queries import OFFLINE_MODEL
 from shelfwright.session import configured
 from shelfwright.sinks.buckets import Buckets, open_table
@@ -69,6 +69,14 @@ def rows_scanned(frame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(spark, job_group: str) -> int:
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @pytest.fixture(scope="module")
 def bucketed(spark, awkward_dir, tmp_path_factory) -> str:
     output = str(tmp_path_factory.mktemp("bucketed") / "it's ş%20")
@@ -89,6 +97,24 @@ def test_no_job_shuffles_a_bucketed_index(spark, awkward_dir, bucketed, as_if_la
     assert rows(open_index(spark, output)) == rows(open_index(spark, f"{output}-plain"))
 
 
+def test_a_further_backfill_pass_does_not_shuffle_the_documents(spark, make_tables, as_if_large, output):
+    tables = make_tables(questions=[(str(n), 1, 1, n, 3, "abc", None) for n in range(200)])
+    context, answered = spark.sparkContext, {1: range(100), 2: [100], 3: [101], 4: []}
+
+    def model_for(number):
+        context.setLocalProperty("spark.jobGroup.id", f"{output}-{number}")
+        answers = [(str(n), 5) for n in answered[number]]
+        return KnownAnswers(spark.createDataFrame(answers, "doc_id string, predicted_label_id long"))
+
+    try:
+        result = repeat_backfill(tables, model_for, output)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows(result.counts, "run_no", "resolved_count") == [(1, 100), (2, 1), (3, 1), (4, 0)]
+    # At most its one answer and its one label: neither the open documents nor the earlier labels.
+    assert 1 <= rows_shuffled(spark, f"{output}-3") <= 2
+
+
 def test_a_large_update_leaves_a_plain_index_bucketed(spark, awkward_dir, as_if_large, output):
     apply_answers(Tables(spark, awkward_dir), output)
     assert Buckets.of(open_index(spark, output)) == Buckets("doc_id", 8)
